@@ -79,6 +79,8 @@ def frequent_vendors(invoices: DataFrame, share: float = 0.005, error: float = 0
         .select(VENDOR, F.pmod(F.spark_partition_id(), F.lit(MERGE_WIDTH)).alias("branch"))
         .groupBy("branch")
         .agg(accumulated.alias("summary"), F.count("*").alias("rows"))
+        # Without a grouping key, Spark 4.1 fails to combine a partition that holds no summary.
+        .groupBy(F.lit("all").alias("scope"))
         .agg(combined.alias("summary"), F.sum("rows").alias("total_rows"))
         .select(F.inline(leaders), "total_rows")
         .toDF(VENDOR, "row_estimate", "total_rows")

@@ -3,12 +3,11 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from billsift import storage
 from billsift.operators.latest import latest_per_key
@@ -16,7 +15,19 @@ from billsift.operators.skew import join_on_keys
 from billsift.schema import FIELDS, INVOICE_SCHEMA, NUMBER
 from billsift.sinks.folders import AppendLog, no_rows, write_once
 
-_COMMIT_FOLDER = re.compile(r"(\d+)\.(snapshot|changes)")
+COMMIT = "commit"
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_COMMIT_FOLDER = re.compile(rf"(\d+)\.({_CHANGES}|{_SNAPSHOT})")
+
+
+class _Commit(NamedTuple):
+    number: int
+    kind: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:08d}.{self.kind}"
 
 
 class UpsertTarget(Protocol):
@@ -52,7 +63,7 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> "KeyedTable":
         """Start a table that has no commits yet from rows with unique keys, as commit 0."""
         if not self._commits():
-            write_once(self._shaped(rows), self._folder(0, "snapshot"))
+            self._write(rows, _Commit(0, _SNAPSHOT))
         return self
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
@@ -61,104 +72,119 @@ class KeyedTable:
         A caller that numbers its batches passes rising ``commit`` numbers, from 1. A number that
         the table has reached is ignored, so a batch can be offered again after a failure.
         """
-        last = self.last_commit()
-        commit = last + 1 if commit is None else commit
-        if commit <= last:
-            return
-        winners = latest_per_key(self._shaped(rows), self.keys, self.newest_by)
-        write_once(winners, self._folder(commit, "changes"))
-        if len(self._layers()[1]) >= self.max_changes:
-            self.compact()
+        self._change(latest_per_key(self._shaped(rows), self.keys, self.newest_by), commit)
 
     def increment(self, deltas: DataFrame, commit: int) -> None:
         """Add rows, any number per key, to a table whose other columns are all sums."""
-        stored = self.read(before=commit)
-        touched = deltas.withColumn("_touched", F.lit(True))
-        together = touched.unionByName(stored, allowMissingColumns=True)
-        totals = self.summed(together, F.bool_or("_touched").alias("_touched"))
-        self.upsert(totals.where("_touched"), commit)
-
-    def summed(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """The rows reduced to one per key, by adding up the table's other columns."""
-        values = [name for name in self.schema.names if name not in self.keys]
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in values)
-        return rows.groupBy(*self.keys).agg(*sums, *aggregates)
+        is_delta = F.col(COMMIT).isNull()
+
+        def new_sum(name: str) -> Column:
+            stored, added = F.max_by(name, COMMIT), F.sum(F.when(is_delta, F.col(name)))
+            added = added.cast(self.schema[name].dataType)
+            return (F.coalesce(stored, F.lit(0)) + F.coalesce(added, F.lit(0))).alias(name)
+
+        sums = (new_sum(name) for name in self.schema.names if name not in self.keys)
+        totals = (
+            self._read(self._layers(commit))
+            .unionByName(self._shaped(deltas), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.bool_or(is_delta).alias("_touched"), *sums)
+        )
+        self._change(totals.where("_touched"), commit)
 
     def delete(self, doomed: DataFrame) -> None:
         """Remove the rows whose keys occur in ``doomed``."""
-        kept = join_on_keys(self.read(), doomed.select(*self.keys), self.keys, "left_anti")
-        write_once(kept, self._folder(self.last_commit() + 1, "snapshot"))
+        kept = self._matching(self.read(), doomed, "left_anti")
+        self._write(kept, _Commit(self.last_commit() + 1, _SNAPSHOT))
 
     def compact(self) -> None:
         """Take a snapshot, so that reading the table needs no merge."""
-        write_once(self.read(), self._folder(self.last_commit(), "snapshot"))
+        self._write(self.read(), _Commit(self.last_commit(), _SNAPSHOT))
 
     def last_commit(self) -> int:
         """The number of the latest commit; 0 if there has been no upsert or delete."""
-        return max((number for number, _ in self._commits()), default=0)
+        return max((commit.number for commit in self._commits()), default=0)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a commit."""
-        snapshots, changes = self._layers(before)
-        base = self._read(snapshots, "snapshot")
-        if not changes:
-            return base.drop("commit")
-        changed = self._read(changes, "changes")
-        if snapshots and self.newest_by:
-            changed = changed.unionByName(self._matching(base, changed, "left_semi"))
-        if len(changes) > 1 or self.newest_by:
+        """The table as it stands, or as it stood before a commit.
+
+        Only keys that changed since the snapshot are merged; the rest of it passes straight through.
+        """
+        layers = self._layers(before)
+        if len(layers) <= 1:
+            return self._read(layers).drop(COMMIT)
+        base, changed = self._read(layers[:1]), self._read(layers[1:])
+        untouched = self._matching(base, changed, "left_anti")
+        if self.newest_by:
+            changed = changed.union(self._matching(base, changed, "left_semi"))
+        if self.newest_by or len(layers) > 2:
             changed = self._resolve(changed)
-        if snapshots:
-            untouched = self._matching(base, self._read(changes, "changes"), "left_anti")
-            changed = changed.unionByName(untouched)
-        return changed.drop("commit")
+        return changed.union(untouched).drop(COMMIT)
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of ``read`` whose keys occur in ``wanted``, without merging any others."""
-        snapshots, changes = self._layers(before)
-        stored = self._read(snapshots, "snapshot").unionByName(self._read(changes, "changes"))
-        return self._resolve(self._matching(stored, wanted, "left_semi")).drop("commit")
+        found = self._matching(self._read(self._layers(before)), wanted, "left_semi")
+        return self._resolve(found).drop(COMMIT)
+
+    def changes(self) -> DataFrame:
+        """The rows that every upsert and increment wrote, each with its ``commit``."""
+        return self._read([commit for commit in self._commits() if commit.kind == _CHANGES])
+
+    def effect_of(self, commit: int) -> DataFrame:
+        """For each key in an upsert, its row ``before`` (null if new) and ``after``, as structs."""
+        written = self._read([_Commit(commit, _CHANGES)])
+        earlier = self._read(self._layers(commit))
+        order = [*self.newest_by, COMMIT]
+        row = F.struct(*order, *(name for name in self.schema.names if name not in order))
+        return (
+            written.union(join_on_keys(earlier, written.select(*self.keys), self.keys, "left_semi"))
+            .groupBy(*self.keys)
+            .agg(F.max(F.when(F.col(COMMIT) < commit, row)).alias("before"), F.max(row).alias("after"))
+        )
 
-    def changes(self, commit: int | None = None) -> DataFrame:
-        """The rows that one upsert wrote, or that all did, each with its ``commit``."""
-        upserts = [n for n, kind in self._commits() if kind == "changes" and commit in (None, n)]
-        return self._read(upserts, "changes")
+    def _change(self, rows: DataFrame, commit: int | None) -> None:
+        last = self.last_commit()
+        if commit is None or commit > last:
+            self._write(rows, _Commit(commit or last + 1, _CHANGES))
+        if len(self._layers()) > self.max_changes:
+            self.compact()
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.select(
-            *(
-                (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in self.schema
-            )
+        given = set(rows.columns)
+        sources = {name: f"`{name}`" if name in given else "NULL" for name in self.schema.names}
+        casts = (
+            f"CAST({sources[f.name]} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in self.schema
         )
+        return rows.selectExpr(*casts)
 
     def _matching(self, stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         return join_on_keys(stored, wanted.select(*self.keys).distinct(), self.keys, how)
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
-        return latest_per_key(stored, self.keys, [*self.newest_by, "commit"])
-
-    def _read(self, commits: Sequence[int], kind: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        parts = {commit: reader.parquet(self._folder(commit, kind)) for commit in commits}
-        parts = parts or {0: no_rows(self.spark, self.schema)}
-        numbered = (rows.withColumn("commit", F.lit(commit)) for commit, rows in parts.items())
-        return reduce(DataFrame.union, numbered)
-
-    def _layers(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the upserts after it."""
-        commits = [(n, kind) for n, kind in self._commits() if before is None or n < before]
-        snapshots = [n for n, kind in commits if kind == "snapshot"][-1:]
-        start = snapshots[0] if snapshots else -1
-        return snapshots, [n for n, kind in commits if kind == "changes" and n > start]
-
-    def _commits(self) -> list[tuple[int, str]]:
+        return latest_per_key(stored, self.keys, [*self.newest_by, COMMIT])
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        numbered = self._shaped(rows).withColumn(COMMIT, F.lit(commit.number).cast("long"))
+        write_once(numbered, storage.join(self.path, commit.folder))
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        columns = StructType([*self.schema, StructField(COMMIT, LongType())])
+        if not commits:
+            return no_rows(self.spark, columns)
+        folders = (storage.join(self.path, commit.folder) for commit in commits)
+        return self.spark.read.schema(columns).parquet(*folders)
+
+    def _layers(self, before: int | None = None) -> list[_Commit]:
+        """The commits that make up the table: its last snapshot, if any, and all after that."""
+        commits = [commit for commit in self._commits() if before is None or commit.number < before]
+        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+        return commits[max(snapshots, default=0) :]
+
+    def _commits(self) -> list[_Commit]:
+        """All commits in order; a snapshot sorts after the changes that share its number."""
         found = (_COMMIT_FOLDER.fullmatch(name) for name in storage.children(self.spark, self.path))
-        return sorted((int(match[1]), match[2]) for match in found if match)
-
-    def _folder(self, commit: int, kind: str) -> str:
-        return storage.join(self.path, f"{commit:08d}.{kind}")
+        return sorted(_Commit(int(match[1]), match[2]) for match in found if match)
 
 
 @dataclass(frozen=True)
