@@ -16,14 +16,14 @@ ACCOUNTING_STYLE = rf"^ *+(?:\$?-?{DIGITS}|\(\$?{DIGITS}\)) *+\z"
 
 def parse_amount(text: Column) -> Column:
     """The text as a double if it is a plain, finite decimal."""
-    return _finite(F.when(text.rlike(PLAIN_DECIMAL), text.cast("double")))
+    return _finite_number(text, text.rlike(PLAIN_DECIMAL))
 
 
 def parse_accounting_amount(text: Column) -> Column:
     """The text as a double if it is written with a dollar sign, digit groups or parentheses."""
-    plain = F.translate(text, "()$,", "-")
-    return _finite(F.when(text.rlike(ACCOUNTING_STYLE), plain.try_cast("double")))
+    return _finite_number(F.translate(text, "()$,", "-"), text.rlike(ACCOUNTING_STYLE))
 
 
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < math.inf, number)
+def _finite_number(digits: Column, well_formed: Column) -> Column:
+    number = digits.try_cast("double")
+    return F.when(well_formed & (F.abs(number) < math.inf), number)

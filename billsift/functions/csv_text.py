@@ -15,9 +15,10 @@ _UNCLOSED = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 def split_cells(line: Column) -> Column:
     """The line's cells in order, to be read with ``cell_value``.
 
-    An unclosed quote runs to the end of the line.
+    An unclosed quote runs to the end of the line. Lines without any quote take the cheaper split.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
 def cell_value(cell: Column) -> Column:

@@ -28,23 +28,39 @@ def render_payload(fields: Sequence[str] = FIELDS, record: str = RECORD_NAME) ->
     return F.concat(*parts, F.lit(")"))
 
 
-def split_payload(payload: Column) -> Column:
-    """The 17 entries of an invoice message, for ``payload_value``; null if it has another form.
+def is_invoice_payload(payload: Column) -> Column:
+    """Whether the text has the form of an invoice message; false for null."""
+    return payload.isNotNull() & payload.rlike(f"(?s)^{_invoice_form()}")
 
-    A value ends where the next field's label first occurs. One pass finds all of them.
-    """
-    first, *others = (re.escape(label) for label in _labels(FIELDS, RECORD_NAME))
-    form = first + "".join(f"(?>(.*?){label})" for label in others) + r"(.*)\)\z"
-    # Each value is followed by a mark; the last group holds text only if the form did not match.
+
+def split_payload(payload: Column) -> Column:
+    """The entries of a message, found in one pass, for ``has_all_fields`` and ``payload_value``."""
+    # Each value is followed by a mark; the last group holds text only if the form matched.
     marked = _VALUE_END.join(f"${group}" for group in range(1, len(FIELDS) + 2))
     guarded = F.replace(payload, F.lit(_CONTROL), F.lit(_LITERAL_CONTROL))
-    values = F.regexp_replace(guarded, rf"(?s)^(?:{form}|(.).*)", marked)
-    return F.when(values.endswith(_VALUE_END), F.split(values, _VALUE_END))
+    return F.split(F.regexp_replace(guarded, f"(?s)^(?:{_invoice_form()}|.*)", marked), _VALUE_END)
+
 
+def has_all_fields(entries: Column) -> Column:
+    """Whether the entries from ``split_payload`` are those of an invoice message."""
+    return entries[len(FIELDS)].eqNullSafe(")")
 
-def payload_value(entry: Column) -> Column:
-    """The text of an entry from ``split_payload``, or null where the message says so."""
-    return F.when(entry != NULL_TEXT, F.replace(entry, F.lit(_LITERAL_CONTROL), F.lit(_CONTROL)))
+
+def payload_value(entries: Column, field: str) -> Column:
+    """A field's text from ``split_payload``; null if the message says so or is unreadable."""
+    entry = entries[FIELDS.index(field)]
+    text = F.replace(entry, F.lit(_LITERAL_CONTROL), F.lit(_CONTROL))
+    return F.when(has_all_fields(entries) & (entry != NULL_TEXT), text)
+
+
+def _invoice_form() -> str:
+    """A pattern with a group for each value and one for the closing parenthesis.
+
+    A value ends where the next field's label first occurs, so it runs from comma to comma.
+    """
+    first, *others = (re.escape(label) for label in _labels(FIELDS, RECORD_NAME))
+    values = "".join(f"([^,]*+(?:(?!{label}),[^,]*+)*+){label}" for label in others)
+    return rf"{first}{values}(.*)(\))\z"
 
 
 def _labels(fields: Sequence[str], record: str) -> list[str]:

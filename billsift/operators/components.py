@@ -60,7 +60,8 @@ def _merge(links: DataFrame) -> DataFrame:
         if size:
             yield _stars(pa.Table.from_batches(held))
 
-    return links.mapInArrow(merge_partition, links.schema)
+    # In a fixed order, a task that is run again merges the same links and gives the same stars.
+    return links.sortWithinPartitions("root", "node").mapInArrow(merge_partition, links.schema)
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:

@@ -98,11 +98,7 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        groups = Groups.of(rows, self.keys)
-        if not groups.skewed:
-            return join_on_keys(rows, self.table, self.keys, how)
-        sliced, repeated = groups.scatter(rows), groups.replicate(self.table)
-        return join_on_keys(sliced, repeated, [*self.keys, _SLICE], how).drop(_SLICE)
+        return salted_join(rows, self.table, self.keys, how)
 
 
 def lookup_join(
@@ -112,6 +108,15 @@ def lookup_join(
     return Lookup(table, keys).join(rows, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to a table that has at most one row per key, spreading hot keys over tasks."""
+    groups = Groups.of(rows, keys)
+    if not groups.skewed:
+        return join_on_keys(rows, table, keys, how)
+    sliced, repeated = groups.scatter(rows), groups.replicate(table)
+    return join_on_keys(sliced, repeated, [*keys, _SLICE], how).drop(_SLICE)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, null equal to null, keeping the key columns of the left side."""
     aliases = {key: f"_right_{key}" for key in keys}

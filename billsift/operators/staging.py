@@ -4,18 +4,39 @@ Staged rows are written as Parquet to the shared folder. Unlike a cache, they ou
 executor, cut the lineage of iterative jobs and give the optimizer their true size.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from billsift import storage
+from billsift.storage import ScratchFolder
+
+_SHORT_LIVED: ContextVar[ScratchFolder | None] = ContextVar("short_lived_stages", default=None)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete what is staged inside the block at its end, rather than with the application.
+
+    This keeps an endless job from filling the shared folder. Rows staged in the block must not be
+    used after it.
+    """
+    folder = ScratchFolder(spark)
+    token = _SHORT_LIVED.set(folder)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        folder.discard()
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as read from the shared folder."""
     spark = rows.sparkSession
-    path = storage.work_folder(spark, "stage")
+    path = (_SHORT_LIVED.get() or ScratchFolder(spark)).new_path()
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

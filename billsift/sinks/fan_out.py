@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -27,9 +28,12 @@ def fan_out(spark: SparkSession, writes: Mapping[str, Callable[[], Result]]) ->
 
     Raises ``SinkError`` if any failed. Those that succeeded are not undone.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
-        running = {name: pool.submit(in_callers_job_group(write)) for name, write in writes.items()}
+        # Each thread gets its own copy of the caller's job group and other local properties.
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(write))
+            for name, write in writes.items()
+        }
     failures = {name: job.exception() for name, job in running.items() if job.exception()}
     if failures:
         raise SinkError(failures) from next(iter(failures.values()))

@@ -16,6 +16,8 @@ from billsift import storage
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SWAPPING = "_swapping"
+
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
@@ -42,18 +44,29 @@ def replace_partitions(
 ) -> None:
     """Make the rows the content of the given partitions, leaving the files of all others alone.
 
-    A given partition that receives no rows ends up empty. Partitions are swapped one by one.
+    A given partition that receives no rows ends up empty. All new partitions are complete before
+    the first is swapped in; if swapping is interrupted, ``finish_partition_swaps`` completes it.
     """
-    spark = rows.sparkSession
-    incoming, previous = _beside(path, "_incoming"), _beside(path, "_previous")
+    spark, incoming = rows.sparkSession, _beside(path, "_incoming")
     _write(rows, incoming, column)
-    stored, written = set(storage.children(spark, path)), set(storage.children(spark, incoming))
     for value in values:
         name = f"{column}={NULL_PARTITION if value is None else value}"
+        storage.make_folder(spark, storage.join(incoming, name))
+    storage.move(spark, incoming, storage.join(path, _SWAPPING))
+    finish_partition_swaps(spark, path)
+
+
+def finish_partition_swaps(spark: SparkSession, path: str) -> None:
+    """Swap in whatever partitions ``replace_partitions`` has written but not yet put in place."""
+    waiting, previous = storage.join(path, _SWAPPING), _beside(path, "_previous")
+    if not storage.exists(spark, waiting):
+        return
+    stored = set(storage.children(spark, path))
+    for name in storage.children(spark, waiting):
         if name in stored:
             storage.move(spark, storage.join(path, name), storage.join(previous, name))
-        if name in written:
-            storage.move(spark, storage.join(incoming, name), storage.join(path, name))
+        storage.move(spark, storage.join(waiting, name), storage.join(path, name))
+    storage.move(spark, waiting, storage.join(previous, _SWAPPING))
 
 
 def write_once(rows: DataFrame, path: str) -> None:

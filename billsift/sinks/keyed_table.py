@@ -13,6 +13,7 @@ from billsift import storage
 from billsift.operators.latest import latest_per_key
 from billsift.operators.skew import join_on_keys
 from billsift.schema import FIELDS, INVOICE_SCHEMA, NUMBER
+from billsift.sinks.fan_out import fan_out
 from billsift.sinks.folders import AppendLog, no_rows, write_once
 
 COMMIT = "commit"
@@ -108,7 +109,7 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a commit.
 
-        Only keys that changed since the snapshot are merged; the rest of it passes straight through.
+        Only keys that changed since the snapshot are merged; its other rows pass straight through.
         """
         layers = self._layers(before)
         if len(layers) <= 1:
@@ -136,10 +137,11 @@ class KeyedTable:
         earlier = self._read(self._layers(commit))
         order = [*self.newest_by, COMMIT]
         row = F.struct(*order, *(name for name in self.schema.names if name not in order))
+        earlier_row = F.when(F.col(COMMIT) < commit, row)
         return (
             written.union(join_on_keys(earlier, written.select(*self.keys), self.keys, "left_semi"))
             .groupBy(*self.keys)
-            .agg(F.max(F.when(F.col(COMMIT) < commit, row)).alias("before"), F.max(row).alias("after"))
+            .agg(F.max(earlier_row).alias("before"), F.max(row).alias("after"))
         )
 
     def _change(self, rows: DataFrame, commit: int | None) -> None:
@@ -212,5 +214,8 @@ def upsert_invoices(
     """Upsert rows by invoice number, setting those without one aside in ``out_dir/unnumbered``."""
     numbered = F.col(NUMBER).isNotNull()
     aside = AppendLog(rows.sparkSession, storage.join(out_dir, "unnumbered"), rows.schema)
-    aside.append(rows.where(~numbered), batch)
-    table.upsert(rows.where(numbered), commit)
+    writes = {
+        "upsert": lambda: table.upsert(rows.where(numbered), commit),
+        "unnumbered": lambda: aside.append(rows.where(~numbered), batch),
+    }
+    fan_out(rows.sparkSession, writes)

@@ -1,4 +1,4 @@
-"""Folder operations on whatever file system a path names. Nothing here deletes anything."""
+"""Folder operations on whatever file system a path names."""
 
 import posixpath
 import re
@@ -25,6 +25,29 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return join(_shared_folder(spark), "billsift", unique_name(label))
 
 
+class ScratchFolder:
+    """A new folder for intermediate results, which lasts until the application ends at most.
+
+    These are the only folders that the library deletes. Each makes its own path, so it cannot be
+    pointed at anything that existed before.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._path = work_folder(spark, "scratch")
+        make_folder(spark, self._path)
+        self._system, self._location = _resolve(spark, self._path)
+        self._system.deleteOnExit(self._location)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return join(self._path, unique_name("rows"))
+
+    def discard(self) -> None:
+        """Delete the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
