@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from billsift import catalog
 from billsift.plans.batch_run import EXPORT_FILE, BatchRun, output_summary
+from billsift.plans.flags import ABOVE_AVERAGE, LATE
 from billsift.plans.intake import ingest_csv_folder
 from billsift.session import build_session
 from billsift.sinks.folders import replace_folder
@@ -17,8 +19,8 @@ from billsift.sources.csv_files import scan_lines
 from billsift.streaming.ingest import CsvIngest
 
 ANALYSES = {
-    "above-average": BatchRun.deliver_above_average,
-    "late": BatchRun.deliver_late,
+    "above-average": partial(BatchRun.deliver, finding=ABOVE_AVERAGE),
+    "late": partial(BatchRun.deliver, finding=LATE),
     "top-vendors": BatchRun.report_top_vendors,
 }
 

@@ -94,5 +94,9 @@ def _level_surprise(usual_level: float, usual_variance: float) -> Column:
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all invoices by how unusual their amount, timing, coding and vendor are together."""
+    """Order all invoices for inspection, the most surprising first.
+
+    Amount, timing, coding and vendor are scored separately and added up, so several mild oddities
+    can outrank one strong one. ``main_reason`` names the largest part.
+    """
     return score_anomalies(read_invoices(spark, data_dir))

@@ -69,7 +69,11 @@ def _fit_classifier(evidence: DataFrame, size: int) -> PipelineModel:
 def distribution_profile_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Suggest the spending category of new and uncoded invoices from their vendor and text."""
+    """Learn how invoices are coded, and propose a spending category for the others.
+
+    The model learns from coded invoices received before ``cutoff`` and is stored as ``categories``.
+    Returns every other invoice with its suggestion.
+    """
     fields = (NUMBER, VENDOR, PROFILE, DEPARTMENT, PROJECT_TEXT, RECEIVED)
     invoices = typed(read_invoices(spark, data_dir), *fields)
     is_example = F.col(PROFILE).isNotNull() & received_before(cutoff)

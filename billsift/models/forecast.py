@@ -74,5 +74,9 @@ def _next_year(history: np.ndarray) -> np.ndarray:
 def monthly_intake_forecast(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast how many invoices each paying organisation receives in each month of a year."""
+    """Predict each paying organisation's workload for the twelve months from ``cutoff``.
+
+    One row per organisation and month, with the invoices expected and, to check the forecast, those
+    that the export shows.
+    """
     return forecast_intake(read_invoices(spark, data_dir), cutoff)

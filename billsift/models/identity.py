@@ -167,7 +167,11 @@ def _match_probability(pairs: DataFrame) -> Column:
 def vendor_identity_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn which names in the export and the feed are one firm, and store the vendor master."""
+    """Build the vendor master, which maps every name in the export and the feed to its firm.
+
+    Spelling is weighed together with billing habits, so a misspelt name joins its firm while a
+    namesake stays apart. Returns the table stored as ``vendor_master``.
+    """
     fields = (NUMBER, VENDOR, ORDER, DEPARTMENT, TOTAL)
     versions = read_updates(spark, data_dir).select(*fields, *VERSION)
     updated = latest_per_key(versions, [NUMBER, VENDOR], VERSION).select(*fields)

@@ -64,7 +64,11 @@ def score_approval_days(model: VendorModel, rows: DataFrame) -> DataFrame:
 def rejection_risk_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn which invoices end rejected or in exception, so that the riskiest are checked first."""
+    """Score incoming invoices by their risk of being rejected or going into exception.
+
+    The model learns from invoices received before ``cutoff``, uses only what is known at receipt,
+    and is stored as ``rejection_risk``. Returns the later ones with risk and outcome.
+    """
     decided, past = decided_invoices(read_invoices(spark, data_dir)), received_before(cutoff)
     model = fit_rejection_risk(decided.where(past))
     model.save(storage.join(out_dir or storage.work_folder(spark, "models"), "rejection_risk"))
@@ -76,7 +80,11 @@ def rejection_risk_model(
 def approval_days_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Learn how many days invoices wait for approval, and predict it for those received later."""
+    """Estimate on the day of receipt how long an invoice's approval will take.
+
+    The model learns from invoices received before ``cutoff`` and is stored as ``approval_days``.
+    Returns the later ones with their predicted and actual wait.
+    """
     approved, past = approved_invoices(read_invoices(spark, data_dir)), received_before(cutoff)
     model = fit_approval_days(approved.where(past))
     model.save(storage.join(out_dir or storage.work_folder(spark, "models"), "approval_days"))

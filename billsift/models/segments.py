@@ -60,5 +60,9 @@ def segment_vendors(invoices: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
 
 def vendor_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Group vendors into five segments by volume, invoice size and failure rate."""
+    """Sort the regular vendors into five groups that can be managed alike.
+
+    Vendors with at least five positive totals are clustered by how often they bill, how much, and
+    how often their invoices fail. Returns those features with the segment.
+    """
     return segment_vendors(read_invoices(spark, data_dir), seed=seed)

@@ -1,6 +1,7 @@
 """The batch run: load an export, find and deliver both kinds of finding, and rank the vendors."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from billsift.functions.money import exact, money_sum, reported
 from billsift.operators.fields import conform
 from billsift.plans.flags import ABOVE_AVERAGE, LATE, above_average, findings, received_late
 from billsift.plans.messages import parse_messages
-from billsift.plans.turnover import top_vendors
+from billsift.plans.turnover import RANKING_COLUMNS, top_vendors
 from billsift.schema import NUMBER, TOTAL
 from billsift.sinks.fan_out import fan_out
 from billsift.sinks.folders import replace_folder
@@ -31,6 +32,12 @@ RESULT_FOLDERS = {
 RANKING_FOLDER = "top_vendors.parquet"
 KEYED_TABLE = "keyed_table"
 
+_ANALYSES = {ABOVE_AVERAGE: above_average, LATE: received_late}
+
+Steps = Mapping[str, Callable[[], object]]
+
+log = logging.getLogger(__name__)
+
 
 class BatchRun:
     """One run over one export, with all its outputs in ``base_dir``.
@@ -65,33 +72,39 @@ class BatchRun:
 
     def store(self, invoices: DataFrame) -> None:
         """Replace the stored copy by these invoices."""
-        self._write(load=lambda: replace_folder(conform(invoices), self._path(STORED_COPY)))
+        self._do({"load": lambda: replace_folder(conform(invoices), self._path(STORED_COPY))})
 
     def invoices(self) -> DataFrame:
         """The stored copy, also as the SQL view ``Inv``. Fails if nothing has been loaded."""
         return register_invoices(read_typed_invoices(self.spark, self._path(STORED_COPY)))
 
     def analyse(self) -> None:
-        """Run all three analyses on the stored copy."""
-        self.deliver_above_average()
-        self.deliver_late()
-        self.report_top_vendors()
-
-    def deliver_above_average(self, invoices: DataFrame | None = None) -> DataFrame:
-        """Deliver the invoices above their vendor's average, by default from the stored copy."""
-        return self._deliver(ABOVE_AVERAGE, above_average, invoices)
-
-    def deliver_late(self, invoices: DataFrame | None = None) -> DataFrame:
-        """Deliver the invoices received over a year late, by default from the stored copy."""
-        return self._deliver(LATE, received_late, invoices)
-
-    def report_top_vendors(self, count: int = 5) -> DataFrame:
-        """Store and print the vendors with the highest turnover in the stored copy."""
-        ranking = top_vendors(self.invoices(), count)
-        self._write(ranking=lambda: replace_folder(ranking, self._path(RANKING_FOLDER)))
-        stored = self.ranking().orderBy("vendor_rank")
-        stored.show(count, truncate=False)
-        return stored
+        """Run all three analyses on the stored copy at the same time, then deliver the findings."""
+        invoices = self.invoices()
+        self._do(
+            {
+                **self._folder_step(ABOVE_AVERAGE, invoices),
+                **self._folder_step(LATE, invoices),
+                **self._ranking_step(invoices),
+            }
+        )
+        for finding in _ANALYSES:
+            self._do(self._delivery_steps(finding))
+        self._print_ranking()
+
+    def deliver(self, finding: str, invoices: DataFrame | None = None) -> DataFrame:
+        """Deliver one finding to its folder, the topic and the keyed table, and return its rows.
+
+        ``finding`` is "above_average" or "late". The invoices default to the stored copy.
+        """
+        self._do(self._folder_step(finding, self.invoices() if invoices is None else invoices))
+        self._do(self._delivery_steps(finding))
+        return self.result(finding)
+
+    def report_top_vendors(self) -> DataFrame:
+        """Store and print the five vendors with the highest turnover in the stored copy."""
+        self._do(self._ranking_step(self.invoices()))
+        return self._print_ranking()
 
     def result(self, finding: str) -> DataFrame:
         """The invoices in the folder of one finding."""
@@ -99,39 +112,43 @@ class BatchRun:
 
     def ranking(self) -> DataFrame:
         """The stored vendor ranking."""
-        return self.spark.read.parquet(self._path(RANKING_FOLDER))
+        return self.spark.read.schema(RANKING_COLUMNS).parquet(self._path(RANKING_FOLDER))
 
-    def _deliver(
-        self, finding: str, analysis: Callable[[DataFrame], DataFrame], invoices: DataFrame | None
-    ) -> DataFrame:
-        """Compute a result once, into its folder, and feed the other two sinks from there.
+    def _folder_step(self, finding: str, invoices: DataFrame) -> Steps:
+        folder = self._path(RESULT_FOLDERS[finding])
+        return {f"{finding}.folder": lambda: replace_folder(_ANALYSES[finding](invoices), folder)}
+
+    def _ranking_step(self, invoices: DataFrame) -> Steps:
+        folder = self._path(RANKING_FOLDER)
+        return {"ranking": lambda: replace_folder(top_vendors(invoices), folder)}
+
+    def _delivery_steps(self, finding: str) -> Steps:
+        """Feed the topic and the keyed table from a finding's folder, without computing it again.
 
         A message's key follows from its row's place in that folder. It is therefore unique even
         for identical rows, and the same when a task is retried or the run is restarted.
         """
-        invoices = self.invoices() if invoices is None else invoices
-        folder, batch = self._path(RESULT_FOLDERS[finding]), f"{self.run_id}-{finding}"
-        self._write(**{f"{finding}.folder": lambda: replace_folder(analysis(invoices), folder)})
-        rows = self.result(finding)
+        rows, batch = self.result(finding), f"{self.run_id}-{finding}"
         key = name_based_uuid("_metadata.file_name", "_metadata.row_index")
-        messages = to_messages(rows, F.lit(finding), key)
-        self._write(
-            **{
-                f"{finding}.topic": partial(self.topic.publish, messages, batch),
-                f"{finding}.keyed_table": partial(
-                    upsert_invoices, self.table, rows, self.base_dir, batch
-                ),
-            }
-        )
-        return rows
+        publish = partial(self.topic.publish, to_messages(rows, F.lit(finding), key), batch)
+        upsert = partial(upsert_invoices, self.table, rows, self.base_dir, batch)
+        return {f"{finding}.topic": publish, f"{finding}.keyed_table": upsert}
+
+    def _print_ranking(self) -> DataFrame:
+        ranking = self.ranking().orderBy("vendor_rank")
+        ranking.show(truncate=False)
+        return ranking
+
+    def _do(self, steps: Steps) -> None:
+        """Run, at the same time, those of the steps that this run has not finished before."""
 
-    def _write(self, **writes: Callable[[], object]) -> None:
-        def write_and_record(step: str) -> None:
-            writes[step]()
+        def do_and_record(step: str) -> None:
+            steps[step]()
             storage.make_folder(self.spark, self._record(step))
+            log.info("%s finished %s", self.run_id, step)
 
-        pending = [step for step in writes if not self._is_done(step)]
-        fan_out(self.spark, {step: partial(write_and_record, step) for step in pending})
+        pending = [step for step in steps if not self._is_done(step)]
+        fan_out(self.spark, {step: partial(do_and_record, step) for step in pending})
 
     def _is_done(self, step: str) -> bool:
         return storage.exists(self.spark, self._record(step))
@@ -182,22 +199,34 @@ def delivery_counts(run: BatchRun) -> DataFrame:
 def above_vendor_average(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the invoices above their vendor's average to a folder, the topic and the table."""
+    """Flag the invoices that are large for their vendor, and deliver them to all three sinks.
+
+    A total must strictly exceed the exact mean of all totals under the same vendor name, so a flat
+    fee or an only invoice is never flagged. Returns the rows of the result folder.
+    """
     run = BatchRun(spark, out_dir or storage.work_folder(spark, "above-average"))
-    return run.deliver_above_average(register_invoices(conform(read_invoices(spark, data_dir))))
+    return run.deliver(ABOVE_AVERAGE, register_invoices(conform(read_invoices(spark, data_dir))))
 
 
 def received_over_one_year(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the invoices received over a year late to a folder, the topic and the table."""
+    """Flag the invoices that took more than a year to arrive, and deliver them to all three sinks.
+
+    Such invoices hit books that are long closed. Exactly twelve months is on time, and a row with
+    an unreadable date is never flagged. Returns the rows of the result folder.
+    """
     run = BatchRun(spark, out_dir or storage.work_folder(spark, "late"))
     run.store(read_invoices(spark, data_dir))
-    return run.deliver_late()
+    return run.deliver(LATE)
 
 
 def top_five_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the typed export, then print and return its five vendors with the highest turnover."""
+    """Store the typed export, then print and return its five vendors with the highest turnover.
+
+    Turnover is what was paid in full less what was rejected or is in exception. Of two vendors with
+    the same turnover, the first by name ranks higher.
+    """
     run = BatchRun(spark, out_dir or storage.work_folder(spark, "top-vendors"))
     run.store(read_invoices(spark, data_dir))
     return run.report_top_vendors()
@@ -206,7 +235,11 @@ def top_five_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def flagged_invoices_publish(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Publish one keyed text message for every finding on an invoice."""
+    """Tell downstream systems about every finding, with one text message each on the topic.
+
+    An invoice that is both above average and late is sent twice, each time under a new random key.
+    Returns the messages that the topic holds.
+    """
     target = FolderTopic(spark, out_dir or storage.work_folder(spark, "publish"), topic).create()
     messages = to_messages(findings(read_invoices(spark, data_dir)), F.col("finding"))
     target.publish(messages, storage.unique_name("run"))

@@ -4,9 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsift.functions.dates import is_late
-from billsift.functions.money import exact, mean, mean_floor, money_sum, reported, turnover_effect
+from billsift.functions.money import (
+    exact,
+    mean,
+    mean_floor,
+    money_sum,
+    or_zero,
+    reported,
+    turnover_effect,
+)
 from billsift.operators.fields import date_of, evaluate_once, typed, with_amounts
-from billsift.operators.skew import lookup_join
+from billsift.operators.skew import Groups, lookup_join
 from billsift.operators.staging import stage
 from billsift.plans.versions import latest_versions
 from billsift.schema import INVOICED, NUMBER, RECEIVED, STATUS, TOTAL, TURNOVER_STATUSES, VENDOR
@@ -49,6 +57,11 @@ def flag_late(invoices: DataFrame) -> DataFrame:
     return dated.select(*invoices.columns, _holds(is_late("_invoiced", "_received")).alias(LATE))
 
 
+def flag_findings(invoices: DataFrame) -> DataFrame:
+    """Add both ``above_average`` and ``late``, with amounts as doubles."""
+    return flag_late(flag_above_average(invoices))
+
+
 def above_average(invoices: DataFrame) -> DataFrame:
     """The invoices whose total is above their vendor's average, with amounts as doubles."""
     return flag_above_average(invoices).where(ABOVE_AVERAGE).drop(ABOVE_AVERAGE)
@@ -62,8 +75,7 @@ def received_late(invoices: DataFrame) -> DataFrame:
 def findings(invoices: DataFrame) -> DataFrame:
     """One row per invoice and ``finding`` that applies to it."""
     applying = F.array_compact(F.array(*(F.when(F.col(name), name) for name in FINDINGS)))
-    flagged = flag_late(flag_above_average(invoices))
-    return flagged.select(*invoices.columns, F.explode(applying).alias("finding"))
+    return flag_findings(invoices).select(*invoices.columns, F.explode(applying).alias("finding"))
 
 
 def above_average_in_view(spark: SparkSession, view: str = INVOICE_VIEW) -> DataFrame:
@@ -87,38 +99,51 @@ def above_average_in_view(spark: SparkSession, view: str = INVOICE_VIEW) -> Data
 def above_trailing_mean(invoices: DataFrame, days: int = 365) -> DataFrame:
     """The invoices above their vendor's mean over the ``days`` before their own date.
 
-    The window runs over one row per vendor and day, which the calendar bounds for any vendor.
+    An ordinary vendor's invoices go through one window. Those of a hot vendor are summed per day
+    first, which the calendar bounds, and are then joined to their day's history.
     """
-    rows = typed(invoices, NUMBER, VENDOR, INVOICED, TOTAL).dropna(subset=[VENDOR, INVOICED, TOTAL])
-    daily = rows.groupBy(VENDOR, INVOICED).agg(
-        F.count("*").alias("rows"), money_sum(exact(TOTAL)).alias("billed")
+
+    def priced(rows: DataFrame) -> DataFrame:
+        return (
+            typed(rows, NUMBER, VENDOR, INVOICED, TOTAL)
+            .dropna(subset=[VENDOR, INVOICED, TOTAL])
+            .withColumns({"rows": F.lit(1).cast("long"), "billed": exact(TOTAL)})
+        )
+
+    vendors = Groups.of(invoices, [VENDOR])
+    ordinary, hot = vendors.split(invoices) if vendors.skewed else (invoices, None)
+    judged = _with_history(priced(ordinary), days)
+    if hot is not None:
+        sums = F.count("*").alias("rows"), money_sum("billed").alias("billed")
+        daily = priced(hot).groupBy(VENDOR, INVOICED).agg(*sums)
+        history = _with_history(daily, days).drop("rows", "billed")
+        judged = judged.unionByName(lookup_join(priced(hot), history, [VENDOR, INVOICED]))
+    return judged.where(F.col("billed") > mean_floor("prior_billed", "prior_rows")).select(
+        NUMBER,
+        VENDOR,
+        F.col(INVOICED).alias("invoice_date"),
+        TOTAL,
+        "prior_rows",
+        mean("prior_billed", "prior_rows").alias("prior_mean"),
     )
-    timeline = Window.partitionBy(VENDOR).orderBy(F.unix_date(INVOICED))
+
+
+def _with_history(entries: DataFrame, days: int) -> DataFrame:
+    """Add the vendor's sums of ``rows`` and ``billed`` over the days before each entry."""
+    timeline = Window.partitionBy(VENDOR).orderBy("_day")
 
     def trailing(column: str) -> Column:
         # Two growing frames cost one addition per row; a sliding one is summed anew for each.
         until_yesterday, expired = (
             F.sum(column)
             .over(timeline.rangeBetween(Window.unboundedPreceding, -back))
-            .cast(daily.schema[column].dataType)
+            .cast(entries.schema[column].dataType)
             for back in (1, days + 1)
         )
-        return until_yesterday - F.coalesce(expired, F.lit(0))
+        return until_yesterday - or_zero(expired)
 
-    history = (
-        daily.withColumns({"prior_rows": trailing("rows"), "prior_billed": trailing("billed")})
-        .where(F.col("prior_rows") > 0)
-        .select(
-            VENDOR,
-            INVOICED,
-            "prior_rows",
-            mean("prior_billed", "prior_rows").alias("prior_mean"),
-            mean_floor("prior_billed", "prior_rows").alias("threshold"),
-        )
-    )
-    judged = lookup_join(rows, history, [VENDOR, INVOICED])
-    above = judged.where(exact(TOTAL) > F.col("threshold")).drop("threshold")
-    return above.withColumnRenamed(INVOICED, "invoice_date")
+    history = {"prior_rows": trailing("rows"), "prior_billed": trailing("billed")}
+    return entries.withColumn("_day", F.unix_date(INVOICED)).withColumns(history).drop("_day")
 
 
 def flag_changes(invoices: DataFrame, updates: DataFrame) -> DataFrame:
@@ -163,7 +188,7 @@ def flag_changes(invoices: DataFrame, updates: DataFrame) -> DataFrame:
 def scorecard(invoices: DataFrame) -> DataFrame:
     """Each vendor's mean, counts of findings and turnover, side by side."""
     named = invoices.where(F.col(VENDOR).isNotNull())
-    flagged = flag_late(flag_above_average(named.select(VENDOR, TOTAL, STATUS, INVOICED, RECEIVED)))
+    flagged = flag_findings(named.select(VENDOR, TOTAL, STATUS, INVOICED, RECEIVED))
     has_turnover = F.bool_or(F.col(STATUS).isin(*TURNOVER_STATUSES))
     return flagged.groupBy(VENDOR).agg(
         F.count("*").alias("row_count"),
@@ -180,26 +205,44 @@ def _holds(condition: Column) -> Column:
 
 
 def vendor_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each vendor's average invoice total, the bar for the above-average finding."""
+    """List the bar that each vendor's invoices must pass to count as above average.
+
+    One row per vendor name, with its rows, those that have a readable total, and their mean.
+    """
     return vendor_means(read_invoices(spark, data_dir)).drop("threshold")
 
 
 def above_vendor_average_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the invoices above their vendor's average with a correlated query on the SQL view."""
+    """Find the above-average invoices with a correlated query on the SQL view ``Inv``.
+
+    For those who work in SQL. It returns the rows of ``above_vendor_average`` and writes nothing.
+    """
     register_invoices(with_amounts(read_invoices(spark, data_dir)))
     return above_average_in_view(spark)
 
 
 def above_trailing_average(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
-    """Flag invoices above their vendor's average of the preceding year, ignoring older prices."""
+    """Judge each invoice only by what its vendor billed in the ``days`` before it.
+
+    Unlike the overall mean, this bar follows price changes and is not moved by later invoices.
+    Returns the invoices above it, with the size and mean of their history.
+    """
     return above_trailing_mean(read_invoices(spark, data_dir), days)
 
 
 def above_average_flag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List invoices that gain or lose the above-average flag, so that only they are published."""
+    """Work out which invoice numbers the feed moves into or out of the above-average finding.
+
+    A new version shifts its vendor's mean, so the flag can also flip on an invoice that was not
+    ``updated`` itself. Consumers need to hear of these numbers only.
+    """
     return flag_changes(read_invoices(spark, data_dir), read_updates(spark, data_dir))
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the above-average, late-receipt and turnover figures of each vendor side by side."""
+    """Sum up each vendor in one row: mean total, findings of either kind and turnover.
+
+    This is the starting point for talks with a supplier. Turnover is null for a vendor without any
+    paid or failed invoice.
+    """
     return scorecard(read_invoices(spark, data_dir))

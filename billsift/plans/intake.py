@@ -173,12 +173,20 @@ def ingest_csv_folder(
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every delivered file's header against the invoice fields before loading."""
+    """Tell, without loading anything, which delivered files would be refused and why.
+
+    One row per file, with the fields that its header lacks or repeats, its number of unknown
+    columns and its number of data lines.
+    """
     return Exports(read_export_lines(spark, data_dir)).header_report()
 
 
 def csv_extra_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the exports without losing the columns beyond the known fields, and list those."""
+    """Load the exports together with whatever columns a branch office has added.
+
+    The stored invoices carry those values in the array ``extras``. Returns one row per such value,
+    with its line, position and column name.
+    """
     out_dir = out_dir or storage.work_folder(spark, "extra-columns")
     invoices = Exports(read_export_lines(spark, data_dir)).invoices(keep_extra=True)
     stored = replace_folder(invoices, storage.join(out_dir, STORED_COPY))
@@ -188,7 +196,11 @@ def csv_extra_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
 def csv_line_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Load only sound lines, and put the others in ``quarantine``, each with its reason."""
+    """Load only well-formed CSV lines, and put all others in ``quarantine``.
+
+    A lenient load would shift values into the wrong columns, or take headers and trailers for
+    invoices. Returns the quarantined lines, each with its first fault.
+    """
     out_dir = out_dir or storage.work_folder(spark, "strict-load")
     exports = Exports(read_export_lines(spark, data_dir))
     outputs = {STORED_COPY: exports.invoices(strict=True), "quarantine": exports.faulty_lines()}
@@ -196,5 +208,9 @@ def csv_line_quarantine(
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot export files that were delivered again, so that they are not loaded twice."""
+    """Recognise files that repeat an earlier delivery line for line.
+
+    Loading one would double its invoices. One row per file, with the first file of the same
+    content.
+    """
     return resent_files(read_export_lines(spark, data_dir))

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsift import storage
+from billsift.functions.amounts import parse_amount
 from billsift.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
 from billsift.functions.money import or_zero, reported, turnover_effect
+from billsift.functions.text import fold
 from billsift.operators.fields import typed
 from billsift.operators.latest import latest_per_key
 from billsift.operators.markov import ending_probabilities
@@ -16,6 +18,8 @@ from billsift.operators.quantiles import medians
 from billsift.operators.skew import Groups
 from billsift.operators.staging import stage
 from billsift.schema import (
+    ACCOUNT,
+    APPROVED_STATUSES,
     CANCELLED,
     NUMBER,
     PAID_IN_FULL,
@@ -31,6 +35,9 @@ from billsift.sources.tables import read_store, read_updates
 
 ENDINGS = {"p_paid": PAID_IN_FULL, "p_rejected": REJECTED, "p_cancelled": CANCELLED}
 
+# What an approval vouches for: who is paid how much, by whom and from which account.
+APPROVED_FIELDS = (VENDOR, TOTAL, PAYER, ACCOUNT)
+
 
 def status_periods(updates: DataFrame, keys: Sequence[str] = (NUMBER,)) -> DataFrame:
     """One row per run of consecutive versions with the same status, with the ``next_status``.
@@ -102,6 +109,38 @@ def outcome_odds(updates: DataFrame) -> DataFrame:
     return odds.withColumnsRenamed({"from_status": STATUS, "count": "moves"})
 
 
+def late_edits(updates: DataFrame) -> DataFrame:
+    """One row per field of ``APPROVED_FIELDS`` that a version changes in an approved or paid one.
+
+    Only a change of substance counts: amounts compare as numbers and other text by its letters and
+    digits, and a value that is missing or unreadable on either side is passed over.
+    """
+    versions = updates.where(F.col(NUMBER).isNotNull()).select(
+        NUMBER, *VERSION, F.struct(STATUS, *APPROVED_FIELDS).alias("now")
+    )
+    invoices = Groups.of(versions, [NUMBER])
+    steps = scan_groups(invoices.distinct(versions), invoices, VERSION, before=previous("now"))
+    edits = (
+        F.struct(
+            F.lit(field).alias("field_name"),
+            F.col("before")[field].alias("old_value"),
+            F.col("now")[field].alias("new_value"),
+        )
+        for field in APPROVED_FIELDS
+    )
+    status = F.col("before")[STATUS]
+    return (
+        steps.where(status.isin(*APPROVED_STATUSES))
+        .select(NUMBER, *VERSION, status.alias("status_before"), F.inline(F.array(*edits)))
+        .where(_differ_in_substance(F.col("field_name"), F.col("old_value"), F.col("new_value")))
+    )
+
+
+def _differ_in_substance(field: Column, old: Column, new: Column) -> Column:
+    as_amounts, as_text = parse_amount(old) != parse_amount(new), fold(old) != fold(new)
+    return (old != new) & F.when(field == TOTAL, as_amounts).otherwise(as_text)
+
+
 def closing_turnover(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Each paying organisation's invoices and turnover as they stood at every month's end.
 
@@ -148,22 +187,47 @@ def closing_turnover(store: DataFrame, updates: DataFrame) -> DataFrame:
 def invoice_status_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each invoice's statuses with their periods, which the keyed table overwrites."""
+    """Store, for every invoice, which status it had from when until when.
+
+    The keyed table knows only the present. Here each run of versions with one status is a period,
+    in order of change rather than of arrival; the current period has no end.
+    """
     out_dir = out_dir or storage.work_folder(spark, "history")
     history = status_periods(read_updates(spark, data_dir)).drop("next_status")
     return replace_folder(history, storage.join(out_dir, "status_history"))
 
 
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how invoices move between statuses and how long each move takes."""
+    """Measure where the approval process loses time.
+
+    One row per pair of consecutive statuses, with how many moves and invoices took that step, and
+    its mean and exact median in hours.
+    """
     return transition_times(read_updates(spark, data_dir))
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how likely a vendor's unfinished invoice is to end paid, rejected or cancelled."""
+    """Give the chances that an unfinished invoice ends paid, rejected or cancelled.
+
+    Each vendor's observed moves form a Markov chain, which is solved exactly. One row per vendor
+    and status; what the three chances leave of 1 is the risk of never ending.
+    """
     return outcome_odds(read_updates(spark, data_dir))
 
 
+def edits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch changes to the vendor, total, payer or account of an invoice after its approval.
+
+    Such an edit sends money somewhere that nobody has signed off. One row per version and changed
+    field, with the text before and after.
+    """
+    return late_edits(read_updates(spark, data_dir))
+
+
 def month_end_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct each paying organisation's turnover as it stood at the end of every month."""
+    """Replay the feed to restate the books of each paying organisation at every month's close.
+
+    An invoice counts by the last version changed up to that month, or else by its stored row. One
+    row per month and organisation, with its invoice count and turnover.
+    """
     return closing_turnover(read_store(spark, data_dir), read_updates(spark, data_dir))

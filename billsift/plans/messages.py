@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
-from billsift.functions.payloads import NULL_TEXT, payload_value, split_payload
+from billsift.functions.hashing import name_based_uuid
+from billsift.functions.payloads import (
+    NULL_TEXT,
+    has_all_fields,
+    is_invoice_payload,
+    payload_value,
+    render_payload,
+    split_payload,
+)
 from billsift.operators.fields import evaluate_once, with_amounts
 from billsift.operators.latest import latest_per_key
 from billsift.schema import AMOUNT_FIELDS, FIELDS, NUMBER
 from billsift.sinks.folders import replace_folder
+from billsift.sinks.topics import DEFAULT_TOPIC, FolderTopic, to_messages
 from billsift.sources.tables import read_messages, read_store
 
 # Of several messages about an invoice, the latest is the greatest in these columns.
@@ -19,14 +28,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``valid`` and the 17 typed invoice fields, which are null for an unreadable payload."""
     entries = F.col("_entries")
     split = evaluate_once(messages, _entries=split_payload(F.col("payload")))
-    values = (payload_value(entries[index]).alias(name) for index, name in enumerate(FIELDS))
-    valid = entries.isNotNull().alias("valid")
+    values = (payload_value(entries, name).alias(name) for name in FIELDS)
+    valid = has_all_fields(entries).alias("valid")
     return with_amounts(split.select(*messages.columns, valid, *values))
 
 
 def unreadable_messages(messages: DataFrame) -> DataFrame:
     """The messages whose payload is not an invoice, unchanged."""
-    return messages.where(split_payload(F.col("payload")).isNull())
+    return messages.where(~is_invoice_payload(F.col("payload")))
 
 
 def reconcile_topic(messages: DataFrame, store: DataFrame) -> DataFrame:
@@ -55,8 +64,22 @@ def reconcile_topic(messages: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def repair_messages(messages: DataFrame, store: DataFrame) -> DataFrame:
+    """A new message for each stored invoice that the topic lacks or shows differently.
+
+    The key follows from the text and from how many messages the invoice has, so consumers take the
+    same repair, sent twice, for a retry.
+    """
+    behind = reconcile_topic(messages, store).where(F.col("state").isin("store_only", "differ"))
+    key = name_based_uuid(render_payload(), "messages")
+    return to_messages(behind.join(store, NUMBER), F.col("state"), key)
+
+
 def message_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn published messages back into typed invoices; unreadable ones go to ``dead_letters``."""
+    """Decode the topic's log into typed invoices, copying unreadable messages to ``dead_letters``.
+
+    One row per message, retries included. Where ``valid`` is false, all invoice fields are null.
+    """
     out_dir = out_dir or storage.work_folder(spark, "messages")
     messages = read_messages(spark, data_dir)
     replace_folder(unreadable_messages(messages), storage.join(out_dir, "dead_letters"))
@@ -64,5 +87,23 @@ def message_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the topic and the keyed table, written independently, hold the same invoices."""
+    """Audit the topic against the keyed table, since a failure can leave either one behind.
+
+    One row per invoice number, saying whether only one side has it or else whether its latest
+    message and its stored row agree in every field.
+    """
     return reconcile_topic(read_messages(spark, data_dir), read_store(spark, data_dir))
+
+
+def topic_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Bring the topic in line with the keyed table by publishing what it lacks or has wrong.
+
+    This acts on the findings of ``topic_store_reconciliation``, taking the table as the truth.
+    Returns the published messages, each with the state that called for it.
+    """
+    target = FolderTopic(spark, out_dir or storage.work_folder(spark, "repair"), topic).create()
+    repairs = repair_messages(read_messages(spark, data_dir), read_store(spark, data_dir))
+    target.publish(repairs, storage.unique_name("repair"))
+    return target.read()

@@ -127,17 +127,29 @@ def _is_missing(field: str) -> Column:
 
 
 def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how every date text is read, and how many rows each unreadable one affects."""
+    """List every different date text in the export with the date that it is read as.
+
+    Rows whose text gives null drop out of all date-based analyses, so the counts show which formats
+    are worth fixing at the source.
+    """
     return date_readings(read_invoices(spark, data_dir))
 
 
 def unreadable_amount_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the amounts that loading turns into null, and recover those in accounting style."""
+    """List the amounts that a load cannot read, with their value where it can be recovered.
+
+    Dollar signs, digit groups and parentheses for negatives are understood. Anything ambiguous,
+    such as ``12,50``, stays null.
+    """
     return unreadable_amounts(read_invoices(spark, data_dir))
 
 
 def invoice_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store usable invoices in ``valid``, and the rest, with reasons, in ``quarantine``."""
+    """Split the export into ``valid`` invoices and a ``quarantine`` of rows that need repair.
+
+    A valid row has a number, a vendor, a status, a readable total, and readable dates in the right
+    order. Returns the other rows, each with all the rules that it breaks.
+    """
     judged, sound = validate(read_invoices(spark, data_dir)), F.col("reasons") == ""
     outputs = {
         "valid": with_amounts(judged.where(sound).drop("reasons")),
@@ -148,18 +160,30 @@ def invoice_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each field of the export: missing and different values, lengths, commonest value."""
+    """Describe each field of the export, as a health check on a new delivery.
+
+    One row per field, with exact counts of null, blank and different values, the greatest length
+    and the commonest value.
+    """
     return profile_columns(read_invoices(spark, data_dir))
 
 
 def invoice_number_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find numbers on several rows, of which a keyed table keeps one, and say what it would lose."""
+    """Explain every invoice number that occurs on more than one row.
+
+    A keyed table keeps one row per number. That is harmless for ``copies``, loses history for
+    ``revisions``, and loses another vendor's invoice for a ``shared_number``.
+    """
     return number_conflicts(read_invoices(spark, data_dir))
 
 
 def typed_invoice_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the export once with real dates and amounts, by invoice year, for repeated analysis."""
+    """Parse all dates and amounts once, into a table partitioned by invoice year.
+
+    The transformations of this library accept the result in place of the export. They then skip the
+    parsing, and filters on dates reach the files. Returns the stored table.
+    """
     out_dir = out_dir or storage.work_folder(spark, "typed")
     return store_by_year(read_invoices(spark, data_dir), storage.join(out_dir, "typed_invoices"))

@@ -70,20 +70,35 @@ def lag_percentiles(invoices: DataFrame) -> DataFrame:
 
 
 def receipt_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each invoice the signed number of months between its date and its receipt."""
+    """Show for every invoice the months that passed before it was received.
+
+    This is the figure behind the late finding, which applies above 12. It is negative for an early
+    receipt and null if either date is unreadable.
+    """
     return receipt_gaps(read_invoices(spark, data_dir))
 
 
 def received_over_one_year_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the invoices received more than a year late, and those that cannot be judged."""
+    """Count late, timely and undated invoices, in a single row.
+
+    The three add up to the whole export, so the last shows how much the late finding cannot see.
+    """
     return count_late(read_invoices(spark, data_dir))
 
 
 def late_receipt_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many invoices, and how much money, reach each organisation over a year late."""
+    """Show whether late invoices are becoming more common, and where.
+
+    One row per paying organisation and month of receipt, with the number, share and value of the
+    invoices that took over a year.
+    """
     return late_trend(read_invoices(spark, data_dir))
 
 
 def receipt_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days each vendor's invoices usually take to arrive, and at worst."""
+    """Rate how promptly each vendor sends its invoices.
+
+    One row per vendor, with the exact median, 90th and 99th percentile and maximum of the days from
+    invoice date to receipt.
+    """
     return lag_percentiles(read_invoices(spark, data_dir))

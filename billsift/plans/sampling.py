@@ -81,12 +81,20 @@ def monetary_unit_sample(
 def audit_sample_stratified(
     spark: SparkSession, data_dir: str, share: float = 0.02, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of invoices from every paying organisation."""
+    """Pick invoice numbers at random for auditors, covering even the smallest organisation.
+
+    Each paying organisation gives ``share`` of its numbers, and five at least. The same ``seed``
+    gives the same sample, and ``weight`` scales a finding up to the organisation.
+    """
     return stratified_sample(read_invoices(spark, data_dir), share, seed=seed)
 
 
 def audit_sample_monetary_unit(
     spark: SparkSession, data_dir: str, start: float = 25_000.0, interval: float = 50_000.0
 ) -> DataFrame:
-    """Select invoices for audit in proportion to their value, at a fixed money interval."""
+    """Pick invoices for auditors so that every unit of money has the same chance.
+
+    The invoices are laid end to end by vendor and number, and one is taken at ``start`` and at
+    every ``interval`` after it. An invoice as large as the interval cannot be missed.
+    """
     return monetary_unit_sample(read_invoices(spark, data_dir), start, interval)

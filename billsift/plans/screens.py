@@ -20,6 +20,7 @@ from billsift.schema import (
     NUMBER,
     PAYER,
     PROFILE,
+    RECEIVED,
     STATUS,
     TOTAL,
     TURNOVER_STATUSES,
@@ -74,9 +75,7 @@ def double_billing(invoices: DataFrame, max_gap_days: int = 7) -> DataFrame:
     Chains are found among days rather than invoices, so a flat fee billed very often stays cheap.
     """
     charge = [VENDOR, TOTAL]
-    bills = stage(
-        typed(invoices, *charge, INVOICED, NUMBER).dropna().where(F.col(TOTAL) > 0)
-    )
+    bills = stage(typed(invoices, *charge, INVOICED, NUMBER).dropna().where(F.col(TOTAL) > 0))
     days = bills.groupBy(*charge, INVOICED).count()
     timeline = Window.partitionBy(*charge).orderBy(INVOICED)
     continues = F.datediff(INVOICED, F.lag(INVOICED).over(timeline)) <= max_gap_days
@@ -120,6 +119,26 @@ def split_invoices(invoices: DataFrame, limit: float = 5000.0) -> DataFrame:
     )
 
 
+def returns_after_silence(invoices: DataFrame, silent_days: int = 365) -> DataFrame:
+    """The days on which invoices came from a vendor that had sent none for over ``silent_days``.
+
+    The window runs over one row per vendor and day, which the calendar bounds for any vendor.
+    """
+    timeline = Window.partitionBy(VENDOR).orderBy("received_date")
+    return (
+        typed(invoices, VENDOR, RECEIVED, TOTAL)
+        .dropna(subset=[VENDOR, RECEIVED])
+        .groupBy(VENDOR, F.col(RECEIVED).alias("received_date"))
+        .agg(F.count("*").alias("row_count"), reported(money_sum(exact(TOTAL))).alias("billed"))
+        .select(
+            "*",
+            F.datediff("received_date", F.lag("received_date").over(timeline)).alias("silent_days"),
+            (F.sum("row_count").over(timeline) - F.col("row_count")).alias("earlier_rows"),
+        )
+        .where(F.col("silent_days") > silent_days)
+    )
+
+
 def leading_digit_fit(invoices: DataFrame, min_rows: int = 50) -> DataFrame:
     """How far each vendor's leading digits stray from Benford's law, and the digit most in excess."""
     leading = F.left(F.col(TOTAL).cast("string"), F.lit(1)).cast("int")
@@ -165,7 +184,8 @@ def failure_patterns(
         decided=F.sum(decided),
         failed=F.sum(failed),
     )
-    shapes = [list(shape) for n in range(max_fields) for shape in combinations(PATTERN_FIELDS, n + 1)]
+    sizes = range(1, max_fields + 1)
+    shapes = [list(shape) for size in sizes for shape in combinations(PATTERN_FIELDS, size)]
     nulls = sum(F.col(name).isNull().cast("int") for name in PATTERN_FIELDS)
     observed = failed.cast("decimal(19,0)") * F.lit(overall["decided"] or 0)
     expected = decided.cast("decimal(19,0)") * F.lit(overall["failed"] or 0)
@@ -186,30 +206,64 @@ def _amount_counts(invoices: DataFrame) -> DataFrame:
 
 
 def vendor_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag totals far from their vendor's usual amount, by a measure that huge ones cannot sway."""
+    """Flag totals that lie more than five median deviations from their vendor's median.
+
+    One enormous invoice inflates a mean and hides the others; it leaves these medians alone.
+    Vendors with fewer than ten totals are not judged.
+    """
     return amount_outliers(read_invoices(spark, data_dir))
 
 
 def vendor_clipped_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each vendor an average that freak invoices do not inflate."""
+    """Average each vendor's totals after trimming the extremes.
+
+    Totals beyond three standard deviations are removed, again and again until none is left. One row
+    per vendor, with the counts kept and removed and the mean of those kept.
+    """
     return clipped_averages(read_invoices(spark, data_dir))
 
 
-def suspected_double_billing(spark: SparkSession, data_dir: str, max_gap_days: int = 7) -> DataFrame:
-    """Find the same amount billed by one vendor under different numbers within days."""
+def suspected_double_billing(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 7
+) -> DataFrame:
+    """Catch bills that a vendor seems to have sent again under a new number.
+
+    One row per chain of equal totals whose dates are at most ``max_gap_days`` apart, with what it
+    would cost to pay all of them instead of one.
+    """
     return double_billing(read_invoices(spark, data_dir), max_gap_days)
 
 
 def split_purchases(spark: SparkSession, data_dir: str, limit: float = 5000.0) -> DataFrame:
-    """Find same-day invoices that each stay under the approval limit but together reach it."""
+    """Catch purchases that were cut into several invoices to slip under the approval ``limit``.
+
+    One row per vendor, department and day on which such invoices reach the limit together.
+    """
     return split_invoices(read_invoices(spark, data_dir), limit)
 
 
+def dormant_vendor_returns(spark: SparkSession, data_dir: str, silent_days: int = 365) -> DataFrame:
+    """Catch vendors that start billing again after more than ``silent_days`` of silence.
+
+    A forgotten vendor account is a known route for false invoices. One row per vendor and day of
+    return, with what it billed then and how many invoices it had sent before.
+    """
+    return returns_after_silence(read_invoices(spark, data_dir), silent_days)
+
+
 def first_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen vendors for made-up amounts by the distribution of their leading digits."""
+    """Test each vendor's totals against Benford's law, which invented amounts tend to break.
+
+    One row per vendor with at least 50 totals of 1 or more, with the chi-square statistic and the
+    leading digit that is most in excess.
+    """
     return leading_digit_fit(read_invoices(spark, data_dir))
 
 
 def exception_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the vendors, organisations, categories and match results where invoices fail most."""
+    """Search for the circumstances in which invoices fail at least twice as often as usual.
+
+    A pattern fixes up to three of vendor, payer, department, category and match result, and needs
+    20 decided invoices. Its other columns are null.
+    """
     return failure_patterns(read_invoices(spark, data_dir))

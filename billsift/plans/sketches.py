@@ -91,17 +91,28 @@ def frequent_vendors(invoices: DataFrame, share: float = 0.005, error: float = 0
 def approx_distinct_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate different vendors, orders and numbers from stored sketches that can be combined."""
+    """Count different vendors, orders and invoice numbers to within about two percent.
+
+    One sketch per organisation and year is stored, and sketches of other exports can be merged with
+    them. Returns those groups, each organisation's total and the grand total.
+    """
     path = storage.join(out_dir or storage.work_folder(spark, "sketches"), "distinct_sketches")
     sketches = replace_folder(distinct_sketches(read_invoices(spark, data_dir)), path)
     return distinct_estimates(sketches)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each vendor's median and upper amounts, as thresholds that suit skewed totals."""
+    """Estimate each vendor's median, 90th and 99th percentile total in one pass.
+
+    Amounts have long tails, so these make better thresholds for a second look than the mean does.
+    """
     return amount_quantiles(read_invoices(spark, data_dir))
 
 
 def approx_frequent_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the vendors that send a large share of all invoices, without counting every vendor."""
+    """Name the vendors behind at least half a percent of all invoices, in fixed memory.
+
+    These are the ones for which electronic invoicing pays off first. Their row counts are
+    estimates; ``total_rows`` is exact.
+    """
     return frequent_vendors(read_invoices(spark, data_dir))

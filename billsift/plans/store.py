@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from billsift import storage
 from billsift.functions.money import exact, money_sum, reported
 from billsift.operators.fields import date_of, with_amounts
-from billsift.operators.skew import lookup_join
+from billsift.operators.skew import salted_join
 from billsift.operators.staging import stage
 from billsift.plans.batch_run import KEYED_TABLE
-from billsift.plans.flags import ABOVE_AVERAGE, FINDINGS, LATE, flag_above_average, flag_late
+from billsift.plans.flags import ABOVE_AVERAGE, FINDINGS, LATE, flag_findings
 from billsift.plans.versions import VERSION_COLUMNS, latest_versions
 from billsift.schema import (
     FIELDS,
@@ -21,7 +21,7 @@ from billsift.schema import (
     VENDOR,
     VERSION,
 )
-from billsift.sinks.folders import replace_folder, replace_partitions
+from billsift.sinks.folders import finish_partition_swaps, replace_folder, replace_partitions
 from billsift.sinks.keyed_table import KeyedTable, upsert_invoices
 from billsift.sources.tables import read_invoices, read_store, read_updates
 
@@ -52,7 +52,7 @@ def apply_findings(store: DataFrame, invoices: DataFrame, out_dir: str) -> DataF
     path, columns = storage.join(out_dir, KEYED_TABLE), f"{INVOICE_COLUMNS}, origin string"
     table = KeyedTable(store.sparkSession, path, columns)
     table.seed(store.withColumn("origin", F.lit("kept")))
-    flagged = stage(flag_late(flag_above_average(invoices)).where(_is_flagged()))
+    flagged = stage(flag_findings(invoices).where(_is_flagged()))
     for finding in FINDINGS:
         rows = flagged.where(finding).select(*FIELDS, F.lit(finding).alias("origin"))
         upsert_invoices(table, rows, out_dir, storage.unique_name(finding))
@@ -61,7 +61,7 @@ def apply_findings(store: DataFrame, invoices: DataFrame, out_dir: str) -> DataF
 
 def prune_unflagged(table: KeyedTable, invoices: DataFrame) -> DataFrame:
     """Delete the stored invoices that the export holds but does not flag; report on every row."""
-    judged = flag_late(flag_above_average(invoices.select(NUMBER, VENDOR, TOTAL, INVOICED, RECEIVED)))
+    judged = flag_findings(invoices.select(NUMBER, VENDOR, TOTAL, INVOICED, RECEIVED))
     exported = judged.groupBy(NUMBER).agg(F.bool_or(_is_flagged()).alias("flagged"))
     flagged = F.col("flagged")
     outcome = F.when(flagged, "flagged").when(~flagged, "deleted").otherwise("absent")
@@ -82,7 +82,7 @@ def compare_with_export(store: DataFrame, invoices: DataFrame) -> DataFrame:
         for bit, name in enumerate(FIELDS)
     )
     numbered = with_amounts(invoices).where(F.col(NUMBER).isNotNull())
-    compared = lookup_join(numbered, stored, [NUMBER], "left").select(
+    compared = salted_join(numbered, stored, [NUMBER], "left").select(
         NUMBER, agreeing.alias("agreeing"), F.lit(False).alias("in_store")
     )
     state = (
@@ -127,6 +127,7 @@ class MonthlyTable:
         Returns ``rows_before`` and ``touched`` per month. An interrupted refresh is completed by
         running it again.
         """
+        finish_partition_swaps(self.spark, self.path)
         stored, latest = self.read(), stage(_with_month(latest_versions(updates)))
         arriving = latest.select(NUMBER, MONTH, F.lit(True).alias("touched"))
         months = stage(
@@ -172,7 +173,11 @@ def _is_flagged() -> Column:
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply a batch of invoice versions to the keyed table: replace known numbers, add new ones."""
+    """Bring the keyed table up to date with the latest version of each invoice in the feed.
+
+    A version replaces the whole stored row, and one without a number is set aside. Returns the
+    table, with whether each row was inserted, replaced or kept.
+    """
     out_dir = out_dir or storage.work_folder(spark, "upsert")
     return apply_updates(read_store(spark, data_dir), read_updates(spark, data_dir), out_dir)
 
@@ -180,7 +185,11 @@ def keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def flagged_invoices_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge both kinds of finding into the keyed table, noting where each row came from."""
+    """Write the above-average and then the late invoices into the existing keyed table.
+
+    Flagged rows without a number are set aside. Returns the table, in which ``origin`` names the
+    finding that wrote each row last.
+    """
     out_dir = out_dir or storage.work_folder(spark, "upsert-findings")
     return apply_findings(read_store(spark, data_dir), read_invoices(spark, data_dir), out_dir)
 
@@ -188,21 +197,33 @@ def flagged_invoices_upsert(
 def store_prune_unflagged(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Remove invoices from the keyed table, which otherwise only grows, once nothing flags them."""
+    """Clear out stored invoices that no finding applies to any more.
+
+    Upserts alone never remove a row. An invoice that the export no longer holds cannot be judged
+    and stays. Returns each stored number with its fate.
+    """
     path = storage.join(out_dir or storage.work_folder(spark, "prune"), KEYED_TABLE)
     table = KeyedTable(spark, path).seed(read_store(spark, data_dir))
     return prune_unflagged(table, read_invoices(spark, data_dir))
 
 
 def store_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the keyed table with the current export, to see which rows are out of date."""
+    """Find where the keyed table has drifted from the current export.
+
+    One row per invoice number in either. A stored row that equals none of its export rows is
+    ``changed``, and the fields that match none of them are named.
+    """
     return compare_with_export(read_store(spark, data_dir), read_invoices(spark, data_dir))
 
 
 def monthly_partition_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply late and corrected invoices to a table stored by month, rewriting only their months."""
+    """Merge the feed into a table partitioned by month of receipt, without a full rewrite.
+
+    Only months that lose or gain a row are written again. One row per month, with its size before
+    and after, its new total and whether it was touched.
+    """
     path = storage.join(out_dir or storage.work_folder(spark, "monthly"), "invoices_by_month")
     table = MonthlyTable(spark, path).seed(read_store(spark, data_dir))
     return refresh_months(table, read_updates(spark, data_dir))

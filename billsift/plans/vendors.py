@@ -95,15 +95,26 @@ def _folded_forms(names: DataFrame) -> DataFrame:
 
 
 def vendor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings of a vendor's name, which otherwise split its averages and turnover."""
+    """Gather the spellings of a vendor's name under the commonest one.
+
+    All other analyses compare names exactly, so case, punctuation and typos split a vendor. One row
+    per spelling, with its cluster's name, size and combined turnover.
+    """
     return name_clusters(read_invoices(spark, data_dir))
 
 
 def similar_vendor_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """List look-alike vendor names to be checked, including dropped suffixes and several typos."""
+    """Propose pairs of vendor names that a clerk should check for being one firm.
+
+    This is looser than ``vendor_name_clusters`` and merges nothing. Every pair reaches the
+    ``threshold`` of trigram similarity; a few right at it may be missed.
+    """
     return look_alike_names(read_invoices(spark, data_dir), threshold)
 
 
 def vendor_po_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group vendors that bill the same purchase orders, to reveal related firms and aliases."""
+    """Uncover affiliated vendors and aliases by following shared purchase orders.
+
+    One row per vendor, with its network's first name and its numbers of vendors and orders.
+    """
     return order_networks(read_invoices(spark, data_dir))

@@ -65,7 +65,8 @@ TURNOVER_STATUSES = (PAID_IN_FULL, *FAILED_STATUSES)
 REFUSED_STATUSES = (REJECTED, CANCELLED)
 CLOSED_STATUSES = (PAID_IN_FULL, *REFUSED_STATUSES)
 WAITING_STATUSES = (OPEN, "On Hold", EXCEPTION)
-DECIDED_STATUSES = ("Approved", "Partially Paid", *CLOSED_STATUSES)
+APPROVED_STATUSES = ("Approved", "Partially Paid", PAID_IN_FULL)
+DECIDED_STATUSES = (*APPROVED_STATUSES, *REFUSED_STATUSES)
 
 EXPORT_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])
 INVOICE_SCHEMA = StructType(

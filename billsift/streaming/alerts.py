@@ -146,14 +146,21 @@ def _alert_messages(alerts: DataFrame, finding: str, record: str) -> DataFrame:
 def stream_late_receipt_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Raise one alert as soon as an invoice shows up more than a year after its date."""
+    """Watch the feed and publish an alert for each invoice that took over a year to arrive.
+
+    An invoice number with one pair of dates is reported once, however many versions repeat it.
+    """
     return LateReceiptAlerts(spark, out_dir).replay(read_updates(spark, data_dir), "arrived_at")
 
 
 def stream_above_average_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Check arriving invoice versions against their vendor's average in the last full export."""
+    """Watch the feed and publish an alert for each version that is large for its vendor.
+
+    The bar is the vendor's mean in the full export and does not move. A version that is delivered
+    twice is reported once.
+    """
     job = AboveAverageAlerts(read_invoices(spark, data_dir), out_dir)
     return job.replay(read_updates(spark, data_dir), "arrived_at")
 
@@ -161,5 +168,9 @@ def stream_above_average_alerts(
 def stream_running_average_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Flag each new invoice above the running average of its vendor, without any full export."""
+    """Watch the feed for new invoices that exceed the mean of their vendor's earlier ones.
+
+    This needs no export to start from. Only the first version of each vendor's number is judged and
+    enters the mean.
+    """
     return RunningAverageAlerts(spark, out_dir).replay(read_updates(spark, data_dir), "update_id")

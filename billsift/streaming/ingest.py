@@ -113,7 +113,9 @@ class TopicConsumer(StreamJob):
     def _apply(self, messages: DataFrame, commit: int) -> None:
         send = [NUMBER, "message_key"]
         keys = messages.select(*send).dropna().distinct()
-        self.seen.append(keys.join(self.seen.read(), send, "left_anti"), commit)
+        # Cutting the history down to this batch's keys first spares it a shuffle.
+        known = self.seen.read().join(keys, send, "left_semi")
+        self.seen.append(keys.join(known, send, "left_anti"), commit)
 
         keyless = messages.withColumn("sends", F.col("message_key").isNull().cast("long"))
         new_keys = self.seen.read(commit).select(NUMBER, F.lit(1).alias("sends"))
@@ -129,7 +131,11 @@ class TopicConsumer(StreamJob):
 def stream_keyed_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the keyed table current from the feed, whatever the order in which versions arrive."""
+    """Apply the feed to the keyed table as it arrives.
+
+    Every row carries the time and id of its version, so one that turns up late cannot undo a newer
+    one. Returns the stored table.
+    """
     job = KeyedUpsert(read_store(spark, data_dir), out_dir)
     return job.replay(read_updates(spark, data_dir), "arrived_at")
 
@@ -137,5 +143,9 @@ def stream_keyed_upsert(
 def stream_topic_consumer(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Consume the topic into a table of current invoices, despite retries and unreadable text."""
+    """Rebuild the current state of every invoice from the topic, as a subscriber would.
+
+    Unreadable messages go to ``dead_letters``. One row per invoice number, from its latest message,
+    with how often it was sent apart from retries.
+    """
     return TopicConsumer(spark, out_dir).replay(read_messages(spark, data_dir), "sent_at")

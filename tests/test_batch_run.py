@@ -112,7 +112,7 @@ def test_a_new_run_replaces_the_folders_and_adds_to_topic_and_table(spark, tmp_p
 
 def test_an_analysis_needs_the_stored_copy(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="invoices.parquet"):
-        BatchRun(spark, str(tmp_path)).deliver_late()
+        BatchRun(spark, str(tmp_path)).deliver(flags.LATE)
 
 
 def test_a_missing_column_fails_the_load(spark, tmp_path):
