@@ -2,35 +2,68 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billsift import catalog
+from billsift.models.scoring import SCORERS, score_with_stored_model
 from billsift.plans.batch_run import EXPORT_FILE, BatchRun, output_summary
 from billsift.plans.flags import ABOVE_AVERAGE, LATE
 from billsift.plans.intake import ingest_csv_folder
+from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
 from billsift.session import build_session
-from billsift.sinks.folders import replace_folder
+from billsift.sinks.folders import no_rows, replace_folder
 from billsift.sinks.keyed_table import CassandraTable
 from billsift.sinks.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
-from billsift.sources.csv_files import scan_lines
-from billsift.streaming.ingest import CsvIngest
-
-ANALYSES = {
-    "above-average": partial(BatchRun.deliver, finding=ABOVE_AVERAGE),
-    "late": partial(BatchRun.deliver, finding=LATE),
-    "top-vendors": BatchRun.report_top_vendors,
+from billsift.sources.csv_files import read_invoice_csv, scan_lines
+from billsift.sources.feeds import watch_folder, watch_topic
+from billsift.sources.tables import read_typed_invoices
+from billsift.streaming import alerts, ingest, monitors
+from billsift.streaming.job import StreamJob
+
+FINDINGS = {"above-average": ABOVE_AVERAGE, "late": LATE}
+
+# Jobs on the feed of invoice versions: those that start from nothing, and from stored invoices.
+FEED_JOBS = {
+    "late-receipts": alerts.LateReceiptAlerts,
+    "running-average": alerts.RunningAverageAlerts,
+    "top-vendors": monitors.TopVendors,
+    "daily-activity": monitors.DailyActivity,
+    "failure-spikes": monitors.FailureSpikes,
+    "overdue": monitors.OverdueDecisions,
 }
+SEEDED_FEED_JOBS = {"above-average": alerts.AboveAverageAlerts, "keyed-table": ingest.KeyedUpsert}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, which gives the process a non-zero exit code."""
-    arguments = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="billsift", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    commands = parser.add_subparsers(required=True)
+    for add_command in (_add_run, _add_ingest, _add_watch, _add_consume, _add_score, _add_job):
+        add_command(commands.add_parser)
+    arguments = parser.parse_args(argv)
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("billsift").setLevel(logging.INFO)
     arguments.command(build_session(arguments.master), arguments)
 
 
+def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    run = add_parser("run", help="load an export, run all three analyses and deliver them")
+    run.set_defaults(command=_run)
+    run.add_argument("base_dir", nargs="?", default=".", help="holds the export and all outputs")
+    run.add_argument("--file-name", default=EXPORT_FILE, help="the header CSV to load")
+    run.add_argument("--multi-line", action="store_true", help="quoted values may span lines")
+    run.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic for flagged invoices")
+    run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
+    run.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="upsert there, not in a folder")
+    run.add_argument("--run-id", help="the id of an interrupted run, to finish it")
+    run.add_argument("--only", choices=["load", *FINDINGS, "top-vendors"], help="do just this step")
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.kafka:
         topic = KafkaTopic(arguments.kafka, arguments.topic)
@@ -39,73 +72,143 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = CassandraTable(*arguments.cassandra.split(".", 1)) if arguments.cassandra else None
     run = BatchRun(spark, arguments.base_dir, topic, table, arguments.run_id)
     print(f"run id: {run.run_id}")
-    if arguments.only:
-        ANALYSES[arguments.only](run)
-        return
-    run.run(arguments.file_name, multiLine=arguments.multi_line)
-    if not (arguments.kafka or arguments.cassandra):
-        output_summary(run).show(truncate=False)
+    if arguments.only in FINDINGS:
+        run.deliver(FINDINGS[arguments.only])
+    elif arguments.only == "top-vendors":
+        run.report_top_vendors()
+    elif arguments.only == "load":
+        run.load(arguments.file_name, multiLine=arguments.multi_line)
+    else:
+        run.run(arguments.file_name, multiLine=arguments.multi_line)
+        if not (arguments.kafka or arguments.cassandra):
+            output_summary(run).show(truncate=False)
+
+
+def _add_ingest(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    load = add_parser("ingest", help="load a folder of exports with differing headers")
+    load.set_defaults(command=_ingest)
+    load.add_argument("csv_dir", help="holds the delivered files")
+    load.add_argument("out_dir", help="receives the invoices and the list of refused files")
+    load.add_argument("--new-files", action="store_true", help="append files not yet loaded")
+    _add_follow_option(load)
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.new_files:
-        job = CsvIngest(spark, arguments.out_dir)
-        job.catch_up(scan_lines(spark.readStream, arguments.csv_dir))
+    if arguments.new_files or arguments.follow:
+        job = ingest.CsvIngest(spark, arguments.out_dir)
+        _drive(job, scan_lines(spark.readStream, arguments.csv_dir), arguments.follow)
         invoices = job.invoices.read()
     else:
         invoices = ingest_csv_folder(spark, arguments.csv_dir, arguments.out_dir)
     print(f"invoices stored: {invoices.count()}")
 
 
-def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    names = list(inspect.signature(arguments.job).parameters)[1:]
-    result = arguments.job(spark, **{name: getattr(arguments, name) for name in names})
-    if arguments.save:
-        result = replace_folder(result, arguments.save)
-    result.show(arguments.show, truncate=40)
+def _add_watch(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    watch = add_parser("watch", help="run a streaming job on arriving invoice versions")
+    watch.set_defaults(command=_watch)
+    watch.add_argument("name", choices=sorted(FEED_JOBS | SEEDED_FEED_JOBS))
+    watch.add_argument("feed_dir", help="receives Parquet files of invoice versions")
+    watch.add_argument("out_dir", help="holds the job's checkpoint and outputs")
+    watch.add_argument(
+        "--invoices",
+        metavar="PATH",
+        help="typed invoices from which above-average takes its means and keyed-table starts",
+    )
+    _add_follow_option(watch)
+
+
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.name in FEED_JOBS:
+        job = FEED_JOBS[arguments.name](spark, arguments.out_dir)
+    elif arguments.invoices:
+        invoices = read_typed_invoices(spark, arguments.invoices)
+        job = SEEDED_FEED_JOBS[arguments.name](invoices, arguments.out_dir)
+    elif arguments.name == "keyed-table":
+        job = ingest.KeyedUpsert(no_rows(spark, INVOICE_SCHEMA), arguments.out_dir)
+    else:
+        raise SystemExit(f"{arguments.name} needs --invoices")
+    _drive(job, watch_folder(spark, arguments.feed_dir, UPDATE_SCHEMA), arguments.follow)
+    job.result().show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="billsift", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    commands = parser.add_subparsers(required=True)
+def _add_consume(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    consume = add_parser("consume", help="keep a table of current invoices from the topic")
+    consume.set_defaults(command=_consume)
+    consume.add_argument("log", help="a folder that receives the message log, or a Kafka topic")
+    consume.add_argument("out_dir", help="holds the job's checkpoint and outputs")
+    consume.add_argument("--kafka", metavar="SERVERS", help="read the topic from Kafka")
+    _add_follow_option(consume)
+
+
+def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.kafka:
+        messages = watch_topic(spark, arguments.kafka, arguments.log)
+    else:
+        messages = watch_folder(spark, arguments.log, MESSAGE_LOG_SCHEMA)
+    job = ingest.TopicConsumer(spark, arguments.out_dir)
+    _drive(job, messages, arguments.follow)
+    job.result().show(truncate=40)
+
+
+def _add_follow_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--follow",
+        metavar="INTERVAL",
+        help="keep running with a batch every, say, '1 minute'; by default stop once caught up",
+    )
+
+
+def _drive(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
+    if interval:
+        job.writer(stream).trigger(processingTime=interval).start().awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
+def _add_score(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    score = add_parser("score", help="apply a stored model to a new export")
+    score.set_defaults(command=_score)
+    score.add_argument("model", choices=SCORERS)
+    score.add_argument("models_dir", help="the --out-dir of the job that trained the model")
+    score.add_argument("csv", help="the header CSV to score")
+    _add_result_options(score)
 
-    run = commands.add_parser("run", help="load an export, run all three analyses and deliver them")
-    run.set_defaults(command=_run)
-    run.add_argument("base_dir", nargs="?", default=".", help="holds the export and all outputs")
-    run.add_argument("--file-name", default=EXPORT_FILE, help="the header CSV to load")
-    run.add_argument("--multi-line", action="store_true", help="quoted values may span lines")
-    run.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic for flagged invoices")
-    run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
-    run.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="upsert there, not in a folder")
-    run.add_argument("--run-id", help="the id of an interrupted run, to finish it")
-    run.add_argument("--only", choices=ANALYSES, help="one analysis of the stored copy, no load")
 
-    ingest = commands.add_parser("ingest", help="load a folder of exports with differing headers")
-    ingest.set_defaults(command=_ingest)
-    ingest.add_argument("csv_dir", help="holds the delivered files")
-    ingest.add_argument("out_dir", help="receives the invoices and the list of refused files")
-    ingest.add_argument("--new-files", action="store_true", help="append files not yet loaded")
+def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    invoices = read_invoice_csv(spark, arguments.csv)
+    _present(score_with_stored_model(invoices, arguments.models_dir, arguments.model), arguments)
 
-    job = commands.add_parser("job", help="run one analysis on a folder of Parquet tables")
-    job.set_defaults(command=_job)
+
+def _add_job(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    """Offer every job as a command, and each of its own settings as an option."""
+    job = add_parser("job", help="run one analysis on a folder of Parquet tables")
     names = job.add_subparsers(required=True, metavar="NAME")
     for name, function in sorted(catalog.jobs().items()):
-        _add_job_options(names.add_parser(name, help=inspect.getdoc(function)), function)
-    return parser
+        description = inspect.getdoc(function)
+        parser = names.add_parser(name, help=description.splitlines()[0], description=description)
+        parser.set_defaults(command=_job, job=function)
+        parser.add_argument("data_dir", help="holds invoices.parquet and the other tables")
+        _add_result_options(parser)
+        for setting in list(inspect.signature(function).parameters.values())[2:]:
+            parser.add_argument(
+                "--" + setting.name.replace("_", "-"),
+                type=str if setting.default is None else type(setting.default),
+                default=setting.default,
+                help="default: %(default)s",
+            )
+
+
+def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    names = list(inspect.signature(arguments.job).parameters)[1:]
+    _present(arguments.job(spark, **{name: getattr(arguments, name) for name in names}), arguments)
 
 
-def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of the job's own settings as an option."""
-    parser.description = inspect.getdoc(job)
-    parser.set_defaults(job=job)
-    parser.add_argument("data_dir", help="holds invoices.parquet and the other tables")
+def _add_result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", metavar="PATH", help="store the whole result as Parquet")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
-    for setting in list(inspect.signature(job).parameters.values())[2:]:
-        parser.add_argument(
-            "--" + setting.name.replace("_", "-"),
-            type=str if setting.default is None else type(setting.default),
-            default=setting.default,
-            help="default: %(default)s",
-        )
+
+
+def _present(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        result = replace_folder(result, arguments.save)
+    result.show(arguments.show, truncate=40)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{Nd}]+"
+_LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -13,13 +13,13 @@ def is_blank(text: Column | str) -> Column:
 
 def fold(name: Column | str) -> Column:
     """The name in lower case, reduced to its letters and digits."""
-    return F.regexp_replace(F.lower(name), _NOT_LETTER_OR_DIGIT, "")
+    return F.regexp_replace(F.lower(name), f"[^{_LETTER_OR_DIGIT}]+", "")
 
 
 def words(text: Column | str) -> Column:
     """The different lower-case words of the text; none for null."""
-    pieces = F.split(F.lower(F.coalesce(text, F.lit(""))), _NOT_LETTER_OR_DIGIT)
-    return F.array_remove(F.array_distinct(pieces), "")
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"[{_LETTER_OR_DIGIT}]++"), 0))
 
 
 def trigrams(text: Column | str) -> Column:

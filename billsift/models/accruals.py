@@ -15,6 +15,9 @@ from billsift.operators.staging import stage
 from billsift.schema import INVOICED, PAYER, RECEIVED, TOTAL
 from billsift.sources.tables import read_invoices
 
+# The estimate covers what arrives within this many months after the cutoff.
+MONTHS_AHEAD = 12
+
 
 def estimate_unreceived(
     invoices: DataFrame, cutoff: str = DEFAULT_CUTOFF, months: int = 36
@@ -53,7 +56,7 @@ def estimate_unreceived(
             billed.alias("received_total"),
             (rows_where(arrived) * to_come).alias("expected_rows"),
             F.round(billed * to_come, 2).alias("expected_total"),
-            rows_where(~arrived).alias("actual_rows"),
+            rows_where(~arrived & (delay <= age + MONTHS_AHEAD)).alias("actual_rows"),
         )
         .drop("age")
     )
@@ -64,13 +67,19 @@ def _months_from(first: Column, last: Column) -> Column:
 
 
 def _growth_to_come(counts: np.ndarray) -> np.ndarray:
-    """For each age, the invoices yet to come per invoice received, from counts by age and delay."""
+    """For each age, the invoices yet to come per invoice received, from counts by age and delay.
+
+    The first month of waiting brings the most and depends on the season, so it is learned from the
+    same month of earlier years where there is one.
+    """
     so_far = counts.cumsum(axis=1)
     growth = np.ones(len(counts))
     for delay in range(1, len(counts)):
-        before, after = so_far[delay:, delay - 1].sum(), so_far[delay:, delay].sum()
+        in_season = delay == 1 and so_far[12::12, 0].any()
+        old_enough = so_far[12::12] if in_season else so_far[delay:]
+        before, after = old_enough[:, [delay - 1, delay]].sum(axis=0)
         growth[delay - 1] = after / before if before else 1.0
-    return growth[::-1].cumprod()[::-1] - 1
+    return np.array([growth[age : age + MONTHS_AHEAD].prod() - 1 for age in range(len(counts))])
 
 
 def unreceived_invoice_estimate(
@@ -79,6 +88,6 @@ def unreceived_invoice_estimate(
     """Estimate what must be accrued at ``cutoff`` for invoices that are still on their way.
 
     One row per paying organisation and invoice month of the last three years, with the number and
-    value received, the number and value still expected, and the number that did come.
+    value received, the number and value expected within a year, and the number that did come.
     """
     return estimate_unreceived(read_invoices(spark, data_dir), cutoff)

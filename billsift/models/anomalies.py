@@ -1,7 +1,8 @@
 """Ranking invoices by how unusual they are in several respects at once.
 
-Each respect is measured in bits of surprise, so the parts can be added and compared: one more bit
-means half as common. The parts are reported too, to show why an invoice ranks high.
+Each respect is measured in bits of surprise, so the parts can be added and compared: the most usual
+case has none, and one more bit means half as common. The parts are reported too, to show why an
+invoice ranks high.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from billsift.models.features import lag_band, token
 from billsift.operators.fields import typed
 from billsift.operators.ordering import position, scan_table
-from billsift.operators.skew import lookup_join
-from billsift.operators.staging import stage_and_measure
+from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.staging import stage, stage_and_measure
 from billsift.schema import DEPARTMENT, INVOICED, NUMBER, PAYER, PROFILE, RECEIVED, TOTAL, VENDOR
 from billsift.sources.tables import read_invoices
 
-# Degrees of freedom of the Student-t curve for log amounts; few, as real amounts have long tails.
-_TAIL_FREEDOM = 4
+# Degrees of freedom of the Student-t curve for log amounts, as real amounts have long tails.
+_TAIL_FREEDOM = 8
+
+# Too low an amount puts less money at risk than too high a one, and counts for this much.
+_LOW_AMOUNT_WEIGHT = 0.5
 
 # A vendor with this many invoices is still one bit unfamiliar.
 _FAMILIAR_ROWS = 7
@@ -30,55 +34,78 @@ def score_anomalies(invoices: DataFrame) -> DataFrame:
     - coding: an organisation, department and category that the vendor seldom bills;
     - vendor: a vendor that is missing or has hardly been seen.
     """
-    coding, shown = [VENDOR, PAYER, DEPARTMENT, PROFILE], [NUMBER, VENDOR, "received_date", TOTAL]
+    shown = [NUMBER, VENDOR, "received_date", TOTAL]
     rows, overall = stage_and_measure(
-        typed(invoices, NUMBER, *coding, INVOICED, RECEIVED, TOTAL).withColumns(
-            {
-                "received_date": F.col(RECEIVED),
-                "level": F.log1p(F.abs(TOTAL)),
-                "sign": F.signum(TOTAL).cast("int"),
-                "timing": token("timing", lag_band(), F.weekday(RECEIVED) >= 5),
-            }
-        ),
-        level=F.avg("level"),
-        variance=F.var_pop("level"),
-    )
-    vendors = rows.groupBy(VENDOR).agg(
-        F.count("*").alias("vendor_rows"),
-        F.count("level").alias("priced"),
-        F.sum("level").alias("levels"),
-        F.sum(F.col("level") ** 2).alias("squares"),
+        _describe(invoices), level=F.avg("level"), variance=F.var_pop("level")
     )
-    joined = lookup_join(rows, vendors, [VENDOR])
-    for name, keys in {"coding": coding, "sign": ["sign"], "timing": ["timing"]}.items():
-        counts = rows.groupBy(*keys).agg(F.count("*").alias(f"{name}_rows"))
-        joined = lookup_join(joined, counts, keys)
-
     times_seen = F.when(F.col(VENDOR).isNull(), 1).otherwise(F.col("vendor_rows"))
+    level = _level_surprise(overall["level"] or 0.0, overall["variance"] or 1.0)
     parts = {
-        "amount": _level_surprise(overall["level"] or 0.0, overall["variance"] or 1.0)
-        + F.log2(overall["rows"] / F.col("sign_rows")),
-        "timing": F.log2(overall["rows"] / F.col("timing_rows")),
-        "coding": F.log2(times_seen / F.least("coding_rows", times_seen)),
+        "amount": level + _rarity(rows, "sign"),
+        "timing": _rarity(rows, "timing"),
+        "coding": F.log2(F.col("usual_coding_rows") / F.col("coding_rows")),
         "vendor": F.log2(1 + _FAMILIAR_ROWS / times_seen),
     }
-    # Fewer decimals keep the order of floating-point additions from showing in the ranks.
-    scores = {f"{name}_score": F.round(bits, 4) for name, bits in parts.items()}
-    main = F.greatest(
-        *(F.struct(F.col(f"{name}_score").alias("bits"), F.lit(name).alias("name")) for name in parts)
+    scores = {f"{name}_score": _steadied(bits) for name, bits in parts.items()}
+    reasons = (
+        F.struct(F.col(score).alias("bits"), F.lit(name).alias("name"))
+        for score, name in zip(scores, parts)
     )
-    scored = joined.withColumns(scores).select(
-        *shown,
-        *scores,
-        F.round(sum(map(F.col, scores)), 4).alias("anomaly_score"),
-        main["name"].alias("main_reason"),
-        F.spark_partition_id().alias("origin"),
+    scored = (
+        _with_vendor_habits(rows)
+        .withColumns(scores)
+        .select(
+            *shown,
+            *scores,
+            _steadied(sum(map(F.col, scores))).alias("anomaly_score"),
+            F.greatest(*reasons)["name"].alias("main_reason"),
+            F.spark_partition_id().alias("origin"),
+        )
     )
     # The last term lets even a mass of identical rows be divided between tasks.
     order = [F.desc("anomaly_score"), *shown, *scores, "origin"]
     return scan_table(scored, order, anomaly_rank=position()).drop("origin")
 
 
+def _describe(invoices: DataFrame) -> DataFrame:
+    coding = (PAYER, DEPARTMENT, PROFILE)
+    return typed(invoices, NUMBER, VENDOR, *coding, INVOICED, RECEIVED, TOTAL).select(
+        NUMBER,
+        VENDOR,
+        F.col(RECEIVED).alias("received_date"),
+        TOTAL,
+        F.when(F.col(TOTAL) != 0, F.log1p(F.abs(TOTAL))).alias("level"),
+        token("sign", F.signum(TOTAL).cast("int")).alias("sign"),
+        token("timing", lag_band(), F.weekday(RECEIVED) >= 5).alias("timing"),
+        F.xxhash64(*coding).alias("coding"),
+    )
+
+
+def _with_vendor_habits(rows: DataFrame) -> DataFrame:
+    """Add how often the vendor uses this coding and its commonest, and sums of its log amounts."""
+    level = F.col("level")
+    sums = {"priced": F.count(level), "levels": F.sum(level), "squares": F.sum(level**2)}
+    codings = stage(
+        rows.groupBy(VENDOR, "coding").agg(
+            F.count("*").alias("coding_rows"), *(value.alias(name) for name, value in sums.items())
+        )
+    )
+    vendors = codings.groupBy(VENDOR).agg(
+        F.sum("coding_rows").alias("vendor_rows"),
+        F.max("coding_rows").alias("usual_coding_rows"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    counts = Lookup(codings.drop(*sums), [VENDOR, "coding"], stored=True)
+    return lookup_join(counts.join(rows), vendors, [VENDOR])
+
+
+def _rarity(rows: DataFrame, trait: str) -> Column:
+    """Bits by which a row's value is rarer than the commonest, for a trait with a few dozen."""
+    counts = dict(rows.groupBy(trait).count().collect()) or {"": 1}
+    count_of = F.map_from_arrays(F.lit(list(counts)), F.lit([float(n) for n in counts.values()]))
+    return F.log2(max(counts.values()) / count_of[F.col(trait)])
+
+
 def _level_surprise(usual_level: float, usual_variance: float) -> Column:
     """Bits by which a log amount is less likely than the centre of its vendor's other amounts.
 
@@ -90,7 +117,13 @@ def _level_surprise(usual_level: float, usual_variance: float) -> Column:
     scatter = F.greatest(squares - levels**2 / F.greatest(others, F.lit(1)), F.lit(0.0))
     variance = (scatter + usual_variance) / (others + 1)
     bits = (_TAIL_FREEDOM + 1) / 2 * F.log2(1 + (level - centre) ** 2 / variance / _TAIL_FREEDOM)
-    return F.when(level.isNotNull(), bits).otherwise(0.0)
+    weight = F.when(level < centre, _LOW_AMOUNT_WEIGHT).otherwise(1.0)
+    return F.when(level.isNotNull(), weight * bits).otherwise(0.0)
+
+
+def _steadied(bits: Column) -> Column:
+    """The score to four decimals, which keeps the order of additions from showing in the ranks."""
+    return F.rint(bits * 10_000) / 10_000
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
@@ -13,10 +13,13 @@ from billsift.models.vendor_model import VendorModel
 from billsift.operators.fields import typed
 from billsift.operators.latest import latest_per_key
 from billsift.operators.skew import Lookup
-from billsift.operators.staging import stage_and_measure
+from billsift.operators.staging import stage, stage_and_measure
 from billsift.schema import DEPARTMENT, NUMBER, PROFILE, PROJECT_TEXT, RECEIVED, VENDOR
 from billsift.sources.tables import read_invoices
 
+# The folder in which the trained model is stored.
+CATEGORY_MODEL = "categories"
+
 _HASH_SIZE = 2**15
 
 
@@ -27,17 +30,22 @@ def fit_categories(coded: DataFrame) -> VendorModel:
     is naive Bayes on the department and the words of the name and project text. It counts a word
     once per vendor and category, as large vendors would otherwise drown out all others.
     """
-    counts = coded.dropna(subset=[VENDOR]).groupBy(VENDOR, F.col(PROFILE).alias("usual")).count()
+    cases = stage(coded.groupBy(VENDOR, PROFILE, DEPARTMENT, PROJECT_TEXT).count())
+    pairings = stage(cases.groupBy(VENDOR, PROFILE).agg(F.sum("count").alias("count")))
     usual = (
-        latest_per_key(counts, [VENDOR], ["count"], rows=F.sum("count"))
+        latest_per_key(pairings.dropna(), [VENDOR], ["count"], rows=F.sum("count"))
         .where((F.col("count") >= 2) & (2 * F.col("count") > F.col("rows")))
-        .select(VENDOR, "usual")
+        .select(VENDOR, F.col(PROFILE).alias("usual"))
+    )
+    vendor = F.xxhash64(VENDOR).alias("vendor")
+    in_names, in_cases = (
+        rows.select(vendor, PROFILE, F.explode(terms).alias("term"))
+        for rows, terms in ((pairings, _name_terms()), (cases, _invoice_terms()))
     )
     evidence, found = stage_and_measure(
-        _with_terms(coded)
-        .select(VENDOR, PROFILE, F.explode("terms").alias("term"))
+        in_names.union(in_cases)
         .groupBy(PROFILE, "term")
-        .agg(F.count_distinct(F.xxhash64(VENDOR)).alias("weight"))
+        .agg(F.count_distinct("vendor").alias("weight"))
         .select(PROFILE, F.array("term").alias("terms"), "weight")
     )
     return VendorModel(_fit_classifier(evidence, found["rows"]), Lookup(usual, [VENDOR]))
@@ -45,14 +53,19 @@ def fit_categories(coded: DataFrame) -> VendorModel:
 
 def suggest_categories(model: VendorModel, invoices: DataFrame) -> DataFrame:
     """Add ``suggested_profile``; null only if the model had nothing to learn from."""
+    # The text is read only where the vendor does not settle the matter.
+    terms = F.when(F.col("usual").isNull(), F.concat(_name_terms(), _invoice_terms()))
+    described = model.vendors.join(invoices, "left").withColumn("terms", terms.otherwise(F.array()))
     suggestion = F.coalesce("usual", "guess").alias("suggested_profile")
-    return model.transform(_with_terms(invoices)).select(*invoices.columns, suggestion)
+    return model.pipeline.transform(described).select(*invoices.columns, suggestion)
+
+
+def _name_terms() -> Column:
+    return F.transform(words(VENDOR), lambda word: token("name", word))
 
 
-def _with_terms(invoices: DataFrame) -> DataFrame:
-    name_words = F.transform(words(VENDOR), lambda word: F.concat(F.lit("name="), word))
-    terms = F.concat(name_words, words(PROJECT_TEXT), F.array(token("org", DEPARTMENT)))
-    return invoices.withColumn("terms", terms)
+def _invoice_terms() -> Column:
+    return F.concat(words(PROJECT_TEXT), F.array(token("org", DEPARTMENT)))
 
 
 def _fit_classifier(evidence: DataFrame, size: int) -> PipelineModel:
@@ -78,6 +91,6 @@ def distribution_profile_model(
     invoices = typed(read_invoices(spark, data_dir), *fields)
     is_example = F.col(PROFILE).isNotNull() & received_before(cutoff)
     model = fit_categories(invoices.where(is_example))
-    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), "categories"))
+    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), CATEGORY_MODEL))
     suggested = suggest_categories(model, invoices.where(~is_example))
     return suggested.select(NUMBER, VENDOR, PROFILE, "suggested_profile")

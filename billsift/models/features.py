@@ -9,6 +9,8 @@ from billsift.schema import INVOICED, MATCH, NUMBER, PAYER, RECEIVED, TOTAL, VEN
 # Models learn from invoices received before this day, unless they are told another.
 DEFAULT_CUTOFF = "2024-01-01"
 
+TRAIT_SEPARATOR = "\x1f"
+
 
 def received_before(cutoff: str) -> Column:
     """Whether the invoice is known to have been received before a day (YYYY-MM-DD)."""
@@ -21,7 +23,8 @@ def with_traits(invoices: DataFrame, *fields: str) -> DataFrame:
     Traits are a few tokens from a small vocabulary, so that any number of invoices reduces to a
     bounded table of combinations. They leave out the vendor and all that happens after receipt.
     """
-    traits = F.array(
+    traits = F.concat_ws(
+        TRAIT_SEPARATOR,
         token("payer", PAYER),
         token("match", MATCH),
         token("payer_match", PAYER, MATCH),
@@ -35,7 +38,8 @@ def with_traits(invoices: DataFrame, *fields: str) -> DataFrame:
 
 def token(name: str, *values: Column | str) -> Column:
     """A named categorical value as text; null is a value of its own."""
-    return F.format_string(name + "=%s" * len(values), *values)
+    texts = (F.coalesce(F.concat(F.lit("="), value), F.lit("?")) for value in values)
+    return F.concat(F.lit(name), *texts)
 
 
 def lag_band() -> Column:

@@ -1,6 +1,6 @@
 """Building a vendor master: which names are the same firm.
 
-This is record linkage after Fellegi and Sunter (1969). A few candidate partners per name are
+This is record linkage after Fellegi and Sunter (1969). Names that have something in common are
 compared in several respects, and the weight of each respect is learned from the comparisons
 themselves, by expectation maximisation, without any labelled pairs.
 """
@@ -15,8 +15,8 @@ from billsift.functions.text import fold
 from billsift.operators.components import connected_components, label_components
 from billsift.operators.fields import typed
 from billsift.operators.latest import latest_per_key
-from billsift.operators.ordering import previous, scan_table
-from billsift.operators.skew import lookup_join
+from billsift.operators.similarity import one_edit_links
+from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage
 from billsift.plans.vendors import commonest_name
 from billsift.schema import DEPARTMENT, NUMBER, ORDER, TOTAL, VENDOR, VERSION
@@ -39,6 +39,12 @@ STARTING_SHARES = {
 _MAX_EDITS = 3
 _LEARNING_STEPS = 50
 
+# The letters at either end of a name by which it is put in a block.
+_BLOCK_LETTERS = 8
+
+# An order on which no name has this share of the invoices is a blanket order and shows nothing.
+_OWN_ORDER_SHARE = 0.25
+
 
 def vendor_master(invoices: DataFrame, min_probability: float = 0.9) -> DataFrame:
     """Each vendor name with the id and commonest name of its firm, and the size of that firm."""
@@ -47,7 +53,8 @@ def vendor_master(invoices: DataFrame, min_probability: float = 0.9) -> DataFram
     names = stage(_name_profiles(bills))
     pairs = stage(_compare(_candidates(names, bills), names))
     # Related firms share orders and habits too, so a link also needs some likeness in spelling.
-    same_firm = (_match_probability(pairs) >= min_probability) & (F.col("spelling") > 0)
+    likely = (_match_probability(pairs) >= min_probability) & (F.col("spelling") > 0)
+    same_firm = likely | (fold("name_a") == F.nullif(fold("name_b"), F.lit("")))
     roots = connected_components(pairs.where(same_firm).select("name_a", "name_b"))
 
     members = label_components(names.select(VENDOR, "rows"), VENDOR, roots, "firm")
@@ -85,40 +92,52 @@ def _name_profiles(bills: DataFrame) -> DataFrame:
 
 
 def _candidates(names: DataFrame, bills: DataFrame) -> DataFrame:
-    """Pairs worth comparing, a fixed few for each name and order, with ``shared_order``.
+    """Pairs worth comparing, with ``shared_order``.
 
-    A name meets its neighbour in several sort orders, of which a typo seldom disturbs all, and the
-    main name on each purchase order that it bills.
+    Every name meets the main name of each block that it is in and of each order that it bills. In
+    addition, all spellings that are one edit apart are connected, whatever their blocks.
     """
-    consonants = F.translate("core", "aeiouy", "")
-    sort_keys = F.array("core", F.reverse("core"), consonants, F.concat(DEPARTMENT, consonants))
-    entries = names.where(F.col("core") != "").select(VENDOR, F.posexplode(sort_keys))
-    neighbours = scan_table(entries, ["pos", "col", VENDOR], partner=previous(VENDOR))
-
-    billed = stage(bills.dropna(subset=[ORDER]).groupBy(ORDER, VENDOR).count())
-    main_names = (
-        latest_per_key(billed, [ORDER], ["count"], names=F.count("*"))
-        .where(F.col("names") > 1)
-        .select(ORDER, F.col(VENDOR).alias("partner"))
+    spelled, start = names.where(F.col("core") != ""), F.left("core", F.lit(_BLOCK_LETTERS))
+    blocks = [
+        ["core"],
+        [F.translate("core", "aeiouy", "")],
+        [start],
+        [DEPARTMENT, start],
+        [DEPARTMENT, F.right("core", F.lit(_BLOCK_LETTERS))],
+    ]
+    block_ids = F.array(*(F.xxhash64(F.lit(kind), *key) for kind, key in enumerate(blocks)))
+    in_blocks = spelled.select(VENDOR, "rows", F.explode(block_ids).alias("block"))
+    on_orders = stage(
+        bills.dropna(subset=[ORDER])
+        .groupBy(VENDOR, F.xxhash64(ORDER).alias("block"))
+        .agg(F.count("*").alias("rows"))
     )
-    co_billers = lookup_join(billed, main_names, [ORDER])
+    spellings = spelled.groupBy(F.col("core").alias("text")).agg(commonest_name().alias("id"))
+    by_spelling = _with_main_name(in_blocks).union(one_edit_links(stage(spellings)))
+    by_order = _with_main_name(on_orders, min_share=_OWN_ORDER_SHARE)
+    pair = F.least(VENDOR, "partner").alias("name_a"), F.greatest(VENDOR, "partner").alias("name_b")
     return (
-        neighbours.select(VENDOR, "partner", F.lit(0).alias("shared_order"))
-        .union(co_billers.select(VENDOR, "partner", F.lit(1)))
-        .where(F.col(VENDOR) != F.col("partner"))
-        .groupBy(
-            F.least(VENDOR, "partner").alias("name_a"), F.greatest(VENDOR, "partner").alias("name_b")
-        )
+        by_spelling.withColumn("shared_order", F.lit(0))
+        .union(by_order.withColumn("shared_order", F.lit(1)))
+        .groupBy(*pair)
         .agg(F.max("shared_order").alias("shared_order"))
     )
 
 
+def _with_main_name(members: DataFrame, min_share: float = 0.0) -> DataFrame:
+    """Each name with the ``partner`` that has the most ``rows`` in its block, and that share."""
+    is_led = (F.count("*") > 1) & (F.max("rows") >= min_share * F.sum("rows"))
+    leaders = members.groupBy("block").agg(commonest_name().alias("partner"), is_led.alias("led"))
+    paired = lookup_join(members, leaders.where("led"), ["block"])
+    return paired.where(F.col(VENDOR) != F.col("partner")).select(VENDOR, "partner")
+
+
 def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Each pair's level of agreement in every comparison of ``STARTING_SHARES``."""
     profile = names.select(F.col(VENDOR).alias("name"), "core", "style", DEPARTMENT, "level")
     for side in ("a", "b"):
         one_side = profile.toDF(*(f"{column}_{side}" for column in profile.columns))
-        pairs = lookup_join(pairs, one_side, [f"name_{side}"])
+        pairs = Lookup(one_side, [f"name_{side}"], stored=True).join(pairs)
 
     def agreement(condition: Column) -> Column:
         return F.when(condition, 1).otherwise(0)

@@ -18,6 +18,10 @@ from billsift.schema import (
 )
 from billsift.sources.tables import read_invoices
 
+# The folders in which the trained models are stored.
+RISK_MODEL = "rejection_risk"
+APPROVAL_MODEL = "approval_days"
+
 # A longer wait is taken for a mistyped date.
 MAX_APPROVAL_DAYS = 365
 
@@ -42,7 +46,8 @@ def score_rejection_risk(model: VendorModel, rows: DataFrame) -> DataFrame:
 
 def approved_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices approved a plausible number of ``actual_days`` after receipt, with traits."""
-    waits = with_traits(invoices, APPROVED).withColumn("actual_days", F.datediff(APPROVED, RECEIVED))
+    wait = F.datediff(APPROVED, RECEIVED)
+    waits = with_traits(invoices, APPROVED).withColumn("actual_days", wait)
     return waits.where(F.col("actual_days").between(0, MAX_APPROVAL_DAYS))
 
 
@@ -71,7 +76,7 @@ def rejection_risk_model(
     """
     decided, past = decided_invoices(read_invoices(spark, data_dir)), received_before(cutoff)
     model = fit_rejection_risk(decided.where(past))
-    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), "rejection_risk"))
+    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), RISK_MODEL))
     return score_rejection_risk(model, decided.where(~past)).select(
         NUMBER, VENDOR, F.col(RECEIVED).alias("received_date"), "failed", "risk"
     )
@@ -87,7 +92,7 @@ def approval_days_model(
     """
     approved, past = approved_invoices(read_invoices(spark, data_dir)), received_before(cutoff)
     model = fit_approval_days(approved.where(past))
-    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), "approval_days"))
+    model.save(storage.join(out_dir or storage.work_folder(spark, "models"), APPROVAL_MODEL))
     return score_approval_days(model, approved.where(~past)).select(
         NUMBER, PAYER, F.col(RECEIVED).alias("received_date"), "actual_days", "predicted_days"
     )

@@ -7,19 +7,23 @@ learns about them therefore stays a distributed table that is joined in when sco
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
-from billsift.operators.skew import Lookup
+from billsift.models.features import TRAIT_SEPARATOR
+from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage
 from billsift.schema import VENDOR
 from billsift.sinks.folders import replacing
 
 _PENALTY = 1e-4
 
+# The commonest traits that get a weight. The solver holds a square matrix of this size.
+_WEIGHTED_TRAITS = 1024
+
 
 @dataclass(frozen=True)
 class VendorModel:
@@ -41,8 +45,8 @@ class VendorModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VendorModel":
         """Read a model that ``save`` stored."""
-        vendors = spark.read.parquet(storage.join(path, "vendors"))
-        return cls(PipelineModel.load(storage.join(path, "pipeline")), Lookup(vendors, [VENDOR]))
+        vendors = Lookup(spark.read.parquet(storage.join(path, "vendors")), [VENDOR], stored=True)
+        return cls(PipelineModel.load(storage.join(path, "pipeline")), vendors)
 
 
 def fit_with_offsets(
@@ -58,19 +62,25 @@ def fit_with_offsets(
         F.avg("label").alias("label"), F.count("*").alias("weight")
     )
     faint_prior = history.sparkSession.range(2, numPartitions=1).select(
-        F.array(F.col("id").cast("string")), F.lit(default), F.lit(0.5)
+        F.col("id").cast("string"), F.lit(default), F.lit(0.5)
     )
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", linkPredictionCol="base", regParam=_PENALTY, tol=1e-3
     )
-    steps = [CountVectorizer(inputCol="traits", outputCol="features"), regression]
-    pipeline = Pipeline(stages=steps).fit(stage(combinations.union(faint_prior)))
+    steps = [
+        RegexTokenizer(inputCol="traits", outputCol="tokens", pattern=TRAIT_SEPARATOR),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_WEIGHTED_TRAITS),
+        regression,
+    ]
+    examples = stage(combinations.union(faint_prior))
+    pipeline = Pipeline(stages=steps).fit(examples)
 
     # One Newton step from zero, for an intercept per vendor under a normal prior.
     expected = F.col("prediction")
     evidence = expected * (1 - expected) if family == "binomial" else F.lit(1.0)
     offset = F.sum(F.col("label") - expected) / (F.sum(evidence) + shrinkage)
-    explained = pipeline.transform(history.where(F.col(VENDOR).isNotNull()))
+    predictions = pipeline.transform(examples).select("traits", expected)
+    explained = lookup_join(history.where(F.col(VENDOR).isNotNull()), predictions, ["traits"])
     offsets = explained.groupBy(VENDOR).agg(offset.alias("offset"))
     return VendorModel(pipeline, Lookup(offsets, [VENDOR]))
 

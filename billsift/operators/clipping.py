@@ -10,6 +10,7 @@ from bisect import bisect_left, bisect_right
 from decimal import Decimal
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,31 +43,33 @@ def _limits(size: int, total: int, squares: int, sigmas: int) -> tuple[int, int]
 
 
 def _clip_in_tasks(counts: DataFrame, keys: tuple[str, ...], sigmas: int) -> DataFrame:
-    def clip(histogram: list[dict]) -> dict:
-        amounts = [_to_units(entry["amount"]) for entry in histogram]
-        sums = [
-            [0, *itertools.accumulate(e["count"] * a**power for e, a in zip(histogram, amounts))]
-            for power in range(3)
-        ]
-        span = 0, len(amounts)
-        for passes in itertools.count():
-            kept, total, squares = (running[span[1]] - running[span[0]] for running in sums)
-            low, high = _limits(kept, total, squares, sigmas)
-            within = bisect_left(amounts, low, *span), bisect_right(amounts, high, *span)
-            if within == span:
-                mean = total / (kept * _BASE)
-                return {"size": sums[0][-1], "kept": kept, "mean": mean, "passes": passes}
-            span = within
-
     @F.arrow_udf("struct<size: long, kept: long, mean: double, passes: long>")
     def clip_each(histograms: pa.Array) -> pa.Array:
-        return pa.array([clip(histogram.as_py()) for histogram in histograms])
+        return pa.array([_clip(histogram.values, sigmas) for histogram in histograms])
 
-    histogram = F.sort_array(F.collect_list(F.struct("amount", "count")))
+    histogram = F.collect_list(F.struct("amount", "count"))
     clipped = counts.groupBy(*keys).agg(clip_each(histogram).alias("clipped"))
     return clipped.select(*keys, "clipped.*")
 
 
+def _clip(histogram: pa.StructArray, sigmas: int) -> dict:
+    """Clip one group to the end. With running sums, a pass is two binary searches."""
+    amounts, counts = (
+        column.to_numpy(zero_copy_only=False) for column in histogram.sort(by="amount").flatten()
+    )
+    units = np.array([_to_units(amount) for amount in amounts], dtype=object)
+    sums = [[0, *itertools.accumulate(counts.astype(object) * units**power)] for power in range(3)]
+    span = 0, len(units)
+    for passes in itertools.count():
+        kept, total, squares = (running[span[1]] - running[span[0]] for running in sums)
+        low, high = _limits(kept, total, squares, sigmas)
+        within = bisect_left(units, low, *span), bisect_right(units, high, *span)
+        if within == span:
+            mean = total / (kept * _BASE)
+            return {"size": sums[0][-1], "kept": kept, "mean": mean, "passes": passes}
+        span = within
+
+
 def _clip_in_passes(counts: DataFrame, keys: tuple[str, ...], sigmas: int) -> DataFrame:
     money = pa.decimal128(MONEY_DIGITS, MONEY_SCALE)
     verdict_type = pa.struct([("mean", pa.float64()), ("low", money), ("high", money)])

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage_and_measure
 
 # The most links that a task holds in memory while merging.
@@ -44,24 +44,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def label_components(rows: DataFrame, column: str, roots: DataFrame, label: str) -> DataFrame:
     """Add the root of the node in ``column``, given the result of ``connected_components``."""
-    labelled = lookup_join(rows, roots.toDF(column, label), [column], "left")
+    labelled = Lookup(roots.toDF(column, label), [column], stored=True).join(rows, "left")
     return labelled.withColumn(label, F.coalesce(label, column))
 
 
 def _merge(links: DataFrame) -> DataFrame:
+    """Replace each partition's links by stars, taking ``MERGE_LINKS`` at a time in order of node.
+
+    The order makes the links of a node meet, without which its parents would never be joined. It
+    also makes a task that is run again give the same stars.
+    """
+
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
             if size >= MERGE_LINKS:
-                yield _stars(pa.Table.from_batches(held))
-                held, size = [], 0
+                chunk = pa.Table.from_batches(held)
+                before_last_node = pc.index(chunk["node"], chunk["node"][-1]).as_py()
+                cut = before_last_node or size
+                yield _stars(chunk.slice(0, cut))
+                held, size = chunk.slice(cut).to_batches(), size - cut
         if size:
             yield _stars(pa.Table.from_batches(held))
 
-    # In a fixed order, a task that is run again merges the same links and gives the same stars.
-    return links.sortWithinPartitions("root", "node").mapInArrow(merge_partition, links.schema)
+    return links.sortWithinPartitions("node", "root").mapInArrow(merge_partition, links.schema)
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from billsift.functions.hashing import fingerprint
 from billsift.functions.text import trigrams
-from billsift.operators.skew import lookup_join
+from billsift.operators.fields import evaluate_once
+from billsift.operators.skew import lookup_join, spread
 from billsift.operators.staging import stage, stage_and_measure
 
 # MinHash values per band, and the accepted chance of missing a pair right at the threshold.
@@ -19,22 +20,39 @@ MISS_RATE = 0.005
 # Buckets with more texts than this are subdivided before any are paired.
 CROWDED_BUCKET = 64
 
+# Each text turns into dozens of rows, so a few thousand are already worth a task.
+_TEXTS_PER_TASK = 2_000
+
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Links between ``id``s, enough to connect all ``text``s that are one edit apart.
 
-    The texts must differ from each other and must not contain ``*``. Two of them are one insertion,
-    deletion or substitution apart exactly when a wildcard, put over or between their characters,
-    gives the same pattern. All texts with a pattern link to the first of them, not to one another,
-    and the alphabet bounds how many there can be.
+    ``texts`` is a stored table of different texts. Two of them are one insertion, deletion or
+    substitution apart exactly when a wildcard, put over or between their characters, gives the same
+    pattern. All texts with a pattern link to the first of them, not to one another, and the
+    alphabet bounds how many there can be.
+
+    Such texts also agree outside the third of the pattern that holds the wildcard. Few others do,
+    so wildcards are tried only in the thirds that pass this cheaper test.
     """
-    cut, covered = F.col("spot") / 2, F.col("spot") % 2
-    head = F.left(F.col("text"), F.floor(cut))
-    tail = F.substr("text", F.floor(cut) + covered + 1)
+    length, size, third, spot = F.length("text"), F.col("size"), F.col("third"), F.col("spot")
+    start, end = F.floor(size * third / 3), F.floor(size * (third + 1) / 3)
+
+    def outside(first: Column, beyond: Column) -> list[Column]:
+        return [size, F.left("text", first), F.right("text", size - beyond)]
+
+    thirds = (
+        spread(texts.select("id", "text"), "id", _TEXTS_PER_TASK)
+        .withColumn("size", F.explode(F.array(length, length + 1)))
+        .withColumn("third", F.explode(F.lit([0, 1, 2])))
+        .where(start < end)
+        .withColumn("rest", F.xxhash64(*outside(start, end)))
+    )
+    shared = thirds.groupBy("rest").count().where(F.col("count") > 1)
     patterns = (
-        texts.withColumn("spot", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-        .select("id", F.concat(head, F.lit("*"), tail).alias("pattern"))
-        .select("id", F.inline(F.array(fingerprint("pattern"))))
+        lookup_join(thirds, shared, ["rest"], "left_semi")
+        .withColumn("spot", F.explode(F.sequence(start, end - 1)))
+        .select("id", F.inline(F.array(fingerprint(*outside(spot, spot + 1)))))
     )
     first = F.min("id").over(Window.partitionBy("high", "low"))
     return patterns.select("id", first.alias("first")).where(F.col("id") != F.col("first"))
@@ -43,29 +61,29 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``text_a``, ``text_b`` whose trigram sets have a Jaccard ``similarity`` at threshold.
 
-    ``texts`` has a unique ``id`` and ``text``, and is read several times. MinHash bands propose the
-    candidates, and each is verified exactly: no pair is wrong, and at most ``MISS_RATE`` of the
-    right ones are expected to be missed.
+    ``texts`` is a stored table with a unique ``id`` and ``text``. MinHash bands propose candidates,
+    and each is verified in full: no pair is wrong, and at most ``MISS_RATE`` of the right ones are
+    expected to be missed.
     """
-    texts = texts.where(F.length("text") >= 3)
-    pairs = _candidates(texts.select("id", trigrams("text").alias("grams")), threshold)
+    grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    sets = stage(
+        spread(texts, "id", _TEXTS_PER_TASK)
+        .where(F.length("text") >= 3)
+        .select("id", "text", grams.alias("grams"))
+    )
+    pairs = _candidates(sets, threshold)
     for side in ("a", "b"):
-        named = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        pairs = pairs.join(named, f"id_{side}")
-    similarity = F.explode(F.array(jaccard(trigrams("text_a"), trigrams("text_b"))))
-    scored = pairs.select("text_a", "text_b", similarity.alias("similarity"))
+        pairs = pairs.join(sets.toDF(*(f"{name}_{side}" for name in sets.columns)), f"id_{side}")
+    compared = evaluate_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
+    similarity = F.col("shared") / (F.size("grams_a") + F.size("grams_b") - F.col("shared"))
+    scored = compared.select("text_a", "text_b", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
-def jaccard(first: Column, second: Column) -> Column:
-    """The elements in both sets over those in either; null if both are empty."""
-    shared = F.size(F.array_intersect(first, second))
-    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
-
-
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**BAND_WIDTH, MISS_RATE)))
-    members = stage(sets.select("id", F.explode_outer(_band_keys("grams", bands)).alias("bucket")))
+    bucket = F.explode_outer(_band_keys("grams", bands))
+    members = stage(sets.select("id", F.size("grams").alias("size"), bucket.alias("bucket")))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     members, found = stage_and_measure(
         lookup_join(members, shared, ["bucket"]), largest=F.max("count")
@@ -73,9 +91,14 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     if (found["largest"] or 0) > CROWDED_BUCKET:
         crowded = F.col("count") > CROWDED_BUCKET
         subdivided = _subdivide(members.where(crowded), sets, threshold)
-        members = stage(members.where(~crowded).select("id", "bucket").union(subdivided))
-    left, right = (members.select("bucket", F.col("id").alias(name)) for name in ("id_a", "id_b"))
-    pairs = left.join(right, "bucket").where(F.col("id_a") < F.col("id_b"))
+        members = stage(members.where(~crowded).drop("count").unionByName(subdivided))
+    left, right = (
+        members.select("bucket", "id", "size").toDF("bucket", f"id_{side}", f"size_{side}")
+        for side in ("a", "b")
+    )
+    near_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    pairs = spread(left, "bucket", _TEXTS_PER_TASK).join(right, "bucket")
+    pairs = pairs.where((F.col("id_a") < F.col("id_b")) & near_in_size)
     return pairs.select("id_a", "id_b").distinct()
 
 
@@ -84,7 +107,8 @@ def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
 
     Sets that overlap in at least ``k`` grams share one outside the ``k - 1`` commonest of each.
     """
-    grams = stage(sets.join(members, "id", "left_semi").select("id", F.explode("grams").alias("gram")))
+    crowded_sets = sets.join(members, "id", "left_semi")
+    grams = stage(crowded_sets.select("id", F.explode("grams").alias("gram")))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
     overlap = F.ceil(F.count("*") * threshold - 1e-9)
     rarest = F.slice(by_rarity, 1, F.count("*") - overlap + 1)
@@ -96,7 +120,7 @@ def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     return (
         members.join(rare_grams, "id")
         .withColumn("gram", F.explode("rarest"))
-        .select("id", F.xxhash64("bucket", "gram").alias("bucket"))
+        .select("id", "size", F.xxhash64("bucket", "gram").alias("bucket"))
     )
 
 
@@ -114,4 +138,4 @@ def _band_keys(grams: str, bands: int) -> Column:
                 keys[:, band] += np.minimum.reduceat(hashes * factor, offsets[:-1] - offsets[0])
         return pa.ListArray.from_arrays(range(0, keys.size + 1, bands), keys.ravel().view("i8"))
 
-    return keys_of(F.transform(grams, lambda gram: F.xxhash64(gram)))
+    return keys_of(grams)

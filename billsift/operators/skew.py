@@ -85,20 +85,29 @@ class Lookup:
     """A table with at most one row per key, computed once and measured, to join many rows to.
 
     It is broadcast if its measured size allows. Otherwise the join shuffles, with hot keys spread
-    over several tasks. Null is a key like any other.
+    over several tasks. Null is a key like any other. A table that is ``stored`` already is measured
+    where it lies, without being staged.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
         self.keys = tuple(keys)
-        self.table, size = stage_and_measure(table, bytes=F.sum(_row_bytes(table.schema)))
-        self.row_count = size["rows"]
+        total_bytes = F.sum(_row_bytes(table.schema))
+        if stored:
+            size = table.agg(F.count("*").alias("rows"), total_bytes.alias("bytes")).first()
+        else:
+            table, size = stage_and_measure(table, bytes=total_bytes)
+        self.table, self.row_count = table, size["rows"]
         self.is_small = (size["bytes"] or 0) <= settings.broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+        groups = Groups.of(rows, self.keys)
+        if not groups.skewed:
+            return join_on_keys(rows, self.table, self.keys, how)
+        sliced, repeated = groups.scatter(rows), groups.replicate(self.table)
+        return join_on_keys(sliced, repeated, [*self.keys, _SLICE], how).drop(_SLICE)
 
 
 def lookup_join(
@@ -108,13 +117,14 @@ def lookup_join(
     return Lookup(table, keys).join(rows, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a table that has at most one row per key, spreading hot keys over tasks."""
-    groups = Groups.of(rows, keys)
-    if not groups.skewed:
-        return join_on_keys(rows, table, keys, how)
-    sliced, repeated = groups.scatter(rows), groups.replicate(table)
-    return join_on_keys(sliced, repeated, [*keys, _SLICE], how).drop(_SLICE)
+def spread(stored: DataFrame, key: str, task_rows: int) -> DataFrame:
+    """Divide a stored table among tasks by its rows, ahead of a step that multiplies them.
+
+    Spark sizes a scan by bytes, which would leave a compact table to a few overloaded tasks.
+    """
+    spark = stored.sparkSession
+    most_tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return stored.repartition(min(stored.count() // task_rows + 1, most_tasks), key)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

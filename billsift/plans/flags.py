@@ -14,7 +14,7 @@ from billsift.functions.money import (
     turnover_effect,
 )
 from billsift.operators.fields import date_of, evaluate_once, typed, with_amounts
-from billsift.operators.skew import Groups, lookup_join
+from billsift.operators.skew import Groups, Lookup, lookup_join
 from billsift.operators.staging import stage
 from billsift.plans.versions import latest_versions
 from billsift.schema import INVOICED, NUMBER, RECEIVED, STATUS, TOTAL, TURNOVER_STATUSES, VENDOR
@@ -153,8 +153,8 @@ def flag_changes(invoices: DataFrame, updates: DataFrame) -> DataFrame:
     """
     columns = (NUMBER, VENDOR, TOTAL)
     latest = stage(latest_versions(updates, VENDOR, TOTAL).select(*columns))
-    updated_numbers = latest.select(NUMBER, F.lit(True).alias("updated"))
-    exported = lookup_join(typed(invoices, *columns), updated_numbers, [NUMBER], "left")
+    in_feed = Lookup(latest.select(NUMBER, F.lit(True).alias("updated")), [NUMBER], stored=True)
+    exported = in_feed.join(typed(invoices, *columns), "left")
     updated = _holds(F.col("updated"))
     rows = exported.withColumns(
         {"updated": updated, "before": F.lit(True), "after": ~updated}

@@ -42,9 +42,8 @@ class Exports:
 
     def header_report(self) -> DataFrame:
         """For each file, what is wrong with its header, if anything."""
-        return self._headers.table.select(
-            "file_id", "missing_fields", "repeated_fields", "extra_columns", "data_lines", "accepted"
-        )
+        findings = ("missing_fields", "repeated_fields", "extra_columns")
+        return self._headers.table.select("file_id", *findings, "data_lines", "accepted")
 
     def refused_files(self) -> DataFrame:
         """The part of ``header_report`` for files that are not loaded."""

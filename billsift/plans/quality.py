@@ -64,7 +64,7 @@ def validate(export: DataFrame) -> DataFrame:
 
 
 def profile_columns(export: DataFrame) -> DataFrame:
-    """Missing, blank and different values, the greatest length and the commonest value per field."""
+    """Each field's missing, blank and different values, greatest length and commonest value."""
     value, rows = F.col("value"), F.col("count")
     counts = _cells(export, FIELDS, "value").groupBy("field_name", "value").count()
     # A count of zero for every field keeps all of them in the profile of an empty export.

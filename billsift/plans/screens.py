@@ -28,7 +28,8 @@ from billsift.schema import (
 )
 from billsift.sources.tables import read_invoices
 
-PATTERN_FIELDS = (VENDOR, PAYER, DEPARTMENT, PROFILE, MATCH)
+# The fields that a failure pattern can fix besides the vendor.
+PATTERN_FIELDS = (PAYER, DEPARTMENT, PROFILE, MATCH)
 
 # Benford's law: the share of naturally arising amounts that begin with each digit.
 LEADING_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 10)}
@@ -140,7 +141,7 @@ def returns_after_silence(invoices: DataFrame, silent_days: int = 365) -> DataFr
 
 
 def leading_digit_fit(invoices: DataFrame, min_rows: int = 50) -> DataFrame:
-    """How far each vendor's leading digits stray from Benford's law, and the digit most in excess."""
+    """How well each vendor's leading digits fit Benford's law, and the digit most in excess."""
     leading = F.left(F.col(TOTAL).cast("string"), F.lit(1)).cast("int")
     tested = F.col("tested_rows")
     expected = {digit: share * tested for digit, share in LEADING_DIGIT_SHARES.items()}
@@ -170,13 +171,15 @@ def failure_patterns(
 ) -> DataFrame:
     """Combinations of field values under which decided invoices fail ``min_lift`` times as often.
 
-    Rows are counted per full combination first; only those counts are repeated for each pattern.
+    Rows are counted per full combination first, and only those counts are repeated for each kind of
+    pattern. Vendors are by far the most numerous values, so patterns that name one start from the
+    vendors with enough rows, and all others from counts over all vendors.
     """
     decided, failed = F.col("decided_rows"), F.col("failed_rows")
     sums = [F.sum(count).alias(count) for count in ("decided_rows", "failed_rows")]
     cells, overall = stage_and_measure(
         invoices.where(F.col(STATUS).isin(*TURNOVER_STATUSES))
-        .groupBy(*PATTERN_FIELDS)
+        .groupBy(VENDOR, *PATTERN_FIELDS)
         .agg(
             F.count("*").alias("decided_rows"),
             F.count_if(F.col(STATUS).isin(*FAILED_STATUSES)).alias("failed_rows"),
@@ -184,18 +187,27 @@ def failure_patterns(
         decided=F.sum(decided),
         failed=F.sum(failed),
     )
-    sizes = range(1, max_fields + 1)
-    shapes = [list(shape) for size in sizes for shape in combinations(PATTERN_FIELDS, size)]
-    nulls = sum(F.col(name).isNull().cast("int") for name in PATTERN_FIELDS)
+
+    def patterns(counts: DataFrame, *fixed: str) -> DataFrame:
+        columns, sizes = [*fixed, *PATTERN_FIELDS], range(max_fields + 1 - len(fixed))
+        shapes = [[*fixed, *free] for size in sizes for free in combinations(PATTERN_FIELDS, size)]
+        nulls = sum(F.col(name).isNull().cast("int") for name in columns)
+        return (
+            counts.groupingSets([shape for shape in shapes if shape], *columns)
+            .agg(*sums, F.bit_count(F.grouping_id()).alias("wildcards"))
+            .where((nulls == F.col("wildcards")) & (decided >= min_rows))
+            .drop("wildcards")
+        )
+
+    frequent = cells.groupBy(VENDOR).agg(*sums).where(decided >= min_rows).select(VENDOR)
+    with_vendor = patterns(lookup_join(cells, frequent, [VENDOR], "left_semi"), VENDOR)
+    without_vendor = patterns(cells.groupBy(*PATTERN_FIELDS).agg(*sums))
     observed = failed.cast("decimal(19,0)") * F.lit(overall["decided"] or 0)
     expected = decided.cast("decimal(19,0)") * F.lit(overall["failed"] or 0)
     return (
-        cells.groupingSets(shapes, *PATTERN_FIELDS)
-        .agg(*sums, F.bit_count(F.grouping_id()).alias("wildcards"))
-        .where((nulls == F.col("wildcards")) & (decided >= min_rows))
+        with_vendor.unionByName(without_vendor, allowMissingColumns=True)
         .where((failed > 0) & (observed >= min_lift * expected))
         .withColumn("lift", observed.cast("double") / expected.cast("double"))
-        .drop("wildcards")
     )
 
 

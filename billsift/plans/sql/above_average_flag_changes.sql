@@ -1,5 +1,6 @@
 WITH afterwards AS (
-    SELECT invoiceno, invoicevendorname, total FROM export_rows ANTI JOIN latest_rows USING (invoiceno)
+    SELECT invoiceno, invoicevendorname, total
+    FROM export_rows ANTI JOIN latest_rows USING (invoiceno)
     UNION ALL
     SELECT invoiceno, invoicevendorname, total FROM latest_rows
 ),

@@ -9,8 +9,9 @@ WITH sent AS (
 agreeing AS (
     SELECT nullif(COLUMNS(*)::VARCHAR, 'null') FROM invoice_store
     INTERSECT
-    SELECT
-        COLUMNS(* EXCLUDE (partition_id, log_offset, sent_at, message_key, valid, messages))::VARCHAR
+    SELECT COLUMNS(
+        * EXCLUDE (partition_id, log_offset, sent_at, message_key, valid, messages)
+    )::VARCHAR
     FROM sent
 )
 SELECT invoiceno, coalesce(messages, 0) AS messages, sent_at AS last_sent_at,

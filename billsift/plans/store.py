@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billsift import storage
 from billsift.functions.money import exact, money_sum, reported
 from billsift.operators.fields import date_of, with_amounts
-from billsift.operators.skew import salted_join
+from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage
 from billsift.plans.batch_run import KEYED_TABLE
 from billsift.plans.flags import ABOVE_AVERAGE, FINDINGS, LATE, flag_findings
@@ -76,13 +76,14 @@ def compare_with_export(store: DataFrame, invoices: DataFrame) -> DataFrame:
 
     Each export row is reduced to one bit per field, set where it agrees with the stored row.
     """
-    stored = store.select(NUMBER, *(F.col(name).alias(f"stored_{name}") for name in FIELDS))
+    renamed = (F.col(name).alias(f"stored_{name}") for name in FIELDS)
+    stored = Lookup(store.select(NUMBER, *renamed), [NUMBER], stored=True)
     agreeing = sum(
         F.col(name).eqNullSafe(F.col(f"stored_{name}")).cast("int") * (1 << bit)
         for bit, name in enumerate(FIELDS)
     )
     numbered = with_amounts(invoices).where(F.col(NUMBER).isNotNull())
-    compared = salted_join(numbered, stored, [NUMBER], "left").select(
+    compared = stored.join(numbered, "left").select(
         NUMBER, agreeing.alias("agreeing"), F.lit(False).alias("in_store")
     )
     state = (

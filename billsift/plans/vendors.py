@@ -49,7 +49,7 @@ def look_alike_names(invoices: DataFrame, threshold: float = 0.8) -> DataFrame:
     names = stage(
         invoices.select(VENDOR)
         .distinct()
-        .select(VENDOR, fold(VENDOR).alias("text"), F.monotonically_increasing_id().alias("name_id"))
+        .withColumns({"text": fold(VENDOR), "name_id": F.monotonically_increasing_id()})
         .where(F.length("text") >= 3)
     )
     forms = stage(_folded_forms(names))
@@ -71,10 +71,12 @@ def order_networks(invoices: DataFrame) -> DataFrame:
     """
     billed = stage(invoices.select(VENDOR, ORDER).where(F.col(VENDOR).isNotNull()).distinct())
     orders = stage(
-        billed.dropna().groupBy(ORDER).agg(F.min(VENDOR).alias("first"), F.count("*").alias("vendors"))
+        billed.dropna()
+        .groupBy(ORDER)
+        .agg(F.min(VENDOR).alias("first"), F.count("*").alias("vendors"))
     )
-    shared = orders.where(F.col("vendors") > 1).drop("vendors")
-    roots = connected_components(lookup_join(billed, shared, [ORDER]).select(VENDOR, "first"))
+    shared = Lookup(orders.where(F.col("vendors") > 1).drop("vendors"), [ORDER], stored=True)
+    roots = connected_components(shared.join(billed).select(VENDOR, "first"))
 
     # Every order counts once, for its first vendor.
     vendors = stage(

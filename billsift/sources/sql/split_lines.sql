@@ -1,4 +1,4 @@
--- The lines that are not blank, with their unquoted values and whether they are their file's header.
+-- The lines that are not blank, with their unquoted values and whether each is its file's header.
 WITH filled AS (
     SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
     FROM export_lines

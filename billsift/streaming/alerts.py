@@ -18,7 +18,7 @@ from billsift.sinks.keyed_table import KeyedTable
 from billsift.sinks.topics import FolderTopic, Topic, to_messages
 from billsift.sources.tables import read_invoices, read_updates
 from billsift.streaming.job import StreamJob
-from billsift.streaming.repeats import UpdateJob, first_seen
+from billsift.streaming.repeats import DELIVERY, UpdateJob, first_seen
 
 ALERT_TOPIC = "invoice-alerts"
 
@@ -28,6 +28,7 @@ _VERSION_COLUMNS = f"update_id long, {NUMBER} string, {VENDOR} string, {TOTAL} d
 class LateReceiptAlerts(StreamJob):
     """One alert for each invoice number and pair of dates that are over a year apart."""
 
+    reads = (NUMBER, INVOICED, RECEIVED)
     output_mode = "update"
     stateful = True
 
@@ -38,7 +39,7 @@ class LateReceiptAlerts(StreamJob):
         self.alerts = AppendLog(spark, self.path("alerts"), columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        late = typed(stream, NUMBER, INVOICED, RECEIVED).dropna().where(is_late())
+        late = typed(stream, *self.reads).dropna().where(is_late())
         return first_seen(late, late.columns).select(
             NUMBER,
             F.col(INVOICED).alias("invoice_date"),
@@ -57,6 +58,8 @@ class LateReceiptAlerts(StreamJob):
 class AboveAverageAlerts(UpdateJob):
     """One alert for each version whose total exceeds its vendor's mean in a full export."""
 
+    reads = (*DELIVERY, NUMBER, VENDOR, TOTAL)
+
     def __init__(
         self,
         export: DataFrame,
@@ -91,6 +94,7 @@ class RunningAverageAlerts(StreamJob):
     distributed scan; between batches, only a count and a sum per vendor are carried.
     """
 
+    reads = ("update_id", NUMBER, VENDOR, TOTAL)
     output_mode = "update"
     stateful = True
 
@@ -103,7 +107,7 @@ class RunningAverageAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_seen(
-            typed(stream, "update_id", NUMBER, VENDOR, TOTAL).dropna(),
+            typed(stream, *self.reads).dropna(),
             [VENDOR, NUMBER],
             F.min("update_id").alias("update_id"),
             F.min_by(TOTAL, "update_id").alias(TOTAL),

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from billsift.streaming.job import StreamJob
 
+# Repeated deliveries of an update agree in these columns.
+DELIVERY = ("update_id", "arrived_at")
+
 
 class UpdateJob(StreamJob):
     """A job on the feed of invoice versions that must not count a repeated delivery.
@@ -26,10 +29,10 @@ class UpdateJob(StreamJob):
 
     def each_once(self, updates: DataFrame, *columns: str) -> DataFrame:
         """The first delivery of each update, with ``update_id``, ``arrived_at`` and the columns."""
-        narrow = updates.select("update_id", "arrived_at", *columns)
+        narrow = updates.select(*DELIVERY, *columns)
         if self.max_disorder:
             narrow = narrow.withWatermark("arrived_at", self.max_disorder)
-        return narrow.dropDuplicates(["update_id", "arrived_at"])
+        return narrow.dropDuplicates(list(DELIVERY))
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH vendors AS (
-    SELECT invoicevendorname, count(total) AS priced, sum(total) AS billed, avg(total) AS vendor_mean
+    SELECT invoicevendorname, count(total) AS priced, sum(total) AS billed,
+        avg(total) AS vendor_mean
     FROM export_rows
     GROUP BY ALL
 )

@@ -1,6 +1,7 @@
 WITH opened AS (
     SELECT *,
-        min(changed_at) FILTER (invoicestatusdesc = 'Open') OVER (PARTITION BY invoiceno) AS opened_at
+        min(changed_at) FILTER (invoicestatusdesc = 'Open')
+            OVER (PARTITION BY invoiceno) AS opened_at
     FROM invoice_updates
     WHERE invoiceno IS NOT NULL
 ),

@@ -5,27 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from billsift import settings
 from billsift.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
-
-LARGE_DATA = {
-    settings.BROADCAST_BYTES: "0",
-    settings.GROUP_ROWS: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-UNUSUAL_SESSION = {
-    "spark.sql.session.timeZone": "America/Sao_Paulo",
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.legacy.timeParserPolicy": "LEGACY",
-}
+from tests.support import LARGE_DATA, UNUSUAL_SESSION, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "3"})
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", options)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
@@ -54,7 +42,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Nothing is broadcast, no partitions are merged, and a few dozen rows make a key hot."""
     with session_settings(spark, LARGE_DATA):
         yield
 
@@ -65,12 +52,6 @@ def at_any_size(request, spark):
         yield
 
 
-@pytest.fixture
-def unusual_session(spark):
-    with session_settings(spark, UNUSUAL_SESSION):
-        yield
-
-
 @pytest.fixture(params=["default", "unusual"])
 def in_any_session(request, spark):
     with session_settings(spark, UNUSUAL_SESSION if request.param == "unusual" else {}):

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from billsift import schema
+from billsift import schema, settings
 
 TABLES = {
     "invoices": schema.EXPORT_SCHEMA,
@@ -22,6 +22,19 @@ TABLES = {
 }
 HEADER = ",".join(schema.FIELDS)
 
+# Nothing is broadcast, no partitions are merged, and a few dozen rows make a key hot.
+LARGE_DATA = {
+    settings.BROADCAST_BYTES: "0",
+    settings.GROUP_ROWS: "40",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+UNUSUAL_SESSION = {
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.legacy.timeParserPolicy": "LEGACY",
+}
+
 
 def invoice(number=None, vendor=None, total=None, status=None, **others):
     """An invoice with the given fields, and null in the rest."""
@@ -99,8 +112,9 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    """The result has the columns, types and rows of the statement."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    """The DataFrame or Arrow table has the columns, types and rows of the statement."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)

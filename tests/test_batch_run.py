@@ -104,7 +104,8 @@ def test_a_restart_neither_loses_nor_doubles(spark, tmp_path, sink, call, after_
 
 def test_a_new_run_replaces_the_folders_and_adds_to_topic_and_table(spark, tmp_path):
     BatchRun(spark, write_export(tmp_path)).run()
-    again = BatchRun(spark, write_export(tmp_path, [invoice("J1", "Z", "1"), invoice("J2", "Z", "3")]))
+    next_export = [invoice("J1", "Z", "1"), invoice("J2", "Z", "3")]
+    again = BatchRun(spark, write_export(tmp_path, next_export))
     again.run()
     counts = {row.output_name: row.row_count for row in output_summary(again).collect()}
     assert list(counts.values()) == [2, 1, 0, 8, 4, 0]

@@ -1,11 +1,24 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from billsift.catalog import jobs
 from billsift.cli import main
 from billsift.plans import screens
-from tests.support import HEADER, assert_same_rows, csv_line, invoice
+from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    csv_line,
+    hour,
+    invoice,
+    payload_of,
+    update,
+    write_rows,
+    write_tables,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -42,8 +55,58 @@ def test_a_job_takes_its_settings_as_options(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(saved), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "printed"),
+    [
+        ("top-vendors", "|1|Acme|50.0|"),
+        ("above-average", "|1|I9|Acme|50.0|20.0|"),
+        ("keyed-table", "|I1|NULL|Acme|"),
+    ],
+)
+def test_watching_a_feed(tmp_path, capsys, name, printed):
+    version = update(1, 0, 0, "I9", "Acme", "50", "Paid-in-Full")
+    write_rows(tmp_path / "feed" / "1.parquet", [version], UPDATE_SCHEMA)
+    write_rows(tmp_path / "stored" / "1.parquet", [invoice("I1", "Acme", 20.0)], INVOICE_SCHEMA)
+    feed, out, stored = (str(tmp_path / folder) for folder in ("feed", "out", "stored"))
+    main(["watch", name, feed, out, "--invoices", stored])
+    assert printed in capsys.readouterr().out.replace(" ", "")
+
+
+def test_consuming_a_message_log(tmp_path, capsys):
+    retried = [(n, 0, hour(0), "key", payload_of(invoice("I1", "Acme"))) for n in range(2)]
+    write_rows(tmp_path / "log" / "1.parquet", retried, MESSAGE_LOG_SCHEMA)
+    main(["consume", str(tmp_path / "log"), str(tmp_path / "out")])
+    assert "|I1|1|2025-01-01" in capsys.readouterr().out.replace(" ", "")
+
+
+@pytest.mark.parametrize(
+    ("job", "model", "expected"),
+    [
+        ("rejection_risk_model", "rejection_risk", pytest.approx(1, abs=0.1)),
+        ("approval_days_model", "approval_days", pytest.approx(7, abs=0.5)),
+        ("distribution_profile_model", "categories", "Fleet"),
+    ],
+)
+def test_a_stored_model_scores_a_new_export(spark, tmp_path, job, model, expected):
+    known = invoice("I1", "Acme", "10", invoicerecvddate="3/1/2023")
+    outcome = {"invoicestatusdesc": "Rejected", "approveddate": "3/8/2023"}
+    past = [known | outcome | {"distributionprofile": "Fleet"}] * 40
+    models, export, saved = (tmp_path / name for name in ("models", "new.csv", "scored"))
+    export.write_text(f"{HEADER}\n{csv_line(known)}")
+
+    main(["job", job, write_tables(tmp_path / "tables", invoices=past), "--out-dir", str(models)])
+    main(["score", model, str(models), str(export), "--save", str(saved)])
+    (scored,) = spark.read.parquet(str(saved)).collect()
+    assert scored[-1] == expected
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in jobs())
+
+
+def test_the_job_guide_covers_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in guide] == []

@@ -1,27 +1,57 @@
 """Every job against its SQL definition, and every job on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from billsift.catalog import jobs
 from billsift.definitions import sql_definitions
-from tests.support import assert_matches_sql
+from tests.support import LARGE_DATA, UNUSUAL_SESSION, assert_matches_sql, session_settings
 
 JOBS = jobs()
 DEFINITIONS = sql_definitions()
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """The finished futures of the jobs whose tests use this fixture.
+
+    They run side by side, since one job on tables this small leaves most cores idle.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    with session_settings(spark, LARGE_DATA | UNUSUAL_SESSION):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), DEFINITIONS[name], small_dir)
+def test_job_matches_its_definition_on_the_sample_tables(on_sample_tables, small_dir, name):
+    assert_matches_sql(on_sample_tables[name].result(), DEFINITIONS[name], small_dir)
 
 
-@pytest.mark.usefixtures("as_if_large", "unusual_session")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_awkward_skewed_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), DEFINITIONS[name], awkward_dir)
+def test_job_matches_its_definition_on_awkward_skewed_tables(on_awkward_tables, awkward_dir, name):
+    assert_matches_sql(on_awkward_tables[name].result(), DEFINITIONS[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
+def test_job_runs_on_empty_tables(on_empty_tables, name):
     rows_even_so = {"received_over_one_year_count": 1, "column_profile": 17}
-    assert len(JOBS[name](spark, empty_dir).collect()) == rows_even_so.get(name, 0)
+    assert len(on_empty_tables[name].result()) == rows_even_so.get(name, 0)

@@ -40,9 +40,11 @@ def test_accounting_style_is_recovered(spark):
 
 
 def test_dates_are_read_month_first(spark):
-    readable = ["01/02/2020", "1/2/2020", "01-02-2020", "1-2-2020", "  1/2/2020 10:00", "1/2/2020\nx"]
+    readable = ["01/02/2020", "1/2/2020", "01-02-2020", "1-2-2020"]
+    readable += ["  1/2/2020 10:00", "1/2/2020\nx"]
     impossible = ["13/01/2020", "02/30/2020", "02/29/1900", "0/1/2020", "01/02/0000"]
-    other_forms = ["2020-01-02", "01/02-2020", "01/02/20", "01/02/20201", "001/2/2020", "\t1/2/2020"]
+    other_forms = ["2020-01-02", "01/02-2020", "01/02/20", "01/02/20201"]
+    other_forms += ["001/2/2020", "\t1/2/2020"]
     early = {"10/10/1582": date(1582, 10, 10), "1/1/0001": date(1, 1, 1)}
     expected = dict.fromkeys(readable, date(2020, 1, 2)) | early
     check(spark, dates.parse_date, expected | dict.fromkeys([*impossible, *other_forms, "", None]))
@@ -73,7 +75,8 @@ def test_exact_gives_back_the_decimal_that_was_written(spark):
         for places in range(13)
         for _ in range(10)
     ]
-    check(spark, money.exact, {float(d): d for d in written} | {math.nan: None, None: None}, "double")
+    expected = {float(d): d for d in written} | {math.nan: None, None: None}
+    check(spark, money.exact, expected, "double")
 
 
 def test_an_amount_too_large_to_sum_fails_instead_of_vanishing(spark):
@@ -106,7 +109,9 @@ def test_csv_lines_are_split_and_unquoted(spark):
         '"ends\\"': ['ends"'],
         f'"{long_text}",z': [long_text.replace("\\", ""), "z"],
     }
-    check(spark, lambda line: F.transform(csv_text.split_cells(line), csv_text.cell_value), expected)
+    check(
+        spark, lambda line: F.transform(csv_text.split_cells(line), csv_text.cell_value), expected
+    )
 
 
 def test_unclosed_quotes_are_noticed(spark):

@@ -44,7 +44,8 @@ def test_a_folder_of_files_loads_like_its_archived_lines(spark, awkward_dir, tmp
 
 def test_invoices_survive_the_trip_through_a_header_csv(spark, awkward_dir, tmp_path):
     export, path = read_invoices(spark, awkward_dir), str(tmp_path / "invoices.csv")
-    export.write.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    export.write.csv(path, header=True, **untrimmed)
     assert_same_rows(read_invoice_csv(spark, path), with_amounts(export.replace("", None)))
 
 
@@ -76,6 +77,7 @@ def test_valid_and_quarantined_rows_together_are_the_export(spark, awkward_dir,
 
 def test_unreadable_messages_are_stored_unchanged(spark, awkward_dir, tmp_path):
     invalid = messages.message_parse(spark, awkward_dir, str(tmp_path)).where("NOT valid")
-    expected = read_messages(spark, awkward_dir).join(invalid, ["log_offset", "partition_id"], "semi")
+    position = ["log_offset", "partition_id"]
+    expected = read_messages(spark, awkward_dir).join(invalid, position, "semi")
     assert not expected.isEmpty()
     assert_same_rows(spark.read.parquet(str(tmp_path / "dead_letters")), expected)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from billsift.definitions import with_shared_views
-from billsift.models import anomalies, coding, forecast, identity, outcomes, segments
+from billsift.models import accruals, anomalies, coding, forecast, identity, outcomes, segments
 from billsift.models.features import with_traits
 from billsift.models.vendor_model import VendorModel
 from tests.support import assert_same_rows, invoice, rows_of, run_sql, table, write_tables
@@ -33,7 +33,8 @@ def test_rejection_risk_beats_the_match_status_and_can_be_loaded(spark, medium_d
     baseline = query(
         """
         SELECT invoicestatusdesc <> 'Paid-in-Full' AS failed,
-            avg(failed::INT) FILTER (year(received) < 2024) OVER (PARTITION BY invoicematchstatusdesc)
+            avg(failed::INT) FILTER (year(received) < 2024)
+                OVER (PARTITION BY invoicematchstatusdesc)
         FROM export_rows WHERE effect IS NOT NULL QUALIFY year(received) >= 2024
         """,
         medium_dir,
@@ -77,7 +78,11 @@ def test_suggested_categories_beat_the_commonest(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [outcomes.rejection_risk_model, outcomes.approval_days_model, coding.distribution_profile_model],
+    [
+        outcomes.rejection_risk_model,
+        outcomes.approval_days_model,
+        coding.distribution_profile_model,
+    ],
 )
 def test_predictions_cover_bare_rows_and_ignore_what_happened_later(spark, tmp_path, job):
     def ended(number, vendor, year, well):
@@ -91,7 +96,7 @@ def test_predictions_cover_bare_rows_and_ignore_what_happened_later(spark, tmp_p
 
     def predictions(well):
         past = [ended("P", vendor, 2023, vendor == "Good") for vendor in ["Good", "Bad"] * 20]
-        scored = [ended(vendor, vendor, 2024, well) for vendor in ("Good", "Bad", "New", None, None)]
+        scored = [ended(name, name, 2024, well) for name in ("Good", "Bad", "New", None, None)]
         result = job(spark, write_tables(tmp_path / str(well), invoices=past + scored))
         return rows_of(result.select("invoiceno", result.columns[-1]))
 
@@ -129,7 +134,9 @@ def test_every_kind_of_vendor_gets_a_segment_among_many_copies(spark, kinds):
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
     found = forecast.monthly_intake_forecast(spark, medium_dir).collect()
-    monthly = "SELECT payingorg, year(received), month(received), count(*) FROM export_rows GROUP BY ALL"
+    monthly = """
+        SELECT payingorg, year(received), month(received), count(*) FROM export_rows GROUP BY ALL
+    """
     counts = Counter({row[:3]: row[3] for row in query(monthly, medium_dir)})
     assert len(found) == 12 * 12
     assert all(row.actual_rows == counts[row[0], 2024, row[1].month] for row in found)
@@ -150,6 +157,39 @@ def test_the_forecast_continues_a_trend_and_ignores_strays_and_the_future(spark)
     assert_same_rows(forecast.forecast_intake(table(spark, rows)), expected)
 
 
+def test_the_accrual_estimate_is_close_to_what_arrived_in_the_next_year(spark, medium_dir):
+    found = accruals.unreceived_invoice_estimate(spark, medium_dir).collect()
+    ((arrived,),) = query(
+        """
+        SELECT count(payingorg) FROM export_rows
+        WHERE year(invoiced) BETWEEN 2021 AND 2023 AND year(received) = 2024
+        """,
+        medium_dir,
+    )
+    assert sum(row.actual_rows for row in found) == arrived
+    assert sum(row.expected_rows for row in found) == pytest.approx(arrived, rel=0.25)
+
+
+def test_the_accrual_estimate_repeats_past_delays_and_ignores_later_receipts(spark):
+    def arrived(invoiced, received, rows):
+        dates = {"invoicedate": invoiced, "invoicerecvddate": received}
+        return [invoice(total="10", payingorg="P", **dates)] * rows
+
+    # Of each month's invoices, four parts arrive at once, two a month later and three after that.
+    rows = arrived("10/5/2023", "9/1/2023", 4) + arrived("10/5/2023", "11/9/2023", 2)
+    rows += arrived("10/5/2023", "12/9/2023", 3) + arrived("11/5/2023", "11/9/2023", 8)
+    rows += arrived("11/5/2023", "12/9/2023", 4) + arrived("12/5/2023", "12/9/2023", 4)
+    rows += arrived("12/5/2023", "1/9/2024", 50) + arrived("TBD", "12/9/2023", 1) + [invoice()]
+    assert_same_rows(
+        accruals.estimate_unreceived(table(spark, rows)),
+        [
+            ("P", date(2023, 10, 1), 9, 90.0, 0.0, 0.0, 0),
+            ("P", date(2023, 11, 1), 12, 120.0, 6.0, 60.0, 0),
+            ("P", date(2023, 12, 1), 4, 40.0, 5.0, 50.0, 50),
+        ],
+    )
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     draw = random.Random(11)

@@ -14,7 +14,8 @@ from billsift.operators.fields import SchemaError, conform, typed
 from billsift.operators.latest import latest_per_key
 from billsift.operators.quantiles import medians, percentiles
 from billsift.operators.skew import Groups, Lookup, join_on_keys
-from billsift.operators.staging import stage
+from billsift.operators.staging import short_lived_stages, stage
+from billsift.sinks.fan_out import fan_out
 from tests.support import assert_same_rows, connected_sets, invoice, session_settings, table
 
 
@@ -35,17 +36,19 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(Lookup(figures, ["key"]).join(skewed, how), expected)
 
 
-def test_lookup_is_broadcast_only_below_the_measured_limit(spark, skewed):
+@pytest.mark.parametrize("stored", [False, True])
+def test_lookup_is_broadcast_only_below_the_measured_limit(spark, stored):
     long_text = table(spark, [("hot", "x" * 5000)], "key string, text string")
     with session_settings(spark, {"spark.billsift.broadcastBytes": "4000"}):
-        assert not Lookup(long_text, ["key"]).is_small
-        assert Lookup(long_text.select("key"), ["key"]).is_small
+        assert not Lookup(long_text, ["key"], stored).is_small
+        assert Lookup(long_text.select("key"), ["key"], stored).is_small
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_identical_rows_of_a_hot_key_are_joined_in_several_tasks(spark):
     copies = spark.range(0, 1200, 1, 12).select(F.lit("hot").alias("key"))
-    joined = Lookup(table(spark, [("hot", 1)], "key string, figure int"), ["key"]).join(stage(copies))
+    figures = table(spark, [("hot", 1)], "key string, figure int")
+    joined = Lookup(figures, ["key"]).join(stage(copies))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 1200 and len(per_task) > 1
 
@@ -113,7 +116,8 @@ def test_order_statistics_are_exact(skewed):
 
 
 def test_the_latest_row_is_whole_and_independent_of_row_order(spark):
-    rows = [("a", 1, "old", "x"), ("a", 2, None, "y"), ("a", 2, None, "z"), ("b", None, "only", None)]
+    rows = [("a", 1, "old", "x"), ("a", 2, None, "y"), ("a", 2, None, "z")]
+    rows += [("b", None, "only", None)]
     for ordered in (rows, rows[::-1]):
         versions = table(spark, ordered, "key string, version int, first string, second string")
         latest = latest_per_key(versions, ["key"], ["version"], rows=F.count("*"))
@@ -165,3 +169,16 @@ def test_typed_rows_pass_through_typing_unchanged(spark):
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with session_settings(spark, {storage.SHARED_FOLDER: str(tmp_path)}):
         assert all(str(tmp_path) in path for path in stage(spark.range(3)).inputFiles())
+
+
+def test_only_rows_staged_inside_a_block_are_deleted_with_it(spark, tmp_path):
+    def staged_tables():
+        return len(list(tmp_path.rglob("_SUCCESS")))
+
+    with session_settings(spark, {storage.SHARED_FOLDER: str(tmp_path)}):
+        lasting = stage(spark.range(3))
+        with short_lived_stages(spark):
+            stage(spark.range(4))
+            fan_out(spark, {"in another thread": lambda: stage(spark.range(5))})
+            assert staged_tables() == 3
+    assert staged_tables() == 1 and lasting.count() == 3

@@ -93,7 +93,7 @@ def test_a_numbered_increment_is_added_once(spark, tmp_path):
 
 def test_invoices_without_a_number_are_set_aside(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "table"))
-    rows = table(spark, [invoice("I1", "A"), invoice(None, "B"), invoice(None, "B")], INVOICE_SCHEMA)
+    rows = table(spark, [invoice("I1", "A")] + [invoice(None, "B")] * 2, INVOICE_SCHEMA)
     upsert_invoices(keyed, rows, str(tmp_path), "first")
     assert [row.invoiceno for row in keyed.read().collect()] == ["I1"]
     assert spark.read.parquet(str(tmp_path / "unnumbered")).count() == 2
@@ -139,3 +139,17 @@ def test_sinks_run_together_and_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(SinkError, match="sink 'table' failed: disk full") as raised:
         fan_out(spark, {"table": broken, "topic": sound})
     assert finished == [5] and list(raised.value.failures) == ["table"]
+
+
+def test_sinks_inherit_local_properties_without_sharing_them(spark):
+    context, both_changed = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def extend(suffix):
+        context.setLocalProperty("label", context.getLocalProperty("label") + suffix)
+        both_changed.wait()
+        return context.getLocalProperty("label")
+
+    context.setLocalProperty("label", "run")
+    seen = fan_out(spark, {"table": lambda: extend(".table"), "topic": lambda: extend(".topic")})
+    context.setLocalProperty("label", None)
+    assert seen == {"table": "run.table", "topic": "run.topic"}

@@ -123,7 +123,8 @@ def test_distinct_estimates_are_close_and_stored_sketches_combine(spark, medium_
 
 
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
-    rows = [invoice(n, "", payingorg="P", invoicerecvddate="1/1/2024") for n in ("", "1", "1", None)]
+    numbers = ("", "1", "1", None)
+    rows = [invoice(n, "", payingorg="P", invoicerecvddate="1/1/2024") for n in numbers]
     estimates = sketches.distinct_estimates(sketches.distinct_sketches(table(spark, rows)))
     assert {tuple(row)[2:] for row in estimates.collect()} == {(4, 1, 0, 2)}
 

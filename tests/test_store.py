@@ -4,13 +4,23 @@ from datetime import date
 
 import pytest
 
+from billsift import storage
 from billsift.definitions import sql_definitions
 from billsift.functions.money import exact
-from billsift.plans import store, versions
-from billsift.schema import INVOICE_SCHEMA, NUMBER, TOTAL, UPDATE_SCHEMA
+from billsift.plans import messages, store, versions
+from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, NUMBER, TOTAL, UPDATE_SCHEMA
 from billsift.sinks.keyed_table import KeyedTable
 from billsift.sources.tables import read_store
-from tests.support import assert_matches_sql, assert_same_rows, invoice, table, update
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    hour,
+    invoice,
+    payload_of,
+    table,
+    update,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("job", [store.keyed_upsert, store.flagged_invoices_upsert])
@@ -31,7 +41,8 @@ def test_pruning_leaves_the_other_rows_unchanged(spark, awkward_dir, tmp_path):
 def test_a_refresh_moves_invoices_and_leaves_other_months_alone(spark, tmp_path):
     received = {"I1": "1/5/2024", "I2": "2/5/2024", "I3": "TBD"}
     rows = [invoice(number, total=1.0, invoicerecvddate=day) for number, day in received.items()]
-    monthly = store.MonthlyTable(spark, str(tmp_path / "t")).seed(table(spark, rows, INVOICE_SCHEMA))
+    monthly = store.MonthlyTable(spark, str(tmp_path / "t"))
+    monthly.seed(table(spark, rows, INVOICE_SCHEMA))
     february = tmp_path / "t" / "received_month=2024-02-01"
     files_before = {file.name: file.stat().st_mtime_ns for file in february.iterdir()}
 
@@ -48,6 +59,46 @@ def test_a_refresh_moves_invoices_and_leaves_other_months_alone(spark, tmp_path)
     assert {file.name: file.stat().st_mtime_ns for file in february.iterdir()} == files_before
 
 
+def test_a_refresh_that_stops_between_two_renames_loses_nothing(spark, tmp_path, monkeypatch):
+    rows = [invoice(f"I{n}", total=1.0, invoicerecvddate=f"{n // 2}/5/2024") for n in range(2, 6)]
+    monthly = store.MonthlyTable(spark, str(tmp_path / "t"))
+    monthly.seed(table(spark, rows, INVOICE_SCHEMA))
+    moves = [update(1, 0, 0, "I2", total="7", invoicerecvddate="2/5/2024")]
+    move, february = storage.move, tmp_path / "t" / "received_month=2024-02-01"
+
+    def stop_before_february(session, source, target):
+        if target == str(february):
+            raise ConnectionError("stopped")
+        move(session, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(storage, "move", stop_before_february)
+        monthly.refresh(table(spark, moves, UPDATE_SCHEMA))
+    assert not february.exists()
+
+    monthly.refresh(table(spark, moves, UPDATE_SCHEMA))
+    stored = monthly.read().selectExpr(NUMBER, TOTAL, "month(received_month)")
+    assert_same_rows(stored, [("I2", 7.0, 2), ("I3", 1.0, 1), ("I4", 1.0, 2), ("I5", 1.0, 2)])
+
+
+def test_after_a_repair_the_topic_agrees_with_every_stored_invoice(spark, tmp_path):
+    stored = [invoice(number, "A, B=(c)", 5.0) for number in ("same", "stale", "lost", "cut", "")]
+    sent = [stored[0], stored[1], stored[1] | {TOTAL: 4.0}, invoice("unknown")]
+    payloads = [*map(payload_of, sent), payload_of(stored[3])[:-9], None]
+    log = [(n, 0, hour(n), None, payload) for n, payload in enumerate(payloads)]
+    data_dir = write_tables(tmp_path, invoice_store=stored, invoice_messages=log)
+
+    repairs = messages.topic_repair(spark, data_dir).collect()
+    assert sorted(repair.finding for repair in repairs) == ["differ", *["store_only"] * 3]
+    assert_same_rows(messages.topic_repair(spark, data_dir), repairs)
+
+    log += [(n, 1, hour(9), repair.message_key, repair.payload) for n, repair in enumerate(repairs)]
+    repaired = table(spark, log, MESSAGE_LOG_SCHEMA)
+    states = messages.reconcile_topic(repaired, read_store(spark, data_dir)).select(NUMBER, "state")
+    expected = [(row[NUMBER], "agree") for row in stored] + [("unknown", "topic_only")]
+    assert_same_rows(states, expected)
+
+
 def test_a_ledger_withdraws_replaced_versions_and_takes_each_batch_once(spark, tmp_path):
     start = table(spark, [invoice("I1", "A", 10.0), invoice("I2", "A", 30.0)], INVOICE_SCHEMA)
     batches = {

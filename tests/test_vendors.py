@@ -30,9 +30,12 @@ def misspelled_names(firms, seed):
 
 
 def one_edit_apart(first, second):
+    def without(text, place):
+        return text[:place] + text[place + 1 :]
+
     short, long = sorted((first, second), key=len)
     return any(
-        long[:i] + long[i + 1 :] == (short if len(short) < len(long) else short[:i] + short[i + 1 :])
+        without(long, i) == (short if len(short) < len(long) else without(short, i))
         for i in range(len(long))
     )
 
