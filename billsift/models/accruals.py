@@ -70,16 +70,19 @@ def _growth_to_come(counts: np.ndarray) -> np.ndarray:
     """For each age, the invoices yet to come per invoice received, from counts by age and delay.
 
     The first month of waiting brings the most and depends on the season, so it is learned from the
-    same month of earlier years where there is one.
+    same month of earlier years where there is one. Beyond a year there is little to learn from, and
+    each further year of waiting gets a single monthly rate.
     """
-    so_far = counts.cumsum(axis=1)
-    growth = np.ones(len(counts))
-    for delay in range(1, len(counts)):
-        in_season = delay == 1 and so_far[12::12, 0].any()
-        old_enough = so_far[12::12] if in_season else so_far[delay:]
-        before, after = old_enough[:, [delay - 1, delay]].sum(axis=0)
-        growth[delay - 1] = after / before if before else 1.0
-    return np.array([growth[age : age + MONTHS_AHEAD].prod() - 1 for age in range(len(counts))])
+    so_far, ages = counts.cumsum(axis=1), np.arange(len(counts))
+    before, after = np.zeros((2, len(counts)))
+    for age in ages[:-1]:
+        in_season = age == 0 and so_far[12::12, 0].any()
+        older_months = so_far[12::12] if in_season else so_far[age + 1 :]
+        before[age], after[age] = older_months[:, [age, age + 1]].sum(axis=0)
+    pool = np.where(ages < 12, ages, ages // 12 * 12)
+    rate = np.bincount(pool, after - before) / np.maximum(np.bincount(pool, before), 1)
+    growth = 1 + np.where(before > 0, rate[pool], 0)
+    return np.array([growth[age : age + MONTHS_AHEAD].prod() - 1 for age in ages])
 
 
 def unreceived_invoice_estimate(

@@ -1,5 +1,7 @@
 """What is known about an invoice on the day that it is received."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,22 @@ def received_before(cutoff: str) -> Column:
     return F.coalesce(F.col(RECEIVED) < F.lit(cutoff).cast("date"), F.lit(False))
 
 
-def with_traits(invoices: DataFrame, *fields: str) -> DataFrame:
+def with_traits(invoices: DataFrame, *fields: str, only: Sequence[str] = ()) -> DataFrame:
     """The invoices that have a receipt date, with further ``fields`` and their ``traits``.
 
     Traits are a few tokens from a small vocabulary, so that any number of invoices reduces to a
-    bounded table of combinations. They leave out the vendor and all that happens after receipt.
+    bounded table of combinations. They leave out the vendor and all that happens after receipt. A
+    model that has learned from ``only`` some of them ignores the others when it scores.
     """
-    traits = F.concat_ws(
-        TRAIT_SEPARATOR,
-        token("payer", PAYER),
-        token("match", MATCH),
-        token("payer_match", PAYER, MATCH),
-        token("month", F.month(RECEIVED)),
-        token("lag", lag_band()),
-        token("amount", magnitude(F.col(TOTAL), base=4, bands=9)),
-    )
+    values = {
+        "payer": [PAYER],
+        "match": [MATCH],
+        "payer_match": [PAYER, MATCH],
+        "month": [F.month(RECEIVED)],
+        "lag": [lag_band()],
+        "amount": [magnitude(F.col(TOTAL), base=4, bands=9)],
+    }
+    traits = F.concat_ws(TRAIT_SEPARATOR, *(token(name, *values[name]) for name in only or values))
     known = typed(invoices, NUMBER, VENDOR, PAYER, MATCH, INVOICED, RECEIVED, TOTAL, *fields)
     return known.where(F.col(RECEIVED).isNotNull()).withColumn("traits", traits)
 

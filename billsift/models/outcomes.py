@@ -22,14 +22,18 @@ from billsift.sources.tables import read_invoices
 RISK_MODEL = "rejection_risk"
 APPROVAL_MODEL = "approval_days"
 
+# Payer and month bear on how long a decision takes, but only add noise to how it turns out.
+RISK_TRAITS = ("match", "lag", "amount")
+
 # A longer wait is taken for a mistyped date.
 MAX_APPROVAL_DAYS = 365
 
 
 def decided_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices that ended paid or ``failed``, with their traits."""
-    decided = with_traits(invoices, STATUS).where(F.col(STATUS).isin(*TURNOVER_STATUSES))
-    return decided.withColumn("failed", F.col(STATUS).isin(*FAILED_STATUSES))
+    status = F.col(STATUS)
+    decided = with_traits(invoices, STATUS, only=RISK_TRAITS).where(status.isin(*TURNOVER_STATUSES))
+    return decided.withColumn("failed", status.isin(*FAILED_STATUSES))
 
 
 def fit_rejection_risk(decided: DataFrame) -> VendorModel:

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("local[*]", options)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,6 +3,8 @@
 import random
 import statistics
 from datetime import date
+from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -166,19 +168,24 @@ def test_typed_rows_pass_through_typing_unchanged(spark):
     assert tuple(typed(once, *fields).first()) == (1.5, date(2020, 1, 2))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
-    with session_settings(spark, {storage.SHARED_FOLDER: str(tmp_path)}):
-        assert all(str(tmp_path) in path for path in stage(spark.range(3)).inputFiles())
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    shared = spark.conf.get(storage.SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    files = stage(spark.range(3)).inputFiles()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
-def test_only_rows_staged_inside_a_block_are_deleted_with_it(spark, tmp_path):
-    def staged_tables():
-        return len(list(tmp_path.rglob("_SUCCESS")))
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER):
+        storage.work_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
 
-    with session_settings(spark, {storage.SHARED_FOLDER: str(tmp_path)}):
-        lasting = stage(spark.range(3))
-        with short_lived_stages(spark):
-            stage(spark.range(4))
-            fan_out(spark, {"in another thread": lambda: stage(spark.range(5))})
-            assert staged_tables() == 3
-    assert staged_tables() == 1 and lasting.count() == 3
+
+def test_only_rows_staged_inside_a_block_are_deleted_with_it(spark):
+    def staged_file():
+        return stage(spark.range(3)).inputFiles()[0]
+
+    files = [staged_file()]
+    with short_lived_stages(spark):
+        files += [staged_file(), *fan_out(spark, {"in another thread": staged_file}).values()]
+        assert all(storage.exists(spark, file) for file in files)
+    assert [storage.exists(spark, file) for file in files] == [True, False, False]
