@@ -57,6 +57,7 @@ def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     run.add_argument("base_dir", nargs="?", default=".", help="holds the export and all outputs")
     run.add_argument("--file-name", default=EXPORT_FILE, help="the header CSV to load")
     run.add_argument("--multi-line", action="store_true", help="quoted values may span lines")
+    run.add_argument("--keep-extra", action="store_true", help="store unknown columns as well")
     run.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic for flagged invoices")
     run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
     run.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="upsert there, not in a folder")
@@ -72,14 +73,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = CassandraTable(*arguments.cassandra.split(".", 1)) if arguments.cassandra else None
     run = BatchRun(spark, arguments.base_dir, topic, table, arguments.run_id)
     print(f"run id: {run.run_id}")
+    load_options = {"keep_extra": arguments.keep_extra, "multiLine": arguments.multi_line}
     if arguments.only in FINDINGS:
         run.deliver(FINDINGS[arguments.only])
     elif arguments.only == "top-vendors":
         run.report_top_vendors()
     elif arguments.only == "load":
-        run.load(arguments.file_name, multiLine=arguments.multi_line)
+        run.load(arguments.file_name, **load_options)
     else:
-        run.run(arguments.file_name, multiLine=arguments.multi_line)
+        run.run(arguments.file_name, **load_options)
         if not (arguments.kafka or arguments.cassandra):
             output_summary(run).show(truncate=False)
 

@@ -4,136 +4,147 @@ The amounts that remain always form an interval, and a pass needs only their cou
 squares. These are taken in whole numbers, so an amount exactly on the limit is judged correctly.
 """
 
-import itertools
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from decimal import Decimal
-from functools import reduce
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billsift.functions.money import MONEY, MONEY_DIGITS, MONEY_SCALE
-from billsift.operators.skew import Groups, Lookup
+from billsift.operators.skew import Groups, join_on_keys
 from billsift.operators.staging import stage
 
 # Amounts are counted in units of their last decimal place.
 _BASE = 10**MONEY_SCALE
+_MOST_UNITS = 10**MONEY_DIGITS - 1
+
+_FIGURES = "size long, kept long, mean double, passes long"
 
 
 def clipped_means(counts: DataFrame, groups: Groups, sigmas: int = 3) -> DataFrame:
     """Each group's ``size``, its ``kept`` count and ``mean``, and the ``passes`` that removed any.
 
-    ``counts`` has one ``count`` per group and exact ``amount``. An ordinary group is clipped to the
-    end inside one task. Hot groups stay spread out and take one aggregation per pass.
+    ``counts`` is a stored table with one ``count`` per group and exact ``amount``. An ordinary
+    group is clipped to the end inside one task. Hot groups stay spread out, and each pass over them
+    is an aggregation of just the amounts that it removes.
     """
     if not groups.skewed:
         return _clip_in_tasks(counts, groups.keys, sigmas)
-    ordinary, hot = groups.split(stage(counts))
+    ordinary, hot = groups.split(counts)
     in_passes = _clip_in_passes(stage(hot), groups.keys, sigmas)
     return _clip_in_tasks(ordinary, groups.keys, sigmas).unionByName(in_passes)
 
 
-def _limits(size: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
-    """The least and greatest whole number within ``sigmas`` sample deviations of the mean."""
-    reach = math.isqrt(sigmas**2 * size * (size * squares - total**2) // max(size - 1, 1))
-    return -((reach - total) // size), (total + reach) // size
+class _Remainder:
+    """What is left of one group: its interval, and the count, sum and sum of squares within it."""
 
+    def __init__(self, count: int, total: int, squares: int):
+        self.size, self.passes = count, 0
+        self.kept, self.total, self.squares = count, total, squares
+        self.interval = -_MOST_UNITS, _MOST_UNITS
 
-def _clip_in_tasks(counts: DataFrame, keys: tuple[str, ...], sigmas: int) -> DataFrame:
-    @F.arrow_udf("struct<size: long, kept: long, mean: double, passes: long>")
-    def clip_each(histograms: pa.Array) -> pa.Array:
-        return pa.array([_clip(histogram.values, sigmas) for histogram in histograms])
+    def narrow(self, sigmas: int) -> tuple[int, int]:
+        """Cut the interval to the whole numbers within that many sample deviations of the mean."""
+        kept, total, (low, high) = self.kept, self.total, self.interval
+        reach = math.isqrt(sigmas**2 * kept * (kept * self.squares - total**2) // max(kept - 1, 1))
+        self.interval = max(low, -((reach - total) // kept)), min(high, (total + reach) // kept)
+        return self.interval
 
-    histogram = F.collect_list(F.struct("amount", "count"))
-    clipped = counts.groupBy(*keys).agg(clip_each(histogram).alias("clipped"))
-    return clipped.select(*keys, "clipped.*")
+    def remove(self, count: int, total: int, squares: int) -> None:
+        """Take out the amounts that one pass found outside the interval."""
+        self.kept -= count
+        self.total -= total
+        self.squares -= squares
+        self.passes += 1
 
+    def figures(self) -> dict:
+        """The result for the group."""
+        mean = self.total / (self.kept * _BASE)
+        return {"size": self.size, "kept": self.kept, "mean": mean, "passes": self.passes}
 
-def _clip(histogram: pa.StructArray, sigmas: int) -> dict:
-    """Clip one group to the end. With running sums, a pass is two binary searches."""
-    amounts, counts = (
-        column.to_numpy(zero_copy_only=False) for column in histogram.sort(by="amount").flatten()
-    )
-    units = np.array([_to_units(amount) for amount in amounts], dtype=object)
-    sums = [[0, *itertools.accumulate(counts.astype(object) * units**power)] for power in range(3)]
-    span = 0, len(units)
-    for passes in itertools.count():
-        kept, total, squares = (running[span[1]] - running[span[0]] for running in sums)
-        low, high = _limits(kept, total, squares, sigmas)
-        within = bisect_left(units, low, *span), bisect_right(units, high, *span)
-        if within == span:
-            mean = total / (kept * _BASE)
-            return {"size": sums[0][-1], "kept": kept, "mean": mean, "passes": passes}
-        span = within
-
-
-def _clip_in_passes(counts: DataFrame, keys: tuple[str, ...], sigmas: int) -> DataFrame:
-    money = pa.decimal128(MONEY_DIGITS, MONEY_SCALE)
-    verdict_type = pa.struct([("mean", pa.float64()), ("low", money), ("high", money)])
-
-    def judge(figures: dict) -> tuple[float, Decimal, Decimal]:
-        kept, total, squares = figures["kept"], *map(_from_digits, figures["sums"])
-        low, high = _limits(kept, total, squares, sigmas)
-        low, high = (Decimal(f"{units}E-{MONEY_SCALE}") for units in (low, high))
-        return total / (kept * _BASE), max(low, figures["least"]), min(high, figures["greatest"])
-
-    @F.arrow_udf(f"struct<mean: double, low: {MONEY}, high: {MONEY}>")
-    def judge_each(groups: pa.Array) -> pa.Array:
-        return pa.array([judge(figures) for figures in groups.to_pylist()], verdict_type)
-
-    removing = (F.col("low") > F.col("least")) | (F.col("high") < F.col("greatest"))
-    remaining, history = counts, []
-    for passes in itertools.count():
-        figures = remaining.groupBy(*keys).agg(
-            F.sum("count").alias("kept"),
-            F.min("amount").alias("least"),
-            F.max("amount").alias("greatest"),
-            _power_sums().alias("sums"),
-        )
-        judged = figures.withColumn("verdict", judge_each(F.struct("*"))).select("*", "verdict.*")
-        verdicts = Lookup(
-            judged.select(*keys, "kept", "mean", "low", "high", removing.alias("removing")), keys
-        )
-        history.append(verdicts.table.withColumn("passes", F.lit(passes)))
-        if verdicts.table.where("removing").isEmpty():
-            break
-        within = F.col("removing") & F.col("amount").between(F.col("low"), F.col("high"))
-        remaining = verdicts.join(counts).where(within).select(*counts.columns)
-
-    return (
-        reduce(DataFrame.union, history)
-        .groupBy(*keys)
-        .agg(
-            F.max("kept").alias("size"),
-            F.min("kept").alias("kept"),
-            F.max_by("mean", "passes").alias("mean"),
-            F.max("passes").alias("passes"),
-        )
-    )
 
+def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
+    @F.arrow_udf(_FIGURES)
+    def clip_each(histograms: pa.Array) -> pa.Array:
+        amounts, weights = histograms.values.flatten()
+        spans = (slice(*span) for span in pairwise(histograms.offsets.to_pylist()))
+        return pa.array([_clip(amounts[span], weights[span], sigmas) for span in spans])
 
-def _power_sums() -> Column:
-    """Aggregate: the sums of the amounts and of their squares, each as digits for ``_from_digits``.
+    histogram = F.sort_array(F.collect_list(F.struct("amount", "count")))
+    clipped = counts.repartition(*keys).groupBy(*keys).agg(clip_each(histogram).alias("clipped"))
+    return clipped.select(*keys, "clipped.*")
 
-    A square outgrows Spark's decimals, but the products of its three long digits do not.
+
+def _clip(amounts: pa.Array, counts: pa.Array, sigmas: int) -> dict:
+    """Clip one group, given in ascending order, to the end."""
+    units = [_to_units(amount) for amount in amounts.to_numpy(zero_copy_only=False)]
+    moments = [(n, n * unit, n * unit**2) for unit, n in zip(units, counts.to_numpy().tolist())]
+    remainder, first, beyond = _Remainder(*map(sum, zip(*moments))), 0, len(units)
+    while True:
+        low, high = remainder.narrow(sigmas)
+        start, end = bisect_left(units, low), bisect_right(units, high)
+        removed = moments[first:start] + moments[end:beyond]
+        if not removed:
+            return remainder.figures()
+        remainder.remove(*map(sum, zip(*removed)))
+        first, beyond = start, end
+
+
+def _clip_in_passes(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
+    """Clip the hot groups. ``Groups`` bounds how many there are, and each needs a few numbers."""
+
+    def per_group(columns: str, rows: list[tuple]) -> DataFrame:
+        schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(columns)])
+        return counts.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema.names), schema)
+
+    remainders = {key: _Remainder(*moments) for key, moments in _moments(counts, keys).items()}
+    columns = ", ".join(f"{name} {MONEY}" for name in ("old_low", "old_high", "low", "high"))
+    was_in = F.col("amount").between(F.col("old_low"), F.col("old_high"))
+    stays_in = F.col("amount").between(F.col("low"), F.col("high"))
+    unfinished = remainders
+    while unfinished:
+        limits = [
+            (*key, *map(_from_units, remainder.interval + remainder.narrow(sigmas)))
+            for key, remainder in unfinished.items()
+        ]
+        judged = join_on_keys(counts, F.broadcast(per_group(columns, limits)), keys, "inner")
+        removed = _moments(judged.where(was_in & ~stays_in), keys)
+        for key, moments in removed.items():
+            remainders[key].remove(*moments)
+        unfinished = {key: remainders[key] for key in removed}
+    return per_group(_FIGURES, [(*key, *r.figures().values()) for key, r in remainders.items()])
+
+
+def _moments(counts: DataFrame, keys: Sequence[str]) -> dict[tuple, list[int]]:
+    """Each group's count, sum and sum of squares, in units.
+
+    A square outgrows Spark's decimals, so an amount is written as three long digits, whose products
+    do not. The sums are taken digit by digit.
     """
     whole = F.floor("amount")
     middle = F.pmod(whole, F.lit(_BASE))
     parts = (F.pmod("amount", F.lit(1)) * _BASE, middle, (whole - middle) / _BASE)
-    digits = [part.cast(f"decimal({MONEY_SCALE},0)") for part in parts]
-    low, mid, top = digits
+    low, mid, top = (part.cast(f"decimal({MONEY_SCALE},0)") for part in parts)
     squared = [low * low, 2 * low * mid, mid * mid + 2 * low * top, 2 * mid * top, top * top]
-    sums = ([F.sum(term * F.col("count")) for term in terms] for terms in (digits, squared))
-    return F.array(*(F.array(*terms) for terms in sums))
-
-
-def _from_digits(digits: list[Decimal]) -> int:
-    return sum(int(digit) * _BASE**place for place, digit in enumerate(digits))
+    sums = (
+        F.array(*(F.sum(digit * F.col("count")) for digit in power))
+        for power in ([1], [low, mid, top], squared)
+    )
+    return {
+        tuple(key): [sum(int(d) * _BASE**place for place, d in enumerate(each)) for each in powers]
+        for key, *powers in counts.groupBy(F.struct(*keys)).agg(*sums).collect()
+    }
 
 
 def _to_units(amount: Decimal) -> int:
     numerator, denominator = amount.as_integer_ratio()
     return numerator * _BASE // denominator
+
+
+def _from_units(units: int) -> Decimal:
+    return Decimal(f"{units}E-{MONEY_SCALE}")

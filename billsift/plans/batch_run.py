@@ -60,19 +60,26 @@ class BatchRun:
         self.table = table or KeyedTable(spark, self._path(KEYED_TABLE))
         self.run_id = run_id or storage.unique_name("run")
 
-    def run(self, file_name: str = EXPORT_FILE, **csv_options: str | bool) -> None:
-        """Do, or finish, the whole run."""
-        self.load(file_name, **csv_options)
+    def run(self, file_name: str = EXPORT_FILE, **options: str | bool) -> None:
+        """Do, or finish, the whole run. The options are those of ``load``."""
+        self.load(file_name, **options)
         self.analyse()
 
-    def load(self, file_name: str = EXPORT_FILE, **csv_options: str | bool) -> None:
-        """Replace the stored copy by the header CSV in the base folder."""
+    def load(
+        self, file_name: str = EXPORT_FILE, keep_extra: bool = False, **csv_options: str | bool
+    ) -> None:
+        """Replace the stored copy by the header CSV in the base folder.
+
+        With ``keep_extra``, the copy also keeps the columns that are not invoice fields.
+        """
         if not self._is_done("load"):
-            self.store(read_invoice_csv(self.spark, self._path(file_name), **csv_options))
+            export = read_invoice_csv(self.spark, self._path(file_name), keep_extra, **csv_options)
+            self.store(export, keep_extra)
 
-    def store(self, invoices: DataFrame) -> None:
+    def store(self, invoices: DataFrame, keep_extra: bool = False) -> None:
         """Replace the stored copy by these invoices."""
-        self._do({"load": lambda: replace_folder(conform(invoices), self._path(STORED_COPY))})
+        typed = conform(invoices, keep_extra)
+        self._do({"load": lambda: replace_folder(typed, self._path(STORED_COPY))})
 
     def invoices(self) -> DataFrame:
         """The stored copy, also as the SQL view ``Inv``. Fails if nothing has been loaded."""

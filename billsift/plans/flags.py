@@ -74,8 +74,9 @@ def received_late(invoices: DataFrame) -> DataFrame:
 
 def findings(invoices: DataFrame) -> DataFrame:
     """One row per invoice and ``finding`` that applies to it."""
-    applying = F.array_compact(F.array(*(F.when(F.col(name), name) for name in FINDINGS)))
-    return flag_findings(invoices).select(*invoices.columns, F.explode(applying).alias("finding"))
+    finding = F.explode(F.array(*(F.when(F.col(name), name) for name in FINDINGS)))
+    judged = flag_findings(invoices).select(*invoices.columns, finding.alias("finding"))
+    return judged.where(F.col("finding").isNotNull())
 
 
 def above_average_in_view(spark: SparkSession, view: str = INVOICE_VIEW) -> DataFrame:

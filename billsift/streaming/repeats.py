@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsift.streaming.job import StreamJob
 
-# Repeated deliveries of an update agree in these columns.
+# What identifies an update. Repeated deliveries are equal in these and all other columns.
 DELIVERY = ("update_id", "arrived_at")
 
 
@@ -19,6 +19,7 @@ class UpdateJob(StreamJob):
     ``arrived_at`` order, saying so lets Spark forget older ids and keeps the state bounded.
     """
 
+    output_mode = "update"
     stateful = True
 
     def __init__(
@@ -32,7 +33,7 @@ class UpdateJob(StreamJob):
         narrow = updates.select(*DELIVERY, *columns)
         if self.max_disorder:
             narrow = narrow.withWatermark("arrived_at", self.max_disorder)
-        return narrow.dropDuplicates(list(DELIVERY))
+        return first_seen(narrow, narrow.columns)
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

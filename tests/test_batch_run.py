@@ -116,6 +116,13 @@ def test_an_analysis_needs_the_stored_copy(spark, tmp_path):
         BatchRun(spark, str(tmp_path)).deliver(flags.LATE)
 
 
+@pytest.mark.parametrize(("keep_extra", "extra"), [(False, []), (True, ["Extra"])])
+def test_unknown_columns_are_stored_on_request(spark, tmp_path, keep_extra, extra):
+    BatchRun(spark, write_export(tmp_path)).load(keep_extra=keep_extra)
+    stored = spark.read.parquet(str(tmp_path / "invoices.parquet"))
+    assert stored.columns == [*schema.FIELDS, *extra]
+
+
 def test_a_missing_column_fails_the_load(spark, tmp_path):
     with pytest.raises(SchemaError, match="invoiceno"):
         BatchRun(spark, write_export(tmp_path, columns=COLUMNS[1:])).run()

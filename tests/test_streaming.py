@@ -125,5 +125,5 @@ def test_an_invoice_falls_overdue_in_silence_and_a_late_decision_withdraws_that(
 def test_a_limit_on_disorder_keeps_the_result_of_a_feed_in_arrival_order(spark, awkward_dir):
     job = monitors.FailureSpikes(spark, max_disorder="1 hour")
     result = job.replay(read_updates(spark, awkward_dir), "arrived_at")
-    assert job.weeks.last_commit() >= 3
+    assert job.days.last_commit() >= 3
     assert_matches_sql(result, sql_definitions()["stream_failure_spikes"], awkward_dir)
