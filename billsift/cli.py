@@ -69,7 +69,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.kafka:
         topic = KafkaTopic(arguments.kafka, arguments.topic)
     else:
-        topic = FolderTopic(spark, arguments.base_dir, arguments.topic).create()
+        topic = FolderTopic.open(spark, arguments.base_dir, arguments.topic)
     table = CassandraTable(*arguments.cassandra.split(".", 1)) if arguments.cassandra else None
     run = BatchRun(spark, arguments.base_dir, topic, table, arguments.run_id)
     print(f"run id: {run.run_id}")

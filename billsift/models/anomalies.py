@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from billsift.models.features import lag_band, token
 from billsift.operators.fields import typed
 from billsift.operators.ordering import position, scan_table
-from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage, stage_and_measure
 from billsift.schema import DEPARTMENT, INVOICED, NUMBER, PAYER, PROFILE, RECEIVED, TOTAL, VENDOR
 from billsift.sources.tables import read_invoices
@@ -95,8 +95,8 @@ def _with_vendor_habits(rows: DataFrame) -> DataFrame:
         F.max("coding_rows").alias("usual_coding_rows"),
         *(F.sum(name).alias(name) for name in sums),
     )
-    counts = Lookup(codings.drop(*sums), [VENDOR, "coding"], stored=True)
-    return lookup_join(counts.join(rows), vendors, [VENDOR])
+    counts = Lookup(codings.drop(*sums), [VENDOR, "coding"], stored=True, group_sizes="coding_rows")
+    return Lookup(vendors, [VENDOR], group_sizes="vendor_rows").join(counts.join(rows))
 
 
 def _rarity(rows: DataFrame, trait: str) -> Column:

@@ -5,11 +5,13 @@ squares. These are taken in whole numbers, so an amount exactly on the limit is
 """
 
 import math
+import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from decimal import Decimal
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,8 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataF
     @F.arrow_udf(_FIGURES)
     def clip_each(histograms: pa.Array) -> pa.Array:
         amounts, weights = histograms.values.flatten()
+        amounts = amounts.view(pa.binary(amounts.type.byte_width)).to_numpy(zero_copy_only=False)
+        weights = weights.to_numpy()
         spans = (slice(*span) for span in pairwise(histograms.offsets.to_pylist()))
         return pa.array([_clip(amounts[span], weights[span], sigmas) for span in spans])
 
@@ -80,10 +84,10 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataF
     return clipped.select(*keys, "clipped.*")
 
 
-def _clip(amounts: pa.Array, counts: pa.Array, sigmas: int) -> dict:
-    """Clip one group, given in ascending order, to the end."""
-    units = [_to_units(amount) for amount in amounts.to_numpy(zero_copy_only=False)]
-    moments = [(n, n * unit, n * unit**2) for unit, n in zip(units, counts.to_numpy().tolist())]
+def _clip(amounts: np.ndarray, counts: np.ndarray, sigmas: int) -> dict:
+    """Clip one group to the end. Its amounts are the bytes of Arrow decimals, in rising order."""
+    units = [int.from_bytes(amount, sys.byteorder, signed=True) for amount in amounts]
+    moments = [(n, n * unit, n * unit**2) for unit, n in zip(units, counts.tolist())]
     remainder, first, beyond = _Remainder(*map(sum, zip(*moments))), 0, len(units)
     while True:
         low, high = remainder.narrow(sigmas)
@@ -141,10 +145,5 @@ def _moments(counts: DataFrame, keys: Sequence[str]) -> dict[tuple, list[int]]:
     }
 
 
-def _to_units(amount: Decimal) -> int:
-    numerator, denominator = amount.as_integer_ratio()
-    return numerator * _BASE // denominator
-
-
 def _from_units(units: int) -> Decimal:
     return Decimal(f"{units}E-{MONEY_SCALE}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from billsift.functions.hashing import fingerprint
 from billsift.functions.text import trigrams
 from billsift.operators.fields import evaluate_once
-from billsift.operators.skew import lookup_join, spread
+from billsift.operators.skew import Lookup, spread
 from billsift.operators.staging import stage, stage_and_measure
 
 # MinHash values per band, and the accepted chance of missing a pair right at the threshold.
@@ -50,7 +50,8 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     )
     shared = thirds.groupBy("rest").count().where(F.col("count") > 1)
     patterns = (
-        lookup_join(thirds, shared, ["rest"], "left_semi")
+        Lookup(shared, ["rest"], group_sizes="count")
+        .join(thirds, "left_semi")
         .withColumn("spot", F.explode(F.sequence(start, end - 1)))
         .select("id", F.inline(F.array(fingerprint(*outside(spot, spot + 1)))))
     )
@@ -86,7 +87,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     members = stage(sets.select("id", F.size("grams").alias("size"), bucket.alias("bucket")))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     members, found = stage_and_measure(
-        lookup_join(members, shared, ["bucket"]), largest=F.max("count")
+        Lookup(shared, ["bucket"], group_sizes="count").join(members), largest=F.max("count")
     )
     if (found["largest"] or 0) > CROWDED_BUCKET:
         crowded = F.col("count") > CROWDED_BUCKET
@@ -113,7 +114,8 @@ def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     overlap = F.ceil(F.count("*") * threshold - 1e-9)
     rarest = F.slice(by_rarity, 1, F.count("*") - overlap + 1)
     rare_grams = (
-        lookup_join(grams, grams.groupBy("gram").count(), ["gram"])
+        Lookup(grams.groupBy("gram").count(), ["gram"], group_sizes="count")
+        .join(grams)
         .groupBy("id")
         .agg(rarest.alias("rarest"))
     )

@@ -13,6 +13,7 @@ from billsift.operators.staging import stage_and_measure
 # Bounds the broadcast list of hot keys, which holds two numbers for each.
 MAX_HOT_KEYS = 100_000
 
+_KEY_HASH = "_key_hash"
 _SLICES = "_slices"
 _SLICE = "_slice"
 
@@ -32,9 +33,18 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Count the rows of each group. The answer also serves for any subset of these rows."""
-        spark = rows.sparkSession
+        return cls._from_sizes(rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count(), keys)
+
+    @classmethod
+    def counted(cls, figures: DataFrame, keys: Sequence[str], size: str) -> "Groups":
+        """Groups whose rows have been counted already, from one row per group with its ``size``."""
+        sizes = figures.select(F.xxhash64(*keys).alias(_KEY_HASH), F.col(size).alias("count"))
+        return cls._from_sizes(sizes, keys)
+
+    @classmethod
+    def _from_sizes(cls, sizes: DataFrame, keys: Sequence[str]) -> "Groups":
+        spark = sizes.sparkSession
         task_rows = settings.group_rows(spark)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
         large, found = stage_and_measure(
             sizes.where(F.col("count") > task_rows), total=F.sum("count")
         )
@@ -42,7 +52,7 @@ class Groups:
             return cls.bounded(keys)
         most_slices = F.lit(4 * settings.shuffle_partitions(spark))
         hot = large.where(F.col("count") >= found["total"] / MAX_HOT_KEYS).select(
-            "_key_hash", F.least(F.ceil(F.col("count") / task_rows), most_slices).alias(_SLICES)
+            _KEY_HASH, F.least(F.ceil(F.col("count") / task_rows), most_slices).alias(_SLICES)
         )
         return cls(tuple(keys), hot)
 
@@ -75,7 +85,7 @@ class Groups:
         return self._sized(rows).withColumn(_SLICE, every_slice).drop(_SLICES)
 
     def _sized(self, rows: DataFrame) -> DataFrame:
-        same_key = F.xxhash64(*self.keys) == F.col("_key_hash")
+        same_key = F.xxhash64(*self.keys) == F.col(_KEY_HASH)
         return rows.join(F.broadcast(self.hot), same_key, "left").select(
             *rows.columns, F.coalesce(_SLICES, F.lit(1)).alias(_SLICES)
         )
@@ -85,29 +95,47 @@ class Lookup:
     """A table with at most one row per key, computed once and measured, to join many rows to.
 
     It is broadcast if its measured size allows. Otherwise the join shuffles, with hot keys spread
-    over several tasks. Null is a key like any other. A table that is ``stored`` already is measured
-    where it lies, without being staged.
+    over several tasks. Null is a key like any other.
+
+    A table that is ``stored`` already is measured where it lies, without being staged. If the table
+    sums up the rows that will be joined, naming its column of ``group_sizes`` saves counting them
+    again to find the hot keys.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False):
-        self.keys = tuple(keys)
-        total_bytes = F.sum(_row_bytes(table.schema))
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        stored: bool = False,
+        group_sizes: str | None = None,
+    ):
+        self.keys, self._group_sizes = tuple(keys), group_sizes
+        total_bytes = F.coalesce(F.sum(_row_bytes(table.schema)), F.lit(0))
         if stored:
             size = table.agg(F.count("*").alias("rows"), total_bytes.alias("bytes")).first()
         else:
             table, size = stage_and_measure(table, bytes=total_bytes)
         self.table, self.row_count = table, size["rows"]
-        self.is_small = (size["bytes"] or 0) <= settings.broadcast_bytes(table.sparkSession)
+        limit = settings.broadcast_bytes(table.sparkSession)
+        self.is_small = size["bytes"] <= limit
+        self._fits_tasks = size["bytes"] <= limit * settings.shuffle_partitions(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        groups = Groups.of(rows, self.keys)
-        if not groups.skewed:
-            return join_on_keys(rows, self.table, self.keys, how)
-        sliced, repeated = groups.scatter(rows), groups.replicate(self.table)
-        return join_on_keys(sliced, repeated, [*self.keys, _SLICE], how).drop(_SLICE)
+        table, keys, groups = self.table, self.keys, self._groups(rows)
+        if groups.skewed:
+            rows, table, keys = groups.scatter(rows), groups.replicate(table), (*keys, _SLICE)
+        if self._fits_tasks:
+            # Each task can hold its part of the table in memory, so the rows need no sorting.
+            table = table.hint("shuffle_hash")
+        return join_on_keys(rows, table, keys, how).drop(_SLICE)
+
+    def _groups(self, rows: DataFrame) -> Groups:
+        if self._group_sizes:
+            return Groups.counted(self.table, self.keys, self._group_sizes)
+        return Groups.of(rows, self.keys)
 
 
 def lookup_join(

@@ -56,7 +56,7 @@ class BatchRun:
         run_id: str | None = None,
     ):
         self.spark, self.base_dir = spark, base_dir
-        self.topic = topic or FolderTopic(spark, base_dir).create()
+        self.topic = topic or FolderTopic.open(spark, base_dir)
         self.table = table or KeyedTable(spark, self._path(KEYED_TABLE))
         self.run_id = run_id or storage.unique_name("run")
 
@@ -247,7 +247,7 @@ def flagged_invoices_publish(
     An invoice that is both above average and late is sent twice, each time under a new random key.
     Returns the messages that the topic holds.
     """
-    target = FolderTopic(spark, out_dir or storage.work_folder(spark, "publish"), topic).create()
+    target = FolderTopic.open(spark, out_dir or storage.work_folder(spark, "publish"), topic)
     messages = to_messages(findings(read_invoices(spark, data_dir)), F.col("finding"))
     target.publish(messages, storage.unique_name("run"))
     return target.read()

@@ -27,10 +27,13 @@ FINDINGS = (ABOVE_AVERAGE, LATE)
 
 def vendor_means(invoices: DataFrame) -> DataFrame:
     """Each named vendor's row counts, mean total and exact ``threshold`` for exceeding it."""
+    return _means_by_name(invoices).where(F.col(VENDOR).isNotNull())
+
+
+def _means_by_name(invoices: DataFrame) -> DataFrame:
     total, priced = money_sum(exact(TOTAL)), F.count(TOTAL)
     return (
         typed(invoices, VENDOR, TOTAL)
-        .where(F.col(VENDOR).isNotNull())
         .groupBy(VENDOR)
         .agg(
             F.count("*").alias("row_count"),
@@ -43,9 +46,11 @@ def vendor_means(invoices: DataFrame) -> DataFrame:
 
 def flag_above_average(invoices: DataFrame) -> DataFrame:
     """Add ``above_average``: whether the total strictly exceeds the exact mean of its vendor."""
-    thresholds = vendor_means(invoices).select(VENDOR, "threshold")
-    judged = lookup_join(with_amounts(invoices), thresholds, [VENDOR], "left")
-    above = _holds(exact(TOTAL) > F.col("threshold"))
+    # Rows without a vendor are never flagged, but are counted too, as they may be a hot group.
+    thresholds = _means_by_name(invoices).select(VENDOR, "row_count", "threshold")
+    vendors = Lookup(thresholds, [VENDOR], group_sizes="row_count")
+    judged = vendors.join(with_amounts(invoices), "left")
+    above = F.col(VENDOR).isNotNull() & _holds(exact(TOTAL) > F.col("threshold"))
     return judged.select(*invoices.columns, above.alias(ABOVE_AVERAGE))
 
 

@@ -4,6 +4,8 @@ Everything works on rows of ``file_id``, ``line_no`` and ``line_text``, so a lar
 over many tasks. Each line is joined to a small description of its file's header.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from billsift.sources.csv_files import read_lines
 from billsift.sources.tables import read_export_lines, register_invoices
 
 LINE_KEY = ("file_id", "line_no")
+REFUSED_FILES = "refused_files"
+
+log = logging.getLogger(__name__)
 
 
 class Exports:
@@ -167,8 +172,11 @@ def ingest_csv_folder(
     Files with a bad header are listed in ``refused_files``. See ``number_lines`` for file ids.
     """
     exports = Exports(read_lines(spark, csv_dir, id_pattern))
-    outputs = {STORED_COPY: exports.invoices(), "refused_files": exports.refused_files()}
-    return register_invoices(replace_folders(out_dir, outputs)[STORED_COPY])
+    outputs = {STORED_COPY: exports.invoices(), REFUSED_FILES: exports.refused_files()}
+    stored = replace_folders(out_dir, outputs)
+    if refused := stored[REFUSED_FILES].count():
+        log.warning("%d files were refused; see %s", refused, storage.join(out_dir, REFUSED_FILES))
+    return register_invoices(stored[STORED_COPY])
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

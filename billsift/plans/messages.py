@@ -103,7 +103,7 @@ def topic_repair(
     This acts on the findings of ``topic_store_reconciliation``, taking the table as the truth.
     Returns the published messages, each with the state that called for it.
     """
-    target = FolderTopic(spark, out_dir or storage.work_folder(spark, "repair"), topic).create()
+    target = FolderTopic.open(spark, out_dir or storage.work_folder(spark, "repair"), topic)
     repairs = repair_messages(read_messages(spark, data_dir), read_store(spark, data_dir))
     target.publish(repairs, storage.unique_name("repair"))
     return target.read()

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
@@ -41,12 +41,14 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
     Sketches of several exports may simply be put together: a value in both still counts once.
     """
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate")
-        for name in COUNTED_FIELDS
-    )
+
+    def estimate(name: str) -> Column:
+        # Until it has been merged with another, a sketch's estimate depends on the order of rows.
+        merged = F.hll_union_agg(f"{name}_sketch")
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(f"{name}_estimate")
+
     rolled_up = sketches.rollup(PAYER, "received_year")
-    return rolled_up.agg(F.sum("row_count").alias("row_count"), *estimates)
+    return rolled_up.agg(F.sum("row_count").alias("row_count"), *map(estimate, COUNTED_FIELDS))
 
 
 def amount_quantiles(invoices: DataFrame, rank_error: float = 0.001) -> DataFrame:

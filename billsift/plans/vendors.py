@@ -8,7 +8,7 @@ from billsift.functions.text import fold
 from billsift.operators.components import connected_components, label_components
 from billsift.operators.fields import typed
 from billsift.operators.similarity import one_edit_links, similar_pairs
-from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage
 from billsift.schema import ORDER, STATUS, TOTAL, VENDOR
 from billsift.sources.tables import read_invoices
@@ -36,7 +36,8 @@ def name_clusters(invoices: DataFrame, min_length: int = 10) -> DataFrame:
         F.count("*").alias("cluster_names"),
         reported(F.sum("turnover")).alias("cluster_turnover"),
     )
-    return lookup_join(members.select(VENDOR, "cluster"), clusters, ["cluster"]).drop("cluster")
+    figures = Lookup(clusters, ["cluster"], group_sizes="cluster_names")
+    return figures.join(members.select(VENDOR, "cluster")).drop("cluster")
 
 
 def commonest_name() -> Column:
@@ -75,8 +76,8 @@ def order_networks(invoices: DataFrame) -> DataFrame:
         .groupBy(ORDER)
         .agg(F.min(VENDOR).alias("first"), F.count("*").alias("vendors"))
     )
-    shared = Lookup(orders.where(F.col("vendors") > 1).drop("vendors"), [ORDER], stored=True)
-    roots = connected_components(shared.join(billed).select(VENDOR, "first"))
+    shared = Lookup(orders.where(F.col("vendors") > 1), [ORDER], stored=True, group_sizes="vendors")
+    roots = connected_components(shared.join(billed.dropna()).select(VENDOR, "first"))
 
     # Every order counts once, for its first vendor.
     vendors = stage(
@@ -89,7 +90,8 @@ def order_networks(invoices: DataFrame) -> DataFrame:
     networks = members.groupBy("network_name").agg(
         F.count("*").alias("network_vendors"), F.sum("orders").alias("network_orders")
     )
-    return lookup_join(members.drop("orders"), networks, ["network_name"])
+    figures = Lookup(networks, ["network_name"], group_sizes="network_vendors")
+    return figures.join(members.drop("orders"))
 
 
 def _folded_forms(names: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from billsift.sinks.folders import AppendLog
 
 DEFAULT_TOPIC = "invoices"
 
+_TOPICS = "topics"
+
 
 class MissingTopicError(LookupError):
     """The topic has not been created."""
@@ -46,10 +48,19 @@ class FolderTopic:
         self.spark, self.name = spark, name
         self._log = AppendLog(
             spark,
-            storage.join(out_dir, "topics", name),
+            storage.join(out_dir, _TOPICS, name),
             "finding string, topic string, message_key string, payload string",
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, out_dir: str, name: str = DEFAULT_TOPIC) -> "FolderTopic":
+        """The topic of that name, which is created only if the folder has no topics yet.
+
+        A name that is mistyped later therefore fails, instead of starting a topic nobody reads.
+        """
+        topic = cls(spark, out_dir, name)
+        return topic if storage.exists(spark, storage.join(out_dir, _TOPICS)) else topic.create()
+
     def create(self) -> "FolderTopic":
         """Create the topic unless it exists."""
         storage.make_folder(self.spark, self._log.path)

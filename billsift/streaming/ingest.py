@@ -7,7 +7,7 @@ from billsift.functions.money import exact, money_sum, reported
 from billsift.operators.fields import with_amounts
 from billsift.operators.latest import latest_per_key
 from billsift.operators.staging import stage
-from billsift.plans.intake import Exports
+from billsift.plans.intake import REFUSED_FILES, Exports
 from billsift.plans.messages import SEND_ORDER, parse_messages
 from billsift.plans.store import versioned_table
 from billsift.schema import (
@@ -45,7 +45,7 @@ class CsvIngest(StreamJob):
         )
         self.refused = AppendLog(
             spark,
-            self.path("refused_files"),
+            self.path(REFUSED_FILES),
             f"{file_id}, missing_fields string, repeated_fields string, data_lines long",
         )
 
@@ -53,7 +53,7 @@ class CsvIngest(StreamJob):
         exports = Exports(number_lines(rows, self.id_pattern))
         writes = {
             "invoices": lambda: self.invoices.append(exports.invoices(), commit),
-            "refused_files": lambda: self.refused.append(exports.refused_files(), commit),
+            REFUSED_FILES: lambda: self.refused.append(exports.refused_files(), commit),
         }
         fan_out(self.spark, writes)
 

@@ -17,7 +17,7 @@ from billsift.plans.batch_run import (
 )
 from billsift.plans.messages import parse_messages
 from billsift.sinks.fan_out import SinkError
-from billsift.sinks.topics import FolderTopic, to_messages
+from billsift.sinks.topics import FolderTopic, MissingTopicError, to_messages
 from tests.support import assert_same_rows, csv_line, invoice, payload_of, run_sql, table
 
 COLUMNS = [name.title() for name in schema.FIELDS] + ["Extra"]
@@ -135,6 +135,12 @@ def test_a_missing_topic_fails_the_run_by_name(spark, tmp_path):
         run.run()
 
 
+def test_only_the_first_publication_in_a_folder_creates_a_topic(spark, awkward_dir, tmp_path):
+    flagged_invoices_publish(spark, awkward_dir, str(tmp_path), topic="flagged")
+    with pytest.raises(MissingTopicError, match="flaged"):
+        flagged_invoices_publish(spark, awkward_dir, str(tmp_path), topic="flaged")
+
+
 def test_a_flat_fee_is_never_above_its_own_mean(spark):
     # As doubles, each of these sums to a little less than its true total.
     fees = [invoice("F", fee, fee) for fee in ("0.1", "19.99", "1234.56") for _ in range(10)]

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from billsift import settings
 from billsift.catalog import jobs
 from billsift.plans import flags, lifecycle, turnover
 from billsift.sources.tables import read_invoices, read_updates
+from tests.support import session_settings
 
 JOBS = jobs()
 
@@ -70,6 +73,23 @@ def test_invoices_stay_in_place_while_vendor_means_are_small(spark, small_dir, p
     assert operators(plan, "Exchange") == 0
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_vendor", ["Big Supplies", None])
+def test_a_hot_vendor_is_judged_in_many_tasks_without_sorting(spark, plan_of, hot_vendor):
+    vendor = F.when(F.col("id") % 2 == 0, F.lit(hot_vendor)).otherwise(F.hex(F.col("id") % 400))
+    invoices = spark.range(0, 6400, 1, 32).select(
+        vendor.alias("invoicevendorname"), F.col("id").cast("double").alias("invoicetotal")
+    )
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}):
+        judged = flags.flag_above_average(invoices)
+    plan = plan_of(judged)
+    assert operators(plan, "ShuffledHashJoin") == 1 and operators(plan, "Sort") == 0
+    per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("above_average"))
+    _, rows, flagged = zip(*per_task.collect())
+    assert sum(rows) == 6400 and max(rows) < 1600
+    assert sum(flagged) == (3200 if hot_vendor else 1600)
+
+
 def test_status_periods_share_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(lifecycle.status_periods(read_updates(spark, small_dir)))
     assert operators(plan, "Exchange") == 1

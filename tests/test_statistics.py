@@ -122,6 +122,15 @@ def test_distinct_estimates_are_close_and_stored_sketches_combine(spark, medium_
         assert found[3:] == pytest.approx(wanted[3:], rel=0.03)
 
 
+def test_distinct_estimates_ignore_repeats_and_row_order(spark):
+    rows = [invoice(f"I{n}", payingorg="P", invoicerecvddate="1/1/2024") for n in range(9_000)]
+    once, twice = table(spark, rows).coalesce(1), table(spark, rows[::-1] + rows).repartition(3)
+    single, double = (
+        sketches.distinct_estimates(sketches.distinct_sketches(export)) for export in (once, twice)
+    )
+    assert_same_rows(double, single.withColumn("row_count", 2 * single.row_count))
+
+
 def test_distinct_estimates_count_empty_text_but_not_null(spark):
     numbers = ("", "1", "1", None)
     rows = [invoice(n, "", payingorg="P", invoicerecvddate="1/1/2024") for n in numbers]
