@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billsift import catalog
 from billsift.models.scoring import SCORERS, score_with_stored_model
@@ -83,7 +84,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     else:
         run.run(arguments.file_name, **load_options)
         if not (arguments.kafka or arguments.cassandra):
-            output_summary(run).show(truncate=False)
+            output_summary(run).withColumn("amount", F.format_number("amount", 2)).show(truncate=40)
 
 
 def _add_ingest(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
@@ -186,7 +187,7 @@ def _add_job(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     job = add_parser("job", help="run one analysis on a folder of Parquet tables")
     names = job.add_subparsers(required=True, metavar="NAME")
     for name, function in sorted(catalog.jobs().items()):
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "'")
         parser = names.add_parser(name, help=description.splitlines()[0], description=description)
         parser.set_defaults(command=_job, job=function)
         parser.add_argument("data_dir", help="holds invoices.parquet and the other tables")

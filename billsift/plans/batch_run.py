@@ -143,7 +143,7 @@ class BatchRun:
 
     def _print_ranking(self) -> DataFrame:
         ranking = self.ranking().orderBy("vendor_rank")
-        ranking.show(truncate=False)
+        ranking.withColumn("turnover", F.format_number("turnover", 2)).show(truncate=False)
         return ranking
 
     def _do(self, steps: Steps) -> None:

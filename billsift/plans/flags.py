@@ -157,37 +157,39 @@ def flag_changes(invoices: DataFrame, updates: DataFrame) -> DataFrame:
 
     Both states are judged in one pass, over rows marked with the states that they belong to.
     """
-    columns = (NUMBER, VENDOR, TOTAL)
-    latest = stage(latest_versions(updates, VENDOR, TOTAL).select(*columns))
-    in_feed = Lookup(latest.select(NUMBER, F.lit(True).alias("updated")), [NUMBER], stored=True)
-    exported = in_feed.join(typed(invoices, *columns), "left")
-    updated = _holds(F.col("updated"))
-    rows = exported.withColumns(
-        {"updated": updated, "before": F.lit(True), "after": ~updated}
-    ).unionByName(
-        latest.withColumns({"updated": F.lit(True), "before": F.lit(False), "after": F.lit(True)})
-    )
 
     def threshold(state: str) -> Column:
         total = F.when(F.col(state), F.col(TOTAL))
         return mean_floor(money_sum(exact(total)), F.count(total)).alias(f"threshold_{state}")
 
     def flagged(state: str) -> Column:
-        above = F.col(state) & (exact(TOTAL) > F.col(f"threshold_{state}"))
-        return F.bool_or(_holds(above)).alias(state)
+        return _holds(F.col(state) & (exact(TOTAL) > F.col(f"threshold_{state}")))
 
-    named = rows.where(F.col(VENDOR).isNotNull())
-    thresholds = named.groupBy(VENDOR).agg(threshold("before"), threshold("after"))
+    states = ("before", "after")
+    rows = stage(_before_and_after(invoices, updates).dropna(subset=[VENDOR, TOTAL]))
+    thresholds = rows.groupBy(VENDOR).agg(F.count("*").alias("rows"), *map(threshold, states))
+    change = F.when(F.col("after"), "raised").otherwise("cleared")
     return (
-        lookup_join(named.where(F.col(NUMBER).isNotNull()), thresholds, [VENDOR])
+        Lookup(thresholds, [VENDOR], group_sizes="rows")
+        .join(rows.where(F.col(NUMBER).isNotNull()))
+        .where(flagged("before") | flagged("after"))
         .groupBy(NUMBER, "updated")
-        .agg(flagged("before"), flagged("after"))
+        .agg(*(F.bool_or(flagged(state)).alias(state) for state in states))
         .where(F.col("before") != F.col("after"))
-        .select(
-            NUMBER,
-            F.when(F.col("after"), "raised").otherwise("cleared").alias("flag_change"),
-            "updated",
-        )
+        .select(NUMBER, change.alias("flag_change"), "updated")
+    )
+
+
+def _before_and_after(invoices: DataFrame, updates: DataFrame) -> DataFrame:
+    """Export rows and latest versions, with whether each stands ``before`` and ``after``."""
+    columns, yes, no = (NUMBER, VENDOR, TOTAL), F.lit(True), F.lit(False)
+    latest = stage(latest_versions(updates, VENDOR, TOTAL).select(*columns, yes.alias("updated")))
+    in_feed = Lookup(latest.select(NUMBER, "updated"), [NUMBER], stored=True)
+    updated = _holds(F.col("updated"))
+    return (
+        in_feed.join(typed(invoices, *columns), "left")
+        .withColumns({"updated": updated, "before": yes, "after": ~updated})
+        .unionByName(latest.withColumns({"before": no, "after": yes}))
     )
 
 

@@ -9,6 +9,7 @@ from billsift.functions.dates import parse_date
 from billsift.functions.hashing import fingerprint
 from billsift.functions.text import is_blank
 from billsift.operators.fields import evaluate_once, typed, with_amounts
+from billsift.operators.skew import Lookup
 from billsift.schema import (
     AMOUNT_FIELDS,
     DATE_FIELDS,
@@ -93,9 +94,11 @@ def number_conflicts(export: DataFrame) -> DataFrame:
         .when(F.col("vendor_count") > 1, "shared_number")
         .otherwise("revisions")
     )
+    numbered = export.where(F.col(NUMBER).isNotNull())
+    repeated = numbered.groupBy(NUMBER).count().where(F.col("count") > 1)
     return (
-        export.where(F.col(NUMBER).isNotNull())
-        .select(NUMBER, VENDOR, fingerprint(*FIELDS).alias("version"))
+        Lookup(repeated, [NUMBER], group_sizes="count")
+        .join(numbered.select(NUMBER, VENDOR, fingerprint(*FIELDS).alias("version")))
         .groupBy(NUMBER, VENDOR)
         .agg(
             F.count("*").alias("rows"),
@@ -107,7 +110,6 @@ def number_conflicts(export: DataFrame) -> DataFrame:
             F.sum("versions").alias("versions"),
             F.count(VENDOR).alias("vendor_count"),
         )
-        .where(F.col("row_count") > 1)
         .withColumn("kind", kind)
     )
 

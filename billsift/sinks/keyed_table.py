@@ -18,6 +18,9 @@ from billsift.sinks.folders import AppendLog, no_rows, write_once
 
 COMMIT = "commit"
 
+# Above this share of a table's size, picking out the changed keys costs more than merging them all.
+_SMALL_SHARE = 0.1
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 _COMMIT_FOLDER = re.compile(rf"(\d+)\.({_CHANGES}|{_SNAPSHOT})")
 
@@ -26,10 +29,6 @@ class _Commit(NamedTuple):
     number: int
     kind: str
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}.{self.kind}"
-
 
 class UpsertTarget(Protocol):
     """Anything that invoices can be upserted into."""
@@ -109,11 +108,14 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a commit.
 
-        Only keys that changed since the snapshot are merged; its other rows pass straight through.
+        While the changes are small beside the snapshot, only their keys are merged and its other
+        rows pass straight through.
         """
         layers = self._layers(before)
         if len(layers) <= 1:
             return self._read(layers).drop(COMMIT)
+        if not self._is_small_beside(layers[1:], layers[:1]):
+            return self._resolve(self._read(layers)).drop(COMMIT)
         base, changed = self._read(layers[:1]), self._read(layers[1:])
         untouched = self._matching(base, changed, "left_anti")
         if self.newest_by:
@@ -133,15 +135,23 @@ class KeyedTable:
 
     def effect_of(self, commit: int) -> DataFrame:
         """For each key in an upsert, its row ``before`` (null if new) and ``after``, as structs."""
-        written = self._read([_Commit(commit, _CHANGES)])
-        earlier = self._read(self._layers(commit))
+        upsert, layers = [_Commit(commit, _CHANGES)], self._layers(commit)
+        written, earlier = self._read(upsert), self._read(layers)
+        if self._is_small_beside(upsert, layers):
+            earlier = self._matching(earlier, written, "left_semi")
         order = [*self.newest_by, COMMIT]
         row = F.struct(*order, *(name for name in self.schema.names if name not in order))
         earlier_row = F.when(F.col(COMMIT) < commit, row)
         return (
-            written.union(join_on_keys(earlier, written.select(*self.keys), self.keys, "left_semi"))
+            written.union(earlier)
             .groupBy(*self.keys)
-            .agg(F.max(earlier_row).alias("before"), F.max(row).alias("after"))
+            .agg(
+                F.max(earlier_row).alias("before"),
+                F.max(row).alias("after"),
+                F.max(COMMIT).alias(COMMIT),
+            )
+            .where(F.col(COMMIT) == commit)
+            .drop(COMMIT)
         )
 
     def _change(self, rows: DataFrame, commit: int | None) -> None:
@@ -163,19 +173,28 @@ class KeyedTable:
     def _matching(self, stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         return join_on_keys(stored, wanted.select(*self.keys).distinct(), self.keys, how)
 
+    def _is_small_beside(self, changes: Sequence[_Commit], base: Sequence[_Commit]) -> bool:
+        changed_bytes, base_bytes = (
+            sum(storage.size(self.spark, self._folder(commit)) for commit in commits)
+            for commits in (changes, base)
+        )
+        return changed_bytes < _SMALL_SHARE * base_bytes
+
+    def _folder(self, commit: _Commit) -> str:
+        return storage.join(self.path, f"{commit.number:08d}.{commit.kind}")
+
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.keys, [*self.newest_by, COMMIT])
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         numbered = self._shaped(rows).withColumn(COMMIT, F.lit(commit.number).cast("long"))
-        write_once(numbered, storage.join(self.path, commit.folder))
+        write_once(numbered, self._folder(commit))
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         columns = StructType([*self.schema, StructField(COMMIT, LongType())])
         if not commits:
             return no_rows(self.spark, columns)
-        folders = (storage.join(self.path, commit.folder) for commit in commits)
-        return self.spark.read.schema(columns).parquet(*folders)
+        return self.spark.read.schema(columns).parquet(*map(self._folder, commits))
 
     def _layers(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table: its last snapshot, if any, and all after that."""

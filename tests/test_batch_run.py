@@ -78,7 +78,7 @@ def test_a_run_fills_every_output_and_prints_the_ranking(spark, tmp_path, capsys
     assert spark.read.parquet(str(tmp_path / "unnumbered")).count() == 1
     assert spark.read.parquet(str(tmp_path / "date_diff_gt_by_1.parquet")).count() == 4
     printed = capsys.readouterr().out.replace(" ", "")
-    assert printed.index("|1|A|100.0|") < printed.index("|2|B|50.0|")
+    assert printed.index("|1|A|100.00|") < printed.index("|2|B|50.00|")
 
 
 @pytest.mark.parametrize(

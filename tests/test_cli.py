@@ -33,11 +33,11 @@ def export_dir(tmp_path):
 
 def test_a_run_and_then_one_analysis_alone(spark, export_dir, capsys):
     main(["run", str(export_dir), "--file-name", "may.csv", "--topic", "flagged"])
-    assert "|above_average|1|30.0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|above_average|1|30.00|" in capsys.readouterr().out.replace(" ", "")
     assert spark.read.parquet(str(export_dir / "topics" / "flagged")).count() == 1
 
     main(["run", str(export_dir), "--only", "top-vendors"])
-    assert "|1|Acme|10.0|" in capsys.readouterr().out.replace(" ", "")
+    assert "|1|Acme|10.00|" in capsys.readouterr().out.replace(" ", "")
 
 
 @pytest.mark.parametrize("options", [[], ["--new-files"]])

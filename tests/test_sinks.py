@@ -46,6 +46,21 @@ def test_a_log_takes_each_batch_once_and_ignores_failed_attempts(spark, tmp_path
     assert (log.read().count(), log.read(2).count()) == (2, 1)
 
 
+@pytest.mark.parametrize("size", [3, 50_000])
+@pytest.mark.parametrize("newest_by", [(), ("version",)])
+def test_a_few_changes_read_the_same_over_a_table_of_any_size(spark, tmp_path, newest_by, size):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], newest_by)
+    keyed.seed(spark.range(0, size, 1, 1).selectExpr("id AS key", "5 AS version", "0 AS value"))
+    keyed.upsert(table(spark, [("0", 9, 1), ("1", 2, 1), ("new", 1, 1)], COLUMNS))
+    outdated = 0 if newest_by else 1
+    effect = keyed.effect_of(1).select("key", "before.value", F.col("after.value").alias("after"))
+    assert_same_rows(effect, [("0", 0, 1), ("1", 0, outdated), ("new", None, 1)])
+
+    keyed.upsert(table(spark, [("new", 1, 7)], COLUMNS))
+    for stored, total in ((keyed.read(before=2), 2 + outdated), (keyed.read(), 8 + outdated)):
+        assert_same_rows(stored.agg(F.count("*"), F.sum("value")), [(size + 1, total)])
+
+
 @pytest.mark.parametrize("newest_by", [(), ("version",)])
 def test_a_keyed_table_follows_a_dictionary_through_upserts_and_deletes(spark, tmp_path, newest_by):
     keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], newest_by, max_changes=2)
