@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from billsift import catalog
 from billsift.models.scoring import SCORERS, score_with_stored_model
+from billsift.operators.latest import latest_per_key
 from billsift.plans.batch_run import EXPORT_FILE, BatchRun, output_summary
 from billsift.plans.flags import ABOVE_AVERAGE, LATE
 from billsift.plans.intake import ingest_csv_folder
-from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
+from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, NUMBER, UPDATE_SCHEMA
 from billsift.session import build_session
 from billsift.sinks.folders import no_rows, replace_folder
 from billsift.sinks.keyed_table import CassandraTable
@@ -26,7 +27,7 @@ from billsift.streaming.job import StreamJob
 
 FINDINGS = {"above-average": ABOVE_AVERAGE, "late": LATE}
 
-# Jobs on the feed of invoice versions: those that start from nothing, and from stored invoices.
+# The jobs on the feed of invoice versions that need nothing else to start from.
 FEED_JOBS = {
     "late-receipts": alerts.LateReceiptAlerts,
     "running-average": alerts.RunningAverageAlerts,
@@ -35,12 +36,16 @@ FEED_JOBS = {
     "failure-spikes": monitors.FailureSpikes,
     "overdue": monitors.OverdueDecisions,
 }
-SEEDED_FEED_JOBS = {"above-average": alerts.AboveAverageAlerts, "keyed-table": ingest.KeyedUpsert}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, which gives the process a non-zero exit code."""
-    parser = argparse.ArgumentParser(prog="billsift", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="billsift",
+        description=__doc__,
+        epilog="@FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     commands = parser.add_subparsers(required=True)
     for add_command in (_add_run, _add_ingest, _add_watch, _add_consume, _add_score, _add_job):
@@ -60,7 +65,7 @@ def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     run.add_argument("--multi-line", action="store_true", help="quoted values may span lines")
     run.add_argument("--keep-extra", action="store_true", help="store unknown columns as well")
     run.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic for flagged invoices")
-    run.add_argument("--kafka", metavar="SERVERS", help="publish to Kafka instead of a folder")
+    _add_kafka_options(run, "publish to Kafka instead of a folder")
     run.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="upsert there, not in a folder")
     run.add_argument("--run-id", help="the id of an interrupted run, to finish it")
     run.add_argument("--only", choices=["load", *FINDINGS, "top-vendors"], help="do just this step")
@@ -68,7 +73,7 @@ def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.kafka:
-        topic = KafkaTopic(arguments.kafka, arguments.topic)
+        topic = KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
     else:
         topic = FolderTopic.open(spark, arguments.base_dir, arguments.topic)
     table = CassandraTable(*arguments.cassandra.split(".", 1)) if arguments.cassandra else None
@@ -109,7 +114,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _add_watch(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     watch = add_parser("watch", help="run a streaming job on arriving invoice versions")
     watch.set_defaults(command=_watch)
-    watch.add_argument("name", choices=sorted(FEED_JOBS | SEEDED_FEED_JOBS))
+    watch.add_argument("name", choices=["above-average", "keyed-table", *FEED_JOBS])
     watch.add_argument("feed_dir", help="receives Parquet files of invoice versions")
     watch.add_argument("out_dir", help="holds the job's checkpoint and outputs")
     watch.add_argument(
@@ -121,31 +126,35 @@ def _add_watch(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.name in FEED_JOBS:
-        job = FEED_JOBS[arguments.name](spark, arguments.out_dir)
-    elif arguments.invoices:
-        invoices = read_typed_invoices(spark, arguments.invoices)
-        job = SEEDED_FEED_JOBS[arguments.name](invoices, arguments.out_dir)
-    elif arguments.name == "keyed-table":
-        job = ingest.KeyedUpsert(no_rows(spark, INVOICE_SCHEMA), arguments.out_dir)
-    else:
-        raise SystemExit(f"{arguments.name} needs --invoices")
+    job = _feed_job(spark, arguments.name, arguments.out_dir, arguments.invoices)
     _drive(job, watch_folder(spark, arguments.feed_dir, UPDATE_SCHEMA), arguments.follow)
     job.result().show(truncate=40)
 
 
+def _feed_job(spark: SparkSession, name: str, out_dir: str, stored: str | None) -> StreamJob:
+    if name in FEED_JOBS:
+        return FEED_JOBS[name](spark, out_dir)
+    invoices = read_typed_invoices(spark, stored) if stored else no_rows(spark, INVOICE_SCHEMA)
+    if name == "keyed-table":
+        return ingest.KeyedUpsert(latest_per_key(invoices.dropna(subset=NUMBER), [NUMBER]), out_dir)
+    if not stored:
+        raise SystemExit(f"{name} needs --invoices")
+    return alerts.AboveAverageAlerts(invoices, out_dir)
+
+
 def _add_consume(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     consume = add_parser("consume", help="keep a table of current invoices from the topic")
     consume.set_defaults(command=_consume)
     consume.add_argument("log", help="a folder that receives the message log, or a Kafka topic")
     consume.add_argument("out_dir", help="holds the job's checkpoint and outputs")
-    consume.add_argument("--kafka", metavar="SERVERS", help="read the topic from Kafka")
+    _add_kafka_options(consume, "read the topic from Kafka")
     _add_follow_option(consume)
 
 
 def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.kafka:
-        messages = watch_topic(spark, arguments.kafka, arguments.log)
+        options = dict(arguments.kafka_option)
+        messages = watch_topic(spark, arguments.kafka, arguments.log, **options)
     else:
         messages = watch_folder(spark, arguments.log, MESSAGE_LOG_SCHEMA)
     job = ingest.TopicConsumer(spark, arguments.out_dir)
@@ -153,6 +162,18 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job.result().show(truncate=40)
 
 
+def _add_kafka_options(parser: argparse.ArgumentParser, purpose: str) -> None:
+    parser.add_argument("--kafka", metavar="SERVERS", help=purpose)
+    parser.add_argument(
+        "--kafka-option",
+        metavar="NAME=VALUE",
+        type=lambda text: text.split("=", 1),
+        action="append",
+        default=[],
+        help="an option of the Kafka connector, such as kafka.security.protocol=SSL",
+    )
+
+
 def _add_follow_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--follow",

@@ -82,47 +82,65 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and are near enough in size; ``id_a`` is the smaller set."""
+    members = _bucket_members(sets, threshold)
+    smaller, larger = (
+        rows.select("bucket", "id", "size").toDF("bucket", f"id_{side}", f"size_{side}")
+        for side, rows in (("a", members.where("may_be_smaller")), ("b", members))
+    )
+    in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
+    return (
+        spread(larger, "bucket", _TEXTS_PER_TASK)
+        .join(smaller, "bucket")
+        .where(in_order & (F.col("size_a") / F.col("size_b") >= threshold))
+        .select("id_a", "id_b")
+        .distinct()
+    )
+
+
+def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
+    """The sets in each MinHash bucket that holds more than one, with crowded buckets split up."""
     bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**BAND_WIDTH, MISS_RATE)))
     bucket = F.explode_outer(_band_keys("grams", bands))
     members = stage(sets.select("id", F.size("grams").alias("size"), bucket.alias("bucket")))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    in_company = Lookup(shared, ["bucket"], group_sizes="count").join(members)
     members, found = stage_and_measure(
-        Lookup(shared, ["bucket"], group_sizes="count").join(members), largest=F.max("count")
-    )
-    if (found["largest"] or 0) > CROWDED_BUCKET:
-        crowded = F.col("count") > CROWDED_BUCKET
-        subdivided = _subdivide(members.where(crowded), sets, threshold)
-        members = stage(members.where(~crowded).drop("count").unionByName(subdivided))
-    left, right = (
-        members.select("bucket", "id", "size").toDF("bucket", f"id_{side}", f"size_{side}")
-        for side in ("a", "b")
+        in_company.withColumn("may_be_smaller", F.lit(True)), largest=F.max("count")
     )
-    near_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = spread(left, "bucket", _TEXTS_PER_TASK).join(right, "bucket")
-    pairs = pairs.where((F.col("id_a") < F.col("id_b")) & near_in_size)
-    return pairs.select("id_a", "id_b").distinct()
+    if (found["largest"] or 0) <= CROWDED_BUCKET:
+        return members
+    crowded = F.col("count") > CROWDED_BUCKET
+    subdivided = _subdivide(members.where(crowded), sets, threshold)
+    return stage(members.where(~crowded).drop("count").unionByName(subdivided))
 
 
 def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Split buckets by their members' rarest grams, which loses no pair at the threshold.
 
-    Sets that overlap in at least ``k`` grams share one outside the ``k - 1`` commonest of each.
+    Sets that overlap in at least ``k`` grams share one outside the ``k - 1`` commonest of each. The
+    smaller set of a pair must have a greater share of its grams in the overlap, so fewer of them
+    come into question (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection").
     """
+
+    def grams_to_try(overlap_share: float) -> Column:
+        return F.col("size") - F.ceil(F.col("size") * overlap_share - 1e-9) + 1
+
     crowded_sets = sets.join(members, "id", "left_semi")
     grams = stage(crowded_sets.select("id", F.explode("grams").alias("gram")))
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    overlap = F.ceil(F.count("*") * threshold - 1e-9)
-    rarest = F.slice(by_rarity, 1, F.count("*") - overlap + 1)
-    rare_grams = (
+    by_rarity = (
         Lookup(grams.groupBy("gram").count(), ["gram"], group_sizes="count")
         .join(grams)
         .groupBy("id")
-        .agg(rarest.alias("rarest"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
+    rarest = F.posexplode(F.slice("grams", 1, grams_to_try(threshold))).alias("place", "gram")
+    may_be_smaller = F.col("place") < grams_to_try(2 * threshold / (1 + threshold))
     return (
-        members.join(rare_grams, "id")
-        .withColumn("gram", F.explode("rarest"))
-        .select("id", "size", F.xxhash64("bucket", "gram").alias("bucket"))
+        members.join(by_rarity, "id")
+        .select("id", "size", "bucket", rarest)
+        .withColumns({"bucket": F.xxhash64("bucket", "gram"), "may_be_smaller": may_be_smaller})
+        .drop("place", "gram")
     )
 
 
