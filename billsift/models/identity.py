@@ -36,6 +36,9 @@ STARTING_SHARES = {
     "amounts": (0.3, 0.7),
 }
 
+# The level of a comparison for which one of the names has no value. It is no evidence either way.
+_UNKNOWN = -1
+
 _MAX_EDITS = 3
 _LEARNING_STEPS = 50
 
@@ -47,15 +50,16 @@ _OWN_ORDER_SHARE = 0.25
 
 
 def vendor_master(invoices: DataFrame, min_probability: float = 0.9) -> DataFrame:
-    """Each vendor name with the id and commonest name of its firm, and the size of that firm."""
+    """Each vendor name with the id and commonest name of its firm, and the size of that firm.
+
+    ``link_probability`` is that of the name's surest link to another, and null if it has none. The
+    lowest values are the merges to check by hand.
+    """
     bills = typed(invoices, VENDOR, NUMBER, ORDER, DEPARTMENT, TOTAL).dropna(subset=[VENDOR])
     bills = stage(bills.withColumn("style", _number_style()).drop(NUMBER))
     names = stage(_name_profiles(bills))
-    pairs = stage(_compare(_candidates(names, bills), names))
-    # Related firms share orders and habits too, so a link also needs some likeness in spelling.
-    likely = (_match_probability(pairs) >= min_probability) & (F.col("spelling") > 0)
-    same_firm = likely | (fold("name_a") == F.nullif(fold("name_b"), F.lit("")))
-    roots = connected_components(pairs.where(same_firm).select("name_a", "name_b"))
+    links = stage(_links(stage(_compare(_candidates(names, bills), names)), min_probability))
+    roots = connected_components(links.select("name_a", "name_b"))
 
     members = label_components(names.select(VENDOR, "rows"), VENDOR, roots, "firm")
     firms = members.groupBy("firm").agg(
@@ -63,16 +67,35 @@ def vendor_master(invoices: DataFrame, min_probability: float = 0.9) -> DataFram
         F.count("*").alias("firm_names"),
         F.sum("rows").alias("firm_rows"),
     )
-    return lookup_join(members, firms, ["firm"]).select(
+    surest_links = (
+        links.select(F.explode(F.array("name_a", "name_b")).alias(VENDOR), "probability")
+        .groupBy(VENDOR)
+        .agg(F.max("probability").alias("link_probability"))
+    )
+    in_firms = Lookup(firms, ["firm"], group_sizes="firm_names").join(members)
+    return in_firms.join(surest_links, VENDOR, "left").select(
         VENDOR,
         name_based_uuid("master_name").alias("vendor_id"),
         "master_name",
+        "link_probability",
         F.col("rows").alias("name_rows"),
         "firm_names",
         "firm_rows",
     )
 
 
+def _links(pairs: DataFrame, min_probability: float) -> DataFrame:
+    """The compared pairs that are taken for one firm, with the ``probability`` of that.
+
+    Names with the same letters and digits always are. Related firms share orders and habits too,
+    so names without any likeness in spelling never are.
+    """
+    same_letters = fold("name_a") == F.nullif(fold("name_b"), F.lit(""))
+    probability = F.when(same_letters, 1.0).when(F.col("spelling") > 0, _match_probability(pairs))
+    judged = pairs.select("name_a", "name_b", probability.alias("probability"))
+    return judged.where(F.col("probability") >= min_probability)
+
+
 def _number_style() -> Column:
     """An invoice number's shape: ``inv-0417`` and ``INV-2210`` both give ``INV-9999``."""
     return F.translate(F.upper(NUMBER), "012345678", "999999999")
@@ -125,7 +148,7 @@ def _candidates(names: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def _with_main_name(members: DataFrame, min_share: float = 0.0) -> DataFrame:
-    """Each name with the ``partner`` that has the most ``rows`` in its block, and that share."""
+    """Each name with its block's main name as ``partner``, if that holds ``min_share``."""
     is_led = (F.count("*") > 1) & (F.max("rows") >= min_share * F.sum("rows"))
     leaders = members.groupBy("block").agg(commonest_name().alias("partner"), is_led.alias("led"))
     paired = lookup_join(members, leaders.where("led"), ["block"])
@@ -140,7 +163,7 @@ def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
         pairs = Lookup(one_side, [f"name_{side}"], stored=True).join(pairs)
 
     def agreement(condition: Column) -> Column:
-        return F.when(condition, 1).otherwise(0)
+        return F.coalesce(condition.cast("int"), F.lit(_UNKNOWN))
 
     edits = F.levenshtein("core_a", "core_b", _MAX_EDITS)
     length = F.least(F.length("core_a"), F.length("core_b"))
@@ -160,27 +183,37 @@ def _compare(pairs: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _match_probability(pairs: DataFrame) -> Column:
-    """Learn from how often each pattern of agreement occurs, of which there are at most 64."""
-    table = np.array(sorted(pairs.groupBy(*STARTING_SHARES).count().collect()), dtype=int)
-    *levels, counts = table.reshape(-1, len(STARTING_SHARES) + 1).T
-    weights = [np.log(np.array(shares) / shares[::-1]) for shares in STARTING_SHARES.values()]
-    prior = 0.0
+    """Learn from how often each pattern of agreement occurs, of which there are at most 216."""
+    patterns = np.array(sorted(pairs.groupBy(*STARTING_SHARES).count().collect()), dtype=int)
+    *levels, counts = patterns.reshape(-1, len(STARTING_SHARES) + 1).T
+    prior, weights = _learn_weights(levels, counts)
+    evidence = (
+        F.coalesce(F.get(F.lit(weight.tolist()), name), F.lit(0.0))
+        for name, weight in zip(STARTING_SHARES, weights)
+    )
+    return 1 / (1 + F.exp(-(prior + sum(evidence))))
+
 
-    def shares_of(level: np.ndarray, size: int, mass: np.ndarray) -> np.ndarray:
-        return (np.bincount(level, mass, size) + 0.5) / (mass.sum() + size / 2)
+def _learn_weights(levels: list[np.ndarray], counts: np.ndarray) -> tuple[float, list[np.ndarray]]:
+    """The log odds that any pair is one firm, and what each level of each comparison adds."""
 
+    def shares(level: np.ndarray, size: int, pairs: np.ndarray) -> np.ndarray:
+        known = level != _UNKNOWN
+        smoothed = np.bincount(level[known], pairs[known], size) + 0.5
+        return smoothed / smoothed.sum()
+
+    prior = 0.0
+    weights = [np.log(np.array(start) / start[::-1]) for start in STARTING_SHARES.values()]
     for _ in range(_LEARNING_STEPS):
-        log_odds = prior + sum(weight[level] for weight, level in zip(weights, levels))
-        same = counts / (1 + np.exp(-log_odds))
+        evidence = (np.where(level == _UNKNOWN, 0, w[level]) for w, level in zip(weights, levels))
+        same = counts / (1 + np.exp(-(prior + sum(evidence))))
         different = counts - same
         prior = float(np.log((same.sum() + 1) / (different.sum() + 1)))
         weights = [
-            np.log(shares_of(level, len(weight), same) / shares_of(level, len(weight), different))
+            np.log(shares(level, len(weight), same) / shares(level, len(weight), different))
             for weight, level in zip(weights, levels)
         ]
-
-    evidence = (F.lit(w.tolist())[F.col(name)] for name, w in zip(STARTING_SHARES, weights))
-    return 1 / (1 + F.exp(-(prior + sum(evidence))))
+    return prior, weights
 
 
 def vendor_identity_resolution(

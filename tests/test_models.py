@@ -236,3 +236,4 @@ def test_the_vendor_master_recovers_made_up_firms(spark):
     assert set(master) == set(firm_of)
     assert found <= truth and len(found) >= 0.95 * len(truth)
     assert all(master[a].master_name.endswith(" Ltd") for a, _ in found)
+    assert all((row.firm_names > 1) == bool(row.link_probability) for row in master.values())
