@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from billsift import storage
+from billsift import settings, storage
 from billsift.operators.latest import latest_per_key
 from billsift.operators.skew import join_on_keys
+from billsift.operators.staging import stage
 from billsift.schema import FIELDS, INVOICE_SCHEMA, NUMBER
 from billsift.sinks.fan_out import fan_out
 from billsift.sinks.folders import AppendLog, no_rows, write_once
@@ -83,10 +84,15 @@ class KeyedTable:
             added = added.cast(self.schema[name].dataType)
             return (F.coalesce(stored, F.lit(0)) + F.coalesce(added, F.lit(0))).alias(name)
 
+        layers, deltas = self._layers(commit), self._shaped(deltas)
+        earlier = self._read(layers)
+        if self._bytes(layers) > settings.broadcast_bytes(self.spark):
+            # A large table is cut down to the keys of the batch rather than shuffled whole.
+            deltas = stage(deltas)
+            earlier = self._matching(earlier, deltas, "left_semi")
         sums = (new_sum(name) for name in self.schema.names if name not in self.keys)
         totals = (
-            self._read(self._layers(commit))
-            .unionByName(self._shaped(deltas), allowMissingColumns=True)
+            earlier.unionByName(deltas, allowMissingColumns=True)
             .groupBy(*self.keys)
             .agg(F.bool_or(is_delta).alias("_touched"), *sums)
         )
@@ -174,11 +180,10 @@ class KeyedTable:
         return join_on_keys(stored, wanted.select(*self.keys).distinct(), self.keys, how)
 
     def _is_small_beside(self, changes: Sequence[_Commit], base: Sequence[_Commit]) -> bool:
-        changed_bytes, base_bytes = (
-            sum(storage.size(self.spark, self._folder(commit)) for commit in commits)
-            for commits in (changes, base)
-        )
-        return changed_bytes < _SMALL_SHARE * base_bytes
+        return self._bytes(changes) < _SMALL_SHARE * self._bytes(base)
+
+    def _bytes(self, commits: Sequence[_Commit]) -> int:
+        return sum(storage.size(self.spark, self._folder(commit)) for commit in commits)
 
     def _folder(self, commit: _Commit) -> str:
         return storage.join(self.path, f"{commit.number:08d}.{commit.kind}")
