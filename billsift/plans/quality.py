@@ -184,8 +184,8 @@ def typed_invoice_table(
 ) -> DataFrame:
     """Parse all dates and amounts once, into a table partitioned by invoice year.
 
-    The transformations of this library accept the result in place of the export. They then skip the
-    parsing, and filters on dates reach the files. Returns the stored table.
+    The analyses accept the result in place of the export. They then skip the parsing, and filters
+    on dates reach the files. Returns the stored table.
     """
     out_dir = out_dir or storage.work_folder(spark, "typed")
     return store_by_year(read_invoices(spark, data_dir), storage.join(out_dir, "typed_invoices"))

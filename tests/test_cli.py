@@ -40,6 +40,13 @@ def test_a_run_and_then_one_analysis_alone(spark, export_dir, capsys):
     assert "|1|Acme|10.00|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_options_can_come_from_a_file(spark, export_dir, tmp_path):
+    (tmp_path / "options").write_text("--file-name=may.csv\n--only=load\n")
+    main(["run", str(export_dir), f"@{tmp_path / 'options'}"])
+    assert spark.read.parquet(str(export_dir / "invoices.parquet")).count() == 2
+    assert not (export_dir / "top_vendors.parquet").exists()
+
+
 @pytest.mark.parametrize("options", [[], ["--new-files"]])
 def test_ingesting_a_folder_twice_stores_its_invoices_once(export_dir, tmp_path, capsys, options):
     for _ in range(2):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from billsift import schema
 from billsift.definitions import with_shared_views
 from billsift.operators.fields import with_amounts
-from billsift.plans import intake, messages, quality
+from billsift.plans import flags, intake, messages, quality, receipts, turnover
 from billsift.sources.csv_files import read_invoice_csv, read_lines
 from billsift.sources.tables import read_invoices, read_messages
 from tests.awkward_tables import awkward_tables
@@ -75,6 +75,12 @@ def test_valid_and_quarantined_rows_together_are_the_export(spark, awkward_dir,
     assert_same_rows(valid.union(with_amounts(quarantined)), with_amounts(export))
 
 
+def test_analyses_give_the_same_results_on_the_typed_table(spark, awkward_dir):
+    stored = quality.typed_invoice_table(spark, awkward_dir)
+    for analysis in (flags.scorecard, receipts.late_trend, turnover.monthly_turnover):
+        assert_same_rows(analysis(stored), analysis(read_invoices(spark, awkward_dir)))
+
+
 def test_unreadable_messages_are_stored_unchanged(spark, awkward_dir, tmp_path):
     invalid = messages.message_parse(spark, awkward_dir, str(tmp_path)).where("NOT valid")
     position = ["log_offset", "partition_id"]
