@@ -1,14 +1,54 @@
 """Each operator applied to the tables of a data folder, with a result that is easy to compare."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsift.llm.archiving import archive_pages, list_archived_pages
 from billsift.llm.corpus import read_table
 from billsift.llm.decontamination import find_contamination
 from billsift.llm.exact_dedup import find_copies
 from billsift.llm.identifiers import IDENTIFIERS
+from billsift.llm.language_model import score_documents, train_language_model
+from billsift.llm.licences import scan_licences
 from billsift.llm.line_dedup import find_repeated_chunks
+from billsift.llm.near_dedup import find_near_duplicates
+from billsift.llm.packing import list_pieces, pack_documents
+from billsift.llm.quality import fit_quality_model, score_quality
 from billsift.llm.sanitisation import TERM, sanitise
+from billsift.storage import ScratchFolder
+
+
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per piece of a document: where it lies in the training sequences, and its checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    return list_pieces(pack_documents(docs, tokenizer_file or default_tokenizer())).drop("ids")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model of six sevenths of the documents."""
+    docs, folder = read_table(spark, data_dir, "documents"), ScratchFolder(spark).new_path()
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    train_language_model(docs.where(~held_out), folder)
+    scores = score_documents(docs, folder)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one that stays."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is prose, learned from the documents alone."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_quality(docs, fit_quality_model(docs))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +71,24 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licence families that it names, the notices in it and the best one's score."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(F.col("mentions.label")).alias("base_labels"),
+        listed(F.concat("mentions.label", "notices.label")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -44,6 +102,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: what its record holds after all pages were written to archives and read back."""
+    folder = ScratchFolder(spark).new_path()
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_archived_pages(spark, folder)
+
+
 def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the passages that came before, and the lines that went."""
     return find_repeated_chunks(read_table(spark, data_dir, "documents")).select(
