@@ -268,7 +268,9 @@ def _with_fan_outs(counted: np.ndarray) -> Iterator[np.ndarray]:
     yield np.stack([middle, last, first, counts, np.repeat(fan_outs, fan_outs)])
     blank = np.zeros_like(starts)
     contexts = np.stack([first[starts], middle[starts], blank, blank, fan_outs])
-    yield contexts.compress(fan_outs < np.add.reduceat(counts, starts), axis=1)
+    # The first word of a text is predicted from the start alone.
+    needed = (fan_outs < np.add.reduceat(counts, starts)) & (middle[starts] != BOUNDARY)
+    yield contexts.compress(needed, axis=1)
 
 
 def _add_by_key(records: np.ndarray) -> np.ndarray:
