@@ -24,8 +24,9 @@ from billsift.llm.parcels import PARCELS, address, deliver, merge_chunks
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage_and_measure
 
-# Logarithms are summed as multiples of this, so that no result depends on the order of the sum.
-_LOG_UNIT = 2.0**-32
+# Logarithms are summed as multiples of these, so that no result depends on the order of the sum.
+# The model's unit is far below the error of its quantised probabilities.
+_BASE_UNIT, _MODEL_UNIT = 2.0**-32, 2.0**-10
 _DOCUMENTS_PER_SUM = 10_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,7 +40,7 @@ class Training:
     """The training tokens per trie. A task needs about 200 bytes of memory for each."""
     ranked_words: int = 1 << 21
     """The most words in the lexicon that every task opens. Rarer words are known by their hashes:
-    they have their own counts and n-grams, but share their mean as unigram probability."""
+    they have their own counts and n-grams, but share one unigram probability with unknown words."""
 
 
 def train_language_model(docs: DataFrame, folder: str, training: Training = Training()) -> None:
@@ -105,13 +106,17 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         lexicon = _Lexicon(folder)
         for block in text_blocks(batches):
             trigrams, counts = lexicon.trigrams(block["text"])
-            records = np.vstack([trigrams, np.repeat(block["key"].to_numpy(), counts)])
-            yield address(lexicon.shard(trigrams[1], trigrams[2]), records)
+            keys, middle = np.repeat(block["key"].to_numpy(), counts), trigrams[1]
+            yield address(lexicon.shard(middle, trigrams[2]), np.vstack([trigrams, keys]))
+            # What the lexicon answers by itself needs no trie, and goes to a negative shard.
+            ranked = middle < HASHED
+            known, base = lexicon.unigram_parts(_listed_or(lexicon.counts, middle, 0), ranked)
+            parts = np.stack([np.ones_like(keys), known, base, np.zeros_like(keys)])
+            sums = np.vstack([block["key"], np.add.reduceat(parts, offsets_of(counts)[:-1], axis=1)])
+            yield address(~_scatter(sums[0], sum_shards), sums)
 
     def answer(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        scorer = _ShardScorer(folder, shard)
-        for *trigrams, keys in chunks:
-            sums = _add_by_key(np.vstack([keys, *scorer.score(*trigrams)]))
+        for sums in chunks if shard < 0 else map(_ShardScorer(folder, shard).score, chunks):
             yield address(_scatter(sums[0], sum_shards), sums)
 
     def add_up(_: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -122,13 +127,13 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     rows, different = _with_short_keys(docs)
     answers = deliver(different.mapInArrow(ask, PARCELS), answer, PARCELS, whole=False)
     sums = deliver(answers, add_up, ", ".join(f"{column} long" for column in columns))
-    score = F.col("model_units") * -_LOG_UNIT
+    score = F.col("model_units") * -_MODEL_UNIT
     return lookup_join(rows, sums, ["key"]).select(
         "doc_id",
         "n_tokens",
         "n_known",
         F.lit(_Lexicon(folder).tokens).cast("long").alias("train_tokens"),
-        (F.col("base_units") * -_LOG_UNIT).alias("base_score"),
+        (F.col("base_units") * -_BASE_UNIT).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10), -score / F.col("n_tokens")).alias("perplexity"),
     )
@@ -156,6 +161,16 @@ class _Lexicon:
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
         return np.stack([first, middle, last]), words.counts + 1
 
+    def unigram_parts(self, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether words of these counts are known, and their base scores; 0 unless ``wanted``."""
+        base = np.zeros(len(counts), np.int64)
+        base[wanted] = _log_units(self.unigram_probability(counts[wanted]), _BASE_UNIT)
+        return wanted & (counts > 0), base
+
+    def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
+        """Add-one smoothing, in which one more type stands for all unknown words."""
+        return (counts + 1) / (self.tokens + self.types + 1)
+
     def shard(self, words: np.ndarray, successors: np.ndarray) -> np.ndarray:
         """The shard of each pair. Only pairs that start with a very frequent word are spread out."""
         return _scatter(np.where(words < self.spread_words, successors << 24, 0) ^ words, self.shards)
@@ -170,28 +185,23 @@ class _ShardScorer:
         is_built = shard in self._totals["shards"]
         self._trie = Trie(map_arrays(posixpath.join(folder, f"trie-{shard}"))) if is_built else None
 
-    def score(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-        """Each trigram's part of its text's tokens, known tokens, base score and model score.
-
-        The first three are taken from the middle word, where a text's start stands in for its end.
-        """
-        lexicon = self._lexicon
+    def score(self, records: np.ndarray) -> np.ndarray:
+        """What these trigrams add to each key's tokens, known tokens, base score and model score."""
+        lexicon, (first, middle, last, keys) = self._lexicon, records
         nothing = Entries(*np.zeros((len(Entries._fields), len(middle)), np.int64))
         found = self._trie.look_up(first, middle, last) if self._trie else nothing
-        count = _listed_or(lexicon.counts, middle, found.count)
         mass = _listed_or(self._totals["mass"], middle, found.mass)
         successors = _listed_or(self._totals["successors"], middle, found.successors)
 
-        # One more type than the corpus has stands for all unknown words.
-        outcomes = lexicon.tokens + lexicon.types + 1
         rare_count = lexicon.rare_tokens / max(lexicon.types + 1 - len(lexicon.counts), 1)
-        unigram = (_listed_or(lexicon.counts, last, rare_count) + 1) / outcomes
+        unigram = lexicon.unigram_probability(_listed_or(lexicon.counts, last, rare_count))
         interpolated = found.bigram * found.mass + self._totals["discount"] * successors * unigram
         bigram = np.where(mass > 0, interpolated / np.maximum(mass, 1), unigram)
         trigram = bigram + np.where(middle == BOUNDARY, 0, found.trigram)
         next_backoff = np.where((found.next_backoff > 0) & (last != BOUNDARY), found.next_backoff, 1)
-        base, model = _log_units((count + 1) / outcomes), _log_units(trigram * next_backoff)
-        return [np.ones_like(count), count > 0, base, model]
+        model = _log_units(trigram * next_backoff, _MODEL_UNIT)
+        known, base = lexicon.unigram_parts(found.count, middle >= HASHED)
+        return _add_by_key(np.stack([keys, np.zeros_like(keys), known, base, model]))
 
 
 def _count_words(texts: DataFrame, training: Training) -> dict[str, np.ndarray]:
@@ -294,5 +304,5 @@ def _listed_or(values: np.ndarray, ids: np.ndarray, otherwise: np.ndarray | floa
     return np.where(ids < len(values), values.take(ids, mode="clip"), otherwise)
 
 
-def _log_units(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(probabilities) / -_LOG_UNIT).astype(np.int64)
+def _log_units(probabilities: np.ndarray, unit: float) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / -unit).astype(np.int64)

@@ -28,7 +28,7 @@ def trigrams(text):
 class PlainModel:
     """Interpolated Kneser-Ney smoothing over add-one unigrams. A first word has one word of context."""
 
-    def __init__(self, texts):
+    def __init__(self, texts, rare_up_to=0):
         counts = Counter(trigram for text in texts for trigram in trigrams(text))
         self.unigrams = Counter(last for *_, last in counts.elements())
         self.grams, self.totals, self.types = counts.copy(), Counter(), Counter()
@@ -37,11 +37,14 @@ class PlainModel:
         for gram, count in self.grams.items():
             self.totals[gram[:-1]] += count
             self.types[gram[:-1]] += 1
-        self.tokens = self.unigrams.total()
+        self.tokens, self.rare_up_to = self.unigrams.total(), rare_up_to
+        self.outcomes = self.tokens + len(self.unigrams) + 1
+        self.rare_mean = np.mean([0, *(n for n in self.unigrams.values() if n <= rare_up_to)])
 
     def probability(self, gram):
         if len(gram) == 1:
-            return (self.unigrams[gram[0]] + 1) / (self.tokens + len(self.unigrams) + 1)
+            count = self.unigrams[gram[0]]
+            return ((count if count > self.rare_up_to else self.rare_mean) + 1) / self.outcomes
         if gram[:2] == (EDGE, EDGE) and len(gram) == 3:
             return self.probability(gram[1:])
         lower, context = self.probability(gram[1:]), gram[:-1]
@@ -50,7 +53,8 @@ class PlainModel:
 
     def describe(self, doc_id, text):
         grams = trigrams(text)
-        base, score = (sum(math.log10(self.probability(g[n:])) for g in grams) for n in (2, 0))
+        base = sum(math.log10((self.unigrams[last] + 1) / self.outcomes) for *_, last in grams)
+        score = sum(math.log10(self.probability(gram)) for gram in grams)
         return doc_id, len(grams), sum(g[2] in self.unigrams for g in grams), self.tokens, base, score
 
 
@@ -76,9 +80,8 @@ def test_held_out_documents_score_as_in_the_plain_model(spark, small_dir):
 def test_many_shards_and_hashed_words_give_the_same_scores(spark, small_dir, tmp_path):
     hot = [(5000 + number, f"of the w{number} " * 40) for number in range(100)]
     learned, unseen = [*sample_rows(small_dir)[:150], *hot, *odd_rows()], sample_rows(small_dir)[150:]
-    model = PlainModel(text for _, text in learned)
-    # Only words that occur once are left to their hashes, so their mean count is each one's own.
-    ranked = sum(count > 1 for count in model.unigrams.values())
+    model = PlainModel((text for _, text in learned), rare_up_to=2)
+    ranked = sum(count > 2 for count in model.unigrams.values())
     training = Training(shard_tokens=4000, ranked_words=ranked)
     train_language_model(documents(spark, learned), str(tmp_path), training)
     assert len(list(tmp_path.glob("trie-*"))) > 20
@@ -118,7 +121,7 @@ def test_elias_fano_takes_about_two_bits_more_than_the_mean_gap():
 
 def test_parcels_deliver_every_record_to_its_shard(spark):
     values = np.array([0, 1, 2**24 - 2, 2**24 - 1, 2**24, -1, -(2**63), 2**63 - 1])
-    shards = np.arange(len(values)) % 3
+    shards = np.arange(len(values)) % 3 - 1
     parcels = spark.createDataFrame(pa.table(address(shards, np.stack([values, values[::-1]]))))
 
     def unpack(shard, chunks):
