@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.llm.corpus import KEY, indexes, keyed, let
-from billsift.operators.skew import Lookup, lookup_join
-from billsift.operators.staging import stage
+from billsift.operators.ordering import previous, scan_groups
+from billsift.operators.skew import Groups, Lookup, lookup_join
 
 
 @dataclass(frozen=True)
@@ -99,15 +99,14 @@ def _is_paragraph(line: Column, chunking: Chunking) -> Column:
 def _repeats(chunks: DataFrame) -> DataFrame:
     """For each document that has any, the ``firsts`` and ``ends`` of chunks that came before."""
     hashed = chunks.withColumn("fingerprint", F.xxhash64("chunk"))
-    recurring = hashed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    suspects = stage(lookup_join(hashed, recurring, ["fingerprint"], "left_semi"))
-    # From here on chunks are matched by their bytes, so colliding fingerprints remove nothing.
-    content, place = ["fingerprint", "chunk"], F.struct(*KEY, "first")
-    originals = suspects.groupBy(content).agg(F.min(place).alias("original"), F.count("*").alias("n"))
+    recurring = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
+    known = Lookup(recurring, ["fingerprint"], group_sizes="count")
+    suspects, hot = known.join(hashed, "left_semi"), Groups.counted(known.table, ["fingerprint"], "count")
+    # Equal chunks follow each other in order of place. Their bytes decide, not their fingerprints.
+    order = ["chunk", *KEY, "first"]
     return (
-        Lookup(originals, content, group_sizes="n")
-        .join(suspects)
-        .where(place != F.col("original"))
+        scan_groups(hot.distinct(suspects), hot, order, before=previous("chunk"))
+        .where(F.col("chunk") == F.col("before"))
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set("first")).alias("firsts"),
