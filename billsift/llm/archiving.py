@@ -63,7 +63,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(record_type: str, columns: str) -> DataFrame:
         schema = f"page_id long, warc_type string, warc_target_uri string, {columns}"
-        found = spark.read.format("warc").schema(schema).load(folder)
+        found = spark.read.format("warc").schema(schema).load(folder, pushDown=True)
         return found.where(F.col("warc_type") == record_type)
 
     register_warc(spark)

@@ -2,12 +2,14 @@
 
 ``http_head`` and ``payload`` hold a record's block. Every other column is the header field of the
 same name, with underscores for hyphens, so a schema may name any field, such as ``warc_ip_address``.
-Filters on header fields are applied before a block is touched, and with a schema that has no block
-column, none is ever inflated.
-
-Options: ``partitionBytes``, the size up to which small files share a task, and ``fileBytes``, the
-size at which a writer starts its next file. A file is read by one task, because the start of a
-record cannot be told from payload that looks like one.
+With a schema that has no block column, no block is ever inflated. A file is read by one task,
+because the start of a record cannot be told from payload that looks like one. The options are:
+
+- ``pushDown``: if true, filters on header fields are applied before a block is touched. Spark 4.1
+  keeps the filters with the loaded table, so such a table must be scanned with one filter only;
+  load it again for another.
+- ``partitionBytes``: the size up to which small files share a task.
+- ``fileBytes``: the size at which a writer starts its next file.
 """
 
 import io
@@ -53,6 +55,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and let Python sources there take over filters."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Writers look formats up in the active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcSource(datasource.DataSource):
@@ -71,7 +75,9 @@ class WarcSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", _DEFAULT_BYTES))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        push_down = self.options.get("pushDown", "false").lower() == "true"
+        reader = FilteringWarcReader if push_down else WarcReader
+        return reader(self.options["path"], schema, partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -87,7 +93,7 @@ class Files(datasource.InputPartition, datasource.WriterCommitMessage):
 
 
 class WarcReader(datasource.DataSourceReader):
-    """Reads the records that pass the filters. A damaged file fails the job, naming the file."""
+    """Reads whole files of records. A damaged file fails the job, naming the file."""
 
     def __init__(self, uri: str, schema: StructType, partition_bytes: int):
         self._uri, self._partition_bytes = uri, partition_bytes
@@ -99,10 +105,6 @@ class WarcReader(datasource.DataSourceReader):
         }
         self._filters: list[datasource.Filter] = []
 
-    def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self._filters = [condition for condition in filters if self._is_on_header(condition)]
-        return [condition for condition in filters if not self._is_on_header(condition)]
-
     def partitions(self) -> list[Files]:
         partitions, room = [Files([])], self._partition_bytes
         for file in sorted(_archives(self._uri), key=lambda file: (-file.size, file.path)):
@@ -138,6 +140,14 @@ class WarcReader(datasource.DataSourceReader):
             except (CorruptArchive, EOFError, zlib.error) as error:
                 raise CorruptArchive(f"{path}: {error}") from error
 
+
+class FilteringWarcReader(WarcReader):
+    """Takes over the filters on header fields, and skips the blocks of records that fail them."""
+
+    def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        self._filters = [condition for condition in filters if self._is_on_header(condition)]
+        return [condition for condition in filters if not self._is_on_header(condition)]
+
     def _is_on_header(self, condition: datasource.Filter) -> bool:
         if isinstance(condition, datasource.Not):
             return self._is_on_header(condition.child)
