@@ -1,6 +1,8 @@
 """Each operator applied to the tables of a data folder, with a result that is easy to compare."""
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ from billsift.llm.sanitisation import TERM, sanitise
 from billsift.storage import ScratchFolder
 
 
+def sql_definition(query: Callable[..., DataFrame]) -> str:
+    """What a query returns, stated a second time as plain DuckDB SQL. Not every query has one."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
