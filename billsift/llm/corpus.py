@@ -36,6 +36,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined with all before it, such as their sum or their greatest.
+
+    Every step doubles the reach of each element, so ``n`` of them take ``n log n`` operations.
+    """
+
+    def widen(reached: Column, doublings: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(
+            reached, lambda own, at: F.coalesce(combine(own, F.get(reached, at - reach)), own)
+        )
+
+    steps = indexes(F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(steps, values, widen)
+
+
 def indexes(count: Column) -> Column:
     """The numbers from 0 up to but excluding a count that is not negative."""
     return F.slice(F.sequence(F.lit(0), count), 1, count)

@@ -1,12 +1,13 @@
 """Column expressions that locate e-mail addresses, IP addresses, card and phone numbers."""
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsift.llm.corpus import let
+from billsift.llm.corpus import let, running
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -24,21 +25,16 @@ class Kind:
     def spans(self, text: Column) -> Column:
         """``kind``, ``start``, ``end`` and canonical ``value`` of each, counted in code points."""
 
-        def advance(found: Column, match: Column) -> Column:
-            start = found["end"] + F.length(match["gap"])
-            end = start + F.length(match["text"])
-            span = F.struct(F.lit(self.name), start, end, self.canonical(match["text"]))
-            extended = F.concat(found["spans"], F.array(span).cast(_SPANS))
-            spans = F.when(self.accepts(match["text"]), extended).otherwise(found["spans"])
-            return F.struct(end.alias("end"), spans.alias("spans"))
+        def describe(match: Column, end: Column) -> Column:
+            span = F.struct(F.lit(self.name), end - F.length(match), end, self.canonical(match))
+            return F.when(self.accepts(match), span)
 
         def locate(matches: Column) -> Column:
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(matches))
-            pairs = F.zip_with(gaps, matches, lambda g, m: F.struct(g.alias("gap"), m.alias("text")))
-            nothing = F.array().cast(_SPANS)
-            begin = F.struct(F.lit(0).alias("end"), nothing.alias("spans"))
-            located = F.aggregate(pairs, begin, advance)["spans"]
-            return F.when(F.size(matches) > 0, located).otherwise(nothing)
+            steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+            ends = let(steps, lambda steps: running(steps, operator.add))
+            spans = F.filter(F.zip_with(matches, ends, describe), lambda span: span.isNotNull())
+            return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array())
 
         return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
 

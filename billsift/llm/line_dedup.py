@@ -116,9 +116,7 @@ def _repeats(chunks: DataFrame) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    lines = F.col("lines")
-
-    def is_passage(run: Column) -> Column:
+    def is_passage(lines: Column, run: Column) -> Column:
         filled = F.filter(run, lambda number: lines[number].rlike(r"\S"))
         has_paragraph = F.exists(run, lambda number: _is_paragraph(lines[number], chunking))
         return (F.size(filled) >= chunking.min_lines) | has_paragraph
@@ -129,12 +127,21 @@ def _without_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
         F.array_except("ends", "firsts"),
         lambda first, end: F.sequence(first, end - 1),
     )
-    remaining = F.array_except(indexes(F.size(lines)), "removed_lines")
-    shortened = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
-    text = F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("row.text"))
-    return (
-        lookup_join(keyed(docs).drop("text"), _repeats(split_chunks(docs, chunking)), KEY, "left")
-        .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-        .withColumn("removed_lines", F.coalesce(F.flatten(F.filter(runs, is_passage)), F.array()))
-        .select("doc_id", text.alias("text"), F.size(lines).alias("n_lines"), "removed_lines", "row")
-    )
+
+    def shorten(lines: Column, removed: Column) -> Column:
+        remaining = F.array_except(indexes(F.size(lines)), removed)
+        shortened = F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
+        return F.struct(
+            F.when(F.size(removed) > 0, shortened).otherwise(F.col("row.text")).alias("text"),
+            F.size(lines).alias("n_lines"),
+            removed.alias("removed_lines"),
+        )
+
+    def edit(lines: Column) -> Column:
+        removed = F.flatten(F.filter(runs, lambda run: is_passage(lines, run)))
+        return let(F.coalesce(removed, F.array()), lambda removed: shorten(lines, removed))
+
+    # Through a generator, so that a filter on the result does not compute it a second time.
+    edited = F.inline(F.transform(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n")), edit))
+    repeats = _repeats(split_chunks(docs, chunking))
+    return lookup_join(keyed(docs).drop("text"), repeats, KEY, "left").select("doc_id", edited, "row")

@@ -13,13 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.corpus import KEY, keyed, let
+from billsift.llm.corpus import KEY, keyed, let, running
 from billsift.llm.identifiers import IDENTIFIERS, Kind
 from billsift.operators.skew import lookup_join
 from billsift.operators.staging import stage
 
 TERM, REMOVED = "term", "[REMOVED]"
 _LETTER = r"[\p{L}\p{M}]"
+_PAGE_CHARS = 512
 
 
 @dataclass(frozen=True)
@@ -54,22 +55,27 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return (
         lookup_join(texts, replacements, KEY, "left")
         .withColumn("spans", spans)
-        .select("doc_id", _rewrite(F.col("text"), F.col("spans")).alias("text"), "spans")
+        .select("doc_id", let(F.col("spans"), _rewrite).alias("text"), "spans")
     )
 
 
 def _mentions(texts: DataFrame, identifiers: Column, policy: Policy) -> DataFrame:
     """For each document and entity, the ``terms`` around it and the ``rows`` that hold them."""
 
-    def describe(span: Column) -> Column:
+    def describe(span: Column, pages: Column) -> Column:
+        surroundings = _surroundings(pages, span, policy.context_chars)
         return F.struct(
             F.xxhash64(span["kind"], span["value"]).alias("entity"),
             span["start"].alias("start"),
-            _terms_and_stems(_surroundings(span, policy.context_chars), policy).alias("terms"),
+            _terms_and_stems(surroundings, policy).alias("terms"),
         )
 
+    def describe_all(spans: Column) -> Column:
+        described = let(_pages(), lambda pages: F.transform(spans, lambda s: describe(s, pages)))
+        return F.when(F.size(spans) > 0, described)
+
     return (
-        texts.select(*KEY, F.inline(F.transform(identifiers, describe)))
+        texts.select(*KEY, F.inline(let(identifiers, describe_all)))
         .groupBy(*KEY, "entity")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("terms")))).alias("terms"),
@@ -78,11 +84,21 @@ def _mentions(texts: DataFrame, identifiers: Column, policy: Policy) -> DataFram
     )
 
 
-def _surroundings(span: Column, reach: int) -> Column:
+def _pages() -> Column:
+    """The text in pieces of equal length, since finding a place in UTF-8 means reading up to it."""
+    return F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+
+
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    first, last = (F.floor(place / _PAGE_CHARS).cast("int") for place in (start, end))
+    covering = F.array_join(F.slice(pages, first + 1, F.greatest(last - first + 1, F.lit(0))), "")
+    return covering.substr(start % _PAGE_CHARS + 1, end - start)
+
+
+def _surroundings(pages: Column, span: Column, reach: int) -> Column:
     """The text on both sides of a span, without the words that reach further."""
-    first = F.greatest(span["start"] - reach, F.lit(1))
-    before = F.col("text").substr(first, span["start"] - first + 1)
-    after = F.col("text").substr(span["end"] + 1, F.lit(reach + 1))
+    before = _excerpt(pages, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"])
+    after = _excerpt(pages, span["end"], span["end"] + reach + 1)
     sides = (
         F.when(F.length(side) > reach, F.regexp_replace(side, cut_word, "")).otherwise(side)
         for side, cut_word in ((before, rf"\A{_LETTER}+"), (after, rf"{_LETTER}+\z"))
@@ -147,10 +163,13 @@ def _all_spans(identifiers: Column, policy: Policy) -> Column:
     revealing = Kind(TERM, f"{_LETTER}+", lambda word: terms[F.lower(word)].isNotNull(), F.lower)
     kinds = F.lit([*(kind.name for kind in policy.protected), TERM])
 
-    def is_outside(term: Column) -> Column:
-        return F.forall(
-            identifiers, lambda span: (span["end"] <= term["start"]) | (term["end"] <= span["start"])
-        )
+    def without_covered_terms(spans: Column, reached: Column) -> Column:
+        def stays(span: Column, at: Column) -> Column:
+            before, after = F.get(reached, at - 1), F.get(spans, at + 1)["start"]
+            overlaps = (span["start"] < before) | (after < span["end"])
+            return (span["kind"] != TERM) | ~overlaps.eqNullSafe(True)
+
+        return F.filter(spans, stays)
 
     def sortable(span: Column) -> Column:
         label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -161,21 +180,28 @@ def _all_spans(identifiers: Column, policy: Policy) -> Column:
             span.withField("replacement", replacement).dropFields("value").alias("span"),
         )
 
-    with_terms = F.concat(identifiers, F.filter(revealing.spans(F.col("text")), is_outside))
-    spans = F.when(terms.isNull(), identifiers).otherwise(with_terms)
-    return F.sort_array(F.transform(spans, sortable))["span"]
+    with_terms = F.concat(identifiers, revealing.spans(F.col("text")))
+    found = F.when(terms.isNull(), identifiers).otherwise(with_terms)
+    return let(
+        F.sort_array(F.transform(found, sortable))["span"],
+        lambda spans: let(_reached(spans), lambda reached: without_covered_terms(spans, reached)),
+    )
 
 
-def _rewrite(text: Column, spans: Column) -> Column:
-    def advance(done: Column, span: Column) -> Column:
-        between = text.substr(done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        longer = F.concat(done["text"], between, span["replacement"])
-        replaced = F.struct(span["end"].alias("end"), longer.alias("text"))
-        return F.when(span["end"] > done["end"], replaced).otherwise(done)
+def _reached(spans: Column) -> Column:
+    """For each of the ordered spans, how far it and those before it reach."""
+    return running(spans["end"], F.greatest)
 
-    return F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
-        advance,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+
+def _rewrite(spans: Column) -> Column:
+    def assemble(pages: Column, reached: Column) -> Column:
+        def lead_up_to(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reached, at - 1), F.lit(0))
+            replaced = F.concat(_excerpt(pages, done, span["start"]), span["replacement"])
+            return F.when(span["end"] > done, replaced)
+
+        rest = F.substr("text", F.array_max(reached) + 1)
+        return F.concat(F.array_join(F.transform(spans, lead_up_to), ""), rest)
+
+    rewritten = let(_pages(), lambda pages: let(_reached(spans), lambda ends: assemble(pages, ends)))
+    return F.when(F.size(spans) > 0, rewritten).otherwise(F.col("text"))

@@ -58,6 +58,12 @@ def test_paragraphs_and_whole_copies_go_but_headings_and_odd_rows_stay(spark):
     assert_same_rows(ids_and_texts(remove_repeated_chunks(documents(spark, rows))), expected)
 
 
+def test_a_document_of_very_many_lines_is_shortened_in_one_pass(spark):
+    many = "\n".join(map(str, range(60_000)))
+    kept = ids_and_texts(remove_repeated_chunks(documents(spark, [(1, many), (2, f"{many}\n{PARAGRAPH}")])))
+    assert_same_rows(kept, [(1, many), (2, PARAGRAPH)])
+
+
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
     rows = [(1, prose(1)), (2, prose(2)), (3, prose(1))]

@@ -61,6 +61,7 @@ def test_texts_are_masked_and_very_long_runs_do_no_harm(spark):
         "Call +378282246310005 now": "Call [PHONE] now",
         f"{runs} a@b{'.c' * 50_000}": f"{runs} [EMAIL]",
         "Version 1.2.3.456 has nothing to hide": "Version 1.2.3.456 has nothing to hide",
+        "é a@b.co " * 40_000: "é [EMAIL] " * 40_000,
         None: "",
     }
     result = sanitise(documents(spark, list(enumerate(cases))))
