@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.blocks import offsets_of, text_blocks
+from billsift.llm.blocks import from_raw_bytes, offsets_of, text_blocks
 from billsift.llm.corpus import keyed
 from billsift.llm.tokenising import Encoder
 from billsift.operators.ordering import position, scan_table
 from billsift.operators.skew import lookup_join
 from billsift.operators.staging import stage_and_measure
 
+_ENCODED_BYTES = 2 << 20
 _SEQUENCES = (
     "context int, cost long, ids binary, "
     "pieces array<struct<doc_id:long, start:long, length:long, doc_tokens:long, offset:long>>"
@@ -151,10 +152,18 @@ class _Stock:
         return self._shelves[length].pop()
 
 
+def _tokenise(
+    pool: pa.RecordBatch, encoder: Encoder, end_id: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and lengths of a pool's documents, in parts that keep the encoder's arrays small."""
+    for block in text_blocks([pool], _ENCODED_BYTES):
+        ids, offsets = encoder.encode(block["text"])
+        yield np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+        pa.default_memory_pool().release_unused()
+
+
 def _pack_pool(pool: pa.RecordBatch, encoder: Encoder, layout: Layout) -> pa.RecordBatch:
-    ids, offsets = encoder.encode(pool["text"])
-    ids = np.insert(ids, offsets[1:], layout.end_id).astype("<u4", copy=False)
-    doc_tokens = np.diff(offsets) + 1
+    ids, doc_tokens = map(np.concatenate, zip(*_tokenise(pool, encoder, layout.end_id)))
     contexts, windows = zip(*fill_windows(doc_tokens.tolist(), layout.tiers))
 
     rows, starts, lengths = np.array([piece for window in windows for piece in window]).T
@@ -171,7 +180,7 @@ def _pack_pool(pool: pa.RecordBatch, encoder: Encoder, layout: Layout) -> pa.Rec
         {
             "context": pa.array(contexts, pa.int32()),
             "cost": np.add.reduceat(lengths**2, first_pieces[:-1]),
-            "ids": [window.tobytes() for window in np.split(packed, window_bounds[1:-1])],
+            "ids": from_raw_bytes(packed.data, 4 * window_bounds).cast(pa.binary()),
             "pieces": pa.ListArray.from_arrays(first_pieces, pieces),
         }
     )

@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from billsift.llm.blocks import from_raw_bytes, offsets_of, raw_bytes
@@ -61,10 +62,15 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         # The words seen first are mostly the frequent ones, so it is later ones that are forgotten.
         known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._word_ids = pa.concat_arrays([known_ids, self._encode_words(self._words[len(known) :])])
-        return self._word_ids.take(coded.indices[len(known) :])
+        coded = words.dictionary_encode()
+        found = pc.index_in(known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([known, new_words])
+        self._word_ids = pa.concat_arrays([known_ids, self._encode_words(new_words)])
+        return self._word_ids.take(places[coded.indices])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode runs of words as one text, and tell their ids apart again by counting bytes."""
