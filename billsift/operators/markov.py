@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +19,10 @@ def ending_probabilities(
     by how many moves were counted.
     """
     final_states = list(endings.values())
-    entry = pa.struct(
-        [("state", pa.string()), ("count", pa.int64()), ("chances", pa.list_(pa.float64()))]
-    )
 
     @F.arrow_udf("array<struct<state: string, count: long, chances: array<double>>>")
     def solve(chains: pa.Array) -> pa.Array:
-        solved = [_solve_chain(chain, final_states) for chain in chains.to_pylist()]
-        return pa.array(solved, pa.list_(entry))
+        return _solve_chains(chains, final_states)
 
     move = F.struct(F.col(source).alias("source"), F.col(target).alias("target"), "count")
     return (
@@ -42,23 +39,51 @@ def ending_probabilities(
     )
 
 
-def _solve_chain(moves: list[dict], final_states: list[str]) -> list[tuple]:
-    """Solve ``chances = inner @ chances + direct`` for the states that can reach an ending."""
-    sources = sorted({move["source"] for move in moves})
-    index = {state: i for i, state in enumerate(sources + final_states)}
-    size, dead_end = len(sources), len(index)
-    counts = np.zeros((size, dead_end + 1))
-    for move in moves:
-        counts[index[move["source"]], index.get(move["target"], dead_end)] += move["count"]
-    totals = counts.sum(axis=1)
-    shares = counts / totals[:, None]
-    inner, direct = shares[:, :size], shares[:, size:dead_end]
+def _solve_chains(chains: pa.Array, final_states: list[str]) -> pa.Array:
+    """Number the states that each chain leaves, and solve all chains of one size together."""
+    sources, targets, counts = chains.flatten().flatten()
+    chain, names = pc.list_parent_indices(chains).to_numpy(), sources.unique()
+
+    def numbered(states: pa.Array, among: pa.Array) -> np.ndarray:
+        return pc.index_in(states, among).fill_null(len(among)).to_numpy()
+
+    source_keys, target_keys = (chain << 32 | numbered(side, names) for side in (sources, targets))
+    states, source = np.unique(source_keys, return_inverse=True)
+    firsts = np.searchsorted(states, np.arange(len(chains) + 1) << 32)
+    sizes = np.diff(firsts)
+    # A move leads to a state that is left again, to an ending, or to a dead end after those.
+    row, column = source - firsts[chain], np.where(
+        np.isin(target_keys, states),
+        np.searchsorted(states, target_keys) - firsts[chain],
+        sizes[chain] + numbered(targets, pa.array(final_states)),
+    )
+    counts, chances = counts.to_numpy(), np.zeros((len(states), len(final_states)))
+    for size in np.unique(sizes):
+        alike, own = np.flatnonzero(sizes == size), sizes[chain] == size
+        moves = np.zeros((len(alike), size, size + len(final_states) + 1))
+        np.add.at(moves, (np.searchsorted(alike, chain[own]), row[own], column[own]), counts[own])
+        chances[firsts[alike, None] + np.arange(size)] = _ending_chances(moves)
+
+    bounds = np.arange(len(states) + 1) * len(final_states)
+    entries = [
+        names.take(states & 0xFFFFFFFF),
+        np.bincount(source, counts).astype(np.int64),
+        pa.ListArray.from_arrays(bounds, chances.ravel()),
+    ]
+    solved = pa.StructArray.from_arrays(entries, ["state", "count", "chances"])
+    return pa.ListArray.from_arrays(firsts, solved)
+
+
+def _ending_chances(moves: np.ndarray) -> np.ndarray:
+    """Solve ``chances = inner @ chances + direct`` for each of a stack of matrices of counts."""
+    size = moves.shape[1]
+    shares = moves / moves.sum(axis=2, keepdims=True)
+    inner, direct = shares[..., :size], shares[..., size:-1]
 
     reaches = direct > 0
     for _ in range(size - 1):
         reaches |= (inner > 0) @ reaches
     # Dropping the moves of states that only circle leaves a system with exactly one solution.
-    inner = inner * reaches.any(axis=1)[:, None]
+    inner = inner * reaches.any(axis=2, keepdims=True)
     chances = np.where(reaches, np.linalg.solve(np.eye(size) - inner, direct), 0.0)
-    chances /= np.maximum(chances.sum(axis=1, keepdims=True), 1.0)
-    return list(zip(sources, totals.astype(int).tolist(), chances.tolist()))
+    return chances / np.maximum(chances.sum(axis=2, keepdims=True), 1.0)
