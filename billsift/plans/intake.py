@@ -6,7 +6,7 @@ over many tasks. Each line is joined to a small description of its file's header
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
@@ -43,7 +43,7 @@ class Exports:
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
-        self._headers = Lookup(_describe_headers(lines), ["file_id"])
+        self._headers = _read_headers(lines)
 
     def header_report(self) -> DataFrame:
         """For each file, what is wrong with its header, if anything."""
@@ -61,18 +61,17 @@ class Exports:
         array ``extras``, with the position, name and value of each filled column of another name.
         """
         lines = self._data_lines().where(_fault().isNull() if strict else F.col("accepted"))
-        cells, positions = F.col("cells"), F.col("positions")
-        fields = (
-            cell_value(F.try_element_at(cells, positions[index])).alias(name)
-            for index, name in enumerate(FIELDS)
-        )
         extras = [_extra_values().alias("extras")] if keep_extra else []
-        return with_amounts(lines.select(*LINE_KEY, *fields, *extras))
+        return with_amounts(lines.select(*LINE_KEY, *_field_texts(), *extras))
+
+    def judged_lines(self) -> DataFrame:
+        """Every data line with its fields as text, and any first ``reason`` not to load it."""
+        reason = _fault().alias("reason")
+        return self._data_lines().select(*LINE_KEY, reason, "line_text", *_field_texts())
 
     def faulty_lines(self) -> DataFrame:
         """The data lines that would load wrongly or not at all, each with the first reason."""
-        judged = self._data_lines().select(*LINE_KEY, _fault().alias("reason"), "line_text")
-        return judged.where(F.col("reason").isNotNull())
+        return self.judged_lines().where(F.col("reason").isNotNull()).drop(*FIELDS)
 
     def _data_lines(self) -> DataFrame:
         lines = self._headers.join(self._lines.where(~is_blank("line_text")))
@@ -80,13 +79,36 @@ class Exports:
         return evaluate_once(data, cells=split_cells(F.col("line_text")))
 
 
-def _describe_headers(lines: DataFrame) -> DataFrame:
-    filled, fields = ~is_blank("line_text"), F.lit(list(FIELDS))
-    files = lines.groupBy("file_id").agg(
-        F.min(F.when(filled, F.struct("line_no", "line_text"))).alias("header"),
-        F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("data_lines"),
+def _read_headers(lines: DataFrame) -> Lookup:
+    """Describe each file's header, which is its first line that is not blank.
+
+    Nearly always that is line 1, whose text rides along in the pass that counts the lines. Only if
+    some file begins otherwise are the lines read again.
+    """
+    filled, first_text = ~is_blank("line_text"), F.when(F.col("line_no") == 1, F.col("line_text"))
+    header_line_no, others = F.col("header_line_no"), Observation()
+    files = (
+        lines.groupBy("file_id", first_text.alias("line_text"))
+        .agg(F.min(F.when(filled, F.col("line_no"))).alias("first"), F.count_if(filled).alias("n"))
+        .groupBy("file_id")
+        .agg(
+            F.min("first").alias("header_line_no"),
+            F.max(F.when(F.col("n") > 0, F.col("line_text"))).alias("line_text"),
+            F.greatest(F.sum("n") - 1, F.lit(0)).alias("data_lines"),
+        )
+        .observe(others, F.count_if(header_line_no != 1).alias("files"))
     )
-    text = without_byte_order_mark(F.col("header.line_text"))
+    headers = Lookup(_describe_headers(files), ["file_id"])
+    if not headers.row_count or not others.get["files"]:
+        return headers
+    places = headers.table.where(header_line_no != 1)["file_id", "header_line_no", "data_lines"]
+    found = lookup_join(lines, places.withColumn("line_no", header_line_no), LINE_KEY)
+    settled = headers.table.where(F.coalesce(header_line_no, F.lit(1)) == 1)
+    return Lookup(settled.union(_describe_headers(found)), ["file_id"])
+
+
+def _describe_headers(files: DataFrame) -> DataFrame:
+    text, fields = without_byte_order_mark(F.col("line_text")), F.lit(list(FIELDS))
     names = F.coalesce(F.transform(split_cells(text), cell_value), F.array())
     known = F.col("known")
 
@@ -106,7 +128,7 @@ def _describe_headers(lines: DataFrame) -> DataFrame:
             (F.size("names") - F.size(known)).alias("extra_columns"),
             "data_lines",
             (F.size(missing) + F.size(repeated) == 0).alias("accepted"),
-            F.col("header.line_no").alias("header_line_no"),
+            "header_line_no",
             text.alias("header_text"),
             "names",
             F.transform(fields, lambda field: F.array_position("lowered", field).cast("int")).alias(
@@ -116,6 +138,11 @@ def _describe_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _field_texts() -> list[Column]:
+    cells = (F.get("cells", F.col("positions")[index] - 1) for index in range(len(FIELDS)))
+    return [cell_value(cell).alias(name) for cell, name in zip(cells, FIELDS)]
+
+
 def _fault() -> Column:
     line, surplus = F.col("line_text"), F.size("cells") - F.size("names")
     return (

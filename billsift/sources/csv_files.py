@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from billsift.operators.fields import conform
 from billsift.operators.skew import lookup_join
-from billsift.operators.staging import stage
 
 
 def read_invoice_csv(
@@ -36,11 +35,11 @@ def number_lines(scanned: DataFrame, id_pattern: str | None = None) -> DataFrame
     A file's id is its path, or the number that the first group of ``id_pattern`` finds in it.
     Files with the same id are the parts of one export, in order of path.
 
-    A large file is read by many tasks. Each numbers its own split, and the sizes of the splits
-    before it give the offset, so no line is sorted.
+    A large file is read by many tasks. Each numbers its own split, and a first pass that counts the
+    lines of all splits gives the offset, so no line is copied or sorted.
     """
     split = ["path", "split_start"]
-    lines = stage(scanned.withColumn("read_order", F.monotonically_increasing_id()))
+    lines = _with_fixed_tasks(scanned).withColumn("read_order", F.monotonically_increasing_id())
     file_id = F.col("path")
     if id_pattern:
         no_id = F.raise_error(F.concat(F.lit("no file id in "), "path"))
@@ -60,3 +59,12 @@ def number_lines(scanned: DataFrame, id_pattern: str | None = None) -> DataFrame
 def read_lines(spark: SparkSession, folder: str, id_pattern: str | None = None) -> DataFrame:
     """The numbered lines of all files below a folder; see ``number_lines``."""
     return number_lines(scan_lines(spark.read, folder), id_pattern)
+
+
+def _with_fixed_tasks(scanned: DataFrame) -> DataFrame:
+    """The same scan, dividing its files among tasks in the same way however often it is run.
+
+    Spark otherwise plans that anew for each job, by the number of cores that it has at the time.
+    """
+    spark, rows = scanned.sparkSession, scanned._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
