@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from billsift.functions.hashing import fingerprint
 from billsift.functions.text import trigrams
 from billsift.operators.fields import evaluate_once
-from billsift.operators.skew import Lookup, spread
+from billsift.operators.skew import Lookup, spread, tiled_join
 from billsift.operators.staging import stage, stage_and_measure
 
-# MinHash values per band, and the accepted chance of missing a pair right at the threshold.
+# The most MinHash values per band, and the accepted chance of missing a pair at the threshold.
+# For a low threshold, bands are made narrow enough for ``MAX_BANDS`` to achieve that.
 BAND_WIDTH = 8
+MAX_BANDS = 70
 MISS_RATE = 0.005
 
 # Buckets with more texts than this are subdivided before any are paired.
@@ -90,8 +92,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     )
     in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
     return (
-        spread(larger, "bucket", _TEXTS_PER_TASK)
-        .join(smaller, "bucket")
+        tiled_join(larger, smaller, "bucket")
         .where(in_order & (F.col("size_a") / F.col("size_b") >= threshold))
         .select("id_a", "id_b")
         .distinct()
@@ -100,8 +101,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
 def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
     """The sets in each MinHash bucket that holds more than one, with crowded buckets split up."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**BAND_WIDTH, MISS_RATE)))
-    bucket = F.explode_outer(_band_keys("grams", bands))
+    bucket = F.explode_outer(_band_keys("grams", *_banding(threshold)))
     members = stage(sets.select("id", F.size("grams").alias("size"), bucket.alias("bucket")))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     in_company = Lookup(shared, ["bucket"], group_sizes="count").join(members)
@@ -144,9 +144,18 @@ def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     )
 
 
-def _band_keys(grams: str, bands: int) -> Column:
-    """One key per band; sets with similarity s agree in a key with chance s ** BAND_WIDTH."""
-    odd_factors = np.random.default_rng(0).integers(2**64, size=(bands, BAND_WIDTH), dtype="u8") | 1
+def _banding(threshold: float) -> tuple[int, int]:
+    """The number of bands and their width."""
+    for width in range(BAND_WIDTH, 0, -1):
+        bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**width, MISS_RATE)))
+        if bands <= MAX_BANDS:
+            break
+    return bands, width
+
+
+def _band_keys(grams: str, bands: int, width: int) -> Column:
+    """One key per band; sets with similarity s agree in a key with chance s ** width."""
+    odd_factors = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype="u8") | 1
 
     @F.arrow_udf("array<long>")
     def keys_of(hashed_sets: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -145,14 +145,37 @@ def lookup_join(
     return Lookup(table, keys).join(rows, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256) -> DataFrame:
+    """The inner join of two stored tables that may both have many rows per key.
+
+    The pairs of a large key are cut into tiles of about ``tile_rows`` rows of each side, and the
+    tiles are dealt over all tasks.
+    """
+    sides, spark = {"_left": left, "_right": right}, left.sparkSession
+    first, second = (rows.select(key, F.lit(side).alias("side")) for side, rows in sides.items())
+    parts = (F.ceil(F.count_if(F.col("side") == side) / tile_rows).alias(side) for side in sides)
+    tiles = first.union(second).groupBy(key).agg(*parts).where(F.col("_left") * F.col("_right") > 1)
+    large = Lookup(tiles, [key])
+
+    def dealt(own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        tiled = (
+            large.join(sides[own], "left")
+            .withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), own_parts))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        )
+        return tiled.repartition(_most_tasks(spark), key, *sides)
+
+    return dealt("_left", "_right").join(dealt("_right", "_left"), [key, *sides]).drop(*sides)
+
+
 def spread(stored: DataFrame, key: str, task_rows: int) -> DataFrame:
     """Divide a stored table among tasks by its rows, ahead of a step that multiplies them.
 
     Spark sizes a scan by bytes, which would leave a compact table to a few overloaded tasks.
     """
-    spark = stored.sparkSession
-    most_tasks = max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return stored.repartition(min(stored.count() // task_rows + 1, most_tasks), key)
+    tasks = min(stored.count() // task_rows + 1, _most_tasks(stored.sparkSession))
+    return stored.repartition(tasks, key)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -162,6 +185,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def _most_tasks(spark: SparkSession) -> int:
+    return max(settings.shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def _row_bytes(schema: StructType) -> Column:
     """About what a row takes in memory: eight bytes a field, and whatever varies in length."""
     size = F.lit(8 * (len(schema) + 1)).cast("long")
