@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
+# Legal forms and similar endings, which clerks often leave out or vary.
+LEGAL_SUFFIXES = ("inc", "llc", "ltd", "limited", "co", "corp", "gmbh", "plc", "group", "partners")
+
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or holds only spaces; null for null."""
@@ -16,6 +19,18 @@ def fold(name: Column | str) -> Column:
     return F.regexp_replace(F.lower(name), f"[^{_LETTER_OR_DIGIT}]+", "")
 
 
+def bare_name(name: Column | str) -> Column:
+    """A firm's name folded, without its legal form."""
+    suffix = rf"(?i)(?<=\P{{L}})(?:{'|'.join(LEGAL_SUFFIXES)})[^{_LETTER_OR_DIGIT}]*+\z"
+    return fold(F.regexp_replace(name, suffix, ""))
+
+
+def is_respelling(one: Column, other: Column) -> Column:
+    """Whether two bare names differ in less than a fifth of the shorter one's characters."""
+    one, other = bare_name(one), bare_name(other)
+    return 5 * F.levenshtein(one, other) < F.least(F.length(one), F.length(other))
+
+
 def words(text: Column | str) -> Column:
     """The different lower-case words of the text; none for null."""
     lowered = F.lower(F.coalesce(text, F.lit("")))

@@ -10,18 +10,18 @@ from billsift.operators.staging import stage
 from billsift.schema import PAYER, RECEIVED
 from billsift.sources.tables import read_invoices
 
-HISTORY_YEARS = 3
-
-# A year in which some month has under this share of its count a year later is taken for the start
-# of record keeping, or for stray dates, and neither it nor any earlier year is learned from.
+# A month or year with less than this share of a later one's count may be the start of record
+# keeping or hold only stray dates. The further it falls short, the less it weighs.
 _COMPLETE_SHARE = 0.25
+_TOLERANCE = 1e-12
 
 
 def forecast_intake(invoices: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Forecast and actual receipts per paying organisation for the 12 months from ``cutoff``.
 
     One organisation's monthly counts are too noisy to show a trend or season, so both are learned
-    from all organisations together, and each receives its usual share of the common forecast.
+    from all organisations together, and each receives its usual share of the common forecast. Every
+    month before the cutoff is learned from, weighted by how complete it looks.
     """
     start, month = F.trunc(F.lit(cutoff).cast("date"), "month"), F.col("month")
     counts = stage(
@@ -31,44 +31,51 @@ def forecast_intake(invoices: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFr
         .count()
         .withColumn("month", F.months_between(month, start).cast("int"))
     )
-    recent = counts.where(month.between(-12 * HISTORY_YEARS, -1))
-    totals = dict(recent.groupBy(month).sum("count").collect())
-    history = _complete_years(np.array([totals.get(m, 0) for m in range(-12 * HISTORY_YEARS, 0)]))
-    per_past_row = _next_year(history) / max(history.sum(), 1)
-
-    def rows_between(first: int, last: int):
-        return F.sum(F.when(month.between(first, last), F.col("count")).otherwise(0))
-
-    coming_months = (
-        F.struct(
-            F.add_months(start, ahead).alias("forecast_month"),
-            (rows_between(-history.size, -1) * factor).alias("forecast_rows"),
-            rows_between(ahead, ahead).alias("actual_rows"),
-        )
-        for ahead, factor in enumerate(per_past_row.tolist())
+    totals = dict(counts.where(month < 0).groupBy(month).sum("count").collect())
+    first_month = min(totals, default=-1) // 12 * 12
+    history = np.array([totals.get(m, 0) for m in range(first_month, 0)]).reshape(-1, 12)
+    weights = _completeness(history) * _completeness(history.sum(axis=1, keepdims=True))
+    per_past_row = _next_year(history, weights) / max((weights * history).sum(), 1)
+
+    weight_of = F.map_from_arrays(
+        F.lit(np.array(list(totals), np.int32)), F.lit(weights.ravel()[list(totals)])
     )
+    past_rows = F.sum(weight_of[month] * F.col("count"))
+    actual = (F.sum(F.when(month == ahead, F.col("count")).otherwise(0)) for ahead in range(12))
     return (
         counts.groupBy(PAYER)
-        .agg(F.min(month).alias("month"), F.array(*coming_months).alias("coming"))
-        .where(month < 0)
-        .select(PAYER, F.inline("coming"))
+        .agg(past_rows.alias("past_rows"), F.array(*actual).alias("actual"))
+        .dropna()
+        .select("*", F.posexplode(F.lit(per_past_row)).alias("ahead", "factor"))
+        .select(
+            PAYER,
+            F.add_months(start, F.col("ahead")).alias("forecast_month"),
+            (F.col("past_rows") * F.col("factor")).alias("forecast_rows"),
+            F.col("actual")[F.col("ahead")].alias("actual_rows"),
+        )
     )
 
 
-def _complete_years(monthly: np.ndarray) -> np.ndarray:
-    """The latest run of complete years, one row each."""
-    years = monthly.reshape(-1, 12)
-    first = len(years) - 1
-    while first > 0 and (years[first - 1] >= _COMPLETE_SHARE * years[first]).all():
-        first -= 1
-    return years[first:]
-
-
-def _next_year(history: np.ndarray) -> np.ndarray:
-    """The yearly totals' straight line carried a year on, spread by the average season."""
-    yearly = history.sum(axis=1)
-    line = np.polyfit(range(len(yearly)), yearly, deg=min(len(yearly) - 1, 1))
-    return max(np.polyval(line, len(yearly)), 0.0) * history.sum(axis=0) / max(yearly.sum(), 1)
+def _completeness(counts: np.ndarray) -> np.ndarray:
+    """A weight up to 1 for each count, measured against the greatest in its column since."""
+    greatest_since = np.maximum.accumulate(counts[::-1])[::-1]
+    return np.minimum((counts + 1) / (_COMPLETE_SHARE * greatest_since + 1), 1) ** 8
+
+
+def _next_year(history: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Fit a straight line of yearly totals and a season to each other, and carry both a year on."""
+    years, season = np.arange(-len(history), 0), np.full(12, 1 / 12)
+    while True:
+        exposure, rows = weights @ season, (weights * history).sum(axis=1)
+        centre, mean = years @ exposure / exposure.sum(), rows.sum() / exposure.sum()
+        # It takes about two complete years to show a trend in full.
+        slope = (years - centre) @ rows / max((years - centre) ** 2 @ exposure, 0.4)
+        levels = np.maximum(mean + slope * (years - centre), 0)
+        shares = (weights * history).sum(axis=0) / np.maximum(levels @ weights, _TOLERANCE)
+        earlier, season = season, shares / shares.sum() if shares.any() else season
+        if np.abs(season - earlier).max() < _TOLERANCE:
+            return max(mean - slope * centre, 0) * season
+        season = (season + earlier) / 2
 
 
 def monthly_intake_forecast(

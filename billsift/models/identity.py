@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 
 from billsift import storage
 from billsift.functions.hashing import name_based_uuid
-from billsift.functions.text import fold
+from billsift.functions.text import bare_name, fold
 from billsift.operators.components import connected_components, label_components
 from billsift.operators.fields import typed
 from billsift.operators.latest import latest_per_key
-from billsift.operators.similarity import one_edit_links
-from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.similarity import one_edit_links, similar_pairs
+from billsift.operators.skew import Lookup, lookup_join, spread
 from billsift.operators.staging import stage
 from billsift.plans.vendors import commonest_name
 from billsift.schema import DEPARTMENT, NUMBER, ORDER, TOTAL, VENDOR, VERSION
 from billsift.sinks.folders import replace_folder
 from billsift.sources.tables import read_invoices, read_updates
 
-# Legal forms and similar endings, which clerks often leave out or vary.
-LEGAL_SUFFIXES = ("inc", "llc", "ltd", "limited", "co", "corp", "gmbh", "plc", "group", "partners")
-
 # For each comparison and level of agreement, lowest first, the share of pairs expected there if
 # the names are one firm. These only start the learning; other pairs start from the reverse.
 STARTING_SHARES = {
@@ -40,10 +37,11 @@ STARTING_SHARES = {
 _UNKNOWN = -1
 
 _MAX_EDITS = 3
-_LEARNING_STEPS = 50
+_TOLERANCE = 1e-8
 
-# The letters at either end of a name by which it is put in a block.
-_BLOCK_LETTERS = 8
+# From this length on, three edits leave two names about this share of their trigrams in common.
+_LONG_NAME, _TRIGRAM_SHARE = 40, 0.6
+_NAMES_PER_TASK = 500
 
 # An order on which no name has this share of the invoices is a blanket order and shows nothing.
 _OWN_ORDER_SHARE = 0.25
@@ -108,35 +106,21 @@ def _name_profiles(bills: DataFrame) -> DataFrame:
         F.count("*").alias("count"), F.sum(level).alias("levels"), F.count(level).alias("priced")
     )
     totals = {"rows": F.sum("count"), "level": F.try_divide(F.sum("levels"), F.sum("priced"))}
-    suffix = rf"(?i)(?<=\P{{L}})(?:{'|'.join(LEGAL_SUFFIXES)})[^\p{{L}}\p{{Nd}}]*+\z"
-    core = fold(F.regexp_replace(VENDOR, suffix, "")).alias("core")
     profiles = latest_per_key(habits, [VENDOR], ["count"], **totals)
-    return profiles.select(VENDOR, DEPARTMENT, "style", *totals, core)
+    return profiles.select(VENDOR, DEPARTMENT, "style", *totals, bare_name(VENDOR).alias("core"))
 
 
 def _candidates(names: DataFrame, bills: DataFrame) -> DataFrame:
     """Pairs worth comparing, with ``shared_order``.
 
-    Every name meets the main name of each block that it is in and of each order that it bills. In
-    addition, all spellings that are one edit apart are connected, whatever their blocks.
+    Every name meets the main name of each order that it bills, and those spelled nearly like it.
     """
-    spelled, start = names.where(F.col("core") != ""), F.left("core", F.lit(_BLOCK_LETTERS))
-    blocks = [
-        ["core"],
-        [F.translate("core", "aeiouy", "")],
-        [start],
-        [DEPARTMENT, start],
-        [DEPARTMENT, F.right("core", F.lit(_BLOCK_LETTERS))],
-    ]
-    block_ids = F.array(*(F.xxhash64(F.lit(kind), *key) for kind, key in enumerate(blocks)))
-    in_blocks = spelled.select(VENDOR, "rows", F.explode(block_ids).alias("block"))
     on_orders = stage(
         bills.dropna(subset=[ORDER])
         .groupBy(VENDOR, F.xxhash64(ORDER).alias("block"))
         .agg(F.count("*").alias("rows"))
     )
-    spellings = spelled.groupBy(F.col("core").alias("text")).agg(commonest_name().alias("id"))
-    by_spelling = _with_main_name(in_blocks).union(one_edit_links(stage(spellings)))
+    by_spelling = _spelled_alike(names.where(F.col("core") != ""))
     by_order = _with_main_name(on_orders, min_share=_OWN_ORDER_SHARE)
     pair = F.least(VENDOR, "partner").alias("name_a"), F.greatest(VENDOR, "partner").alias("name_b")
     return (
@@ -147,6 +131,39 @@ def _candidates(names: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
+def _spelled_alike(names: DataFrame) -> DataFrame:
+    """Names with a ``partner`` whose whole bare name is close to theirs.
+
+    A block holds only variants of one name, however many names begin or end alike: those that are
+    equal, equal but for their vowels, or equal after each loses up to two letters. Longer names and
+    further edits are found by their trigrams.
+    """
+    spellings = stage(
+        names.groupBy(F.col("core").alias("text")).agg(
+            commonest_name().alias("id"), F.sum("rows").alias("rows")
+        )
+    )
+    shortened = spread(spellings, "id", _NAMES_PER_TASK).where(F.length("text") < _LONG_NAME)
+    # Places run one past the end, which stands for losing no letter.
+    for first_place in (F.lit(0), F.col("place")):
+        places = F.explode(F.sequence(first_place, F.length("text")))
+        rest = F.overlay("text", F.lit(""), F.col("place") + 1, F.lit(1))
+        shortened = shortened.withColumn("place", places).withColumn("text", rest)
+
+    forms = F.col("core"), F.translate("core", "aeiouy", "")
+    blocks = F.array(*(F.xxhash64(F.lit(kind), form) for kind, form in enumerate(forms)))
+    in_blocks = names.select(VENDOR, "rows", F.explode(blocks).alias("block")).union(
+        shortened.select("id", "rows", F.xxhash64("text")).distinct()
+    )
+    similar = similar_pairs(spellings, _TRIGRAM_SHARE)
+    similar = similar.where(F.levenshtein("text_a", "text_b", _MAX_EDITS) > 1)
+    for side in ("a", "b"):
+        named = spellings.select("text", "id").toDF(f"text_{side}", side)
+        similar = similar.join(named, f"text_{side}")
+    linked = one_edit_links(spellings).union(similar.select("a", "b"))
+    return _with_main_name(stage(in_blocks)).union(linked)
+
+
 def _with_main_name(members: DataFrame, min_share: float = 0.0) -> DataFrame:
     """Each name with its block's main name as ``partner``, if that holds ``min_share``."""
     is_led = (F.count("*") > 1) & (F.max("rows") >= min_share * F.sum("rows"))
@@ -204,7 +221,8 @@ def _learn_weights(levels: list[np.ndarray], counts: np.ndarray) -> tuple[float,
 
     prior = 0.0
     weights = [np.log(np.array(start) / start[::-1]) for start in STARTING_SHARES.values()]
-    for _ in range(_LEARNING_STEPS):
+    while True:
+        earlier = np.hstack([prior, *weights])
         evidence = (np.where(level == _UNKNOWN, 0, w[level]) for w, level in zip(weights, levels))
         same = counts / (1 + np.exp(-(prior + sum(evidence))))
         different = counts - same
@@ -213,7 +231,8 @@ def _learn_weights(levels: list[np.ndarray], counts: np.ndarray) -> tuple[float,
             np.log(shares(level, len(weight), same) / shares(level, len(weight), different))
             for weight, level in zip(weights, levels)
         ]
-    return prior, weights
+        if np.abs(np.hstack([prior, *weights]) - earlier).max() < _TOLERANCE:
+            return prior, weights
 
 
 def vendor_identity_resolution(

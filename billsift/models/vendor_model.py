@@ -6,8 +6,14 @@ learns about them therefore stays a distributed table that is joined in when sco
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import (
+    CountVectorizer,
+    HashingTF,
+    RegexTokenizer,
+    StopWordsRemover,
+    VectorAssembler,
+)
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +27,9 @@ from billsift.sinks.folders import replacing
 
 _PENALTY = 1e-4
 
-# The commonest traits that get a weight. The solver holds a square matrix of this size.
-_WEIGHTED_TRAITS = 1024
+# The commonest traits get a weight each, and all others are hashed onto shared ones. The solver
+# holds a square matrix with a row for every weight.
+OWN_WEIGHTS, SHARED_WEIGHTS = 1024, 1024
 
 
 @dataclass(frozen=True)
@@ -67,13 +74,8 @@ def fit_with_offsets(
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", linkPredictionCol="base", regParam=_PENALTY, tol=1e-3
     )
-    steps = [
-        RegexTokenizer(inputCol="traits", outputCol="tokens", pattern=TRAIT_SEPARATOR),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_WEIGHTED_TRAITS),
-        regression,
-    ]
     examples = stage(combinations.union(faint_prior))
-    pipeline = Pipeline(stages=steps).fit(examples)
+    pipeline = Pipeline(stages=[*_trait_encoders(examples), regression]).fit(examples)
 
     # One Newton step from zero, for an intercept per vendor under a normal prior.
     expected = F.col("prediction")
@@ -85,6 +87,22 @@ def fit_with_offsets(
     return VendorModel(pipeline, Lookup(offsets, [VENDOR]))
 
 
+def _trait_encoders(examples: DataFrame) -> list[Transformer]:
+    """The steps that turn ``traits`` into ``features``."""
+    tokenizer = RegexTokenizer(inputCol="traits", outputCol="tokens", pattern=TRAIT_SEPARATOR)
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=OWN_WEIGHTS)
+    common = counter.fit(tokenizer.transform(examples))
+    if len(common.vocabulary) < OWN_WEIGHTS:
+        return [tokenizer, common]
+    return [
+        tokenizer,
+        common.setOutputCol("common"),
+        StopWordsRemover(inputCol="tokens", outputCol="rare_tokens", stopWords=common.vocabulary),
+        HashingTF(inputCol="rare_tokens", outputCol="rare", numFeatures=SHARED_WEIGHTS),
+        VectorAssembler(inputCols=["common", "rare"], outputCol="features"),
+    ]
+
+
 def linear_score() -> Column:
     """On rows transformed by a ``fit_with_offsets`` model: the log odds, or the expected label."""
     return F.col("base") + F.coalesce("offset", F.lit(0.0))
