@@ -8,17 +8,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift import catalog
+from billsift import catalog, storage
 from billsift.models.scoring import SCORERS, score_with_stored_model
 from billsift.operators.latest import latest_per_key
-from billsift.plans.batch_run import EXPORT_FILE, BatchRun, output_summary
+from billsift.plans.batch_run import EXPORT_FILE, KEYED_TABLE, BatchRun, output_summary
 from billsift.plans.flags import ABOVE_AVERAGE, LATE
 from billsift.plans.intake import ingest_csv_folder
 from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, NUMBER, UPDATE_SCHEMA
 from billsift.session import build_session
 from billsift.sinks.folders import no_rows, replace_folder
-from billsift.sinks.keyed_table import CassandraTable
-from billsift.sinks.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic
+from billsift.sinks.keyed_table import CassandraTable, KeyedTable
+from billsift.sinks.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from billsift.sources.csv_files import read_invoice_csv, scan_lines
 from billsift.sources.feeds import watch_folder, watch_topic
 from billsift.sources.tables import read_typed_invoices
@@ -40,6 +40,14 @@ FEED_JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure raises, which gives the process a non-zero exit code."""
+    arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("billsift").setLevel(logging.INFO)
+    arguments.command(build_session(arguments.master), arguments)
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The settings of a command line, with the ``command`` to call."""
     parser = argparse.ArgumentParser(
         prog="billsift",
         description=__doc__,
@@ -50,11 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     for add_command in (_add_run, _add_ingest, _add_watch, _add_consume, _add_score, _add_job):
         add_command(commands.add_parser)
-    arguments = parser.parse_args(argv)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("billsift").setLevel(logging.INFO)
-    arguments.command(build_session(arguments.master), arguments)
+    return parser.parse_args(argv)
 
 
 def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
@@ -65,19 +69,54 @@ def _add_run(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
     run.add_argument("--multi-line", action="store_true", help="quoted values may span lines")
     run.add_argument("--keep-extra", action="store_true", help="store unknown columns as well")
     run.add_argument("--topic", default=DEFAULT_TOPIC, help="the topic for flagged invoices")
+    run.add_argument(
+        "--require-topic",
+        metavar="NAME",
+        action="append",
+        default=[],
+        help="a topic that must exist too; with this option, not even a first run creates a sink",
+    )
     _add_kafka_options(run, "publish to Kafka instead of a folder")
-    run.add_argument("--cassandra", metavar="KEYSPACE.TABLE", help="upsert there, not in a folder")
+    run.add_argument("--cassandra", metavar="KEYSPACE[.TABLE]", help="upsert there instead")
+    run.add_argument("--contact-points", metavar="HOSTS", help="of Cassandra, separated by commas")
+    run.add_argument("--port", type=int, help="of Cassandra")
+    run.add_argument("--data-centre", metavar="NAME", help="the local one of Cassandra")
+    _add_connector_option(run, "cassandra", "spark.cassandra.connection.ssl.enabled=true")
     run.add_argument("--run-id", help="the id of an interrupted run, to finish it")
     run.add_argument("--only", choices=["load", *FINDINGS, "top-vendors"], help="do just this step")
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.kafka:
-        topic = KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
+def configure_run(
+    spark: SparkSession,
+    arguments: argparse.Namespace,
+    kafka: Callable[..., KafkaTopic] = KafkaTopic,
+    cassandra: Callable[..., CassandraTable] = CassandraTable,
+) -> BatchRun:
+    """The run that the settings of the ``run`` command describe."""
+    base_dir, may_create = arguments.base_dir, not arguments.require_topic
+
+    def topic(name: str) -> Topic:
+        if arguments.kafka:
+            return kafka(spark, arguments.kafka, name, dict(arguments.kafka_option))
+        return (FolderTopic.open if may_create else FolderTopic)(spark, base_dir, name)
+
+    if arguments.cassandra:
+        table = cassandra(
+            spark,
+            *arguments.cassandra.split(".", 1),
+            contact_points=arguments.contact_points,
+            port=arguments.port,
+            data_centre=arguments.data_centre,
+            options=dict(arguments.cassandra_option),
+        )
     else:
-        topic = FolderTopic.open(spark, arguments.base_dir, arguments.topic)
-    table = CassandraTable(*arguments.cassandra.split(".", 1)) if arguments.cassandra else None
-    run = BatchRun(spark, arguments.base_dir, topic, table, arguments.run_id)
+        table = None if may_create else KeyedTable(spark, storage.join(base_dir, KEYED_TABLE))
+    required = [topic(name) for name in arguments.require_topic]
+    return BatchRun(spark, base_dir, topic(arguments.topic), table, arguments.run_id, required)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    run = configure_run(spark, arguments)
     print(f"run id: {run.run_id}")
     load_options = {"keep_extra": arguments.keep_extra, "multiLine": arguments.multi_line}
     if arguments.only in FINDINGS:
@@ -164,13 +203,17 @@ def _consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _add_kafka_options(parser: argparse.ArgumentParser, purpose: str) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help=purpose)
+    _add_connector_option(parser, "kafka", "kafka.security.protocol=SSL")
+
+
+def _add_connector_option(parser: argparse.ArgumentParser, connector: str, example: str) -> None:
     parser.add_argument(
-        "--kafka-option",
+        f"--{connector}-option",
         metavar="NAME=VALUE",
         type=lambda text: text.split("=", 1),
         action="append",
         default=[],
-        help="an option of the Kafka connector, such as kafka.security.protocol=SSL",
+        help=f"an option of the {connector.title()} connector, such as {example}",
     )
 
 

@@ -1,4 +1,4 @@
-"""Reading amounts from text. Unreadable text gives null, whether or not ANSI mode is on."""
+"""Amounts to and from text. Unreadable text gives null, whether or not ANSI mode is on."""
 
 import math
 
@@ -24,6 +24,32 @@ def parse_accounting_amount(text: Column) -> Column:
     return _finite_number(F.translate(text, "()$,", "-"), text.rlike(ACCOUNTING_STYLE))
 
 
+def shortest_text(amount: Column) -> Column:
+    """A double as the JVM prints it, but always with the fewest digits that read back the same.
+
+    Before Java 19, a few doubles in scientific notation get more: 2.0E23 is 1.9999999999999998E23.
+    """
+    printed = amount.cast("string")
+    rounded = (F.format_string(f"%.{places}E", amount) for places in (14, 15, 16))
+    faithful = (F.when(text.try_cast("double") == amount, text) for text in rounded)
+    shorter = F.coalesce(*faithful, printed)
+    tidied = F.regexp_replace(shorter, r"(?<=\d)0*E\+?(-?)0*", "E$1")
+    return F.when((F.length(printed) > 18) & printed.contains("E"), tidied).otherwise(printed)
+
+
+def significant_digits(text: Column) -> Column:
+    """The digits of a printed number, from the first that is not zero to the last."""
+    return F.trim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
+
+
+def last_digit_power(text: Column) -> Column:
+    """The power of ten that the last of ``significant_digits`` stands for."""
+    mantissa = F.substring_index(text, "E", 1)
+    exponent = F.coalesce(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"), F.lit(0))
+    up_to_last = F.rtrim(F.translate(mantissa, ".", ""), F.lit("0"))
+    return exponent + F.length(F.substring_index(mantissa, ".", 1)) - F.length(up_to_last)
+
+
 def _finite_number(digits: Column, well_formed: Column) -> Column:
     number = digits.try_cast("double")
     return F.when(well_formed & (F.abs(number) < math.inf), number)

@@ -1,85 +1,300 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic, for amounts of any size and with any number of decimals.
 
 Amounts are stored as doubles, whose sums depend on the order of addition and so on partitioning.
-Sums and comparisons therefore run on decimals, and only finished figures become doubles again.
+Sums and comparisons therefore run on the decimals that the doubles stand for, and only finished
+figures become doubles again.
+
+``Money.of`` looks at which digits a table's amounts use. Everyday amounts fit one Spark decimal.
+If any does not, a value is an array of decimals instead, one for each band of twenty digits. Both
+forms give the same results, and both are summed by plain aggregates.
 """
 
 import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from billsift.schema import FAILED_STATUSES, PAID_IN_FULL, STATUS, TOTAL
+from billsift.functions.amounts import (
+    last_digit_power,
+    parse_amount,
+    shortest_text,
+    significant_digits,
+)
+from billsift.functions.binding import let
+from billsift.schema import AMOUNT_FIELDS, FAILED_STATUSES, PAID_IN_FULL, STATUS, TOTAL
 
-# Four digits short of Spark's widest decimal, so that adding values or scaling them by a small
-# factor never makes Spark give up decimal places.
-MONEY_DIGITS = 34
-MONEY_SCALE = 12
-MONEY = f"decimal({MONEY_DIGITS},{MONEY_SCALE})"
+Value = Column | str
 
-_LIMIT = 10.0 ** (MONEY_DIGITS - MONEY_SCALE)
+# Spark never takes decimal places from a result that has six at most, whatever is added to it or
+# whichever whole number it is multiplied by.
+_SCALE, _WHOLE_DIGITS = 6, 15
+_DECIMAL = f"decimal(38,{_SCALE})"
+# A band leaves 18 digits of room for the number of rows that are summed.
+_BAND_DIGITS, _BAND = 20, "decimal(38,0)"
 _WHOLE_CENTS_LIMIT = 1e13
 
 
-def exact(amount: Column | str) -> Column:
-    """A double as the decimal that it was written as.
+def turnover_effect() -> Column:
+    """What an invoice adds to turnover: its total if paid in full, minus that if it failed."""
+    status, total = F.col(STATUS), F.col(TOTAL)
+    return F.when(status == PAID_IN_FULL, total).when(status.isin(*FAILED_STATUSES), -total)
 
-    An amount too large to hold fails the job, since leaving it out would falsify the sum. Whole
-    cents take a short cut past the general conversion, which goes through text.
-    """
-    amount = _column(amount)
-    size, in_cents = F.abs(amount), F.rint(amount * 100)
-    from_cents = in_cents.cast("long").cast("decimal(18,0)") * F.lit(Decimal("0.01"))
-    too_large = F.raise_error(F.concat(F.lit("amount too large to sum exactly: "), amount))
-    return (
-        F.when((size < _WHOLE_CENTS_LIMIT) & (in_cents / 100 == amount), from_cents.cast(MONEY))
-        .when(size < _LIMIT, amount.cast(MONEY))
-        .when(size < math.inf, too_large)
-    )
 
+class Money(ABC):
+    """Operations on exact values. Null gives null, except in ``sum``."""
 
-def or_zero(money: Column | str) -> Column:
-    """The value, with null counting as zero."""
-    return F.coalesce(money, F.lit(0))
+    @staticmethod
+    def of(rows: DataFrame, *columns: str) -> "Money":
+        """The arithmetic for these columns: amount fields, doubles, or results of ``text``."""
+        texts = [_unusual_text(rows, column) for column in columns]
+        digits, power = significant_digits(F.col("text")), last_digit_power(F.col("text"))
+        lowest, highest = (
+            rows.select(F.explode(F.array(*texts)).alias("text"))
+            .where(digits != "")
+            .agg(F.min(power), F.max(power + F.length(digits)))
+            .first()
+        )
+        if lowest is None or (lowest >= -_SCALE and highest <= _WHOLE_DIGITS):
+            return _OneDecimal()
+        return _Bands(lowest, max(highest, _WHOLE_DIGITS))
 
+    @abstractmethod
+    def parse(self, text: Value) -> Column:
+        """The value that ``text`` wrote."""
 
-def money_sum(money: Column | str) -> Column:
-    """Aggregate: the exact sum, zero if there is nothing to add."""
-    return or_zero(F.sum(money)).cast(MONEY)
+    @abstractmethod
+    def text(self, value: Value) -> Column:
+        """A value as a decimal number in text, which is how stored tables keep it."""
 
+    @abstractmethod
+    def sum(self, value: Value, over: WindowSpec | None = None) -> Column:
+        """Aggregate or window function: the sum, zero if there is nothing to add."""
 
-def to_cents(money: Column | str) -> Column:
-    """An exact value rounded half-up to cents, still exact."""
-    return F.round(money, 2)
+    @abstractmethod
+    def add(self, left: Value, right: Value) -> Column:
+        """The sum of two values."""
 
+    @abstractmethod
+    def times(self, value: Value, factor: Value | int) -> Column:
+        """A value multiplied by a whole number."""
 
-def reported(money: Column | str) -> Column:
-    """An exact value as reports show it: a double, rounded half-up to cents."""
-    return to_cents(money).cast("double")
+    @abstractmethod
+    def sortable(self, value: Value) -> Column:
+        """The same value in the form in which it can be compared, sorted and grouped."""
 
+    @abstractmethod
+    def to_cents(self, value: Value) -> Column:
+        """A value rounded half-up to cents, and sortable."""
 
-def mean(total: Column | str, count: Column | str) -> Column:
-    """The unrounded mean from an exact sum; null if the count is zero."""
-    return F.try_divide(_column(total).cast("double"), count)
+    @abstractmethod
+    def remainder(self, value: Value, modulus: Decimal) -> Column:
+        """How far a value lies above a multiple of the modulus. Both must be whole cents."""
 
+    def exact(self, amount: Value) -> Column:
+        """A double as the decimal that it was written as."""
+        amount = _column(amount)
+        return self.parse(F.when(F.abs(amount) < math.inf, shortest_text(amount)))
 
-def mean_floor(total: Column | str, count: Column | str) -> Column:
-    """The greatest exact value that is not above the mean; null if the count is zero.
+    def constant(self, number: Decimal | int) -> Column:
+        """A number of everyday size as a value."""
+        return self.parse(F.lit(f"{Decimal(number):f}"))
 
-    An exact amount exceeds the true mean precisely when it exceeds this value, even if the mean
-    has no finite decimal form.
-    """
-    total, count = _column(total).cast(MONEY), F.nullif(count, F.lit(0))
-    step = count * F.lit(Decimal(1).scaleb(-MONEY_SCALE))
-    return ((total - F.pmod(total, step)) / count).cast(MONEY)
+    def total(self, amount: Value) -> Column:
+        """Aggregate: the exact sum of doubles."""
+        return self.sum(self.exact(amount))
 
+    def or_zero(self, value: Value) -> Column:
+        """The value, with null counting as zero."""
+        return F.coalesce(value, self.constant(0))
 
-def turnover_effect() -> Column:
-    """What an invoice adds to turnover: its total if paid in full, minus that if it failed."""
-    status, total = F.col(STATUS), F.col(TOTAL)
-    return exact(F.when(status == PAID_IN_FULL, total).when(status.isin(*FAILED_STATUSES), -total))
+    def subtract(self, left: Value, right: Value) -> Column:
+        """The difference of two values."""
+        return self.add(left, self.times(right, -1))
+
+    def exceeds(self, left: Value, right: Value) -> Column:
+        """Whether the first value is the greater."""
+        return self.sortable(left) > self.sortable(right)
+
+    def is_positive(self, value: Value) -> Column:
+        """Whether a value is above zero."""
+        return self.exceeds(value, self.constant(0))
+
+    def exceeds_mean(self, value: Value, total: Value, count: Value) -> Column:
+        """Whether a value is above a mean, even one that has no finite decimal form."""
+        return self.exceeds(self.times(value, count), total)
+
+    def distance(self, left: Value, right: Value) -> Column:
+        """How far two values lie apart; sortable."""
+        differences = self.subtract(left, right), self.subtract(right, left)
+        return F.greatest(*map(self.sortable, differences))
+
+    def to_double(self, value: Value) -> Column:
+        """The nearest double."""
+        return self.text(value).cast("double")
+
+    def reported(self, value: Value) -> Column:
+        """A value as reports show it: a double, rounded half-up to cents."""
+        return self.to_double(self.to_cents(value))
+
+    def mean(self, total: Value, count: Value) -> Column:
+        """The unrounded mean from an exact sum; null if the count is zero."""
+        return F.try_divide(self.to_double(total), count)
+
+
+class _OneDecimal(Money):
+    def parse(self, text: Value) -> Column:
+        return _column(text).cast(_DECIMAL)
+
+    def exact(self, amount: Value) -> Column:
+        # Whole cents take a short cut past the general conversion, which goes through text.
+        amount = _column(amount)
+        cents = F.rint(amount * 100).cast("long").cast("decimal(15,0)")
+        from_cents = (cents * F.lit(Decimal("0.01"))).cast(_DECIMAL)
+        return F.when(_is_whole_cents(amount), from_cents).otherwise(amount.try_cast(_DECIMAL))
+
+    def text(self, value: Value) -> Column:
+        return _column(value).cast("string")
+
+    def sum(self, value: Value, over: WindowSpec | None = None) -> Column:
+        return _sum(_column(value), over)
+
+    def add(self, left: Value, right: Value) -> Column:
+        return _column(left) + _column(right)
+
+    def times(self, value: Value, factor: Value | int) -> Column:
+        return _column(value) * _column(factor)
+
+    def sortable(self, value: Value) -> Column:
+        return _column(value)
+
+    def to_cents(self, value: Value) -> Column:
+        return F.round(value, 2).cast(_DECIMAL)
+
+    def remainder(self, value: Value, modulus: Decimal) -> Column:
+        return F.pmod(value, self.constant(modulus))
+
+    def to_double(self, value: Value) -> Column:
+        return _column(value).cast("double")
+
+
+class _Bands(Money):
+    """The bands run from the highest digits down. One of them ends at the cents."""
+
+    def __init__(self, lowest: int, highest: int):
+        self._below_cents = max(math.ceil((-2 - lowest) / _BAND_DIGITS), 0)
+        self._lowest = -2 - self._below_cents * _BAND_DIGITS
+        self._count = math.ceil((highest - self._lowest) / _BAND_DIGITS)
+
+    def parse(self, text: Value) -> Column:
+        def cut(text: Column) -> Column:
+            zeros = F.repeat(F.lit("0"), last_digit_power(text) - self._lowest)
+            digits = F.concat(significant_digits(text), zeros)
+            padded = F.lpad(digits, self._count * _BAND_DIGITS, "0")
+            bands = F.regexp_extract_all(padded, F.lit(f".{{{_BAND_DIGITS}}}"), 0)
+            sign = F.when(text.startswith("-"), -1).otherwise(1)
+            return self.times(bands.cast(f"array<{_BAND}>"), sign)
+
+        return let(_column(text), cut)
+
+    def text(self, value: Value) -> Column:
+        def write(size: Column, is_negative: Column) -> Column:
+            def digits(band: Column, place: Column) -> Column:
+                text = band.cast("string")
+                return F.when(place == 0, text).otherwise(F.lpad(text, _BAND_DIGITS, "0"))
+
+            whole = F.ltrim(F.array_join(F.transform(size, digits), ""), F.lit("0"))
+            kept = F.rtrim(whole, F.lit("0"))
+            power = (F.length(whole) - F.length(kept) + self._lowest).cast("string")
+            written = F.concat(F.when(is_negative, "-").otherwise(""), kept, F.lit("E"), power)
+            return F.when(whole == "", "0").otherwise(written)
+
+        return self._by_size(value, write)
+
+    def sum(self, value: Value, over: WindowSpec | None = None) -> Column:
+        return F.array(*(_sum(_column(value)[place], over) for place in range(self._count)))
+
+    def add(self, left: Value, right: Value) -> Column:
+        return F.zip_with(left, right, lambda one, other: one + other)
+
+    def times(self, value: Value, factor: Value | int) -> Column:
+        factors = F.array_repeat(_column(factor), self._count)
+        return F.zip_with(value, factors, lambda band, factor: band * factor)
+
+    def sortable(self, value: Value) -> Column:
+        """Carry from band to band, until all but the first lie from zero up to their limit."""
+        limit = F.lit(Decimal(10**_BAND_DIGITS))
+
+        def carry(lower: Column, band: Column) -> Column:
+            rest = F.pmod(lower[0], limit).cast(_BAND)
+            raised = band + ((lower[0] - rest) / limit).cast(_BAND)
+            return F.concat(F.array(raised, rest), F.slice(lower, 2, self._count))
+
+        def carry_all(rising: Column) -> Column:
+            return F.aggregate(F.slice(rising, 2, self._count), F.slice(rising, 1, 1), carry)
+
+        return let(F.reverse(value), carry_all)
+
+    def to_cents(self, value: Value) -> Column:
+        if not self._below_cents:
+            return self.sortable(value)
+
+        def round_up(size: Column, is_negative: Column) -> Column:
+            raised = self.sortable(self.add(size, self.constant(Decimal("0.005"))))
+            zeros = F.array_repeat(F.lit(0).cast(_BAND), self._below_cents)
+            cents = F.concat(F.slice(raised, 1, self._count - self._below_cents), zeros)
+            return self.sortable(self.times(cents, F.when(is_negative, -1).otherwise(1)))
+
+        return self._by_size(value, round_up)
+
+    def remainder(self, value: Value, modulus: Decimal) -> Column:
+        cents, limit = F.lit(Decimal(int(modulus * 100))), F.lit(Decimal(10**_BAND_DIGITS))
+        rest = F.aggregate(
+            F.slice(self.sortable(value), 1, self._count - self._below_cents),
+            F.lit(0).cast(_BAND),
+            lambda rest, band: F.pmod(rest * limit + band, cents).cast(_BAND),
+        )
+        return self.parse(F.concat(rest.cast("string"), F.lit("E-2")))
+
+    def mean(self, total: Value, count: Value) -> Column:
+        def divide(text: Column, count: Column) -> Column:
+            # A sum can be too large for a double although its mean is not.
+            lowered = (F.substring_index(text, "E", -1).cast("int") - _BAND_DIGITS).cast("string")
+            smaller = F.concat_ws("E", F.substring_index(text, "E", 1), lowered).cast("double")
+            return F.when(
+                F.abs(text.cast("double")) < math.inf, F.try_divide(text.cast("double"), count)
+            ).otherwise(F.try_divide(smaller, count) * 10.0**_BAND_DIGITS)
+
+        return F.zip_with(F.array(self.text(total)), F.array(count), divide)[0]
+
+    def _by_size(self, value: Value, use: Callable[[Column, Column], Column]) -> Column:
+        """``use`` applied to a value's sortable absolute value and to whether it is negative."""
+
+        def split(signed: Column) -> Column:
+            size = F.when(signed[0] < 0, self.sortable(self.times(signed, -1))).otherwise(signed)
+            return let(size, lambda size: use(size, signed[0] < 0))
+
+        return let(self.sortable(value), split)
+
+
+def _unusual_text(rows: DataFrame, name: str) -> Column:
+    """A column's value as text, unless a glance shows that it is of everyday size."""
+    value = F.col(name)
+    if dict(rows.dtypes)[name] != "string":
+        return F.when(~_is_whole_cents(value) & (F.abs(value) < math.inf), shortest_text(value))
+    everyday = value.rlike(rf"\A-?\d{{0,{_WHOLE_DIGITS - _SCALE}}}+(?:\.\d{{0,{_SCALE}}}+)?\z")
+    return F.when(~everyday, shortest_text(parse_amount(value)) if name in AMOUNT_FIELDS else value)
+
+
+def _is_whole_cents(amount: Column) -> Column:
+    return (F.abs(amount) < _WHOLE_CENTS_LIMIT) & (F.rint(amount * 100) / 100 == amount)
+
+
+def _sum(value: Column, over: WindowSpec | None) -> Column:
+    return F.coalesce(F.sum(value) if over is None else F.sum(value).over(over), F.lit(0))
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _column(value: Value | int) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)

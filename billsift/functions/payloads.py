@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsift.schema import FIELDS
+from billsift.functions.amounts import shortest_text
+from billsift.schema import AMOUNT_FIELDS, FIELDS
 
 # The message format that consumers of the topic expect. Values are not escaped.
 RECORD_NAME = "Invoice"
@@ -24,7 +25,8 @@ def render_payload(fields: Sequence[str] = FIELDS, record: str = RECORD_NAME) ->
     """The named columns of a row as one message."""
     parts = []
     for label, name in zip(_labels(fields, record), fields):
-        parts += [F.lit(label), F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT))]
+        text = shortest_text(F.col(name)) if name in AMOUNT_FIELDS else F.col(name).cast("string")
+        parts += [F.lit(label), F.coalesce(text, F.lit(NULL_TEXT))]
     return F.concat(*parts, F.lit(")"))
 
 

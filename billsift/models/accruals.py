@@ -4,59 +4,61 @@ This is the chain-ladder method of insurance reserving: how far the count of old
 grew with each further month of waiting shows how far that of recent months will still grow.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsift.functions.money import exact, money_sum, reported
+from billsift.functions.money import Money
 from billsift.models.features import DEFAULT_CUTOFF
 from billsift.operators.fields import typed
-from billsift.operators.staging import stage
+from billsift.operators.staging import stage_and_measure
 from billsift.schema import INVOICED, PAYER, RECEIVED, TOTAL
 from billsift.sources.tables import read_invoices
 
-# The estimate covers what arrives within this many months after the cutoff.
-MONTHS_AHEAD = 12
+# An invoice month whose share of prompt receipts is below this part of the usual share began before
+# record keeping, or is a placeholder. The further it falls short, the less it weighs.
+_COMPLETE_SHARE = 0.25
 
 
 def estimate_unreceived(
-    invoices: DataFrame, cutoff: str = DEFAULT_CUTOFF, months: int = 36
+    invoices: DataFrame, cutoff: str = DEFAULT_CUTOFF, months_ahead: float = math.inf
 ) -> DataFrame:
-    """Per paying organisation and recent invoice month, what has arrived and what is yet to come.
+    """Per paying organisation and invoice month, what has arrived and what is yet to come.
 
     Only invoices received before the month of ``cutoff`` enter the estimate; later ones are counted
     in ``actual_rows``, to check it. Delays are learned from all organisations together.
+    ``months_ahead`` limits the estimate to what arrives within that time.
     """
     closing_month = F.add_months(F.trunc(F.lit(cutoff).cast("date"), "month"), -1)
     month, age, delay = F.col("invoice_month"), F.col("age"), F.col("delay")
-    cells = stage(
+    arrived, money = delay <= age, Money.of(invoices, TOTAL)
+    cells, overall = stage_and_measure(
         typed(invoices, PAYER, INVOICED, RECEIVED, TOTAL)
         .dropna(subset=[PAYER, INVOICED, RECEIVED])
         .withColumn("invoice_month", F.trunc(INVOICED, "month"))
         .withColumn("age", _months_from(month, closing_month))
         .withColumn("delay", F.greatest(_months_from(month, F.trunc(RECEIVED, "month")), F.lit(0)))
-        .where(age.between(0, months - 1))
+        .where(age >= 0)
         .groupBy(PAYER, month, age, delay)
-        .agg(F.count("*").alias("rows"), money_sum(exact(TOTAL)).alias("billed"))
+        .agg(F.count("*").alias("rows"), money.total(TOTAL).alias("billed")),
+        prompt_share=F.try_divide(_rows_where(delay == 0), _rows_where(arrived)),
     )
-    arrived = delay <= age
-    counts = np.zeros((months, months))
-    for cell in cells.where(arrived).groupBy(age, delay).agg(F.sum("rows").alias("rows")).collect():
-        counts[cell.age, cell.delay] = cell.rows
-    to_come = F.lit(_growth_to_come(counts).tolist())[age]
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+    growth = _monthly_growth(cells.where(arrived), overall["prompt_share"])
+    grown = np.concatenate([[1], np.cumprod(growth)])
+    horizon = np.minimum(np.arange(len(growth)) + months_ahead, len(growth)).astype(int)
+    to_come = F.coalesce(F.get(F.lit(grown[horizon] / grown[:-1] - 1), age), F.lit(0))
 
-    billed = reported(money_sum(F.when(arrived, F.col("billed"))))
+    billed = money.reported(money.sum(F.when(arrived, F.col("billed"))))
     return (
         cells.groupBy(PAYER, month, age)
         .agg(
-            rows_where(arrived).alias("received_rows"),
+            _rows_where(arrived).alias("received_rows"),
             billed.alias("received_total"),
-            (rows_where(arrived) * to_come).alias("expected_rows"),
+            (_rows_where(arrived) * to_come).alias("expected_rows"),
             F.round(billed * to_come, 2).alias("expected_total"),
-            rows_where(~arrived & (delay <= age + MONTHS_AHEAD)).alias("actual_rows"),
+            _rows_where(~arrived & (delay <= age + months_ahead)).alias("actual_rows"),
         )
         .drop("age")
     )
@@ -66,31 +68,53 @@ def _months_from(first: Column, last: Column) -> Column:
     return F.months_between(last, first).cast("int")
 
 
-def _growth_to_come(counts: np.ndarray) -> np.ndarray:
-    """For each age, the invoices yet to come per invoice received, from counts by age and delay.
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+
+def _monthly_growth(arrivals: DataFrame, prompt_share: float | None) -> np.ndarray:
+    """For each age, the factor by which an invoice month's count grows in its next month.
 
     The first month of waiting brings the most and depends on the season, so it is learned from the
     same month of earlier years where there is one. Beyond a year there is little to learn from, and
     each further year of waiting gets a single monthly rate.
     """
-    so_far, ages = counts.cumsum(axis=1), np.arange(len(counts))
-    before, after = np.zeros((2, len(counts)))
-    for age in ages[:-1]:
-        in_season = age == 0 and so_far[12::12, 0].any()
-        older_months = so_far[12::12] if in_season else so_far[age + 1 :]
-        before[age], after[age] = older_months[:, [age, age + 1]].sum(axis=0)
+    age, delay, rows = F.col("age"), F.col("delay"), F.col("rows")
+    own_month = Window.partitionBy(age)
+    own_share = _rows_where(delay == 0).over(own_month) / F.sum(rows).over(own_month)
+    weight = F.least(F.try_divide(own_share / _COMPLETE_SHARE, F.lit(prompt_share)), F.lit(1))
+    all_payers = arrivals.groupBy(age, delay).agg(F.sum(rows).alias("rows"))
+    weighted = all_payers.withColumn("rows", rows * weight)
+    seasonal_delay = F.when((age > 0) & (age % 12 == 0), delay)
+    cells = (
+        weighted.select(F.posexplode(F.array(age, delay, seasonal_delay)), rows)
+        .dropna()
+        .groupBy("pos", "col")
+        .agg(F.sum(rows))
+        .collect()
+    )
+    ages = np.arange(max((months for _, months, _ in cells), default=0) + 2)
+    by_age, by_delay, in_season = histograms = np.zeros((3, len(ages)))
+    for kind, months, count in cells:
+        histograms[kind, months] = count
+
+    # What had arrived at each age, in the invoice months that are older than that.
+    before = np.round(by_delay.cumsum() - by_age.cumsum(), 6)
+    added = np.append(by_delay[1:], 0)
+    if in_season[0]:
+        before[0], added[0] = in_season[:2]
     pool = np.where(ages < 12, ages, ages // 12 * 12)
-    rate = np.bincount(pool, after - before) / np.maximum(np.bincount(pool, before), 1)
-    growth = 1 + np.where(before > 0, rate[pool], 0)
-    return np.array([growth[age : age + MONTHS_AHEAD].prod() - 1 for age in ages])
+    log_growth = np.log1p(np.divide(added, before, out=np.zeros(len(ages)), where=before > 0))
+    rate = np.bincount(pool, before * log_growth) / np.maximum(np.bincount(pool, before), 1)
+    return np.exp(np.where(before > 0, rate[pool], 0))
 
 
 def unreceived_invoice_estimate(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, months_ahead: float = math.inf
 ) -> DataFrame:
     """Estimate what must be accrued at ``cutoff`` for invoices that are still on their way.
 
-    One row per paying organisation and invoice month of the last three years, with the number and
-    value received, the number and value expected within a year, and the number that did come.
+    One row per paying organisation and invoice month, with the number and value received, the
+    number and value still expected within ``months_ahead``, and the number that did come.
     """
-    return estimate_unreceived(read_invoices(spark, data_dir), cutoff)
+    return estimate_unreceived(read_invoices(spark, data_dir), cutoff, months_ahead)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.functions.money import exact, mean, money_sum
+from billsift.functions.money import Money
 from billsift.operators.fields import typed
 from billsift.operators.staging import stage_and_measure
 from billsift.schema import FAILED_STATUSES, STATUS, TOTAL, VENDOR
@@ -14,12 +14,12 @@ from billsift.sources.tables import read_invoices
 FEATURES = ("log_rows", "log_mean_total", "failed_share")
 
 # A start that leaves a segment empty is repeated with another seed, up to this many times.
-_MAX_STARTS = 5
+_MAX_STARTS = 20
 
 
 def vendor_features(invoices: DataFrame, min_rows: int = 5) -> DataFrame:
     """Volume, invoice size and failure rate of each vendor with enough positive totals."""
-    rows = F.count("*")
+    rows, money = F.count("*"), Money.of(invoices, TOTAL)
     return (
         typed(invoices, VENDOR, STATUS, TOTAL)
         .where(F.col(VENDOR).isNotNull() & (F.col(TOTAL) > 0))
@@ -27,7 +27,7 @@ def vendor_features(invoices: DataFrame, min_rows: int = 5) -> DataFrame:
         .agg(
             rows.alias("rows"),
             F.log(rows).alias("log_rows"),
-            F.log(F.greatest(mean(money_sum(exact(TOTAL)), rows), F.min(TOTAL))).alias(FEATURES[1]),
+            F.log(money.mean(money.total(TOTAL), rows)).alias("log_mean_total"),
             (F.count_if(F.col(STATUS).isin(*FAILED_STATUSES)) / rows).alias("failed_share"),
         )
         .where(F.col("rows") >= min_rows)
@@ -49,14 +49,15 @@ def segment_vendors(invoices: DataFrame, segments: int = 5, seed: int = 0) -> Da
         for name in FEATURES
     )
     points = vendors.withColumn("features", array_to_vector(F.array(*standardised)))
+    wanted = points.select("features").distinct().limit(segments).count()
     for start in range(_MAX_STARTS):
         k_means = KMeans(
             k=segments, seed=seed + start, initSteps=2 + start, maxIter=200, tol=5e-3
         ).setPredictionCol("segment")
         model = k_means.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(segments, overall["rows"]):
-            break
-    return model.transform(points).drop("features")
+        if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"{_MAX_STARTS} starts each left a segment empty; try another seed")
 
 
 def vendor_segments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

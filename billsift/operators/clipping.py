@@ -1,15 +1,15 @@
 """Sigma clipping: repeatedly removing the amounts that lie far from the mean of those left.
 
 The amounts that remain always form an interval, and a pass needs only their count, sum and sum of
-squares. These are taken in whole numbers, so an amount exactly on the limit is judged correctly.
+squares. Wherever rounding could matter these are taken exactly, so an amount that lies right on the
+limit is judged correctly.
 """
 
 import math
-import sys
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
-from decimal import Decimal
-from itertools import pairwise
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from billsift.functions.money import MONEY, MONEY_DIGITS, MONEY_SCALE
+from billsift.functions.amounts import last_digit_power, shortest_text, significant_digits
 from billsift.operators.skew import Groups, join_on_keys
 from billsift.operators.staging import stage
 
-# Amounts are counted in units of their last decimal place.
-_BASE = 10**MONEY_SCALE
-_MOST_UNITS = 10**MONEY_DIGITS - 1
+# Exact amounts are counted in units of the last decimal place that any double can have.
+_PLACES = 325
+_LARGEST = np.finfo(float).max.item()
+# Floating point decides only where it is further than this share of the largest amount from a tie.
+_MARGIN = 1e-9
+_HALF = 10**9
 
 _FIGURES = "size long, kept long, mean double, passes long"
 
@@ -31,7 +34,7 @@ _FIGURES = "size long, kept long, mean double, passes long"
 def clipped_means(counts: DataFrame, groups: Groups, sigmas: int = 3) -> DataFrame:
     """Each group's ``size``, its ``kept`` count and ``mean``, and the ``passes`` that removed any.
 
-    ``counts`` is a stored table with one ``count`` per group and exact ``amount``. An ordinary
+    ``counts`` is a stored table with one ``count`` per group and ``amount``, a double. An ordinary
     group is clipped to the end inside one task. Hot groups stay spread out, and each pass over them
     is an aggregation of just the amounts that it removes.
     """
@@ -48,13 +51,14 @@ class _Remainder:
     def __init__(self, count: int, total: int, squares: int):
         self.size, self.passes = count, 0
         self.kept, self.total, self.squares = count, total, squares
-        self.interval = -_MOST_UNITS, _MOST_UNITS
+        self.interval = -_LARGEST, _LARGEST
 
-    def narrow(self, sigmas: int) -> tuple[int, int]:
-        """Cut the interval to the whole numbers within that many sample deviations of the mean."""
+    def narrow(self, sigmas: int) -> tuple[float, float]:
+        """Cut the interval to the amounts within that many sample deviations of the mean."""
         kept, total, (low, high) = self.kept, self.total, self.interval
         reach = math.isqrt(sigmas**2 * kept * (kept * self.squares - total**2) // max(kept - 1, 1))
-        self.interval = max(low, -((reach - total) // kept)), min(high, (total + reach) // kept)
+        low = -_at_most((reach - total) // kept, -low)
+        self.interval = low, _at_most((total + reach) // kept, high)
         return self.interval
 
     def remove(self, count: int, total: int, squares: int) -> None:
@@ -64,34 +68,73 @@ class _Remainder:
         self.squares -= squares
         self.passes += 1
 
-    def figures(self) -> dict:
+    def figures(self) -> tuple[int, int, float, int]:
         """The result for the group."""
-        mean = self.total / (self.kept * _BASE)
-        return {"size": self.size, "kept": self.kept, "mean": mean, "passes": self.passes}
+        return self.size, self.kept, self.total / (self.kept * 10**_PLACES), self.passes
+
+
+def _units(amount: float) -> int:
+    return int(Fraction(repr(amount)) * 10**_PLACES)
+
+
+def _at_most(units: int, limit: float) -> float:
+    """The greatest amount that exceeds neither so many units nor the limit."""
+    nearest = min(units, _units(limit)) / 10**_PLACES
+    return nearest if _units(nearest) <= units else math.nextafter(nearest, -math.inf)
 
 
 def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
     @F.arrow_udf(_FIGURES)
     def clip_each(histograms: pa.Array) -> pa.Array:
-        amounts, weights = histograms.values.flatten()
-        amounts = amounts.view(pa.binary(amounts.type.byte_width)).to_numpy(zero_copy_only=False)
-        weights = weights.to_numpy()
-        spans = (slice(*span) for span in pairwise(histograms.offsets.to_pylist()))
-        return pa.array([_clip(amounts[span], weights[span], sigmas) for span in spans])
+        amounts, weights = (field.to_numpy() for field in histograms.flatten().flatten())
+        bounds = histograms.offsets.to_numpy() - histograms.offsets[0].as_py()
+        figures, doubtful = _clip_together(amounts, weights, bounds, sigmas)
+        for group in np.flatnonzero(doubtful):
+            own = slice(bounds[group], bounds[group + 1])
+            for column, value in zip(figures, _clip_exactly(amounts[own], weights[own], sigmas)):
+                column[group] = value
+        return pa.StructArray.from_arrays(figures, ["size", "kept", "mean", "passes"])
 
     histogram = F.sort_array(F.collect_list(F.struct("amount", "count")))
     clipped = counts.repartition(*keys).groupBy(*keys).agg(clip_each(histogram).alias("clipped"))
     return clipped.select(*keys, "clipped.*")
 
 
-def _clip(amounts: np.ndarray, counts: np.ndarray, sigmas: int) -> dict:
-    """Clip one group to the end. Its amounts are the bytes of Arrow decimals, in rising order."""
-    units = [int.from_bytes(amount, sys.byteorder, signed=True) for amount in amounts]
-    moments = [(n, n * unit, n * unit**2) for unit, n in zip(units, counts.tolist())]
-    remainder, first, beyond = _Remainder(*map(sum, zip(*moments))), 0, len(units)
+def _clip_together(
+    amounts: np.ndarray, counts: np.ndarray, bounds: np.ndarray, sigmas: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Clip many groups at once in floating point, and tell in which rounding may have mattered."""
+    starts, group = bounds[:-1], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    size = np.add.reduceat(counts, starts)
+    passes, doubtful = np.zeros_like(size), np.zeros(len(size), bool)
+    while True:
+        left, kept = counts > 0, np.add.reduceat(counts, starts)
+        largest = np.maximum.reduceat(np.abs(amounts) * left, starts)
+        scale = np.where(largest > 0, largest, 1)
+        values = amounts * left / scale[group]
+        mean = np.add.reduceat(counts * values, starts) / kept
+        deviation = np.abs(values - mean[group])
+        variance = np.add.reduceat(counts * deviation**2, starts) / np.maximum(kept - 1, 1)
+        excess = deviation - sigmas * np.sqrt(variance)[group]
+        varied = np.add.reduceat(left, starts) > 1
+        near_limit = np.logical_or.reduceat(left & (np.abs(excess) < _MARGIN), starts)
+        cancels_out = 1e4 * np.abs(mean) * kept < np.add.reduceat(counts * np.abs(values), starts)
+        doubtful |= varied & (near_limit | cancels_out)
+        removed = left & (excess > 0) & (varied & ~doubtful)[group]
+        if not removed.any():
+            return [size, kept, mean * scale, passes], doubtful
+        passes += np.logical_or.reduceat(removed, starts)
+        counts = counts * ~removed
+
+
+def _clip_exactly(amounts: np.ndarray, counts: np.ndarray, sigmas: int) -> tuple:
+    """Clip one group, whose amounts are in rising order, in whole numbers."""
+    amounts = amounts.tolist()
+    moments = [(n, n * unit, n * unit**2) for unit, n in zip(map(_units, amounts), counts.tolist())]
+    remainder, first, beyond = _Remainder(*map(sum, zip(*moments))), 0, len(amounts)
     while True:
         low, high = remainder.narrow(sigmas)
-        start, end = bisect_left(units, low), bisect_right(units, high)
+        start, end = bisect_left(amounts, low), bisect_right(amounts, high)
         removed = moments[first:start] + moments[end:beyond]
         if not removed:
             return remainder.figures()
@@ -100,50 +143,45 @@ def _clip(amounts: np.ndarray, counts: np.ndarray, sigmas: int) -> dict:
 
 
 def _clip_in_passes(counts: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    """Clip the hot groups. ``Groups`` bounds how many there are, and each needs a few numbers."""
+    """Clip the hot groups. They are few, and each needs only a few numbers."""
 
     def per_group(columns: str, rows: list[tuple]) -> DataFrame:
         schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(columns)])
         return counts.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema.names), schema)
 
     remainders = {key: _Remainder(*moments) for key, moments in _moments(counts, keys).items()}
-    columns = ", ".join(f"{name} {MONEY}" for name in ("old_low", "old_high", "low", "high"))
+    columns = ", ".join(f"{name} double" for name in ("old_low", "old_high", "low", "high"))
     was_in = F.col("amount").between(F.col("old_low"), F.col("old_high"))
     stays_in = F.col("amount").between(F.col("low"), F.col("high"))
     unfinished = remainders
     while unfinished:
-        limits = [
-            (*key, *map(_from_units, remainder.interval + remainder.narrow(sigmas)))
-            for key, remainder in unfinished.items()
-        ]
+        limits = [(*key, *left.interval, *left.narrow(sigmas)) for key, left in unfinished.items()]
         judged = join_on_keys(counts, F.broadcast(per_group(columns, limits)), keys, "inner")
         removed = _moments(judged.where(was_in & ~stays_in), keys)
         for key, moments in removed.items():
             remainders[key].remove(*moments)
         unfinished = {key: remainders[key] for key in removed}
-    return per_group(_FIGURES, [(*key, *r.figures().values()) for key, r in remainders.items()])
+    return per_group(_FIGURES, [(*key, *left.figures()) for key, left in remainders.items()])
 
 
 def _moments(counts: DataFrame, keys: Sequence[str]) -> dict[tuple, list[int]]:
     """Each group's count, sum and sum of squares, in units.
 
-    A square outgrows Spark's decimals, so an amount is written as three long digits, whose products
-    do not. The sums are taken digit by digit.
+    Amounts are summed apart for each power of ten that their last digit has. A square outgrows
+    Spark's decimals even so, so the digits are cut into two halves, whose products do not.
     """
-    whole = F.floor("amount")
-    middle = F.pmod(whole, F.lit(_BASE))
-    parts = (F.pmod("amount", F.lit(1)) * _BASE, middle, (whole - middle) / _BASE)
-    low, mid, top = (part.cast(f"decimal({MONEY_SCALE},0)") for part in parts)
-    squared = [low * low, 2 * low * mid, mid * mid + 2 * low * top, 2 * mid * top, top * top]
-    sums = (
-        F.array(*(F.sum(digit * F.col("count")) for digit in power))
-        for power in ([1], [low, mid, top], squared)
+    text = F.col("text")
+    digits = significant_digits(text).try_cast("long") * F.signum("amount").cast("long")
+    low = F.pmod(digits, F.lit(_HALF))
+    high = F.call_function("div", digits - low, F.lit(_HALF))
+    terms = (F.lit(1), digits, high * high, high * low, low * low)
+    sums = (F.coalesce(F.sum(t.cast("decimal(18,0)") * F.col("count")), F.lit(0)) for t in terms)
+    by_power = counts.withColumn("text", shortest_text(F.col("amount"))).groupBy(
+        F.struct(*keys), last_digit_power(text)
     )
-    return {
-        tuple(key): [sum(int(d) * _BASE**place for place, d in enumerate(each)) for each in powers]
-        for key, *powers in counts.groupBy(F.struct(*keys)).agg(*sums).collect()
-    }
-
-
-def _from_units(units: int) -> Decimal:
-    return Decimal(f"{units}E-{MONEY_SCALE}")
+    moments = defaultdict(lambda: [0, 0, 0])
+    for key, power, *parts in by_power.agg(*sums).collect():
+        (count, total, highs, mixed, lows), unit = map(int, parts), 10 ** (power + _PLACES)
+        found = count, total * unit, ((highs * _HALF + 2 * mixed) * _HALF + lows) * unit**2
+        moments[tuple(key)] = list(map(sum, zip(moments[tuple(key)], found)))
+    return moments

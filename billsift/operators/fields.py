@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def typed(rows: DataFrame, *columns: str) -> DataFrame:
     return evaluate_once(rows, **parsed).select(*columns) if parsed else rows
 
 
+def amount_of(rows: DataFrame, field: str) -> Column:
+    """An amount field of these rows as a double."""
+    return _parsed(rows, [field], parse_amount).get(field, F.col(field))
+
+
 def date_of(rows: DataFrame, field: str) -> Column:
     """A date field of these rows as a date, for use beside the unchanged field."""
     return _parsed(rows, [field], parse_date).get(field, F.col(field))
@@ -54,6 +60,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, with null in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _parsed(
     rows: DataFrame, fields: Iterable[str], parse: Callable[[Column], Column]
 ) -> dict[str, Column]:

@@ -5,12 +5,14 @@ ordered blocks instead. Each block is scanned by itself and then corrected by wh
 of its group carry over, which takes one summary row per block.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from billsift.functions.money import Money
 from billsift.operators.skew import Groups, lookup_join
 from billsift.operators.staging import stage
 
@@ -39,7 +41,7 @@ def position() -> Measure:
     return Measure(
         within=lambda rows: F.row_number().over(rows).cast("long"),
         summary=F.count("*"),
-        carried=_sum_before,
+        carried=lambda counts, blocks: _add_up(counts, blocks.rowsBetween(_START, -1)),
         combine=lambda own, before: own + before,
     )
 
@@ -49,28 +51,40 @@ def group_size() -> Measure:
     return Measure(
         within=lambda rows: F.count("*").over(rows.rowsBetween(_START, _END)),
         summary=F.count("*"),
-        carried=_sum_of_all,
+        carried=lambda counts, blocks: _add_up(counts, blocks.rowsBetween(_START, _END)),
         combine=lambda _, whole: whole,
     )
 
 
-def running_sum(column: str, data_type: str = "long") -> Measure:
-    """The sum of a non-null column up to and including the row."""
+def running_sum(column: str, money: Money | None = None) -> Measure:
+    """The sum of a column up to and including the row: of whole numbers, or of ``money``."""
+    add_up, add = (money.sum, money.add) if money else (_add_up, operator.add)
     return Measure(
-        within=lambda rows: F.sum(column).over(rows.rowsBetween(_START, 0)).cast(data_type),
-        summary=F.sum(column),
-        carried=lambda sums, blocks: _sum_before(sums, blocks).cast(data_type),
-        combine=lambda own, before: (own + before).cast(data_type),
+        within=lambda rows: add_up(column, rows.rowsBetween(_START, 0)),
+        summary=add_up(column),
+        carried=lambda sums, blocks: add_up(sums, blocks.rowsBetween(_START, -1)),
+        combine=add,
     )
 
 
-def group_sum(column: str, data_type: str = "long") -> Measure:
-    """The sum of a column over the row's whole group."""
+def group_sum(column: str, money: Money | None = None) -> Measure:
+    """The sum of a column over the row's whole group: of whole numbers, or of ``money``."""
+    add_up = money.sum if money else _add_up
     return Measure(
-        within=lambda rows: F.sum(column).over(rows.rowsBetween(_START, _END)).cast(data_type),
-        summary=F.sum(column),
-        carried=_sum_of_all,
-        combine=lambda _, whole: whole.cast(data_type),
+        within=lambda rows: add_up(column, rows.rowsBetween(_START, _END)),
+        summary=add_up(column),
+        carried=lambda sums, blocks: add_up(sums, blocks.rowsBetween(_START, _END)),
+        combine=lambda _, whole: whole,
+    )
+
+
+def greatest_before(column: str) -> Measure:
+    """The greatest value of a column in the rows before; null if they have none."""
+    return Measure(
+        within=lambda rows: F.max(column).over(rows.rowsBetween(_START, -1)),
+        summary=F.max(column),
+        carried=lambda greatest, blocks: F.max(greatest).over(blocks.rowsBetween(_START, -1)),
+        combine=F.greatest,
     )
 
 
@@ -157,9 +171,5 @@ def _scan_blocks(
     )
 
 
-def _sum_before(sums: Column, blocks: WindowSpec) -> Column:
-    return F.coalesce(F.sum(sums).over(blocks.rowsBetween(_START, -1)), F.lit(0))
-
-
-def _sum_of_all(sums: Column, blocks: WindowSpec) -> Column:
-    return F.sum(sums).over(blocks.rowsBetween(_START, _END))
+def _add_up(values: Column | str, over: WindowSpec | None = None) -> Column:
+    return F.coalesce(F.sum(values) if over is None else F.sum(values).over(over), F.lit(0))

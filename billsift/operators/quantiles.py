@@ -15,11 +15,17 @@ def medians(counts: DataFrame, groups: Groups, value: str) -> DataFrame:
 
     The median of an even number of values is the mean of the middle two.
     """
+    median = (F.col("lower") + F.col("upper")) * F.lit(Decimal("0.5"))
+    return middle_values(counts, groups, value).select(*groups.keys, "size", median.alias("median"))
+
+
+def middle_values(counts: DataFrame, groups: Groups, value: str) -> DataFrame:
+    """Each group's ``size`` and its ``lower`` and ``upper`` middle value, which may be the same."""
     twice_reached, size = 2 * F.col("_reached"), F.col("_size")
-    lower = _first_value(value, twice_reached >= size)
-    upper = _first_value(value, twice_reached > size)
     return _cumulative(counts, groups, value).agg(
-        F.max(size).alias("size"), ((lower + upper) * F.lit(Decimal("0.5"))).alias("median")
+        F.max(size).alias("size"),
+        _first_value(value, twice_reached >= size).alias("lower"),
+        _first_value(value, twice_reached > size).alias("upper"),
     )
 
 

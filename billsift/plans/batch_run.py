@@ -1,7 +1,7 @@
 """The batch run: load an export, find and deliver both kinds of finding, and rank the vendors."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from billsift import storage
 from billsift.functions.hashing import name_based_uuid
-from billsift.functions.money import exact, money_sum, reported
+from billsift.functions.money import Money
 from billsift.operators.fields import conform
 from billsift.plans.flags import ABOVE_AVERAGE, LATE, above_average, findings, received_late
 from billsift.plans.messages import parse_messages
 from billsift.plans.turnover import RANKING_COLUMNS, top_vendors
 from billsift.schema import NUMBER, TOTAL
 from billsift.sinks.fan_out import fan_out
-from billsift.sinks.folders import replace_folder
+from billsift.sinks.folders import author_of, replace_folder
 from billsift.sinks.keyed_table import KeyedTable, UpsertTarget, upsert_invoices
+from billsift.sinks.preflight import require_sinks
 from billsift.sinks.topics import DEFAULT_TOPIC, FolderTopic, Topic, to_messages
 from billsift.sources.csv_files import read_invoice_csv
 from billsift.sources.tables import read_invoices, read_typed_invoices, register_invoices
@@ -33,18 +34,27 @@ RANKING_FOLDER = "top_vendors.parquet"
 KEYED_TABLE = "keyed_table"
 
 _ANALYSES = {ABOVE_AVERAGE: above_average, LATE: received_late}
+# The record of whose stored copy a run found when it began.
+_FOUND = "found"
 
 Steps = Mapping[str, Callable[[], object]]
 
 log = logging.getLogger(__name__)
 
 
+class CannotResume(RuntimeError):
+    """A run is unknown, or a later one has replaced the folders that it was working from."""
+
+
 class BatchRun:
     """One run over one export, with all its outputs in ``base_dir``.
 
     Every finished write is recorded under the ``run_id``. Starting again with the same id skips
-    those writes and completes the others, so that nothing is lost or doubled. The topic and the
-    keyed table default to folders in ``base_dir``.
+    those writes and completes the others, so that nothing is lost or doubled. That is refused once
+    another run has replaced its folders.
+
+    Nothing is written unless the topic, the ``required_topics`` and the keyed table all exist. A
+    topic or table that is not given is a folder in ``base_dir``, which the first run there creates.
     """
 
     def __init__(
@@ -54,11 +64,14 @@ class BatchRun:
         topic: Topic | None = None,
         table: UpsertTarget | None = None,
         run_id: str | None = None,
+        required_topics: Sequence[Topic] = (),
     ):
         self.spark, self.base_dir = spark, base_dir
+        self.run_id, self.required_topics = run_id or storage.unique_name("run"), required_topics
+        if run_id and not storage.exists(spark, self._record(_FOUND)):
+            raise CannotResume(f"no run with the id {run_id} was started in {base_dir}")
         self.topic = topic or FolderTopic.open(spark, base_dir)
-        self.table = table or KeyedTable(spark, self._path(KEYED_TABLE))
-        self.run_id = run_id or storage.unique_name("run")
+        self.table = table or KeyedTable(spark, self._path(KEYED_TABLE)).create()
 
     def run(self, file_name: str = EXPORT_FILE, **options: str | bool) -> None:
         """Do, or finish, the whole run. The options are those of ``load``."""
@@ -72,6 +85,7 @@ class BatchRun:
 
         With ``keep_extra``, the copy also keeps the columns that are not invoice fields.
         """
+        self._begin()
         if not self._is_done("load"):
             export = read_invoice_csv(self.spark, self._path(file_name), keep_extra, **csv_options)
             self.store(export, keep_extra)
@@ -79,7 +93,7 @@ class BatchRun:
     def store(self, invoices: DataFrame, keep_extra: bool = False) -> None:
         """Replace the stored copy by these invoices."""
         typed = conform(invoices, keep_extra)
-        self._do({"load": lambda: replace_folder(typed, self._path(STORED_COPY))})
+        self._do({"load": lambda: self._replace(STORED_COPY, typed)})
 
     def invoices(self) -> DataFrame:
         """The stored copy, also as the SQL view ``Inv``. Fails if nothing has been loaded."""
@@ -115,6 +129,7 @@ class BatchRun:
 
     def result(self, finding: str) -> DataFrame:
         """The invoices in the folder of one finding."""
+        self._require_own(f"{finding}.folder", RESULT_FOLDERS[finding])
         return read_typed_invoices(self.spark, self._path(RESULT_FOLDERS[finding]))
 
     def ranking(self) -> DataFrame:
@@ -122,12 +137,14 @@ class BatchRun:
         return self.spark.read.schema(RANKING_COLUMNS).parquet(self._path(RANKING_FOLDER))
 
     def _folder_step(self, finding: str, invoices: DataFrame) -> Steps:
-        folder = self._path(RESULT_FOLDERS[finding])
-        return {f"{finding}.folder": lambda: replace_folder(_ANALYSES[finding](invoices), folder)}
+        folder, analyse = RESULT_FOLDERS[finding], _ANALYSES[finding]
+        return {f"{finding}.folder": lambda: self._replace(folder, analyse(invoices))}
 
     def _ranking_step(self, invoices: DataFrame) -> Steps:
-        folder = self._path(RANKING_FOLDER)
-        return {"ranking": lambda: replace_folder(top_vendors(invoices), folder)}
+        return {"ranking": lambda: self._replace(RANKING_FOLDER, top_vendors(invoices))}
+
+    def _replace(self, folder: str, rows: DataFrame) -> None:
+        replace_folder(rows, self._path(folder), author=self.run_id)
 
     def _delivery_steps(self, finding: str) -> Steps:
         """Feed the topic and the keyed table from a finding's folder, without computing it again.
@@ -154,9 +171,25 @@ class BatchRun:
             storage.make_folder(self.spark, self._record(step))
             log.info("%s finished %s", self.run_id, step)
 
+        self._begin()
         pending = [step for step in steps if not self._is_done(step)]
         fan_out(self.spark, {step: partial(do_and_record, step) for step in pending})
 
+    def _begin(self) -> None:
+        """Make sure that the sinks exist and that no other run has loaded an export meanwhile."""
+        topics = {topic.name: topic for topic in (self.topic, *self.required_topics)}
+        require_sinks({**topics, KEYED_TABLE: self.table})
+        self._require_own("load", STORED_COPY)
+        author = author_of(self.spark, self._path(STORED_COPY)) or "nobody"
+        if not self._is_done(_FOUND):
+            storage.make_folder(self.spark, storage.join(self._record(_FOUND), author))
+        if author not in (self.run_id, *storage.children(self.spark, self._record(_FOUND))):
+            raise CannotResume(f"{author} has loaded another export since {self.run_id} began")
+
+    def _require_own(self, step: str, folder: str) -> None:
+        if self._is_done(step) and author_of(self.spark, self._path(folder)) != self.run_id:
+            raise CannotResume(f"{folder} has been replaced since {self.run_id} wrote it")
+
     def _is_done(self, step: str) -> bool:
         return storage.exists(self.spark, self._record(step))
 
@@ -169,20 +202,23 @@ class BatchRun:
 
 def output_summary(run: BatchRun) -> DataFrame:
     """The row count and value of each output of a finished run whose sinks are folders."""
-
-    def line(name: str, rows: DataFrame, amount: str | None = None) -> DataFrame:
-        value = reported(money_sum(exact(amount))) if amount else F.lit(None).cast("double")
-        return rows.agg(
-            F.lit(name).alias("output_name"), F.count("*").alias("row_count"), value.alias("amount")
+    no_amount = F.lit(None).cast("double")
+    outputs = {
+        "invoices": run.invoices().select(TOTAL),
+        **{finding: run.result(finding).select(TOTAL) for finding in RESULT_FOLDERS},
+        "topic": run.topic.read().select(),
+        "keyed_table": run.table.read().select(),
+        "top_vendors": run.ranking().select(F.col("turnover").alias(TOTAL)),
+    }
+    money = Money.of(outputs["invoices"].union(outputs["top_vendors"]), TOTAL)
+    lines = (
+        rows.agg(
+            F.lit(name).alias("output_name"),
+            F.count("*").alias("row_count"),
+            (money.reported(money.total(TOTAL)) if rows.columns else no_amount).alias("amount"),
         )
-
-    lines = [
-        line("invoices", run.invoices(), TOTAL),
-        *(line(finding, run.result(finding), TOTAL) for finding in RESULT_FOLDERS),
-        line("topic", run.topic.read()),
-        line("keyed_table", run.table.read()),
-        line("top_vendors", run.ranking(), "turnover"),
-    ]
+        for name, rows in outputs.items()
+    )
     return reduce(DataFrame.union, lines)
 
 

@@ -4,16 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsift.functions.dates import is_late
-from billsift.functions.money import (
-    exact,
-    mean,
-    mean_floor,
-    money_sum,
-    or_zero,
-    reported,
-    turnover_effect,
-)
-from billsift.operators.fields import date_of, evaluate_once, typed, with_amounts
+from billsift.functions.money import Money, turnover_effect
+from billsift.operators.fields import amount_of, date_of, evaluate_once, typed, with_amounts
 from billsift.operators.skew import Groups, Lookup, lookup_join
 from billsift.operators.staging import stage
 from billsift.plans.versions import latest_versions
@@ -26,31 +18,32 @@ FINDINGS = (ABOVE_AVERAGE, LATE)
 
 
 def vendor_means(invoices: DataFrame) -> DataFrame:
-    """Each named vendor's row counts, mean total and exact ``threshold`` for exceeding it."""
-    return _means_by_name(invoices).where(F.col(VENDOR).isNotNull())
+    """Each named vendor's row counts, its mean total and, as exact text, the sum ``billed``."""
+    money = Money.of(invoices, TOTAL)
+    figures = {"mean_total": money.mean("billed", "priced_rows"), "billed": money.text("billed")}
+    return _sums_by_name(invoices.dropna(subset=[VENDOR]), money).withColumns(figures)
 
 
-def _means_by_name(invoices: DataFrame) -> DataFrame:
-    total, priced = money_sum(exact(TOTAL)), F.count(TOTAL)
+def _sums_by_name(invoices: DataFrame, money: Money) -> DataFrame:
     return (
         typed(invoices, VENDOR, TOTAL)
         .groupBy(VENDOR)
         .agg(
             F.count("*").alias("row_count"),
-            priced.alias("priced_rows"),
-            mean(total, priced).alias("mean_total"),
-            mean_floor(total, priced).alias("threshold"),
+            F.count(TOTAL).alias("priced_rows"),
+            money.total(TOTAL).alias("billed"),
         )
     )
 
 
-def flag_above_average(invoices: DataFrame) -> DataFrame:
+def flag_above_average(invoices: DataFrame, money: Money | None = None) -> DataFrame:
     """Add ``above_average``: whether the total strictly exceeds the exact mean of its vendor."""
+    money = money or Money.of(invoices, TOTAL)
     # Rows without a vendor are never flagged, but are counted too, as they may be a hot group.
-    thresholds = _means_by_name(invoices).select(VENDOR, "row_count", "threshold")
-    vendors = Lookup(thresholds, [VENDOR], group_sizes="row_count")
+    vendors = Lookup(_sums_by_name(invoices, money), [VENDOR], group_sizes="row_count")
     judged = vendors.join(with_amounts(invoices), "left")
-    above = F.col(VENDOR).isNotNull() & _holds(exact(TOTAL) > F.col("threshold"))
+    exceeds = money.exceeds_mean(money.exact(TOTAL), "billed", "priced_rows")
+    above = F.col(VENDOR).isNotNull() & _holds(exceeds)
     return judged.select(*invoices.columns, above.alias(ABOVE_AVERAGE))
 
 
@@ -69,7 +62,11 @@ def flag_findings(invoices: DataFrame) -> DataFrame:
 
 def above_average(invoices: DataFrame) -> DataFrame:
     """The invoices whose total is above their vendor's average, with amounts as doubles."""
-    return flag_above_average(invoices).where(ABOVE_AVERAGE).drop(ABOVE_AVERAGE)
+    named, money = invoices.dropna(subset=[VENDOR, TOTAL]), Money.of(invoices, TOTAL)
+    vendors = Lookup(_sums_by_name(named, money), [VENDOR], group_sizes="row_count")
+    exceeds = money.exceeds_mean(money.exact(TOTAL), "billed", "priced_rows")
+    priced = evaluate_once(named, **{TOTAL: amount_of(named, TOTAL)}).dropna(subset=[TOTAL])
+    return with_amounts(vendors.join(priced).where(exceeds).select(*invoices.columns))
 
 
 def received_late(invoices: DataFrame) -> DataFrame:
@@ -85,21 +82,24 @@ def findings(invoices: DataFrame) -> DataFrame:
 
 
 def above_average_in_view(spark: SparkSession, view: str = INVOICE_VIEW) -> DataFrame:
-    """The rows of ``above_average``, as one SQL statement over a view of typed invoices."""
-    return spark.sql(
+    """The rows of ``above_average``, by a correlated SQL subquery on a view of typed invoices."""
+    invoices = spark.table(view)
+    money = Money.of(invoices, TOTAL)
+    compared = spark.sql(
         """
-        SELECT invoice.*
-        FROM IDENTIFIER(:view) AS invoice,
-        LATERAL (
-            SELECT CAST(count(invoicetotal) AS DECIMAL(12, 0)) AS priced_rows,
-                   sum(CAST(invoicetotal AS DECIMAL(25, 10))) AS billed
-            FROM IDENTIFIER(:view) AS peer
-            WHERE peer.invoicevendorname = invoice.invoicevendorname
-        ) AS vendor
-        WHERE CAST(invoice.invoicetotal AS DECIMAL(25, 10)) * vendor.priced_rows > vendor.billed
+        SELECT invoice.*, (
+            SELECT any_value(struct(billed, priced_rows))
+            FROM {vendors} AS vendor
+            WHERE vendor.invoicevendorname = invoice.invoicevendorname
+        ) AS peers
+        FROM IDENTIFIER(:view) AS invoice
+        WHERE invoicevendorname IS NOT NULL
         """,
         args={"view": view},
+        vendors=_sums_by_name(invoices, money),
     )
+    exceeds = money.exceeds_mean(money.exact(TOTAL), "peers.billed", "peers.priced_rows")
+    return evaluate_once(compared, peers=F.col("peers")).where(exceeds).drop("peers")
 
 
 def above_trailing_mean(invoices: DataFrame, days: int = 365) -> DataFrame:
@@ -108,47 +108,43 @@ def above_trailing_mean(invoices: DataFrame, days: int = 365) -> DataFrame:
     An ordinary vendor's invoices go through one window. Those of a hot vendor are summed per day
     first, which the calendar bounds, and are then joined to their day's history.
     """
+    money = Money.of(invoices, TOTAL)
 
     def priced(rows: DataFrame) -> DataFrame:
         return (
             typed(rows, NUMBER, VENDOR, INVOICED, TOTAL)
             .dropna(subset=[VENDOR, INVOICED, TOTAL])
-            .withColumns({"rows": F.lit(1).cast("long"), "billed": exact(TOTAL)})
+            .withColumns({"rows": F.lit(1).cast("long"), "billed": money.exact(TOTAL)})
         )
 
     vendors = Groups.of(invoices, [VENDOR])
     ordinary, hot = vendors.split(invoices) if vendors.skewed else (invoices, None)
-    judged = _with_history(priced(ordinary), days)
+    judged = _with_history(priced(ordinary), days, money)
     if hot is not None:
-        sums = F.count("*").alias("rows"), money_sum("billed").alias("billed")
+        sums = F.count("*").alias("rows"), money.sum("billed").alias("billed")
         daily = priced(hot).groupBy(VENDOR, INVOICED).agg(*sums)
-        history = _with_history(daily, days).drop("rows", "billed")
+        history = _with_history(daily, days, money).drop("rows", "billed")
         judged = judged.unionByName(lookup_join(priced(hot), history, [VENDOR, INVOICED]))
-    return judged.where(F.col("billed") > mean_floor("prior_billed", "prior_rows")).select(
+    return judged.where(money.exceeds_mean("billed", "prior_billed", "prior_rows")).select(
         NUMBER,
         VENDOR,
         F.col(INVOICED).alias("invoice_date"),
         TOTAL,
         "prior_rows",
-        mean("prior_billed", "prior_rows").alias("prior_mean"),
+        money.mean("prior_billed", "prior_rows").alias("prior_mean"),
     )
 
 
-def _with_history(entries: DataFrame, days: int) -> DataFrame:
+def _with_history(entries: DataFrame, days: int, money: Money) -> DataFrame:
     """Add the vendor's sums of ``rows`` and ``billed`` over the days before each entry."""
     timeline = Window.partitionBy(VENDOR).orderBy("_day")
-
-    def trailing(column: str) -> Column:
-        # Two growing frames cost one addition per row; a sliding one is summed anew for each.
-        until_yesterday, expired = (
-            F.sum(column)
-            .over(timeline.rangeBetween(Window.unboundedPreceding, -back))
-            .cast(entries.schema[column].dataType)
-            for back in (1, days + 1)
-        )
-        return until_yesterday - or_zero(expired)
-
-    history = {"prior_rows": trailing("rows"), "prior_billed": trailing("billed")}
+    # Two growing frames cost one addition per row; a sliding one is summed anew for each.
+    frames = [timeline.rangeBetween(Window.unboundedPreceding, -back) for back in (1, days + 1)]
+    until_yesterday, expired = (F.coalesce(F.sum("rows").over(frame), F.lit(0)) for frame in frames)
+    history = {
+        "prior_rows": until_yesterday - expired,
+        "prior_billed": money.subtract(*(money.sum("billed", frame) for frame in frames)),
+    }
     return entries.withColumn("_day", F.unix_date(INVOICED)).withColumns(history).drop("_day")
 
 
@@ -158,19 +154,22 @@ def flag_changes(invoices: DataFrame, updates: DataFrame) -> DataFrame:
     Both states are judged in one pass, over rows marked with the states that they belong to.
     """
 
-    def threshold(state: str) -> Column:
+    def sums_in(state: str) -> Column:
         total = F.when(F.col(state), F.col(TOTAL))
-        return mean_floor(money_sum(exact(total)), F.count(total)).alias(f"threshold_{state}")
+        figures = money.total(total).alias("billed"), F.count(total).alias("rows")
+        return F.struct(*figures).alias(f"sums_{state}")
 
     def flagged(state: str) -> Column:
-        return _holds(F.col(state) & (exact(TOTAL) > F.col(f"threshold_{state}")))
+        sums = F.col(f"sums_{state}")
+        return F.col(state) & money.exceeds_mean(money.exact(TOTAL), sums["billed"], sums["rows"])
 
     states = ("before", "after")
     rows = stage(_before_and_after(invoices, updates).dropna(subset=[VENDOR, TOTAL]))
-    thresholds = rows.groupBy(VENDOR).agg(F.count("*").alias("rows"), *map(threshold, states))
+    money = Money.of(rows, TOTAL)
+    vendors = rows.groupBy(VENDOR).agg(F.count("*").alias("rows"), *map(sums_in, states))
     change = F.when(F.col("after"), "raised").otherwise("cleared")
     return (
-        Lookup(thresholds, [VENDOR], group_sizes="rows")
+        Lookup(vendors, [VENDOR], group_sizes="rows")
         .join(rows.where(F.col(NUMBER).isNotNull()))
         .where(flagged("before") | flagged("after"))
         .groupBy(NUMBER, "updated")
@@ -195,16 +194,17 @@ def _before_and_after(invoices: DataFrame, updates: DataFrame) -> DataFrame:
 
 def scorecard(invoices: DataFrame) -> DataFrame:
     """Each vendor's mean, counts of findings and turnover, side by side."""
-    named = invoices.where(F.col(VENDOR).isNotNull())
-    flagged = flag_findings(named.select(VENDOR, TOTAL, STATUS, INVOICED, RECEIVED))
+    named = invoices.select(VENDOR, TOTAL, STATUS, INVOICED, RECEIVED).dropna(subset=[VENDOR])
+    money = Money.of(invoices, TOTAL)
+    flagged = flag_late(flag_above_average(named, money))
     has_turnover = F.bool_or(F.col(STATUS).isin(*TURNOVER_STATUSES))
     return flagged.groupBy(VENDOR).agg(
         F.count("*").alias("row_count"),
-        mean(money_sum(exact(TOTAL)), F.count(TOTAL)).alias("mean_total"),
+        money.mean(money.total(TOTAL), F.count(TOTAL)).alias("mean_total"),
         F.count_if(ABOVE_AVERAGE).alias("above_rows"),
         F.count_if(LATE).alias("late_rows"),
         F.count_if(F.col(ABOVE_AVERAGE) & F.col(LATE)).alias("both_rows"),
-        F.when(has_turnover, reported(money_sum(turnover_effect()))).alias("turnover"),
+        F.when(has_turnover, money.reported(money.total(turnover_effect()))).alias("turnover"),
     )
 
 
@@ -217,7 +217,7 @@ def vendor_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per vendor name, with its rows, those that have a readable total, and their mean.
     """
-    return vendor_means(read_invoices(spark, data_dir)).drop("threshold")
+    return vendor_means(read_invoices(spark, data_dir)).drop("billed")
 
 
 def above_vendor_average_sql(spark: SparkSession, data_dir: str) -> DataFrame:

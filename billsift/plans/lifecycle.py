@@ -6,14 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsift import storage
-from billsift.functions.amounts import parse_amount
+from billsift.functions.amounts import parse_accounting_amount, parse_amount
 from billsift.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
-from billsift.functions.money import or_zero, reported, turnover_effect
-from billsift.functions.text import fold
+from billsift.functions.money import Money, turnover_effect
+from billsift.functions.text import fold, is_respelling
 from billsift.operators.fields import typed
 from billsift.operators.latest import latest_per_key
 from billsift.operators.markov import ending_probabilities
-from billsift.operators.ordering import following, group_size, position, previous, scan_groups
+from billsift.operators.ordering import (
+    following,
+    greatest_before,
+    group_size,
+    group_sum,
+    position,
+    previous,
+    scan_groups,
+)
 from billsift.operators.quantiles import medians
 from billsift.operators.skew import Groups
 from billsift.operators.staging import stage
@@ -38,6 +46,9 @@ ENDINGS = {"p_paid": PAID_IN_FULL, "p_rejected": REJECTED, "p_cancelled": CANCEL
 # What an approval vouches for: who is paid how much, by whom and from which account.
 APPROVED_FIELDS = (VENDOR, TOTAL, PAYER, ACCOUNT)
 
+# A number whose vendor and total change together this often is a placeholder, such as "N/A".
+_SHARED_NUMBER_SWITCHES = 3
+
 
 def status_periods(updates: DataFrame, keys: Sequence[str] = (NUMBER,)) -> DataFrame:
     """One row per run of consecutive versions with the same status, with the ``next_status``.
@@ -110,35 +121,64 @@ def outcome_odds(updates: DataFrame) -> DataFrame:
 
 
 def late_edits(updates: DataFrame) -> DataFrame:
-    """One row per field of ``APPROVED_FIELDS`` that a version changes in an approved or paid one.
+    """One row per field of ``APPROVED_FIELDS`` that a version changes in an approved invoice.
 
-    Only a change of substance counts: amounts compare as numbers and other text by its letters and
-    digits, and a value that is missing or unreadable on either side is passed over.
+    A version is compared with the last status and values that were known before it, so a gap hides
+    nothing. Amounts compare as numbers, also in accounting style, and other text by its letters and
+    digits. ``kind`` is "respelling" for a vendor name that is nearly the same, "shared_number" if
+    the number is evidently used by several invoices, and "edit" otherwise.
     """
-    versions = updates.where(F.col(NUMBER).isNotNull()).select(
-        NUMBER, *VERSION, F.struct(STATUS, *APPROVED_FIELDS).alias("now")
-    )
+    fields = (STATUS, *APPROVED_FIELDS)
+    versions = updates.where(F.col(NUMBER).isNotNull()).select(NUMBER, *VERSION, *fields)
     invoices = Groups.of(versions, [NUMBER])
-    steps = scan_groups(invoices.distinct(versions), invoices, VERSION, before=previous("now"))
+    known = {
+        f"known_{field}": F.when(
+            _substance(field, F.col(field)).isNotNull(), F.struct(*VERSION, field)
+        )
+        for field in fields
+    }
+    steps = scan_groups(
+        invoices.distinct(versions).withColumns(known),
+        invoices,
+        VERSION,
+        **{f"before_{field}": greatest_before(f"known_{field}") for field in fields},
+    )
+    before = {field: F.col(f"before_{field}")[field] for field in fields}
+    changed = {f: _substance(f, before[f]) != _substance(f, F.col(f)) for f in APPROVED_FIELDS}
+    respelled = is_respelling(before[VENDOR], F.col(VENDOR))
+    other_invoice = changed[VENDOR] & ~respelled & changed[TOTAL]
+    steps = scan_groups(
+        steps.withColumn("switch", other_invoice.cast("long")),
+        invoices,
+        VERSION,
+        switches=group_sum("switch"),
+    )
     edits = (
         F.struct(
             F.lit(field).alias("field_name"),
-            F.col("before")[field].alias("old_value"),
-            F.col("now")[field].alias("new_value"),
+            before[field].alias("old_value"),
+            F.col(field).alias("new_value"),
+            F.when(F.lit(field == VENDOR) & respelled, "respelling")
+            .when(F.col("switches") >= _SHARED_NUMBER_SWITCHES, "shared_number")
+            .otherwise("edit")
+            .alias("kind"),
+            changed[field].alias("changed"),
         )
         for field in APPROVED_FIELDS
     )
-    status = F.col("before")[STATUS]
     return (
-        steps.where(status.isin(*APPROVED_STATUSES))
-        .select(NUMBER, *VERSION, status.alias("status_before"), F.inline(F.array(*edits)))
-        .where(_differ_in_substance(F.col("field_name"), F.col("old_value"), F.col("new_value")))
+        steps.where(before[STATUS].isin(*APPROVED_STATUSES))
+        .select(NUMBER, *VERSION, before[STATUS].alias("status_before"), F.inline(F.array(*edits)))
+        .where("changed")
+        .drop("changed")
     )
 
 
-def _differ_in_substance(field: Column, old: Column, new: Column) -> Column:
-    as_amounts, as_text = parse_amount(old) != parse_amount(new), fold(old) != fold(new)
-    return (old != new) & F.when(field == TOTAL, as_amounts).otherwise(as_text)
+def _substance(field: str, text: Column) -> Column:
+    """What a field's text says, however it is written; null if it says nothing."""
+    if field == TOTAL:
+        return F.coalesce(parse_amount(text), parse_accounting_amount(text))
+    return F.nullif(fold(text), F.lit(""))
 
 
 def closing_turnover(store: DataFrame, updates: DataFrame) -> DataFrame:
@@ -154,17 +194,20 @@ def closing_turnover(store: DataFrame, updates: DataFrame) -> DataFrame:
     standing = closing.select(*fields, month).union(store.select(*fields, opening))
 
     until = F.lead(month).over(Window.partitionBy(NUMBER).orderBy(month))
-    effect = F.col("effect")
+    effect, totals = F.col("effect"), changes.select(TOTAL).union(store.select(TOTAL))
+    money = Money.of(totals, TOTAL)
     booked = F.struct(month, F.lit(1).alias("invoices"), effect)
     reversed_ = F.struct(
-        F.col("until").alias("month"), F.lit(-1).alias("invoices"), (-effect).alias("effect")
+        F.col("until").alias("month"),
+        F.lit(-1).alias("invoices"),
+        money.times(effect, -1).alias("effect"),
     )
     movements = (
-        standing.withColumns({"until": until, "effect": or_zero(turnover_effect())})
+        standing.withColumns({"until": until, "effect": money.exact(turnover_effect())})
         .select(PAYER, F.inline(F.array(booked, reversed_)))
         .where(month.isNotNull())
         .groupBy(PAYER, month)
-        .agg(F.sum("invoices").alias("invoices"), F.sum(effect).alias("effect"))
+        .agg(F.sum("invoices").alias("invoices"), money.sum(effect).alias("effect"))
     )
 
     ledger = Window.partitionBy(PAYER).orderBy(month)
@@ -173,7 +216,7 @@ def closing_turnover(store: DataFrame, updates: DataFrame) -> DataFrame:
         month,
         F.lead(month).over(ledger).alias("until"),
         F.sum("invoices").over(ledger).alias("invoice_count"),
-        reported(F.sum(effect).over(ledger)).alias("turnover"),
+        money.reported(money.sum(effect, ledger)).alias("turnover"),
     ).where(F.col("invoice_count") > 0)
     closing_months = changes.agg(F.collect_set(month)).scalar()
     covered = F.filter(
@@ -219,7 +262,7 @@ def edits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch changes to the vendor, total, payer or account of an invoice after its approval.
 
     Such an edit sends money somewhere that nobody has signed off. One row per version and changed
-    field, with the text before and after.
+    field, with the text before and after. ``kind`` marks respellings and shared numbers.
     """
     return late_edits(read_updates(spark, data_dir))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift.functions.dates import is_late
-from billsift.functions.money import exact, money_sum, reported
+from billsift.functions.money import Money
 from billsift.operators.fields import typed
 from billsift.operators.quantiles import percentiles
 from billsift.operators.skew import Groups
@@ -41,7 +41,7 @@ def count_late(invoices: DataFrame) -> DataFrame:
 
 def late_trend(invoices: DataFrame) -> DataFrame:
     """The number, share and value of late invoices per paying organisation and month of receipt."""
-    late = F.col("late")
+    late, money = F.col("late"), Money.of(invoices, TOTAL)
     return (
         typed(invoices, PAYER, INVOICED, RECEIVED, TOTAL)
         .dropna(subset=[INVOICED, RECEIVED])
@@ -51,7 +51,7 @@ def late_trend(invoices: DataFrame) -> DataFrame:
             F.count("*").alias("dated_rows"),
             F.count_if(late).alias("late_rows"),
             (F.count_if(late) / F.count("*")).alias("late_share"),
-            reported(money_sum(F.when(late, exact(TOTAL)))).alias("late_total"),
+            money.reported(money.total(F.when(late, F.col(TOTAL)))).alias("late_total"),
         )
     )
 

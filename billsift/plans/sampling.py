@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsift.functions.money import MONEY, exact, reported, to_cents
+from billsift.functions.money import Money
 from billsift.operators.fields import typed
 from billsift.operators.ordering import running_sum, scan_table
 from billsift.operators.skew import lookup_join
@@ -55,26 +55,32 @@ def monetary_unit_sample(
     """The invoices in which the running total of all of them passes a selection point.
 
     Points lie at ``start`` and every ``interval`` after it, so the chance of being selected grows
-    with an invoice's value. A vendor's number counts once, with its greatest total.
+    with an invoice's value. Both are taken in whole cents. A vendor's number counts once, with its
+    greatest total. ``hits`` stops at the largest number that its column holds.
     """
-    amount, reached = F.col("amount"), F.col("running_total")
-    first, step = (F.lit(Decimal(str(value))) for value in (start, interval))
+    money, reached = Money.of(invoices, TOTAL), F.col("running_total")
+    first, step = (round(Decimal(str(value)), 2) for value in (start, interval))
 
-    def points_up_to(total: Column) -> Column:
-        return F.when(total >= first, F.call_function("div", total - first, step) + 1).otherwise(0)
+    def span_of_points(total: Column) -> Column:
+        """The interval times the number of points up to a total."""
+        beyond = money.subtract(total, money.constant(first - step))
+        whole_steps = money.subtract(beyond, money.remainder(beyond, step))
+        return money.or_zero(F.when(money.is_positive(beyond), whole_steps))
 
+    passed = money.subtract(*map(span_of_points, (reached, money.subtract(reached, "amount"))))
+    hits = F.least(F.rint(money.to_double(passed) / float(step)), F.lit(2.0**63)).cast("long")
     items = (
         typed(invoices, VENDOR, NUMBER, TOTAL)
         .dropna()
         .groupBy(VENDOR, NUMBER)
-        .agg(to_cents(exact(F.max(TOTAL))).alias("amount"))
-        .where(amount > 0)
+        .agg(money.to_cents(money.exact(F.max(TOTAL))).alias("amount"))
+        .where(money.is_positive("amount"))
     )
     return (
-        scan_table(items, [VENDOR, NUMBER], running_total=running_sum("amount", MONEY))
-        .withColumn("hits", points_up_to(reached) - points_up_to(reached - amount))
+        scan_table(items, [VENDOR, NUMBER], running_total=running_sum("amount", money))
+        .withColumn("hits", hits)
         .where(F.col("hits") > 0)
-        .withColumns({"amount": reported(amount), "running_total": reported(reached)})
+        .withColumns({name: money.to_double(name) for name in ("amount", "running_total")})
     )
 
 

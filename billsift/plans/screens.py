@@ -3,13 +3,14 @@
 import math
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billsift.functions.money import MONEY, exact, money_sum, reported
+from billsift.functions.amounts import shortest_text
+from billsift.functions.money import Money
 from billsift.operators.clipping import clipped_means
 from billsift.operators.fields import typed
-from billsift.operators.quantiles import medians
+from billsift.operators.quantiles import middle_values
 from billsift.operators.skew import Groups, Lookup, lookup_join
 from billsift.operators.staging import stage, stage_and_measure
 from billsift.schema import (
@@ -38,23 +39,33 @@ LEADING_DIGIT_SHARES = {digit: math.log10(1 + 1 / digit) for digit in range(1, 1
 def amount_outliers(invoices: DataFrame, factor: int = 5, min_rows: int = 10) -> DataFrame:
     """The invoices more than ``factor`` median deviations away from their vendor's median."""
     counts = _amount_counts(invoices)
-    vendors = Groups.of(counts, [VENDOR])
+    vendors, money = Groups.of(counts, [VENDOR]), Money.of(counts, "amount")
+    # A median is kept as the sum of the two middle values, so each doubles what it is taken of.
+    middle_sum = money.add("lower", "upper")
+
+    def twice_distance(amount: str) -> Column:
+        return money.distance(money.times(money.exact(amount), 2), "twice_median")
+
+    amounts = counts.withColumn("amount", money.sortable(money.exact("amount")))
     centres = Lookup(
-        medians(counts, vendors, "amount")
+        middle_values(amounts, vendors, "amount")
         .where(F.col("size") >= min_rows)
-        .select(VENDOR, F.col("median").cast(MONEY).alias("vendor_median")),
+        .select(VENDOR, middle_sum.alias("twice_median")),
         [VENDOR],
     )
-    centre, deviation = F.col("vendor_median"), F.col("median_deviation")
-    distances = centres.join(counts).withColumn("distance", F.abs(F.col("amount") - centre))
-    spreads = medians(distances, vendors, "distance").select(
-        VENDOR, F.col("median").cast(MONEY).alias("median_deviation")
+    distances = centres.join(counts).withColumn("distance", twice_distance("amount"))
+    spreads = middle_values(distances, vendors, "distance").select(
+        VENDOR, middle_sum.alias("four_deviations")
     )
-    rows = typed(invoices, NUMBER, VENDOR, TOTAL)
+    rows, limit = typed(invoices, NUMBER, VENDOR, TOTAL), money.times("four_deviations", factor)
     return (
         lookup_join(rows, centres.table.join(spreads, VENDOR), [VENDOR])
-        .where(F.abs(exact(TOTAL) - centre) > factor * deviation)
-        .select(*rows.columns, centre.cast("double"), deviation.cast("double"))
+        .where(money.exceeds(money.times(twice_distance(TOTAL), 2), limit))
+        .select(
+            *rows.columns,
+            money.mean("twice_median", F.lit(2)).alias("vendor_median"),
+            money.mean("four_deviations", F.lit(4)).alias("median_deviation"),
+        )
     )
 
 
@@ -87,7 +98,7 @@ def double_billing(invoices: DataFrame, max_gap_days: int = 7) -> DataFrame:
         .where(F.col("rows") > 1)
         .select(*charge, INVOICED, "first_date")
     )
-    repeats = F.col("invoice_count") - 1
+    repeats, money = F.col("invoice_count") - 1, Money.of(bills, TOTAL)
     return (
         lookup_join(bills, chained, [*charge, INVOICED])
         .groupBy(*charge, "first_date")
@@ -97,13 +108,13 @@ def double_billing(invoices: DataFrame, max_gap_days: int = 7) -> DataFrame:
             F.min(NUMBER).alias("first_invoiceno"),
         )
         .where(repeats > 0)
-        .withColumn("amount_at_risk", (exact(TOTAL) * repeats).cast("double"))
+        .withColumn("amount_at_risk", money.to_double(money.times(money.exact(TOTAL), repeats)))
     )
 
 
 def split_invoices(invoices: DataFrame, limit: float = 5000.0) -> DataFrame:
     """A vendor's same-day invoices to a department that reach the limit only together."""
-    purchase = [VENDOR, DEPARTMENT, INVOICED]
+    purchase, money = [VENDOR, DEPARTMENT, INVOICED], Money.of(invoices, TOTAL)
     return (
         typed(invoices, *purchase, NUMBER, TOTAL)
         .dropna()
@@ -113,7 +124,7 @@ def split_invoices(invoices: DataFrame, limit: float = 5000.0) -> DataFrame:
         .groupBy(*purchase)
         .agg(
             F.count("*").alias("invoice_count"),
-            reported(money_sum(exact(TOTAL))).alias("combined_total"),
+            money.reported(money.total(TOTAL)).alias("combined_total"),
         )
         .where(F.col("combined_total") >= limit)
         .withColumnRenamed(INVOICED, "invoice_date")
@@ -125,12 +136,13 @@ def returns_after_silence(invoices: DataFrame, silent_days: int = 365) -> DataFr
 
     The window runs over one row per vendor and day, which the calendar bounds for any vendor.
     """
+    money = Money.of(invoices, TOTAL)
     timeline = Window.partitionBy(VENDOR).orderBy("received_date")
     return (
         typed(invoices, VENDOR, RECEIVED, TOTAL)
         .dropna(subset=[VENDOR, RECEIVED])
         .groupBy(VENDOR, F.col(RECEIVED).alias("received_date"))
-        .agg(F.count("*").alias("row_count"), reported(money_sum(exact(TOTAL))).alias("billed"))
+        .agg(F.count("*").alias("row_count"), money.reported(money.total(TOTAL)).alias("billed"))
         .select(
             "*",
             F.datediff("received_date", F.lag("received_date").over(timeline)).alias("silent_days"),
@@ -142,7 +154,7 @@ def returns_after_silence(invoices: DataFrame, silent_days: int = 365) -> DataFr
 
 def leading_digit_fit(invoices: DataFrame, min_rows: int = 50) -> DataFrame:
     """How well each vendor's leading digits fit Benford's law, and the digit most in excess."""
-    leading = F.left(F.col(TOTAL).cast("string"), F.lit(1)).cast("int")
+    leading = F.left(shortest_text(F.col(TOTAL)), F.lit(1)).cast("int")
     tested = F.col("tested_rows")
     expected = {digit: share * tested for digit, share in LEADING_DIGIT_SHARES.items()}
     excess = {digit: F.col(f"digit_{digit}") - expected[digit] for digit in expected}
@@ -212,9 +224,9 @@ def failure_patterns(
 
 
 def _amount_counts(invoices: DataFrame) -> DataFrame:
-    """How often each vendor billed each exact ``amount``."""
+    """How often each vendor billed each ``amount``."""
     counts = typed(invoices, VENDOR, TOTAL).dropna().groupBy(VENDOR, TOTAL).count()
-    return stage(counts.select(VENDOR, exact(TOTAL).alias("amount"), "count"))
+    return stage(counts.withColumnRenamed(TOTAL, "amount"))
 
 
 def vendor_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

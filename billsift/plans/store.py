@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsift import storage
-from billsift.functions.money import exact, money_sum, reported
+from billsift.functions.money import Money
 from billsift.operators.fields import date_of, with_amounts
 from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage
@@ -153,13 +153,14 @@ def refresh_months(table: MonthlyTable, updates: DataFrame) -> DataFrame:
     """Refresh the table, and report each month's rows before and, as stored, afterwards."""
     before = table.refresh(updates)
     after = table.read().select(MONTH, TOTAL, F.lit(True).alias("stored"))
+    money = Money.of(after, TOTAL)
     return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(MONTH)
         .agg(
             F.max("rows_before").alias("rows_before"),
             F.count("stored").alias("rows_after"),
-            reported(money_sum(exact(TOTAL))).alias("total_after"),
+            money.reported(money.total(TOTAL)).alias("total_after"),
             F.max("touched").alias("touched"),
         )
     )

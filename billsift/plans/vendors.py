@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.functions.money import money_sum, reported, turnover_effect
+from billsift.functions.money import Money, turnover_effect
 from billsift.functions.text import fold
 from billsift.operators.components import connected_components, label_components
 from billsift.operators.fields import typed
 from billsift.operators.similarity import one_edit_links, similar_pairs
-from billsift.operators.skew import Lookup
+from billsift.operators.skew import Lookup, tiled_join
 from billsift.operators.staging import stage
 from billsift.schema import ORDER, STATUS, TOTAL, VENDOR
 from billsift.sources.tables import read_invoices
@@ -20,11 +20,12 @@ def name_clusters(invoices: DataFrame, min_length: int = 10) -> DataFrame:
     Names are linked if they fold to the same letters and digits, or if both have ``min_length`` of
     those and are one edit apart. A cluster is everything connected through links.
     """
+    money = Money.of(invoices, TOTAL)
     names = stage(
         typed(invoices, VENDOR, STATUS, TOTAL)
         .where(F.col(VENDOR).isNotNull())
         .groupBy(VENDOR)
-        .agg(F.count("*").alias("rows"), money_sum(turnover_effect()).alias("turnover"))
+        .agg(F.count("*").alias("rows"), money.total(turnover_effect()).alias("turnover"))
         .withColumns({"text": fold(VENDOR), "name_id": F.monotonically_increasing_id()})
     )
     forms = Lookup(_folded_forms(names), ["text"])
@@ -34,7 +35,7 @@ def name_clusters(invoices: DataFrame, min_length: int = 10) -> DataFrame:
     clusters = members.groupBy("cluster").agg(
         commonest_name().alias("canonical_name"),
         F.count("*").alias("cluster_names"),
-        reported(F.sum("turnover")).alias("cluster_turnover"),
+        money.reported(money.sum("turnover")).alias("cluster_turnover"),
     )
     figures = Lookup(clusters, ["cluster"], group_sizes="cluster_names")
     return figures.join(members.select(VENDOR, "cluster")).drop("cluster")
@@ -57,7 +58,7 @@ def look_alike_names(invoices: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = similar_pairs(forms, threshold).union(forms.select("text", "text", F.lit(1.0)))
     for side in ("a", "b"):
         spellings = names.select("text", VENDOR).toDF(f"text_{side}", side)
-        pairs = pairs.join(spellings, f"text_{side}")
+        pairs = tiled_join(stage(pairs), spellings, f"text_{side}")
     once = (F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b"))
     return pairs.where(once).select(
         F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "similarity"

@@ -65,7 +65,9 @@ TURNOVER_STATUSES = (PAID_IN_FULL, *FAILED_STATUSES)
 REFUSED_STATUSES = (REJECTED, CANCELLED)
 CLOSED_STATUSES = (PAID_IN_FULL, *REFUSED_STATUSES)
 WAITING_STATUSES = (OPEN, "On Hold", EXCEPTION)
-APPROVED_STATUSES = ("Approved", "Partially Paid", PAID_IN_FULL)
+PAYABLE_STATUSES = ("Approved", "Partially Paid")
+PENDING_STATUSES = (*WAITING_STATUSES, *PAYABLE_STATUSES)
+APPROVED_STATUSES = (*PAYABLE_STATUSES, PAID_IN_FULL)
 DECIDED_STATUSES = (*APPROVED_STATUSES, *REFUSED_STATUSES)
 
 EXPORT_SCHEMA = StructType([StructField(name, StringType()) for name in FIELDS])

@@ -16,7 +16,7 @@ from billsift import storage
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_SWAPPING = "_swapping"
+_SWAPPING, _AUTHOR = "_swapping", "_written_by"
 
 
 @contextmanager
@@ -24,21 +24,35 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new path to write to, which takes the place of ``path`` if the block succeeds."""
     incoming = _beside(path, "_incoming")
     yield incoming
+    retire(spark, path)
+    storage.move(spark, incoming, path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Move a folder, if it exists, out of the way of its successor."""
     if storage.exists(spark, path):
         storage.move(spark, path, _beside(path, "_previous"))
-    storage.move(spark, incoming, path)
 
 
-def replace_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_folder(
+    rows: DataFrame, path: str, partition_by: str | None = None, author: str | None = None
+) -> DataFrame:
     """Make the rows the whole content of a folder, and return them as stored.
 
-    The rows may themselves be read from that folder.
+    The rows may themselves be read from that folder. An ``author`` is stored along with them.
     """
     with replacing(rows.sparkSession, path) as incoming:
         _write(rows, incoming, partition_by)
+        if author:
+            storage.make_folder(rows.sparkSession, storage.join(incoming, _AUTHOR, author))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def author_of(spark: SparkSession, path: str) -> str | None:
+    """The author that was stored with a folder's present content."""
+    return next(iter(storage.children(spark, storage.join(path, _AUTHOR))), None)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, column: str, values: Iterable[str | None]
 ) -> None:
@@ -100,6 +114,11 @@ class AppendLog:
         """Add the rows, unless this batch is there already."""
         write_once(rows.select(*self.schema.names), storage.join(self.path, f"batch={batch}"))
 
+    def batches(self) -> list[str]:
+        """The names of the batches added so far."""
+        names = storage.children(self.spark, self.path)
+        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
+
     def read(self, batch: int | str | None = None) -> DataFrame:
         """All rows added so far, or those of one batch."""
         path = self.path if batch is None else storage.join(self.path, f"batch={batch}")

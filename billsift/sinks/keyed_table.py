@@ -5,33 +5,37 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from billsift import settings, storage
+from billsift import storage
+from billsift.functions.money import Money
 from billsift.operators.latest import latest_per_key
 from billsift.operators.skew import join_on_keys
 from billsift.operators.staging import stage
 from billsift.schema import FIELDS, INVOICE_SCHEMA, NUMBER
 from billsift.sinks.fan_out import fan_out
 from billsift.sinks.folders import AppendLog, no_rows, write_once
+from billsift.sinks.preflight import Sink
 
 COMMIT = "commit"
 
 # Above this share of a table's size, picking out the changed keys costs more than merging them all.
 _SMALL_SHARE = 0.1
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _SNAPSHOT, _HISTORY = "changes", "snapshot", "history"
 _COMMIT_FOLDER = re.compile(rf"(\d+)\.({_CHANGES}|{_SNAPSHOT})")
 
 
 class _Commit(NamedTuple):
     number: int
     kind: str
+    area: str = ""
 
 
-class UpsertTarget(Protocol):
+class UpsertTarget(Sink, Protocol):
     """Anything that invoices can be upserted into."""
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
@@ -43,7 +47,8 @@ class KeyedTable:
 
     Each write is a numbered commit that appears in a single rename, so a stopped write leaves the
     earlier table readable. An upsert stores only its own rows; readers lay them over the last
-    snapshot, and a new snapshot is taken after ``max_changes`` upserts.
+    snapshot, and a new snapshot is taken after ``max_changes`` upserts. Commits from before the
+    last two snapshots move to ``history``, so the folder that readers list stays short.
 
     Of several rows with one key, the greatest in ``newest_by`` stands, then the one written last.
     """
@@ -61,6 +66,15 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.newest_by, self.max_changes = list(keys), list(newest_by), max_changes
 
+    def exists(self) -> bool:
+        """Whether the table has been created or written to."""
+        return storage.exists(self.spark, self.path)
+
+    def create(self) -> "KeyedTable":
+        """Create the table, without rows, unless it exists."""
+        storage.make_folder(self.spark, self.path)
+        return self
+
     def seed(self, rows: DataFrame) -> "KeyedTable":
         """Start a table that has no commits yet from rows with unique keys, as commit 0."""
         if not self._commits():
@@ -76,27 +90,24 @@ class KeyedTable:
         self._change(latest_per_key(self._shaped(rows), self.keys, self.newest_by), commit)
 
     def increment(self, deltas: DataFrame, commit: int) -> None:
-        """Add rows, any number per key, to a table whose other columns are all sums."""
-        is_delta = F.col(COMMIT).isNull()
+        """Add rows, any number per key, to a table whose other columns are all sums.
+
+        A text column holds an exact sum of money, as ``Money.text`` or ``shortest_text`` write it.
+        """
+        sums = {field.name: field.dataType for field in self.schema if field.name not in self.keys}
+        amounts = [name for name, kind in sums.items() if kind == StringType()]
+        deltas = self._shaped(deltas)
+        terms = self.find(deltas, before=commit).unionByName(deltas)
+        if amounts:
+            terms = stage(terms)
+            money = Money.of(terms, *amounts)
 
         def new_sum(name: str) -> Column:
-            stored, added = F.max_by(name, COMMIT), F.sum(F.when(is_delta, F.col(name)))
-            added = added.cast(self.schema[name].dataType)
-            return (F.coalesce(stored, F.lit(0)) + F.coalesce(added, F.lit(0))).alias(name)
-
-        layers, deltas = self._layers(commit), self._shaped(deltas)
-        earlier = self._read(layers)
-        if self._bytes(layers) > settings.broadcast_bytes(self.spark):
-            # A large table is cut down to the keys of the batch rather than shuffled whole.
-            deltas = stage(deltas)
-            earlier = self._matching(earlier, deltas, "left_semi")
-        sums = (new_sum(name) for name in self.schema.names if name not in self.keys)
-        totals = (
-            earlier.unionByName(deltas, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.bool_or(is_delta).alias("_touched"), *sums)
-        )
-        self._change(totals.where("_touched"), commit)
+            if name in amounts:
+                return money.text(money.sum(money.parse(name))).alias(name)
+            return F.coalesce(F.sum(name), F.lit(0)).alias(name)
+
+        self._change(terms.groupBy(*self.keys).agg(*map(new_sum, sums)), commit)
 
     def delete(self, doomed: DataFrame) -> None:
         """Remove the rows whose keys occur in ``doomed``."""
@@ -106,6 +117,11 @@ class KeyedTable:
     def compact(self) -> None:
         """Take a snapshot, so that reading the table needs no merge."""
         self._write(self.read(), _Commit(self.last_commit(), _SNAPSHOT))
+        commits = self._commits()
+        snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+        for commit in commits[: max(snapshots[:-1], default=0)]:
+            archived = commit._replace(area=_HISTORY)
+            storage.move(self.spark, self._folder(commit), self._folder(archived))
 
     def last_commit(self) -> int:
         """The number of the latest commit; 0 if there has been no upsert or delete."""
@@ -137,7 +153,8 @@ class KeyedTable:
 
     def changes(self) -> DataFrame:
         """The rows that every upsert and increment wrote, each with its ``commit``."""
-        return self._read([commit for commit in self._commits() if commit.kind == _CHANGES])
+        commits = self._commits(_HISTORY) + self._commits()
+        return self._read([commit for commit in commits if commit.kind == _CHANGES])
 
     def effect_of(self, commit: int) -> DataFrame:
         """For each key in an upsert, its row ``before`` (null if new) and ``after``, as structs."""
@@ -186,7 +203,7 @@ class KeyedTable:
         return sum(storage.size(self.spark, self._folder(commit)) for commit in commits)
 
     def _folder(self, commit: _Commit) -> str:
-        return storage.join(self.path, f"{commit.number:08d}.{commit.kind}")
+        return storage.join(self.path, commit.area, f"{commit.number:08d}.{commit.kind}")
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         return latest_per_key(stored, self.keys, [*self.newest_by, COMMIT])
@@ -203,33 +220,58 @@ class KeyedTable:
 
     def _layers(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table: its last snapshot, if any, and all after that."""
-        commits = [commit for commit in self._commits() if before is None or commit.number < before]
+        commits = self._commits()
+        if before is not None:
+            if commits and before <= commits[0].number:
+                commits = self._commits(_HISTORY)
+            commits = [commit for commit in commits if commit.number < before]
         snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _commits(self) -> list[_Commit]:
-        """All commits in order; a snapshot sorts after the changes that share its number."""
-        found = (_COMMIT_FOLDER.fullmatch(name) for name in storage.children(self.spark, self.path))
-        return sorted(_Commit(int(match[1]), match[2]) for match in found if match)
+    def _commits(self, area: str = "") -> list[_Commit]:
+        """The commits in order; a snapshot sorts after the changes that share its number."""
+        names = storage.children(self.spark, storage.join(self.path, area))
+        found = filter(None, map(_COMMIT_FOLDER.fullmatch, names))
+        return sorted(_Commit(int(match[1]), match[2], area) for match in found)
 
 
 @dataclass(frozen=True)
 class CassandraTable:
     """A Cassandra table keyed by invoice number, in which an insert replaces the row.
 
-    Needs the Spark Cassandra connector on the class path.
+    Needs the Spark Cassandra connector on the class path. Connection settings that are not given
+    come from Spark's configuration.
     """
 
+    spark: SparkSession
     keyspace: str
     table: str = "invoices"
+    contact_points: str | None = None
+    port: int | None = None
+    data_centre: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     source: str = "org.apache.spark.sql.cassandra"
 
+    def exists(self) -> bool:
+        """Whether the connector finds the table. A cluster that cannot be reached is an error."""
+        try:
+            self.spark.read.format(self.source).options(**self._connection()).load()
+        except AnalysisException:
+            return False
+        return True
+
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Write one row per number, so that the survivor never depends on task timing."""
-        winners = latest_per_key(rows.select(*FIELDS), [NUMBER])
-        writer = winners.write.format(self.source).mode("append").options(**self.options)
-        writer.save(keyspace=self.keyspace, table=self.table)
+        self.insert(latest_per_key(rows.select(*FIELDS), [NUMBER]), self._connection())
+
+    def insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        """Hand rows to the connector."""
+        rows.write.format(self.source).mode("append").options(**options).save()
+
+    def _connection(self) -> dict[str, str]:
+        settings = {"host": self.contact_points, "port": self.port, "localDC": self.data_centre}
+        given = {f"spark.cassandra.connection.{name}": str(v) for name, v in settings.items() if v}
+        return {**self.options, **given, "keyspace": self.keyspace, "table": self.table}
 
 
 def upsert_invoices(

@@ -1,6 +1,7 @@
 """Publishing rows as keyed text messages, from the executors, to Kafka or to a folder."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -10,19 +11,18 @@ from pyspark.sql import functions as F
 from billsift import storage
 from billsift.functions.payloads import render_payload
 from billsift.sinks.folders import AppendLog
+from billsift.sinks.preflight import Sink, require_sinks
 
 DEFAULT_TOPIC = "invoices"
 
 _TOPICS = "topics"
 
 
-class MissingTopicError(LookupError):
-    """The topic has not been created."""
-
-
-class Topic(Protocol):
+class Topic(Sink, Protocol):
     """Anything that messages can be published to."""
 
+    name: str
+
     def publish(self, messages: DataFrame, batch: int | str) -> None:
         """Send the rows of ``to_messages``, and return only when all are accepted."""
 
@@ -66,10 +66,13 @@ class FolderTopic:
         storage.make_folder(self.spark, self._log.path)
         return self
 
+    def exists(self) -> bool:
+        """Whether the topic has been created."""
+        return storage.exists(self.spark, self._log.path)
+
     def publish(self, messages: DataFrame, batch: int | str) -> None:
         """Add the messages, unless this batch was published before."""
-        if not storage.exists(self.spark, self._log.path):
-            raise MissingTopicError(f"topic {self.name} does not exist at {self._log.path}")
+        require_sinks({self.name: self})
         self._log.append(messages.withColumn("topic", F.lit(self.name)), batch)
 
     def read(self) -> DataFrame:
@@ -81,17 +84,23 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Delivery is at least once. A failed send fails the job, as does a topic that is missing and
-    that the broker will not create. The finding travels as a message header.
+    Delivery is at least once. A failed send fails the job, and so does a missing topic, even on a
+    broker that would create it. The finding travels as a message header.
     """
 
+    spark: SparkSession
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
     source: str = "kafka"
 
+    def exists(self) -> bool:
+        """Whether the broker has the topic."""
+        return self.name in self.list_topics()
+
     def publish(self, messages: DataFrame, batch: int | str) -> None:
         """Send the messages and wait until all replicas have them."""
+        require_sinks({self.name: self})
         header = F.struct(
             F.lit("finding").alias("key"), F.col("finding").cast("binary").alias("value")
         )
@@ -100,6 +109,22 @@ class KafkaTopic:
             F.col("payload").alias("value"),
             F.array(header).alias("headers"),
         )
-        connection = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all"}
-        writer = records.write.format(self.source).mode("append")
-        writer.options(**{**connection, **self.options}).save(topic=self.name)
+        self.send(records, {"kafka.acks": "all", **self._connection(), "topic": self.name})
+
+    def list_topics(self) -> set[str]:
+        """All topics of the broker. Asking for a single one could make the broker create it."""
+        settings = {
+            name.removeprefix("kafka."): value
+            for name, value in self._connection().items()
+            if name.startswith("kafka.")
+        }
+        client = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(client.create(settings)) as admin:
+            return set(admin.listTopics().names().get().toArray())
+
+    def send(self, records: DataFrame, options: Mapping[str, str]) -> None:
+        """Hand records to the connector."""
+        records.write.format(self.source).mode("append").options(**options).save()
+
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsift.functions.amounts import shortest_text
 from billsift.functions.dates import is_late
 from billsift.functions.hashing import name_based_uuid
-from billsift.functions.money import MONEY, exact, mean, mean_floor, or_zero
+from billsift.functions.money import Money
 from billsift.functions.payloads import render_payload
 from billsift.operators.fields import typed
 from billsift.operators.ordering import position, running_sum, scan_groups
 from billsift.operators.skew import Groups, Lookup, lookup_join
+from billsift.operators.staging import stage
 from billsift.plans.flags import ABOVE_AVERAGE, LATE, vendor_means
 from billsift.schema import INVOICED, NUMBER, RECEIVED, TOTAL, VENDOR
 from billsift.sinks.fan_out import fan_out
@@ -71,7 +73,7 @@ class AboveAverageAlerts(UpdateJob):
         self.topic = topic or FolderTopic(self.spark, self.out_dir, ALERT_TOPIC).create()
         columns = f"{_VERSION_COLUMNS}, vendor_mean double"
         self.alerts = AppendLog(self.spark, self.path("alerts"), columns)
-        means = vendor_means(export).select(VENDOR, "mean_total", "threshold")
+        means = vendor_means(export).select(VENDOR, "mean_total", "priced_rows", "billed")
         self.means = Lookup(means.withColumnRenamed("mean_total", "vendor_mean"), [VENDOR])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -79,7 +81,9 @@ class AboveAverageAlerts(UpdateJob):
 
     def write_batch(self, rows: DataFrame, commit: int) -> None:
         judged = self.means.join(typed(rows, *rows.columns))
-        self.alerts.append(judged.where(exact(TOTAL) > F.col("threshold")), commit)
+        money = Money.of(judged, TOTAL, "billed")
+        is_above = money.exceeds_mean(money.exact(TOTAL), money.parse("billed"), "priced_rows")
+        self.alerts.append(judged.where(is_above), commit)
         messages = _alert_messages(self.alerts.read(commit), ABOVE_AVERAGE, "AboveAverage")
         self.topic.publish(messages, commit)
 
@@ -102,7 +106,7 @@ class RunningAverageAlerts(StreamJob):
         super().__init__(spark, out_dir)
         columns = f"{_VERSION_COLUMNS}, prior_invoices long, prior_mean double"
         self.alerts = AppendLog(spark, self.path("alerts"), columns)
-        figures = f"{VENDOR} string, invoices long, billed {MONEY}"
+        figures = f"{VENDOR} string, invoices long, billed string"
         self.vendors = KeyedTable(spark, self.path("vendor_figures"), figures, [VENDOR])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -114,10 +118,9 @@ class RunningAverageAlerts(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, commit: int) -> None:
-        priced = rows.withColumn("amount", exact(TOTAL))
-        added = priced.select(VENDOR, F.lit(1).alias("invoices"), F.col("amount").alias("billed"))
+        added = rows.withColumns({"invoices": F.lit(1), "billed": shortest_text(F.col(TOTAL))})
         writes = {
-            "alerts": lambda: self.alerts.append(self._above_running_mean(priced, commit), commit),
+            "alerts": lambda: self.alerts.append(self._above_running_mean(rows, commit), commit),
             "vendor_figures": lambda: self.vendors.increment(added, commit),
         }
         fan_out(self.spark, writes)
@@ -125,20 +128,20 @@ class RunningAverageAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _above_running_mean(self, priced: DataFrame, commit: int) -> DataFrame:
+    def _above_running_mean(self, rows: DataFrame, commit: int) -> DataFrame:
+        rows = stage(lookup_join(rows, self.vendors.find(rows, before=commit), [VENDOR], "left"))
+        money = Money.of(rows, TOTAL, "billed")
         scanned = scan_groups(
-            priced,
-            Groups.of(priced, [VENDOR]),
+            rows.withColumn("amount", money.exact(TOTAL)),
+            Groups.of(rows, [VENDOR]),
             ["update_id"],
             place=position(),
-            reached=running_sum("amount", MONEY),
+            reached=running_sum("amount", money),
         )
-        count = or_zero("invoices") + F.col("place") - 1
-        total = or_zero("billed") + F.col("reached") - F.col("amount")
-        return (
-            lookup_join(scanned, self.vendors.find(priced, before=commit), [VENDOR], "left")
-            .where(F.col("amount") > mean_floor(total, count))
-            .withColumns({"prior_invoices": count, "prior_mean": mean(total, count)})
+        count = F.coalesce("invoices", F.lit(0)) + F.col("place") - 1
+        total = money.add(money.or_zero(money.parse("billed")), money.subtract("reached", "amount"))
+        return scanned.where(money.exceeds_mean("amount", total, count)).withColumns(
+            {"prior_invoices": count, "prior_mean": money.mean(total, count)}
         )
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsift.functions.money import exact, money_sum, reported
+from billsift.functions.money import Money
 from billsift.operators.fields import with_amounts
-from billsift.operators.latest import latest_per_key
-from billsift.operators.staging import stage
+from billsift.operators.keyed_state import first_occurrences
 from billsift.plans.intake import REFUSED_FILES, Exports
-from billsift.plans.messages import SEND_ORDER, parse_messages
+from billsift.plans.messages import SEND_ORDER, parse_messages, unreadable_messages
 from billsift.plans.store import versioned_table
 from billsift.schema import (
     INVOICE_COLUMNS,
@@ -59,8 +58,10 @@ class CsvIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The stored rows and their total, per file."""
-        total = reported(money_sum(exact(TOTAL))).alias("total")
-        return self.invoices.read().groupBy("file_id").agg(F.count("*").alias("rows_loaded"), total)
+        invoices = self.invoices.read()
+        money = Money.of(invoices, TOTAL)
+        total = money.reported(money.total(TOTAL)).alias("total")
+        return invoices.groupBy("file_id").agg(F.count("*").alias("rows_loaded"), total)
 
 
 class KeyedUpsert(StreamJob):
@@ -80,13 +81,16 @@ class KeyedUpsert(StreamJob):
 class TopicConsumer(StreamJob):
     """Keeps each invoice as its latest message has it, with the number of times it was sent.
 
-    A retry carries the key of the first attempt and is no further send.
+    A retry carries the key of the first attempt and is no further send. The keys seen and the
+    latest messages are kept in Spark's state store, so a batch reads no stored table.
     """
 
+    output_mode = "update"
+    stateful = True
+
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
         self.dead_letters = AppendLog(spark, self.path("dead_letters"), MESSAGE_LOG_SCHEMA)
-        self.seen = AppendLog(spark, self.path("seen_keys"), f"{NUMBER} string, message_key string")
         self.invoices = KeyedTable(
             spark,
             self.path("current_invoices"),
@@ -94,39 +98,31 @@ class TopicConsumer(StreamJob):
             f"{TOTAL} double, {PAID} double, partition_id long, log_offset long",
         )
 
-    def write_batch(self, rows: DataFrame, commit: int) -> None:
-        unreadable = ~F.col("valid")
-        parsed = stage(
-            parse_messages(rows)
-            .withColumn("payload", F.when(unreadable, F.col("payload")))
-            .select(*MESSAGE_LOG_SCHEMA.names, "valid", NUMBER, VENDOR, STATUS, TOTAL, PAID)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        messages = parse_messages(stream).dropna(subset=[NUMBER])
+        new_keys = first_occurrences(messages.select(NUMBER, "message_key").dropna())
+        content = F.struct(*SEND_ORDER, VENDOR, STATUS, TOTAL, PAID).alias("content")
+        changed = (
+            messages.select(NUMBER, F.isnull("message_key").cast("long").alias("sends"), content)
+            .unionByName(new_keys.select(NUMBER, F.lit(1).alias("sends")), allowMissingColumns=True)
+            .groupBy(NUMBER)
+            .agg(F.sum("sends").alias("sends"), F.max("content").alias("content"))
         )
+        unreadable = unreadable_messages(stream).select(F.struct("*").alias("unreadable"))
+        return changed.unionByName(unreadable, allowMissingColumns=True)
+
+    def write_batch(self, rows: DataFrame, commit: int) -> None:
+        unreadable = rows.where(F.isnull(NUMBER)).select("unreadable.*")
+        changed = rows.dropna(subset=[NUMBER]).select(NUMBER, "sends", "content.*")
         writes = {
-            "dead_letters": lambda: self.dead_letters.append(parsed.where(unreadable), commit),
-            "current_invoices": lambda: self._apply(parsed.dropna(subset=[NUMBER]), commit),
+            "dead_letters": lambda: self.dead_letters.append(unreadable, commit),
+            "current_invoices": lambda: self.invoices.upsert(changed, commit),
         }
         fan_out(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.invoices.read().drop("partition_id", "log_offset")
 
-    def _apply(self, messages: DataFrame, commit: int) -> None:
-        send = [NUMBER, "message_key"]
-        keys = messages.select(*send).dropna().distinct()
-        # Cutting the history down to this batch's keys first spares it a shuffle.
-        known = self.seen.read().join(keys, send, "left_semi")
-        self.seen.append(keys.join(known, send, "left_anti"), commit)
-
-        keyless = messages.withColumn("sends", F.col("message_key").isNull().cast("long"))
-        new_keys = self.seen.read(commit).select(NUMBER, F.lit(1).alias("sends"))
-        together = (
-            self.invoices.find(messages, before=commit)
-            .unionByName(keyless.select(*self.invoices.schema.names))
-            .unionByName(new_keys, allowMissingColumns=True)
-        )
-        latest = latest_per_key(together, [NUMBER], SEND_ORDER, all_sends=F.sum("sends"))
-        self.invoices.upsert(latest.withColumn("sends", F.col("all_sends")), commit)
-
 
 def stream_keyed_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsift.sinks.folders import AppendLog
 from billsift.streaming.job import StreamJob
 
 # What identifies an update. Repeated deliveries are equal in these and all other columns.
 DELIVERY = ("update_id", "arrived_at")
 
+_IS_NEW = "_is_new"
+
 
 class UpdateJob(StreamJob):
     """A job on the feed of invoice versions that must not count a repeated delivery.
 
     By default it remembers every ``update_id``, which is exact for any order of delivery. Where
     first deliveries are known to be at most ``max_disorder`` (such as ``"2 days"``) out of
-    ``arrived_at`` order, saying so lets Spark forget older ids and keeps the state bounded.
+    ``arrived_at`` order, saying so lets Spark forget older ids and keeps the state bounded. A
+    delivery that then comes too late to be told from a repeat is stored in ``too_late``.
     """
 
     output_mode = "update"
@@ -31,9 +35,19 @@ class UpdateJob(StreamJob):
     def each_once(self, updates: DataFrame, *columns: str) -> DataFrame:
         """The first delivery of each update, with ``update_id``, ``arrived_at`` and the columns."""
         narrow = updates.select(*DELIVERY, *columns)
-        if self.max_disorder:
-            narrow = narrow.withWatermark("arrived_at", self.max_disorder)
-        return first_seen(narrow, narrow.columns)
+        if not self.max_disorder:
+            return first_seen(narrow, narrow.columns)
+        judged = _mark_new(narrow.withWatermark("arrived_at", self.max_disorder), narrow.columns)
+        # All deliveries pass by as well, since the watermark drops late ones without a trace.
+        return judged.unionByName(narrow, allowMissingColumns=True)
+
+    def accept(self, rows: DataFrame, commit: int) -> DataFrame:
+        if not self.max_disorder:
+            return rows
+        delivered = rows.where(F.isnull(_IS_NEW)).drop(_IS_NEW).distinct()
+        too_late = delivered.join(rows.where(F.isnotnull(_IS_NEW)), "update_id", "left_anti")
+        AppendLog(self.spark, self.path("too_late"), too_late.schema).append(too_late, commit)
+        return rows.where(_IS_NEW).drop(_IS_NEW)
 
 
 def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -42,11 +56,10 @@ def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     Unlike ``dropDuplicates``, this reduces a frequent key before the shuffle. In a stream the
     current time is that of the batch, so a key is new while it has seen only one such time.
     """
+    return _mark_new(stream, keys, *aggregates).where(_IS_NEW).drop(_IS_NEW)
+
+
+def _mark_new(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(is_new.alias("_is_new"), *aggregates)
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new.alias(_IS_NEW), *aggregates)

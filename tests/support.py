@@ -130,6 +130,23 @@ def connected_sets(nodes, links):
     return sets
 
 
+def rows_read(spark, action):
+    """How many rows the tasks of an action read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    last_before = stages().next().stageId()
+    action()
+    newest_first, total = stages(), 0
+    while (stage := newest_first.next()).stageId() > last_before:
+        total += stage.inputRecords()
+    return total
+
+
 @contextmanager
 def session_settings(spark, values):
     """Apply session settings for the length of a block."""

@@ -24,8 +24,23 @@ def test_credit_goes_to_the_oldest_open_invoices_of_its_own_vendor(spark):
     assert_same_rows(
         payables.apply_credits(table(spark, rows)),
         [
-            ("A", "older", date(2024, 1, 1), 50.0, 50.0, 0.0),
-            ("A", "newer", date(2024, 2, 1), 100.0, 20.0, 80.0),
+            ("A", "older", date(2024, 1, 1), 50.0, 50.0, 0.0, None),
+            ("A", "newer", date(2024, 2, 1), 100.0, 20.0, 80.0, None),
+        ],
+    )
+
+
+def test_all_credit_is_either_applied_or_reported_as_unused(spark):
+    totals = [(None, "-5"), ("I1", "100"), ("I1", "-20"), ("N/A", "-40"), ("N/A", "-10")]
+    rows = [invoice(number, "A", total, "Open") for number, total in totals]
+    rows += [invoice("C", "B", "-30"), invoice(None, "B", "12"), invoice("C", "C", "-1")]
+    assert_same_rows(
+        payables.apply_credits(table(spark, rows)).drop("invoice_date"),
+        [
+            ("A", "I1", 100.0, 75.0, 25.0, None),
+            ("B", None, 12.0, 12.0, 0.0, None),
+            ("B", None, None, None, None, 18.0),
+            ("C", None, None, None, None, 1.0),
         ],
     )
 
@@ -50,8 +65,32 @@ def test_only_edits_of_substance_after_an_approval_are_reported(spark):
     assert_same_rows(
         lifecycle.late_edits(table(spark, rows, UPDATE_SCHEMA)),
         [
-            ("I1", hour(3), 3, "Approved", "invoicevendorname", "ACME, LTD.", "Other Ltd"),
-            ("I1", hour(3), 3, "Approved", "invoicetotal", "1.0e2", "900"),
+            ("I1", hour(3), 3, "Approved", "invoicevendorname", "ACME, LTD.", "Other Ltd", "edit"),
+            ("I1", hour(3), 3, "Approved", "invoicetotal", "1.0e2", "900", "edit"),
+        ],
+    )
+
+
+def test_gaps_hide_no_edit_and_harmless_ones_are_labelled(spark):
+    histories = {
+        "gap in total": [("A", total, "Approved") for total in ("100", None, "900")],
+        "gap in status": [("A", "1", "Approved"), ("A", "1", None), ("A", "2", None)],
+        "accounting": [("A", "100", "Approved"), ("A", "$100.00", None), ("A", "9,000.00", None)],
+        "typo": [("Harbour Paper Ltd", "1", "Approved"), ("Harbor Paper", "1", None)],
+        "N/A": [("A", "1", "Open"), ("B", "2", "Open"), ("C", "3", "Approved"), ("D", "4", "Open")],
+    }
+    versions = [(number, *version) for number, history in histories.items() for version in history]
+    rows = [update(n, n, n, *version) for n, version in enumerate(versions)] * 15
+    edits = lifecycle.late_edits(table(spark, rows, UPDATE_SCHEMA))
+    assert_same_rows(
+        edits.select("invoiceno", "old_value", "new_value", "kind"),
+        [
+            ("gap in total", "100", "900", "edit"),
+            ("gap in status", "1", "2", "edit"),
+            ("accounting", "$100.00", "9,000.00", "edit"),
+            ("typo", "Harbour Paper Ltd", "Harbor Paper", "respelling"),
+            ("N/A", "C", "D", "shared_number"),
+            ("N/A", "3", "4", "shared_number"),
         ],
     )
 

@@ -11,13 +11,16 @@ from billsift.operators.fields import SchemaError
 from billsift.plans import flags
 from billsift.plans.batch_run import (
     BatchRun,
+    CannotResume,
     delivery_counts,
     flagged_invoices_publish,
     output_summary,
 )
 from billsift.plans.messages import parse_messages
 from billsift.sinks.fan_out import SinkError
-from billsift.sinks.topics import FolderTopic, MissingTopicError, to_messages
+from billsift.sinks.keyed_table import KeyedTable
+from billsift.sinks.preflight import MissingSinkError
+from billsift.sinks.topics import FolderTopic, to_messages
 from tests.support import assert_same_rows, csv_line, invoice, payload_of, run_sql, table
 
 COLUMNS = [name.title() for name in schema.FIELDS] + ["Extra"]
@@ -59,6 +62,9 @@ class Interrupted:
         self.sink, self.calls_left, self.after_writing = sink, failing_call, after_writing
 
     def __getattr__(self, method):
+        if method not in ("publish", "upsert"):
+            return getattr(self.sink, method)
+
         def call(*arguments):
             self.calls_left -= 1
             if self.calls_left or self.after_writing:
@@ -129,15 +135,38 @@ def test_a_missing_column_fails_the_load(spark, tmp_path):
     assert not (tmp_path / "invoices.parquet").exists()
 
 
-def test_a_missing_topic_fails_the_run_by_name(spark, tmp_path):
-    run = BatchRun(spark, write_export(tmp_path), topic=FolderTopic(spark, str(tmp_path), "absent"))
-    with pytest.raises(SinkError, match="above_average.topic"):
+def test_missing_sinks_fail_the_run_by_name_before_anything_is_written(spark, tmp_path):
+    absent, audit = (FolderTopic(spark, str(tmp_path), name) for name in ("absent", "audit"))
+    keyed = KeyedTable(spark, str(tmp_path / "table"))
+    run = BatchRun(spark, write_export(tmp_path), absent, keyed, required_topics=[audit])
+    with pytest.raises(MissingSinkError, match="absent, audit, keyed_table"):
         run.run()
+    assert [path.name for path in tmp_path.iterdir()] == ["invoices.csv"]
+
+
+@pytest.mark.parametrize("fails_at_load", [False, True])
+def test_a_run_is_not_resumed_on_the_folders_of_a_later_one(spark, tmp_path, fails_at_load):
+    first = BatchRun(spark, write_export(tmp_path, columns=COLUMNS[fails_at_load:]))
+    first.table = Interrupted(first.table, 1, after_writing=False)
+    with pytest.raises((SchemaError, SinkError)):
+        first.run()
+    later = BatchRun(spark, write_export(tmp_path, INVOICES[:3]))
+    later.run()
+    sent = later.topic.read().count()
+
+    with pytest.raises(CannotResume, match=first.run_id):
+        BatchRun(spark, str(tmp_path), run_id=first.run_id).run()
+    assert later.topic.read().count() == sent
+
+
+def test_an_unknown_run_id_starts_nothing(spark, tmp_path):
+    with pytest.raises(CannotResume, match="mistyped"):
+        BatchRun(spark, write_export(tmp_path), run_id="mistyped")
 
 
 def test_only_the_first_publication_in_a_folder_creates_a_topic(spark, awkward_dir, tmp_path):
     flagged_invoices_publish(spark, awkward_dir, str(tmp_path), topic="flagged")
-    with pytest.raises(MissingTopicError, match="flaged"):
+    with pytest.raises(MissingSinkError, match="flaged"):
         flagged_invoices_publish(spark, awkward_dir, str(tmp_path), topic="flaged")
 
 
@@ -162,6 +191,7 @@ def test_every_finding_is_published_once_under_its_own_key(spark, awkward_dir):
 
 def test_amounts_print_as_shortest_doubles_and_read_back(spark):
     printed = {100.0: "100.0", 9999999.99: "9999999.99", 1.25e7: "1.25E7", -0.0005: "-5.0E-4"}
+    printed[2e23] = "2.0E23"
     invoices = [invoice("I", "a, b=(c)\n", total) for total in printed]
     rows = table(spark, invoices, schema.INVOICE_SCHEMA)
     messages = to_messages(rows, rows.invoiceno)

@@ -8,6 +8,8 @@ from billsift.catalog import jobs
 from billsift.cli import main
 from billsift.plans import screens
 from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
+from billsift.sinks.keyed_table import CassandraTable
+from billsift.sinks.preflight import MissingSinkError
 from tests.support import (
     HEADER,
     assert_same_rows,
@@ -40,6 +42,28 @@ def test_a_run_and_then_one_analysis_alone(spark, export_dir, capsys):
     assert "|1|Acme|10.00|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_connection_settings_reach_the_writer_of_the_keyed_table(export_dir, monkeypatch):
+    # The connector is replaced, and the addresses are made up for the test.
+    received = []
+    monkeypatch.setattr(CassandraTable, "exists", lambda table: True)
+    monkeypatch.setattr(CassandraTable, "insert", lambda _, rows, options: received.append(options))
+    settings = "--cassandra=ledger --contact-points=a.invalid --port=9142 --data-centre=east"
+    main(["run", str(export_dir), "--file-name=may.csv", *settings.split()])
+    assert received[0] == {
+        "spark.cassandra.connection.host": "a.invalid",
+        "spark.cassandra.connection.port": "9142",
+        "spark.cassandra.connection.localDC": "east",
+        "keyspace": "ledger",
+        "table": "invoices",
+    }
+
+
+def test_a_run_with_required_topics_creates_no_sink(export_dir):
+    with pytest.raises(MissingSinkError, match="invoices, audit, keyed_table"):
+        main(["run", str(export_dir), "--file-name=may.csv", "--require-topic=audit"])
+    assert [path.name for path in export_dir.iterdir()] == ["may.csv"]
+
+
 def test_options_can_come_from_a_file(spark, export_dir, tmp_path):
     (tmp_path / "options").write_text("--file-name=may.csv\n--only=load\n")
     main(["run", str(export_dir), f"@{tmp_path / 'options'}"])

@@ -1,17 +1,12 @@
 """Column expressions on hand-picked text, including made-up faulty values."""
 
-import math
-import random
 import uuid
 from datetime import date, timedelta
-from decimal import Decimal
-from fractions import Fraction
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from billsift.functions import csv_text, dates, money
+from billsift.functions import csv_text, dates
 from billsift.functions.amounts import parse_accounting_amount, parse_amount
 from billsift.functions.hashing import fingerprint, name_based_uuid
 from billsift.functions.text import fold, is_blank, trigrams, words
@@ -67,38 +62,6 @@ def test_utc_date_ignores_the_session_time_zone(spark):
     check(spark, dates.utc_date, expected, "timestamp")
 
 
-def test_exact_gives_back_the_decimal_that_was_written(spark):
-    draw = random.Random(1)
-    written = [
-        Decimal(draw.randrange(-(10**digits), 10**digits)).scaleb(-places)
-        for digits in range(1, 16)
-        for places in range(13)
-        for _ in range(10)
-    ]
-    expected = {float(d): d for d in written} | {math.nan: None, None: None}
-    check(spark, money.exact, expected, "double")
-
-
-def test_an_amount_too_large_to_sum_fails_instead_of_vanishing(spark):
-    with pytest.raises(SparkRuntimeException, match="too large"):
-        table(spark, [(1e30,)], "value double").select(money.exact("value")).collect()
-
-
-def test_cents_round_half_away_from_zero(spark):
-    expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 1.004999: 1.0}
-    check(spark, lambda value: money.reported(money.exact(value)), expected, "double")
-
-
-def test_mean_floor_is_the_greatest_exact_value_not_above_the_mean(spark):
-    totals = [Decimal(text) for text in ("0.3", "-0.2", "2", "0", "1E-12", "123456789012345678.91")]
-    pairs = [(total, count) for total in totals for count in (1, 3, 7, 10**12 + 1)]
-    rows = table(spark, [*pairs, (Decimal(0), 0)], f"total {money.MONEY}, size long")
-    *floors, of_nothing = (f for (f,) in rows.select(money.mean_floor("total", "size")).collect())
-    assert of_nothing is None
-    for (total, count), floor in zip(pairs, floors):
-        assert 0 <= Fraction(total) / count - Fraction(floor) < Fraction(1, 10**money.MONEY_SCALE)
-
-
 def test_csv_lines_are_split_and_unquoted(spark):
     long_text = 'a,\\"' * 20_000
     expected = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsift import settings
 from billsift.catalog import jobs
-from billsift.plans import flags, lifecycle, turnover
+from billsift.plans import flags, lifecycle, turnover, vendors
 from billsift.sources.tables import read_invoices, read_updates
 from tests.support import session_settings
 
@@ -93,3 +93,15 @@ def test_a_hot_vendor_is_judged_in_many_tasks_without_sorting(spark, plan_of, ho
 def test_status_periods_share_one_shuffle(spark, small_dir, plan_of):
     plan = plan_of(lifecycle.status_periods(read_updates(spark, small_dir)))
     assert operators(plan, "Exchange") == 1
+
+
+def test_the_sql_form_of_above_average_scans_twice_and_joins_once(spark, small_dir, plan_of):
+    plan = plan_of(flags.above_vendor_average_sql(spark, small_dir))
+    assert (operators(plan, "Scan parquet"), operators(plan, r"\w+Join")) == (2, 1)
+
+
+def test_the_pairs_of_a_much_respelled_name_are_made_in_many_tasks(spark):
+    name = F.concat(F.lit("Acme"), F.translate(F.bin("id"), "01", ".-")).alias("invoicevendorname")
+    pairs = vendors.look_alike_names(spark.range(3000).select(name))
+    per_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_498_500 and max(per_task) < sum(per_task) / 4

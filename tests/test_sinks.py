@@ -2,6 +2,7 @@
 
 import random
 import threading
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from billsift.schema import INVOICE_SCHEMA
 from billsift.sinks.fan_out import SinkError, fan_out
 from billsift.sinks.folders import AppendLog, replace_folder
 from billsift.sinks.keyed_table import CassandraTable, KeyedTable, upsert_invoices
-from billsift.sinks.topics import FolderTopic, KafkaTopic, MissingTopicError, to_messages
+from billsift.sinks.preflight import MissingSinkError
+from billsift.sinks.topics import FolderTopic, KafkaTopic, to_messages
 from billsift.sources.feeds import as_message_log
 from tests.support import assert_same_rows, hour, invoice, payload_of, table
 
@@ -83,6 +85,16 @@ def test_a_keyed_table_follows_a_dictionary_through_upserts_and_deletes(spark, t
     assert_same_rows(keyed.find(wanted), [row for row in states[-1] if row[0] in ("a", None)])
 
 
+def test_old_commits_leave_the_listing_but_can_still_be_read(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], max_changes=2)
+    for step in range(9):
+        keyed.upsert(table(spark, [("a", 0, step)], COLUMNS))
+    assert len(list(tmp_path.glob("0*"))) <= 5
+    assert_same_rows(keyed.read(), [("a", 0, 8)])
+    assert_same_rows(keyed.read(before=3), [("a", 0, 1)])
+    assert keyed.changes().count() == 9
+
+
 def test_a_stopped_upsert_leaves_the_earlier_table_readable(spark, tmp_path):
     rows = table(spark, [("a", 1, 1)], COLUMNS)
     keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"]).seed(rows)
@@ -116,13 +128,31 @@ def test_invoices_without_a_number_are_set_aside(spark, tmp_path):
 
 def test_publishing_to_a_missing_topic_fails(spark, tmp_path):
     messages = to_messages(table(spark, [invoice("I1")], INVOICE_SCHEMA), F.lit("late"))
-    with pytest.raises(MissingTopicError, match="absent"):
+    with pytest.raises(MissingSinkError, match="absent"):
         FolderTopic(spark, str(tmp_path), "absent").publish(messages, 1)
 
 
+def kafka_topic(folder, existing):
+    """A topic with Parquet for its connector, a mock for its admin client and a made-up address."""
+    session = Mock()
+    client = getattr(session._jvm, "org.apache.kafka.clients.admin.AdminClient")
+    client.create.return_value.listTopics().names().get().toArray.return_value = existing
+    options = {"path": str(folder), "kafka.security.protocol": "SSL"}
+    return KafkaTopic(session, "broker.invalid:9092", options=options, source="parquet"), client
+
+
+def test_a_topic_that_the_broker_does_not_list_fails_before_any_send(spark, tmp_path):
+    topic, client = kafka_topic(tmp_path, existing=["other"])
+    with pytest.raises(MissingSinkError, match="invoices"):
+        topic.publish(to_messages(table(spark, [invoice("I1")], INVOICE_SCHEMA), F.lit("late")), 1)
+    assert not list(tmp_path.iterdir())
+    settings = {"bootstrap.servers": "broker.invalid:9092", "security.protocol": "SSL"}
+    client.create.assert_called_once_with(settings)
+    client.create.return_value.close.assert_called_once()
+
+
 def test_kafka_receives_key_value_and_header_which_read_back_as_a_log(spark, tmp_path):
-    # Parquet stands in for the connector, and the address is made up for the test.
-    topic = KafkaTopic("broker.invalid:9092", options={"path": str(tmp_path)}, source="parquet")
+    topic, _ = kafka_topic(tmp_path, existing=["invoices"])
     row = invoice("I1", "A", 5.0)
     topic.publish(to_messages(table(spark, [row], INVOICE_SCHEMA), F.lit("late"), F.lit("k")), 1)
     records = spark.read.parquet(str(tmp_path))
@@ -134,9 +164,11 @@ def test_kafka_receives_key_value_and_header_which_read_back_as_a_log(spark, tmp
 
 def test_cassandra_receives_the_invoice_fields_once_per_number(spark, tmp_path):
     # Parquet stands in for the connector.
-    target = CassandraTable("payables", options={"path": str(tmp_path)}, source="parquet")
+    target = CassandraTable(spark, "payables", options={"path": str(tmp_path)}, source="parquet")
+    assert not target.exists()
     rows = table(spark, [invoice("I1", "A"), invoice("I1", "B")], INVOICE_SCHEMA)
     target.upsert(rows.withColumn("extra", F.lit(1)))
+    assert target.exists()
     assert_same_rows(spark.read.parquet(str(tmp_path)), [invoice("I1", "B").values()])
 
 

@@ -33,6 +33,8 @@ def test_clipped_averages(spark):
         "huge and negative": [f"{draw.gauss(-3, 1):.7f}" for _ in range(60)] + ["5e15", "-7e13"],
         "exactly three deviations": ["19.99"] * 17 + ["19.89", "20.09"],
         "one at a time": ["1"] * 12 + [str(100**n) for n in range(1, 8)],
+        "any size": [f"{n}e-300" for n in range(45)] + ["1.7e308", "-4E25", "0.30000000000000004"],
+        "cancelling": ["1e20", "-1e20", "0.3", "1e-13"],
         "flat": ["0.1"] * 50,
         "single": ["5"],
     }

@@ -6,7 +6,6 @@ import pytest
 
 from billsift import storage
 from billsift.definitions import sql_definitions
-from billsift.functions.money import exact
 from billsift.plans import messages, store, versions
 from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, NUMBER, TOTAL, UPDATE_SCHEMA
 from billsift.sinks.keyed_table import KeyedTable
@@ -106,6 +105,27 @@ def test_a_ledger_withdraws_replaced_versions_and_takes_each_batch_once(spark, t
         2: [update(2, 4, 6, "I1", "C", "99"), update(3, 6, 6, "I2", "A", "N/A")],
     }
     for commit in (1, 1, 2, 2, 1):
-        ledger = versions.VendorLedger(spark, str(tmp_path), exact(TOTAL)).seed(start)
+        ledger = versions.VendorLedger(spark, str(tmp_path)).seed(start)
         ledger.apply(table(spark, batches[commit], UPDATE_SCHEMA), commit)
-    assert_same_rows(ledger.figures.read(), [("A", 0, 0), ("B", 1, 7), ("C", 0, 0)])
+    figures = ledger.figures.read().selectExpr("invoicevendorname", "invoices", "double(amount)")
+    assert_same_rows(figures, [("A", 0, 0.0), ("B", 1, 7.0), ("C", 0, 0.0)])
+
+
+def test_vendor_averages_follow_a_feed_that_grows_between_calls(spark, tmp_path):
+    january, february = date(2025, 1, 1), date(2025, 2, 1)
+    start, feed = table(spark, [invoice("I0", "A", 10.0)], INVOICE_SCHEMA), []
+    steps = [
+        ([update(1, 1, 1, "I1", "A", "20")], [(january, "A", 2, 15.0)]),
+        (
+            [update(2, 2, 2, "I1", "B", "5"), update(3, 3, 800, "I2", "A", "30")],
+            [(january, "A", 1, 10.0), (january, "B", 1, 5.0), (february, "A", 2, 20.0)],
+        ),
+        (
+            [update(4, 4, 4, "I3", "A", "50")],
+            [(january, "A", 2, 30.0), (january, "B", 1, 5.0), (february, "A", 3, 30.0)],
+        ),
+    ]
+    for arrivals, expected in steps:
+        feed += arrivals
+        updates = table(spark, feed, UPDATE_SCHEMA)
+        assert_same_rows(versions.monthly_vendor_averages(start, updates, str(tmp_path)), expected)

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from billsift.definitions import sql_definitions
 from billsift.plans.messages import unreadable_messages
-from billsift.schema import MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
+from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
 from billsift.sources.csv_files import scan_lines
 from billsift.sources.feeds import watch_folder
 from billsift.sources.tables import read_invoices, read_messages, read_store, read_updates
@@ -20,6 +20,9 @@ from tests.support import (
     csv_line,
     hour,
     invoice,
+    payload_of,
+    rows_read,
+    table,
     update,
     write_rows,
 )
@@ -127,3 +130,44 @@ def test_a_limit_on_disorder_keeps_the_result_of_a_feed_in_arrival_order(spark,
     result = job.replay(read_updates(spark, awkward_dir), "arrived_at")
     assert job.days.last_commit() >= 3
     assert_matches_sql(result, sql_definitions()["stream_failure_spikes"], awkward_dir)
+
+
+def deliver(job, inbox, rows, columns=UPDATE_SCHEMA):
+    """Add a file to the inbox and let the job catch up."""
+    write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", rows, columns)
+    job.catch_up(watch_folder(job.spark, str(inbox), columns))
+
+
+def test_spikes_are_stored_as_they_occur_and_deliveries_too_late_are_kept(spark, tmp_path, caplog):
+    job = monitors.FailureSpikes(spark, str(tmp_path / "job"), max_disorder="1 hour")
+    failures = [update(n, 0, 100, "I", "A", status="Rejected") for n in range(3)]
+    deliver(job, tmp_path / "inbox", failures)
+    assert spark.read.parquet(job.path("spikes", "00000001.changes")).where("is_spike").count() == 7
+    assert "7 failure spikes" in caplog.text
+
+    others = [update(n, 0, 100, "I", "A", status="Open") for n in range(3, 13)]
+    deliver(job, tmp_path / "inbox", [*failures, *others, update(99, 0, 50, "I", "A")])
+    assert job.result().isEmpty()
+    assert [row.update_id for row in spark.read.parquet(job.path("too_late")).collect()] == [99]
+
+
+@pytest.mark.parametrize(
+    "kind", [monitors.OverdueDecisions, monitors.TopVendors, ingest.TopicConsumer]
+)
+def test_a_batch_of_one_row_does_not_read_the_history(spark, tmp_path, kind):
+    statuses, columns = ["Open", "Paid-in-Full"], UPDATE_SCHEMA
+    feed = [update(n, n / 10, n, f"I{n}", "A", "5", statuses[n % 2]) for n in range(2001)]
+    if kind is ingest.TopicConsumer:
+        feed = [(n, 0, hour(n), f"key{n}", payload_of(row)) for n, row in enumerate(feed)]
+        columns = MESSAGE_LOG_SCHEMA
+    job = kind(spark, str(tmp_path / "job"))
+    deliver(job, tmp_path / "inbox", feed[:-1], columns)
+    assert 0 < rows_read(spark, lambda: deliver(job, tmp_path / "inbox", feed[-1:], columns)) < 50
+
+
+def test_a_second_replay_feeds_what_the_archive_has_gained(spark, tmp_path):
+    feed = [update(1, 1, 5, "I1", "A"), update(2, 2, 1, "I1", "B"), update(3, 3, 9, "I2", "C")]
+    for size, expected in ((1, [("I1", "A")]), (3, [("I1", "B"), ("I2", "C")])):
+        job = ingest.KeyedUpsert(table(spark, [], INVOICE_SCHEMA), str(tmp_path))
+        result = job.replay(table(spark, feed[:size], UPDATE_SCHEMA), "arrived_at")
+        assert_same_rows(result.select("invoiceno", "invoicevendorname"), expected)
