@@ -11,10 +11,21 @@ import numpy as np
 import pytest
 
 from billsift.definitions import with_shared_views
-from billsift.models import accruals, anomalies, coding, forecast, identity, outcomes, segments
+from billsift.models import (
+    accruals,
+    anomalies,
+    coding,
+    forecast,
+    identity,
+    outcomes,
+    outflow,
+    segments,
+    vendor_model,
+)
 from billsift.models.features import with_traits
 from billsift.models.vendor_model import VendorModel
-from tests.support import assert_same_rows, invoice, rows_of, run_sql, table, write_tables
+from billsift.schema import UPDATE_SCHEMA
+from tests.support import assert_same_rows, invoice, rows_of, run_sql, table, update, write_tables
 
 
 def query(sql, data_dir):
@@ -154,15 +165,30 @@ def test_the_forecast_continues_a_trend_and_ignores_strays_and_the_future(spark)
             rows += received("P", f"{month}/9/{year}", size * month)
     expected = [("P", date(2024, m, 1), 4.0 * m, 9 * m) for m in range(1, 13)]
     expected += [("Old", date(2024, m, 1), 0.0, 0) for m in range(1, 13)]
-    assert_same_rows(forecast.forecast_intake(table(spark, rows)), expected)
+    found = rows_of(forecast.forecast_intake(table(spark, rows)))
+    assert_same_rows([(*row[:2], round(row[2], 2), row[3]) for row in found], expected)
+
+
+def test_the_forecast_uses_all_years_and_one_thin_month_barely_moves_it(spark):
+    def yearly_forecast(sizes, august):
+        rows = [
+            invoice(payingorg="P", invoicerecvddate=f"{month}/9/{year}")
+            for year, size in enumerate(sizes, 2024 - len(sizes))
+            for month in range(1, 13)
+            for _ in range(august if (year, month) == (2022, 8) else size)
+        ]
+        return sum(row[2] for row in forecast.forecast_intake(table(spark, rows)).collect())
+
+    assert yearly_forecast([20, 25, 30], 7) == pytest.approx(yearly_forecast([20, 25, 30], 8), 0.02)
+    assert yearly_forecast([20, 20, 30, 30, 30], 30) == pytest.approx(12 * 35)
 
 
 def test_the_accrual_estimate_is_close_to_what_arrived_in_the_next_year(spark, medium_dir):
-    found = accruals.unreceived_invoice_estimate(spark, medium_dir).collect()
+    found = accruals.unreceived_invoice_estimate(spark, medium_dir, months_ahead=12).collect()
     ((arrived,),) = query(
         """
         SELECT count(payingorg) FROM export_rows
-        WHERE year(invoiced) BETWEEN 2021 AND 2023 AND year(received) = 2024
+        WHERE year(invoiced) < 2024 AND year(received) = 2024
         """,
         medium_dir,
     )
@@ -190,6 +216,68 @@ def test_the_accrual_estimate_repeats_past_delays_and_ignores_later_receipts(spa
     )
 
 
+def test_the_accrual_estimate_covers_delays_of_any_length(spark):
+    days = [("1/5/2019", "1/9/2019"), ("1/5/2019", "1/9/2023"), ("12/5/2023", "12/9/2023")]
+    days += [("1/1/1900", "6/1/2023")]
+    rows = [invoice(payingorg="P", invoicedate=one, invoicerecvddate=other) for one, other in days]
+    for months, expected in ((float("inf"), 1), (12, 0)):
+        found = accruals.estimate_unreceived(table(spark, rows), "2024-01-01", months).collect()
+        assert len(found) == 3 and max(found).expected_rows == pytest.approx(expected)
+
+
+def test_the_outflow_forecast_beats_an_even_spread(spark, medium_dir):
+    found = outflow.cash_outflow_forecast(spark, medium_dir).toPandas()
+    pending = """
+        SELECT invoiceno, payingorg, (coalesce(total, 0) - coalesce(paid, 0))::DOUBLE AS owed, (
+            SELECT date_diff('day', DATE '2025-05-01', min(changed_at)) // 7 + 1 FROM update_rows
+            WHERE invoiceno = latest.invoiceno AND invoicestatusdesc = 'Paid-in-Full'
+                AND changed_at >= '2025-05-01'
+        )
+        FROM (
+            SELECT DISTINCT ON (invoiceno) * FROM update_rows WHERE changed_at < '2025-05-01'
+            ORDER BY changed_at DESC, update_id DESC
+        ) AS latest
+        WHERE invoiceno IS NOT NULL AND owed > 0
+            AND invoicestatusdesc IN ('Open', 'On Hold', 'Exception', 'Approved', 'Partially Paid')
+    """
+    expected = [
+        (number, week, payer, owed, week == settled)
+        for number, payer, owed, settled in query(pending, medium_dir)
+        for week in range(1, 9)
+    ]
+    assert_same_rows(found.iloc[:, :5].replace({np.nan: None}).values.tolist(), expected)
+    assert found.probability.min() >= 0 and found.groupby("invoiceno").probability.sum().max() <= 1
+    weekly = found.assign(even=1 / 8).groupby("week_no")[["settled", "probability", "even"]].sum()
+    errors = weekly.sub(weekly.settled, axis=0).abs().sum()
+    assert errors.probability < 0.4 * errors.even
+
+
+def test_the_outflow_forecast_counts_unpaid_invoices_and_ignores_the_future(spark):
+    week, rows = 7 * 24, []
+    for n in range(2200):
+        approved = n % 11 * week - 1
+        rows.append(update(2 * n, approved, 0, f"I{n}", total="10", status="Approved"))
+        if n % 2:
+            rows.append(update(2 * n + 1, approved + 200, 0, f"I{n}", status="Paid-in-Full"))
+
+    def chances(rows):
+        found = outflow.forecast_outflow(table(spark, rows, UPDATE_SCHEMA), "2025-03-12")
+        return [row.probability for row in sorted(found.where("invoiceno = 'I21'").collect())]
+
+    found = chances(rows + rows[::3])
+    assert found == pytest.approx([0, 0.5, 0, 0, 0, 0, 0, 0], abs=0.01)
+    assert found == chances([row for row in rows if row["changed_at"].date() < date(2025, 3, 12)])
+
+
+def test_traits_beyond_the_commonest_still_carry_weight(spark, monkeypatch):
+    monkeypatch.setattr(vendor_model, "OWN_WEIGHTS", 1)
+    monkeypatch.setattr(vendor_model, "SHARED_WEIGHTS", 64)
+    rows = [(None, "slow", 30.0), (None, "quick", 2.0), (None, "usual", 9.0)] * 50
+    history = table(spark, rows, "invoicevendorname string, traits string, label double")
+    scored = vendor_model.fit_with_offsets(history, "gaussian", 0.0, 1.0).transform(history)
+    assert all(row.prediction == pytest.approx(row.label, abs=0.5) for row in scored.collect())
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     draw = random.Random(11)
@@ -229,11 +317,17 @@ def test_the_vendor_master_recovers_made_up_firms(spark):
     firm_of |= {name: name for name in strangers}
     rows += [invoice("1", name, "5", pono="PO", org="D") for name in [*strangers, None]]
 
+    namesakes = {"Catering": (20, "caterer"), "Roofing": (6, "roofer"), "Rootinh": (1, "roofer")}
+    for trade, (count, firm) in namesakes.items():
+        firm_of[name := f"National {trade} Services Ltd"] = firm
+        rows += [invoice("N-1", name, "70", org="D")] * count
+
     master = {row[0]: row for row in identity.vendor_master(table(spark, rows)).collect()}
     pairs = list(combinations(firm_of, 2))
     truth = {(a, b) for a, b in pairs if firm_of[a] == firm_of[b]}
     found = {(a, b) for a, b in pairs if master[a].vendor_id == master[b].vendor_id}
     assert set(master) == set(firm_of)
+    assert master["National Rootinh Services Ltd"].master_name == "National Roofing Services Ltd"
     assert found <= truth and len(found) >= 0.95 * len(truth)
     assert all(master[a].master_name.endswith(" Ltd") for a, _ in found)
     assert all((row.firm_names > 1) == bool(row.link_probability) for row in master.values())
