@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsift.functions.hashing import name_based_uuid
 from billsift.llm.warc_source import register_warc
 from billsift.operators.skew import lookup_join
 from billsift.operators.staging import stage
@@ -20,9 +21,10 @@ def archive_pages(
 ) -> None:
     """Add a record for every row of ``page_id``, ``url`` and ``html`` to the archives in a folder.
 
-    Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response and
-    the others revisit it; a null id comes last. A null ``html`` is an empty payload, a null ``url``
-    is written as ``about:blank``, and repeated rows give repeated records. Other columns are ignored.
+    Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response
+    and the others revisit it; a null id comes last. A null ``html`` is an empty payload, a null
+    ``url`` becomes ``about:blank``, repeated rows give repeated records, and other columns are
+    ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.select(
@@ -69,10 +71,14 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     register_warc(spark)
     figures = {"payload_bytes": F.length("payload").cast("long"), "digest": F.sha2("payload", 256)}
     responses = stage(
-        records(RESPONSE, "warc_record_id string, payload binary").withColumns(figures).drop("payload")
+        records(RESPONSE, "warc_record_id string, payload binary")
+        .withColumns(figures)
+        .drop("payload")
     )
     targets = responses.select(
-        F.col("warc_record_id").alias("warc_refers_to"), F.col("page_id").alias("refers_to"), *figures
+        F.col("warc_record_id").alias("warc_refers_to"),
+        F.col("page_id").alias("refers_to"),
+        *figures,
     ).distinct()
     revisits = records(REVISIT, "warc_refers_to string")
     resolved = lookup_join(revisits, targets, ["warc_refers_to"], "left")
@@ -88,5 +94,4 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID of a page and its payload, which a repeated task gives again."""
-    digits = F.md5(F.concat_ws(":", page_id.cast("string"), "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.format_string("<urn:uuid:%s>", name_based_uuid(page_id.cast("string"), "digest"))

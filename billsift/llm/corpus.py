@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The ``KEY`` columns, a ``text`` that is never null, and the whole input ``row`` as a struct."""
+    """The ``KEY`` columns, a ``text`` that is never null, and the input ``row`` as a struct."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -28,14 +28,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row.
-
-    The optimizer otherwise inlines it into array functions, which compute it for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each number of an array combined with all before it, such as their sum or their greatest.
 

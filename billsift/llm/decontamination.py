@@ -118,7 +118,7 @@ def _document_shingles(texts: DataFrame, widths: range, window_words: int) -> Da
         "place",
         nearby_start.alias("nearby_start"),
         F.slice("words", nearby_start + 1, 2 * window_words - 1).alias("nearby"),
-        F.explode(F.array(*(_shingle("words", "place", width) for width in widths))).alias("shingle"),
+        F.explode(F.array([_shingle("words", "place", n) for n in widths])).alias("shingle"),
     )
 
 

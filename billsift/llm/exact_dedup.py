@@ -75,7 +75,7 @@ class RepeatFilter:
         mask = functools.reduce(lambda left, right: left.bitwiseOR(right), _bits())
         suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
         probed = rows.join(F.broadcast(self._words), self._slot == F.col("slot"), "left")
-        return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
+        return tuple(probed.where(side).select(rows.columns) for side in (~suspect, suspect))
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsift.llm.corpus import let, running
+from billsift.functions.binding import let
+from billsift.llm.corpus import running
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 

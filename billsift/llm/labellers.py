@@ -29,7 +29,8 @@ class Traits:
         data, offsets = raw_bytes(words.vocabulary)
         # For each word of the vocabulary, its number of characters of each class.
         self.characters = {
-            name: _count_bytes(data, offsets, members) for name, members in _CHARACTER_CLASSES.items()
+            name: _count_bytes(data, offsets, members)
+            for name, members in _CHARACTER_CLASSES.items()
         }
         self.hashes = words.vocabulary_hashes()[words.codes]
         in_text = self.hashes + words.rows.astype(np.uint64)

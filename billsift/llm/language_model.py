@@ -112,7 +112,8 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
             ranked = middle < HASHED
             known, base = lexicon.unigram_parts(_listed_or(lexicon.counts, middle, 0), ranked)
             parts = np.stack([np.ones_like(keys), known, base, np.zeros_like(keys)])
-            sums = np.vstack([block["key"], np.add.reduceat(parts, offsets_of(counts)[:-1], axis=1)])
+            per_text = np.add.reduceat(parts, offsets_of(counts)[:-1], axis=1)
+            sums = np.vstack([block["key"], per_text])
             yield address(~_scatter(sums[0], sum_shards), sums)
 
     def answer(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ class _Lexicon:
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
         return np.stack([first, middle, last]), words.counts + 1
 
-    def unigram_parts(self, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def unigram_parts(self, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
         """Whether words of these counts are known, and their base scores; 0 unless ``wanted``."""
         base = np.zeros(len(counts), np.int64)
         base[wanted] = _log_units(self.unigram_probability(counts[wanted]), _BASE_UNIT)
@@ -172,8 +173,9 @@ class _Lexicon:
         return (counts + 1) / (self.tokens + self.types + 1)
 
     def shard(self, words: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """The shard of each pair. Only pairs that start with a very frequent word are spread out."""
-        return _scatter(np.where(words < self.spread_words, successors << 24, 0) ^ words, self.shards)
+        """The shard of each pair. Only those that start with a very frequent word spread out."""
+        spreading = np.where(words < self.spread_words, successors << 24, 0)
+        return _scatter(words ^ spreading, self.shards)
 
 
 class _ShardScorer:
@@ -186,7 +188,7 @@ class _ShardScorer:
         self._trie = Trie(map_arrays(posixpath.join(folder, f"trie-{shard}"))) if is_built else None
 
     def score(self, records: np.ndarray) -> np.ndarray:
-        """What these trigrams add to each key's tokens, known tokens, base score and model score."""
+        """What trigrams add to each key's tokens, known tokens, base score and model score."""
         lexicon, (first, middle, last, keys) = self._lexicon, records
         nothing = Entries(*np.zeros((len(Entries._fields), len(middle)), np.int64))
         found = self._trie.look_up(first, middle, last) if self._trie else nothing
@@ -198,7 +200,8 @@ class _ShardScorer:
         interpolated = found.bigram * found.mass + self._totals["discount"] * successors * unigram
         bigram = np.where(mass > 0, interpolated / np.maximum(mass, 1), unigram)
         trigram = bigram + np.where(middle == BOUNDARY, 0, found.trigram)
-        next_backoff = np.where((found.next_backoff > 0) & (last != BOUNDARY), found.next_backoff, 1)
+        goes_on = (found.next_backoff > 0) & (last != BOUNDARY)
+        next_backoff = np.where(goes_on, found.next_backoff, 1)
         model = _log_units(trigram * next_backoff, _MODEL_UNIT)
         known, base = lexicon.unigram_parts(found.count, middle >= HASHED)
         return _add_by_key(np.stack([keys, np.zeros_like(keys), known, base, model]))
@@ -248,7 +251,7 @@ def _finish(result: DataFrame) -> pa.Table:
 def _with_short_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``doc_id`` and ``key`` of every row, and the ``text`` of every different key.
 
-    A key travels with each token. It is the id itself, which compresses well, if no other row has it.
+    A key travels with each token. It is the id, which compresses well, if no other row has that.
     """
     texts = keyed(docs).select("doc_id", "text")
     uses = texts.groupBy("doc_id").count()

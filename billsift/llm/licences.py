@@ -56,10 +56,10 @@ class Catalogue:
 def scan_licences(docs: DataFrame, catalogue: Catalogue = Catalogue()) -> DataFrame:
     """For every row its ``doc_id``, ``n_words``, ``mentions`` and ``notices``.
 
-    A mention is the ``label`` and starting ``word`` (from 0) of one occurrence of a phrase. A notice
-    is the best match for a label among the templates, the earliest on ties; its ``score`` is the
-    share of the template's IDF weight that is in place. Both are ordered by word, then label. Case
-    of A to Z and ASCII punctuation are ignored, and a null text has no words.
+    A mention is the ``label`` and starting ``word`` (from 0) of one occurrence of a phrase. A
+    notice is the best match for a label among the templates, the earliest on ties; its ``score`` is
+    the share of the template's IDF weight that is in place. Both are ordered by word, then label.
+    Case of A to Z and ASCII punctuation are ignored, and a null text has no words.
     """
     texts, vocabulary = keyed(docs).select("doc_id", "text"), catalogue.vocabulary()
     idf = inverse_frequencies(texts, vocabulary)

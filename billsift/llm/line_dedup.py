@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.corpus import KEY, indexes, keyed, let
+from billsift.functions.binding import let
+from billsift.llm.corpus import KEY, indexes, keyed
 from billsift.operators.ordering import previous, scan_groups
 from billsift.operators.skew import Groups, Lookup, lookup_join
 
@@ -41,7 +42,7 @@ def find_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> Da
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The rows with their remaining text. Those that had nothing but repeated chunks are dropped."""
+    """The rows with their remaining text. Those that had only repeated chunks are dropped."""
     return (
         _without_repeats(docs, chunking)
         .where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
@@ -83,7 +84,8 @@ def _chunk_ends(lines: Column, chunking: Chunking) -> Column:
         )
 
     def describe(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), _is_paragraph(line, chunking).alias("alone"))
+        alone = _is_paragraph(line, chunking)
+        return F.struct(F.xxhash64(line).alias("hash"), alone.alias("alone"))
 
     line_ends = F.sequence(F.lit(1), F.size(lines))
     return let(
@@ -101,11 +103,12 @@ def _repeats(chunks: DataFrame) -> DataFrame:
     hashed = chunks.withColumn("fingerprint", F.xxhash64("chunk"))
     recurring = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
     known = Lookup(recurring, ["fingerprint"], group_sizes="count")
-    suspects, hot = known.join(hashed, "left_semi"), Groups.counted(known.table, ["fingerprint"], "count")
+    suspects = known.join(hashed, "left_semi")
+    groups = Groups.counted(known.table, ["fingerprint"], "count")
     # Equal chunks follow each other in order of place. Their bytes decide, not their fingerprints.
     order = ["chunk", *KEY, "first"]
     return (
-        scan_groups(hot.distinct(suspects), hot, order, before=previous("chunk"))
+        scan_groups(groups.distinct(suspects), groups, order, before=previous("chunk"))
         .where(F.col("chunk") == F.col("before"))
         .groupBy(*KEY)
         .agg(
@@ -144,4 +147,5 @@ def _without_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     # Through a generator, so that a filter on the result does not compute it a second time.
     edited = F.inline(F.transform(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n")), edit))
     repeats = _repeats(split_chunks(docs, chunking))
-    return lookup_join(keyed(docs).drop("text"), repeats, KEY, "left").select("doc_id", edited, "row")
+    marked = lookup_join(keyed(docs).drop("text"), repeats, KEY, "left")
+    return marked.select("doc_id", edited, "row")

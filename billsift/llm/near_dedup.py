@@ -30,16 +30,17 @@ class Similarity:
     forest: Forest = Forest()
 
     def is_reached(self, common: Column, sizes: Column) -> Column:
-        """Whether two sets with so many shingles in ``common`` and in their ``sizes`` are linked."""
-        return common.cast("long") * (100 + self.min_percent) >= sizes.cast("long") * self.min_percent
+        """Whether two sets with so much in ``common`` and these summed ``sizes`` are linked."""
+        percent = F.lit(self.min_percent).cast("long")
+        return common * (100 + percent) >= sizes * percent
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     A component is named after the smallest id that links lead to, and that document is kept; a null
-    id is kept only if it reaches no other. Words lie between ASCII whitespace, and case of A to Z is
-    ignored. A text too short for a shingle is one shingle. A text without words is linked with
+    id is kept only if it reaches no other. Words lie between ASCII whitespace, and case of A to Z
+    is ignored. A text too short for a shingle is one shingle. A text without words is linked with
     nothing. Repeated rows share their result.
     """
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -130,10 +131,14 @@ class _Graph:
         return label_components(rows, node, self.roots, group)
 
     def between_groups(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that are not connected yet, with their ``lesser_group`` and ``greater_group``."""
+        """The pairs not connected yet, with their ``lesser_group`` and ``greater_group``."""
         labelled = self.with_group(self.with_group(pairs, "left", "one"), "right", "other")
-        groups = {"lesser_group": F.least("one", "other"), "greater_group": F.greatest("one", "other")}
-        return labelled.where(F.col("one") != F.col("other")).withColumns(groups).drop("one", "other")
+        return (
+            labelled.where(F.col("one") != F.col("other"))
+            .withColumn("lesser_group", F.least("one", "other"))
+            .withColumn("greater_group", F.greatest("one", "other"))
+            .drop("one", "other")
+        )
 
 
 def _best(pairs: DataFrame, *keys: str) -> DataFrame:
@@ -164,7 +169,8 @@ def _pairs_in_crowds(crowds: DataFrame, graph: _Graph, similarity: Similarity) -
     )
     return (
         prefixes.join(bounds, "shingle")
-        .where((F.col("group") != F.col("other_group")) & may_link("rest", "most_rest", "least_size"))
+        .where(F.col("group") != F.col("other_group"))
+        .where(may_link("rest", "most_rest", "least_size"))
         .join(smaller, ["shingle", "other_group"])
         .where(may_link("rest", "other_rest", "other_size"))
         .select(F.least("node", "other_node"), F.greatest("node", "other_node"))
@@ -187,7 +193,9 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select(
         "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n"), _has_several("group").alias("mixed"))
+    shared = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), _has_several("group").alias("mixed")
+    )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
     return (
         Lookup(shared.where("mixed").drop("mixed"), ["shingle"], group_sizes="n")

@@ -45,7 +45,7 @@ class LocalIds:
 
 
 def group_triples(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For three rows of ids, each column's rank among the different pairs and triples they start."""
+    """For three rows of ids, each column's rank among the different leading pairs and triples."""
     x, y, z = map(LocalIds.of(ids).shorten, ids)
     pairs = np.unique(x << 32 | y, return_inverse=True)[1]
     return pairs, np.unique(pairs << 32 | z, return_inverse=True)[1]
@@ -122,7 +122,7 @@ class Trie:
         """The arrays for five rows of records: middle, last, first, count and fan-out.
 
         A trigram's fan-out is the number of different words after its first two. A record with a
-        count of 0 gives that of its middle and last word instead, where it is less than their count.
+        count of 0 gives that of its middle and last word instead, if it is below their count.
         """
         ids = LocalIds.of(records[:3])
         bigrams, order = group_triples(records[:3])

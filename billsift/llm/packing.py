@@ -63,9 +63,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout
 
     Returns ``sequence_id`` (from 0), ``step``, ``rank``, ``context``, ``cost`` (the sum of its
     pieces' squared lengths), ``ids`` (little-endian 32-bit, without padding) and ``pieces``, each
-    with ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``offset``. A step holds one tier, and
-    only a tier's last step may be short. A null or empty text is just the end id. Repeated rows are
-    packed as often as they occur. Which documents share a sequence follows the input's partitions.
+    with ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``offset``. A step holds one tier,
+    and only a tier's last step may be short. A null or empty text is just the end id. Repeated rows
+    are packed as often as they occur. Which documents share a sequence follows the input's layout.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
@@ -87,8 +87,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, layout: Layout = Layout
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with the ``ids`` that lie in its place and their CRC-32."""
-    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    """One row per piece of the sequences, with the ``ids`` in its place and their CRC-32."""
+    first_byte, size = ((4 * F.col(name)).cast("int") for name in ("offset", "length"))
+    ids = F.substring("ids", first_byte + 1, size)
     return sequences.select("*", F.inline("pieces")).select(
         *("doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens"),
         *("sequence_id", "offset", "context", "step", "rank", ids.alias("ids")),

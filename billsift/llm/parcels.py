@@ -24,12 +24,13 @@ Handler = Callable[[int, Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 
 
 def address(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each shard. ``records`` has a row for each field and a column for each record."""
+    """A parcel for each shard. ``records`` has a row per field and a column per record."""
     order = np.sort(shards << 32 | np.arange(len(shards))) & ((1 << 32) - 1)
     firsts = np.flatnonzero(np.diff(shards[order], prepend=~shards[order[:1]]))
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [_pack(records.take(own, axis=1), compressor) for own in np.split(order, firsts)[1:]]
-    return pa.record_batch({"shard": shards[order[firsts]], "parcel": pa.array(parcels, pa.binary())})
+    columns = [shards[order[firsts]], pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, names=["shard", "parcel"])
 
 
 def deliver(parcels: DataFrame, handle: Handler, schema: str, whole: bool = True) -> DataFrame:

@@ -63,7 +63,7 @@ def fit_quality_model(
     # There are at most three to the power of the number of labellers.
     patterns = sorted(voted.groupBy("votes").count().collect())
     labels = LabelModel.fit(
-        np.frombuffer(b"".join(votes for votes, _ in patterns), np.int8).reshape(-1, len(labellers)),
+        np.array([np.frombuffer(v, np.int8) for v, _ in patterns]).reshape(-1, len(labellers)),
         np.array([count for _, count in patterns]),
     )
     last_hash = voted.orderBy("text_hash").limit(sample_texts).agg(F.max("text_hash")).first()[0]

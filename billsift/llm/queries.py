@@ -32,7 +32,9 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Per piece of a document: where it lies in the training sequences, and its checksum."""
     docs = read_table(spark, data_dir, "documents")
     return list_pieces(pack_documents(docs, tokenizer_file or default_tokenizer())).drop("ids")
@@ -79,7 +81,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the licence families that it names, the notices in it and the best one's score."""
+    """Per document: the licence families that it names, its notices and the best one's score."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

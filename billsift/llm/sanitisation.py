@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.corpus import KEY, keyed, let, running
+from billsift.functions.binding import let
+from billsift.llm.corpus import KEY, keyed, running
 from billsift.llm.identifiers import IDENTIFIERS, Kind
 from billsift.operators.skew import lookup_join
 from billsift.operators.staging import stage
@@ -203,5 +204,5 @@ def _rewrite(spans: Column) -> Column:
         rest = F.substr("text", F.array_max(reached) + 1)
         return F.concat(F.array_join(F.transform(spans, lead_up_to), ""), rest)
 
-    rewritten = let(_pages(), lambda pages: let(_reached(spans), lambda ends: assemble(pages, ends)))
+    rewritten = let(_pages(), lambda pages: let(_reached(spans), lambda to: assemble(pages, to)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(F.col("text"))

@@ -65,7 +65,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     # Zeros after each text complete a short shingle and keep the texts apart.
     bounds = offsets_of(words.counts + width)
     padded = np.zeros(bounds[-1] + width, np.uint64)
-    padded[np.arange(len(words.codes)) + width * words.rows] = words.vocabulary_hashes()[words.codes]
+    places = np.arange(len(words.codes)) + width * words.rows
+    padded[places] = words.vocabulary_hashes()[words.codes]
     hashes = np.zeros(bounds[-1], np.uint64)
     for step in range(width):
         hashes = hashes * _MIXER + padded[step : step + len(hashes)]

@@ -1,7 +1,7 @@
 """WARC files as a Spark data source: ``spark.read.format("warc")`` and ``df.write.format("warc")``.
 
 ``http_head`` and ``payload`` hold a record's block. Every other column is the header field of the
-same name, with underscores for hyphens, so a schema may name any field, such as ``warc_ip_address``.
+same name, with underscores for hyphens, so a schema may name any, such as ``warc_ip_address``.
 With a schema that has no block column, no block is ever inflated. A file is read by one task,
 because the start of a record cannot be told from payload that looks like one. The options are:
 
@@ -128,7 +128,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict]:
         needs_block = len(self._converters) < len(self._schema)
-        names = [(c, c.lower().replace("_", "-"), convert) for c, convert in self._converters.items()]
+        names = [(c, c.lower().replace("_", "-"), to) for c, to in self._converters.items()]
         with io.BufferedReader(locate(self._uri)[0].open_input_file(path), 1 << 16) as stream:
             try:
                 for fields, read_block in read_records(stream):
@@ -156,7 +156,7 @@ class FilteringWarcReader(WarcReader):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Writes under names that readers ignore, and renames the files of successful tasks at the end."""
+    """Writes under names that readers ignore, and at the end renames successful tasks' files."""
 
     def __init__(self, uri: str, file_bytes: int):
         self._uri, self._file_bytes = uri, file_bytes

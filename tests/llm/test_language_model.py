@@ -26,7 +26,7 @@ def trigrams(text):
 
 
 class PlainModel:
-    """Interpolated Kneser-Ney smoothing over add-one unigrams. A first word has one word of context."""
+    """Interpolated Kneser-Ney over add-one unigrams. A first word follows a single start."""
 
     def __init__(self, texts, rare_up_to=0):
         counts = Counter(trigram for text in texts for trigram in trigrams(text))
@@ -55,16 +55,17 @@ class PlainModel:
         grams = trigrams(text)
         base = sum(math.log10((self.unigrams[last] + 1) / self.outcomes) for *_, last in grams)
         score = sum(math.log10(self.probability(gram)) for gram in grams)
-        return doc_id, len(grams), sum(g[2] in self.unigrams for g in grams), self.tokens, base, score
+        known = sum(last in self.unigrams for *_, last in grams)
+        return doc_id, len(grams), known, self.tokens, base, score
 
 
 def assert_scores(result, rows, model, error_per_token):
     expected = rows_of([model.describe(*row) for row in rows])
-    found = rows_of(result.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+    found = rows_of(result.drop("held_out", "perplexity"))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     for (_, tokens, _, _, base, score), (*_, plain_base, plain_score) in zip(found, expected):
         assert base == pytest.approx(plain_base, rel=1e-9)
-        assert score == pytest.approx(plain_score, abs=error_per_token * tokens + 0.02 * tokens**0.5)
+        assert abs(score - plain_score) <= error_per_token * tokens + 0.02 * tokens**0.5
 
 
 def test_held_out_documents_score_as_in_the_plain_model(spark, small_dir):
@@ -79,7 +80,8 @@ def test_held_out_documents_score_as_in_the_plain_model(spark, small_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_many_shards_and_hashed_words_give_the_same_scores(spark, small_dir, tmp_path):
     hot = [(5000 + number, f"of the w{number} " * 40) for number in range(100)]
-    learned, unseen = [*sample_rows(small_dir)[:150], *hot, *odd_rows()], sample_rows(small_dir)[150:]
+    rows = sample_rows(small_dir)
+    learned, unseen = [*rows[:150], *hot, *odd_rows()], rows[150:]
     model = PlainModel((text for _, text in learned), rare_up_to=2)
     ranked = sum(count > 2 for count in model.unigrams.values())
     training = Training(shard_tokens=4000, ranked_words=ranked)

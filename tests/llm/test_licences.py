@@ -15,7 +15,7 @@ def places(phrase, words):
 
 
 def mentions(words):
-    found = ((at, label) for phrase, label in FAMILY_PHRASES.items() for at in places(phrase, words))
+    found = ((at, label) for text, label in FAMILY_PHRASES.items() for at in places(text, words))
     return [(label, at) for at, label in sorted(found)]
 
 
@@ -28,17 +28,25 @@ def follows(template, words):
     )
 
 
+def notice_labels(words):
+    return sorted({template.label for template in TEMPLATES if follows(template, words)})
+
+
 def test_rare_words_lead_to_every_notice_that_a_full_search_finds(spark):
     draw = random.Random(0)
-    notices = (edited(t.text, n, draw.randrange(len(t.text.split()) // 3 + 1)) for n, t in enumerate(TEMPLATES * 4))
+    notices = (
+        edited(template.text, seed, draw.randrange(len(template.text.split()) // 3 + 1))
+        for seed, template in enumerate(TEMPLATES * 4)
+    )
     texts = (f"{prose(n, n % 7)} {notice} {prose(-n, n % 3)}" for n, notice in enumerate(notices))
-    rows = [*enumerate([*texts, "ends with the MIT", "License at the start, CC-by cc BY"]), *odd_rows()]
+    across_rows = ["ends with the MIT", "License at the start, CC-by cc BY"]
+    rows = [*enumerate([*texts, *across_rows]), *odd_rows()]
     found = [
-        (row.doc_id, row.n_words, list(map(tuple, row.mentions)), sorted(n.label for n in row.notices))
+        (*row[:2], list(map(tuple, row.mentions)), sorted(notice.label for notice in row.notices))
         for row in scan_licences(documents(spark, rows), Catalogue(slack=0)).collect()
     ]
     expected = [
-        (doc_id, len(words), mentions(words), sorted({t.label for t in TEMPLATES if follows(t, words)}))
+        (doc_id, len(words), mentions(words), notice_labels(words))
         for doc_id, words in ((doc_id, alphanumeric_words(text)) for doc_id, text in rows)
     ]
     assert 50 < sum(bool(labels) for *_, labels in expected) < len(TEMPLATES) * 4 - 50

@@ -60,7 +60,8 @@ def test_paragraphs_and_whole_copies_go_but_headings_and_odd_rows_stay(spark):
 
 def test_a_document_of_very_many_lines_is_shortened_in_one_pass(spark):
     many = "\n".join(map(str, range(60_000)))
-    kept = ids_and_texts(remove_repeated_chunks(documents(spark, [(1, many), (2, f"{many}\n{PARAGRAPH}")])))
+    docs = documents(spark, [(1, many), (2, f"{many}\n{PARAGRAPH}")])
+    kept = ids_and_texts(remove_repeated_chunks(docs))
     assert_same_rows(kept, [(1, many), (2, PARAGRAPH)])
 
 

@@ -25,7 +25,7 @@ TEXTS = [
     *(" ".join(COUNTED[:count]) for count in (104, 79, 60)),
     *("Too short", "too\tSHORT", "too short here", "Édith", "édith"),
 ]
-ROWS = [*((7 * number % 1009, text) for number, text in enumerate(TEXTS)), (None, BASE), *odd_rows()]
+ROWS = [*((7 * n % 1009, text) for n, text in enumerate(TEXTS)), (None, BASE), *odd_rows()]
 
 
 def brute_force(docs):

@@ -43,5 +43,6 @@ def test_each_stage_removes_what_is_its_to_remove_and_nothing_else(spark, data_d
 
 
 def test_an_empty_table_passes_through_all_stages(spark, small_dir, data_dir):
-    pq.write_table(sample_table(small_dir, "documents").slice(0, 0), f"{data_dir}/documents.parquet")
+    no_documents = sample_table(small_dir, "documents").slice(0, 0)
+    pq.write_table(no_documents, f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).count() == 0

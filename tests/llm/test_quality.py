@@ -24,7 +24,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 
 def test_held_out_documents_are_judged_as_their_labels_say(spark, medium_dir):
-    labels = {row["doc_id"]: row["quality"] for row in sample_table(medium_dir, "labels").to_pylist()}
+    labels = {r["doc_id"]: r["quality"] for r in sample_table(medium_dir, "labels").to_pylist()}
     rows = sample_rows(medium_dir)
     unlabelled = documents(spark, [row for row in rows if row[0] not in labels])
     model = fit_quality_model(unlabelled, sample_texts=400)

@@ -81,7 +81,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     result = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
     assert result[1].text == "Ask ma* [REMOVED] on [PHONE] today. [REMOVED] will answer."
     assert result[2].text == "Ask for [REMOVED], ma*: [PHONE]."
-    assert [span[:3] for span in result[2].spans] == [(TERM, 8, 14), (TERM, 16, 23), ("phone", 25, 42)]
+    assert [s[:3] for s in result[2].spans] == [(TERM, 8, 14), (TERM, 16, 23), ("phone", 25, 42)]
     assert result[3].text == result[4].text == "Ask Quillon at [EMAIL]."
     assert all(result[n].text.startswith("Ask many.") for n in range(10, 70))
     assert all(result[n].text == text for n, text in rows if n >= 70)

@@ -86,7 +86,8 @@ def test_unwanted_payloads_are_never_inflated(tmp_path):
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_archives_of_other_writers_are_read(tmp_path, pack):
-    (tmp_path / "other.warc").write_bytes(b"".join(pack(gzip.decompress(m)) for m in encoded(RECORDS)))
+    records = map(gzip.decompress, encoded(RECORDS))
+    (tmp_path / "other.warc").write_bytes(b"".join(map(pack, records)))
     assert read(tmp_path) == RECORDS
     assert read(tmp_path, filters=[datasource.EqualTo(("warc_type",), "metadata")]) == RECORDS[3:]
 
