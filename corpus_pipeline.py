@@ -23,7 +23,7 @@ def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave each passage in its first document only, and drop documents that lose all their text."""
+    """Leave each passage in its first document only, and drop documents that lose all text."""
     shortened = remove_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -36,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
