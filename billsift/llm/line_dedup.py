@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from billsift.functions.binding import let
 from billsift.llm.corpus import KEY, indexes, keyed
-from billsift.operators.ordering import previous, scan_groups
-from billsift.operators.skew import Groups, Lookup, lookup_join
+from billsift.operators.skew import Lookup, lookup_join
+from billsift.operators.staging import stage
 
 
 @dataclass(frozen=True)
@@ -102,19 +102,23 @@ def _repeats(chunks: DataFrame) -> DataFrame:
     """For each document that has any, the ``firsts`` and ``ends`` of chunks that came before."""
     hashed = chunks.withColumn("fingerprint", F.xxhash64("chunk"))
     recurring = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
-    known = Lookup(recurring, ["fingerprint"], group_sizes="count")
-    suspects = known.join(hashed, "left_semi")
-    groups = Groups.counted(known.table, ["fingerprint"], "count")
-    # Equal chunks follow each other in order of place. Their bytes decide, not their fingerprints.
-    order = ["chunk", *KEY, "first"]
+    suspects = stage(Lookup(recurring, ["fingerprint"], group_sizes="count").join(hashed))
+    # Suspects are grouped by their bytes, so colliding fingerprints remove nothing.
+    originals = (
+        suspects.groupBy("fingerprint", "chunk")
+        .agg(F.min(F.struct(*KEY, "first", "end")).alias("place"))
+        .select("place.*", F.lit(True).alias("is_original"))
+    )
+
+    def of_repeats(bound: str) -> Column:
+        of_originals = F.collect_set(F.when(F.col("is_original"), F.col(bound)))
+        return F.sort_array(F.array_except(F.collect_set(bound), of_originals))
+
     return (
-        scan_groups(groups.distinct(suspects), groups, order, before=previous("chunk"))
-        .where(F.col("chunk") == F.col("before"))
+        originals.union(suspects.select(*KEY, "first", "end", F.lit(False)))
         .groupBy(*KEY)
-        .agg(
-            F.sort_array(F.collect_set("first")).alias("firsts"),
-            F.sort_array(F.collect_set("end")).alias("ends"),
-        )
+        .agg(of_repeats("first").alias("firsts"), of_repeats("end").alias("ends"))
+        .where(F.size("firsts") > 0)
     )
 
 
