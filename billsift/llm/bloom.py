@@ -1,0 +1,69 @@
+"""A Bloom filter of 64-bit hashes, made of DataFrame operations only.
+
+A hash sets one bit in each lane of one 64-bit word, so testing it takes a single lookup.
+"""
+
+import functools
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from billsift import settings
+from billsift.operators.staging import stage
+
+# With this many hashes to a word, about 1% of the others pass for members.
+_LANES, _LANE_BITS, _HASHES_PER_WORD = 3, 21, 4
+_BROADCAST_BYTES_PER_WORD = 24
+
+
+class BloomFilter:
+    """Tells of most hashes that they are not members, without shuffling the rows that hold them.
+
+    It is built at a size that follows the number of hashes, and then folded onto as many words as
+    may be broadcast. Folding lets more hashes pass for members, but never hides one.
+    """
+
+    def __init__(self, words: DataFrame, word_count: int):
+        most_words = settings.broadcast_bytes(words.sparkSession) // _BROADCAST_BYTES_PER_WORD
+        self._word_count, self._slots = word_count, max(most_words, 1)
+        slot = (F.col("word") % self._slots).alias("_slot")
+        self._folded = stage(words.groupBy(slot).agg(F.bit_or("bits").alias("_bits")))
+
+    @classmethod
+    def of(cls, rows: DataFrame, hashed: Column, row_count: int) -> "BloomFilter":
+        """The filter of all hashes of at most that many rows."""
+        word_count = row_count // _HASHES_PER_WORD + 1
+        words = rows.select(_word(hashed, word_count), _mask(hashed)).toDF("word", "bits")
+        return cls(words, word_count)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, hashed: Column, row_count: int) -> "BloomFilter":
+        """The filter of the hashes that occur more than once: the bits that were set twice."""
+        word_count = row_count // _HASHES_PER_WORD + 1
+        cells = rows.select(_word(hashed, word_count), F.explode(F.array(_bits(hashed))))
+        set_twice = cells.toDF("word", "bit").groupBy("word", "bit").count().where("count > 1")
+        words = set_twice.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+        return cls(words.where(F.bit_count("bits") >= _LANES), word_count)
+
+    def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hashes are certainly no members, and the rest."""
+        slot, mask = _word(hashed, self._word_count) % self._slots, _mask(hashed)
+        probed = rows.join(F.broadcast(self._folded), slot == F.col("_slot"), "left")
+        passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        return probed.where(~passes).select(rows.columns), probed.where(passes).select(rows.columns)
+
+
+def _word(hashed: Column, word_count: int) -> Column:
+    return F.pmod(hashed, F.lit(word_count))
+
+
+def _bits(hashed: Column) -> list[Column]:
+    places = (
+        F.shiftrightunsigned(hashed, 40 + 8 * lane) % _LANE_BITS + lane * _LANE_BITS
+        for lane in range(_LANES)
+    )
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+
+
+def _mask(hashed: Column) -> Column:
+    return functools.reduce(lambda left, right: left.bitwiseOR(right), _bits(hashed))

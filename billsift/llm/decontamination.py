@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import KEY, alphanumeric_words, indexes, keyed
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage_and_measure
@@ -71,8 +72,10 @@ def _hits(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
     widths = range(measured["narrowest"] or matching.shingle_words, matching.shingle_words + 1)
     shingles = _document_shingles(texts, widths, matching.window_words)
+    frequencies = _possibly_among(shingles, wanted, measured["rows"]).groupBy("shingle").count()
+    prefixes = Lookup(_prefixes(wanted, frequencies), ["shingle"])
     candidates = (
-        lookup_join(shingles, _prefixes(wanted, shingles), ["shingle"])
+        prefixes.join(_possibly_among(shingles, prefixes.table, prefixes.row_count))
         .select(*KEY, "n_words", "place", "nearby", "nearby_start", F.inline("windows"))
         .withColumn("start", F.col("place") - F.col("offset"))
     )
@@ -122,11 +125,15 @@ def _document_shingles(texts: DataFrame, widths: range, window_words: int) -> Da
     )
 
 
-def _prefixes(wanted: DataFrame, shingles: DataFrame) -> DataFrame:
+def _possibly_among(shingles: DataFrame, wanted: DataFrame, wanted_count: int) -> DataFrame:
+    """Leave out nearly all unwanted shingles where they are made, however large the benchmark."""
+    hashed = F.col("shingle")
+    return BloomFilter.of(wanted, hashed, wanted_count).split(shingles, hashed)[1]
+
+
+def _prefixes(wanted: DataFrame, frequencies: DataFrame) -> DataFrame:
     """For each shingle of the corpus, the windows among whose rarest shingles it is."""
-    uses = Lookup(wanted.groupBy("shingle").agg(F.count("*").alias("uses")), ["shingle"])
-    frequencies = uses.join(shingles.select("shingle")).groupBy("shingle", "uses").count()
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "uses", "offset")
+    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     posting = F.struct("window", "offset", "width", "n_shingles", "needed", "item_ids")
     return (
         lookup_join(wanted, frequencies, ["shingle"], "left")

@@ -5,19 +5,14 @@ were hit twice. The second pass tests every row against those cells. A row that
 certainly unique and passes straight through; only the others are shuffled and grouped by digest.
 """
 
-import functools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift import settings
+from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import keyed
 from billsift.operators.skew import Lookup
-from billsift.operators.staging import stage, stage_and_measure
+from billsift.operators.staging import stage_and_measure
 
-# A digest sets one bit in each lane of one 64-bit word. About 1% of unique rows pass for repeated.
-_LANES, _LANE_BITS, _ROWS_PER_WORD = 3, 21, 4
-_BROADCAST_BYTES_PER_WORD = 24
 _DIGEST = "text_sha256"
 
 
@@ -29,7 +24,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     the size and share their verdict. A null id is kept only if its group has no other.
     """
     digests, measured = stage_and_measure(_with_digest(docs).drop("row"))
-    unique, suspects = RepeatFilter(digests, measured["rows"]).split(digests)
+    unique, suspects = _split(digests, measured["rows"])
     groups = suspects.groupBy(_DIGEST).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -43,48 +38,16 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one whole row for each different text: one of those with the largest ``doc_id``."""
-    rows = _with_digest(docs)
-    unique, suspects = RepeatFilter(rows, docs.count()).split(rows)
+    unique, suspects = _split(_with_digest(docs), docs.count())
     survivors = suspects.groupBy(_DIGEST).agg(F.max_by("row", F.struct("doc_id")).alias("row"))
     return unique.select("row").union(survivors.select("row")).select("row.*")
 
 
-class RepeatFilter:
-    """A Bloom filter that holds every value of ``text_sha256`` that occurs more than once.
-
-    It is counted at a size that follows the number of rows, and then folded onto as many words as
-    may be broadcast. Folding lets more unique rows pass for repeated, but never hides a copy.
-    """
-
-    def __init__(self, digests: DataFrame, row_count: int):
-        most_words = settings.broadcast_bytes(digests.sparkSession) // _BROADCAST_BYTES_PER_WORD
-        word = F.pmod(F.xxhash64(_DIGEST), F.lit(row_count // _ROWS_PER_WORD + 1))
-        self._slot = word % max(most_words, 1)
-        cells = digests.select(word.alias("word"), F.explode(F.array(*_bits())).alias("bit"))
-        hit_twice = cells.groupBy("word", "bit").count().where(F.col("count") > 1)
-        self._words = stage(
-            hit_twice.groupBy("word")
-            .agg(F.bit_or("bit").alias("bits"))
-            .where(F.bit_count("bits") >= _LANES)
-            .groupBy((F.col("word") % max(most_words, 1)).alias("slot"))
-            .agg(F.bit_or("bits").alias("bits"))
-        )
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are certainly unique, and the rest. Neither is shuffled."""
-        mask = functools.reduce(lambda left, right: left.bitwiseOR(right), _bits())
-        suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-        probed = rows.join(F.broadcast(self._words), self._slot == F.col("slot"), "left")
-        return tuple(probed.where(side).select(rows.columns) for side in (~suspect, suspect))
-
-
 def _with_digest(docs: DataFrame) -> DataFrame:
     return keyed(docs).select("doc_id", F.sha2("text", 256).alias(_DIGEST), "row")
 
 
-def _bits() -> list[Column]:
-    places = (
-        F.pmod(F.hash(_DIGEST, F.lit(lane)), F.lit(_LANE_BITS)) + lane * _LANE_BITS
-        for lane in range(_LANES)
-    )
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+def _split(rows: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly unique, and the rest."""
+    hashed = F.xxhash64(_DIGEST)
+    return BloomFilter.of_repeats(rows, hashed, row_count).split(rows, hashed)

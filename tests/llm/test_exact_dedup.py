@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsift.llm import queries
-from billsift.llm.exact_dedup import RepeatFilter, drop_copies, find_copies
+from billsift.llm.bloom import BloomFilter
+from billsift.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.support import documents, ids_and_texts, odd_rows, prose, run_sql
 from tests.support import assert_same_rows
 
@@ -34,9 +35,9 @@ def test_one_whole_row_stays_for_each_text(spark):
 
 
 def test_nearly_all_unique_rows_pass_without_a_shuffle(spark, capsys):
-    text = F.when(F.col("id") < 1000, F.col("id") % 500).otherwise(F.col("id")).cast("string")
-    rows = spark.range(20_000).withColumn("text_sha256", F.sha2(text, 256))
-    unique, suspects = RepeatFilter(rows, 20_000).split(rows)
+    hashed = F.xxhash64(F.when(F.col("id") < 1000, F.col("id") % 500).otherwise(F.col("id")))
+    rows = spark.range(20_000)
+    unique, suspects = BloomFilter.of_repeats(rows, hashed, 20_000).split(rows, hashed)
     assert suspects.where("id < 1000").count() == 1000
     assert 0.98 * 19_000 < unique.count() == 20_000 - suspects.count()
     unique.explain()
