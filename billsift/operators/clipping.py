@@ -9,6 +9,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -40,7 +41,8 @@ def clipped_means(counts: DataFrame, groups: Groups, sigmas: int = 3) -> DataFra
     """
     if not groups.skewed:
         return _clip_in_tasks(counts, groups.keys, sigmas)
-    ordinary, hot = groups.split(counts)
+    # Only the listed groups are few enough for their figures to be gathered.
+    ordinary, hot = replace(groups, unlisted_slices=1).split(counts)
     in_passes = _clip_in_passes(stage(hot), groups.keys, sigmas)
     return _clip_in_tasks(ordinary, groups.keys, sigmas).unionByName(in_passes)
 

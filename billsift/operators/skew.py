@@ -1,5 +1,6 @@
 """Finding oversized groups, and joining rows to per-key figures in spite of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ class Groups:
 
     keys: tuple[str, ...]
     hot: DataFrame | None
+    unlisted_slices: int = 1
+    """Above 1 if the smaller hot groups could not be listed. All others then count as hot too."""
 
     @classmethod
     def bounded(cls, keys: Sequence[str]) -> "Groups":
@@ -51,10 +54,11 @@ class Groups:
         if not found["rows"]:
             return cls.bounded(keys)
         most_slices = F.lit(4 * settings.shuffle_partitions(spark))
-        hot = large.where(F.col("count") >= found["total"] / MAX_HOT_KEYS).select(
+        least_listed = max(found["total"] / MAX_HOT_KEYS, task_rows)
+        hot = large.where(F.col("count") >= least_listed).select(
             _KEY_HASH, F.least(F.ceil(F.col("count") / task_rows), most_slices).alias(_SLICES)
         )
-        return cls(tuple(keys), hot)
+        return cls(tuple(keys), hot, math.ceil(least_listed / task_rows))
 
     @property
     def skewed(self) -> bool:
@@ -87,7 +91,7 @@ class Groups:
     def _sized(self, rows: DataFrame) -> DataFrame:
         same_key = F.xxhash64(*self.keys) == F.col(_KEY_HASH)
         return rows.join(F.broadcast(self.hot), same_key, "left").select(
-            *rows.columns, F.coalesce(_SLICES, F.lit(1)).alias(_SLICES)
+            *rows.columns, F.coalesce(_SLICES, F.lit(self.unlisted_slices)).alias(_SLICES)
         )
 
 

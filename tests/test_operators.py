@@ -62,6 +62,15 @@ def test_the_list_of_hot_keys_is_bounded(skewed, monkeypatch):
     assert Groups.of(skewed, ["key"]).hot.count() == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_groups_too_many_to_list_are_split_all_the_same(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(0, 2000, 1, 4).select(F.least(F.col("id") % 20, F.lit(5)).alias("key"))
+    groups = Groups.of(rows, ["key"])
+    assert groups.hot.count() == 1
+    assert groups.scatter(rows).distinct().count() == 6 * 4
+
+
 def scan_measures():
     return {
         "place": ordering.position(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billsift import settings
 from billsift.catalog import jobs
 from billsift.plans import flags, lifecycle, turnover, vendors
+from billsift.sources.csv_files import read_lines
 from billsift.sources.tables import read_invoices, read_updates
 from tests.support import session_settings
 
@@ -105,3 +106,9 @@ def test_the_pairs_of_a_much_respelled_name_are_made_in_many_tasks(spark):
     pairs = vendors.look_alike_names(spark.range(3000).select(name))
     per_task = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 4_498_500 and max(per_task) < sum(per_task) / 4
+
+
+def test_numbering_lines_stores_no_copy_of_them(spark, tmp_path, plan_of):
+    (tmp_path / "export.csv").write_text("first\nsecond\n")
+    (stored,) = re.findall(r"ReadSchema: (.*)", plan_of(read_lines(spark, str(tmp_path))))
+    assert "line_text" not in stored
