@@ -143,25 +143,30 @@ def _spelled_alike(names: DataFrame) -> DataFrame:
             commonest_name().alias("id"), F.sum("rows").alias("rows")
         )
     )
-    shortened = spread(spellings, "id", _NAMES_PER_TASK).where(F.length("text") < _LONG_NAME)
-    # Places run one past the end, which stands for losing no letter.
-    for first_place in (F.lit(0), F.col("place")):
-        places = F.explode(F.sequence(first_place, F.length("text")))
-        rest = F.overlay("text", F.lit(""), F.col("place") + 1, F.lit(1))
-        shortened = shortened.withColumn("place", places).withColumn("text", rest)
-
     forms = F.col("core"), F.translate("core", "aeiouy", "")
     blocks = F.array(*(F.xxhash64(F.lit(kind), form) for kind, form in enumerate(forms)))
-    in_blocks = names.select(VENDOR, "rows", F.explode(blocks).alias("block")).union(
-        shortened.select("id", "rows", F.xxhash64("text")).distinct()
-    )
+    in_blocks = names.select(VENDOR, "rows", F.explode(blocks).alias("block"))
     similar = similar_pairs(spellings, _TRIGRAM_SHARE)
     similar = similar.where(F.levenshtein("text_a", "text_b", _MAX_EDITS) > 1)
     for side in ("a", "b"):
         named = spellings.select("text", "id").toDF(f"text_{side}", side)
         similar = similar.join(named, f"text_{side}")
     linked = one_edit_links(spellings).union(similar.select("a", "b"))
-    return _with_main_name(stage(in_blocks)).union(linked)
+    return _with_main_name(in_blocks.union(_shortened_alike(spellings))).union(linked)
+
+
+def _shortened_alike(spellings: DataFrame) -> DataFrame:
+    """Each short spelling with the blocks that it shares with another by losing two letters."""
+    shortened = spread(spellings, "id", _NAMES_PER_TASK).where(F.length("text") < _LONG_NAME)
+    # Places run one past the end, which stands for losing no letter.
+    for first_place in (F.lit(0), F.col("place")):
+        places = F.explode(F.sequence(first_place, F.greatest(first_place, F.length("text"))))
+        rest = F.overlay("text", F.lit(""), F.col("place") + 1, F.lit(1))
+        shortened = shortened.withColumn("place", places).withColumn("text", rest)
+
+    members, name = shortened.select("id", "rows", F.xxhash64("text").alias("block")), F.hash("id")
+    blocks = members.groupBy("block").agg((F.min(name) != F.max(name)).alias("shared"))
+    return stage(lookup_join(members, blocks.where("shared"), ["block"], "left_semi").distinct())
 
 
 def _with_main_name(members: DataFrame, min_share: float = 0.0) -> DataFrame:
