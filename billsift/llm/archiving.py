@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsift import storage
 from billsift.functions.hashing import name_based_uuid
 from billsift.llm.warc_source import register_warc
 from billsift.operators.skew import lookup_join
@@ -53,7 +54,7 @@ def archive_pages(
         F.when(~revisits, F.col("payload")).alias("payload"),
     )
     register_warc(pages.sparkSession)
-    records.write.format("warc").mode("append").save(folder)
+    records.write.format("warc").mode("append").save(storage.qualified(pages.sparkSession, folder))
 
 
 def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +66,8 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(record_type: str, columns: str) -> DataFrame:
         schema = f"page_id long, warc_type string, warc_target_uri string, {columns}"
-        found = spark.read.format("warc").schema(schema).load(folder, pushDown=True)
+        reader = spark.read.format("warc").schema(schema).option("pushDown", True)
+        found = reader.load(storage.qualified(spark, folder))
         return found.where(F.col("warc_type") == record_type)
 
     register_warc(spark)

@@ -2,6 +2,7 @@
 
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Mapping
 from urllib.parse import urlparse
@@ -13,9 +14,9 @@ from pyarrow import fs
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
-    if urlparse(uri).scheme:
-        return fs.FileSystem.from_uri(uri.replace(" ", "%20").replace("s3a://", "s3://", 1))
-    return fs.LocalFileSystem(), os.path.abspath(uri)
+    if urlparse(uri).scheme in ("", "file"):
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", uri))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsift import storage
 from billsift.llm.blocks import WHITESPACE, Words, offsets_of, text_blocks
 from billsift.llm.corpus import keyed
 from billsift.llm.files import map_arrays, write_arrays
@@ -49,7 +50,7 @@ def train_language_model(docs: DataFrame, folder: str, training: Training = Trai
     The tokens of a text are its words between ASCII whitespace, with A to Z in lower case, and one
     end. A null text is only that end. Without rows, the model gives every text a probability of 1.
     """
-    texts = keyed(docs).select("text")
+    texts, folder = keyed(docs).select("text"), storage.qualified(docs.sparkSession, folder)
     write_arrays(posixpath.join(folder, "lexicon"), _count_words(texts, training))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +102,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``base_score`` (log10 probability under add-one unigrams), ``score`` (that under the model) and
     ``perplexity``. A null text scores as an empty one, and repeated rows score alike.
     """
+    folder = storage.qualified(docs.sparkSession, folder)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = _Lexicon(folder)
