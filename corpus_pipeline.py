@@ -14,7 +14,8 @@ from billsift.llm.near_dedup import drop_near_duplicates
 from billsift.llm.packing import list_pieces, pack_documents
 from billsift.llm.quality import drop_low_quality, fit_quality_model
 from billsift.llm.queries import default_tokenizer
-from billsift.operators.staging import stage
+from billsift.operators.staging import short_lived_stages
+from billsift.storage import ScratchFolder
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +57,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading what the one before it wrote as Parquet."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, outputs = read_table(spark, data_dir, "documents"), ScratchFolder(spark)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir))
+        path = outputs.new_path()
+        with short_lived_stages(spark):
+            apply(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
