@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.binding import let
+from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import KEY, keyed, running
 from billsift.llm.identifiers import IDENTIFIERS, Kind
 from billsift.operators.skew import lookup_join
-from billsift.operators.staging import stage
+from billsift.operators.staging import stage, stage_and_measure
 
 TERM, REMOVED = "term", "[REMOVED]"
 _LETTER = r"[\p{L}\p{M}]"
@@ -121,7 +122,7 @@ def _stem(term: Column, policy: Policy) -> Column:
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of an ``entity`` and a ``term`` or stem that discloses too much of it."""
-    pairs = stage(
+    pairs, measured = stage_and_measure(
         mentions.withColumn("context", F.xxhash64("terms"))
         .select("entity", "rows", "context", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
@@ -129,11 +130,9 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         .where(F.col("contexts") >= policy.min_contexts)
     )
     all_terms = texts.select(F.explode(_terms_and_stems(F.col("text"), policy)).alias("term"))
-    term_counts = (
-        lookup_join(all_terms, pairs.select("term").distinct(), ["term"], "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
+    hashed = F.xxhash64("term")
+    _, of_interest = BloomFilter.of(pairs, hashed, measured["rows"]).split(all_terms, hashed)
+    term_counts = of_interest.groupBy("term").agg(F.count("*").alias("with_term"))
     entity_counts = mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
     counted = lookup_join(lookup_join(pairs, term_counts, ["term"]), entity_counts, ["entity"])
     information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
