@@ -12,6 +12,8 @@ import xxhash
 BLOCK_BYTES = 4 << 20
 WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# 2**64 divided by the golden ratio: an odd factor that spreads bits evenly.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Counted for each row on top of its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from billsift.llm.blocks import WHITESPACE, Words, offsets_of, raw_bytes
+from billsift.llm.blocks import MIXER, WHITESPACE, Words, offsets_of, raw_bytes
 
 JUNK, ABSTAIN, PROSE = -1, 0, 1
 
@@ -18,7 +18,6 @@ _CHARACTER_CLASSES = {
     "punctuation": b".,;:!?'\"()-",
     "symbols": b"#$%&*+/<=>@[\\]^_`{|}~",
 }
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Traits:
@@ -39,7 +38,7 @@ class Traits:
         further = np.where(places > 1, np.roll(in_text, 2), 0)
         self.stutters = in_text == before
         self.seen_word = _came_before(in_text)
-        self.seen_phrase = _came_before((further * _MIXER + before) * _MIXER + in_text)
+        self.seen_phrase = _came_before((further * MIXER + before) * MIXER + in_text)
 
     def mean(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of a value given for every word; 0 without words."""

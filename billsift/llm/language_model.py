@@ -17,19 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsift import storage
-from billsift.llm.blocks import WHITESPACE, Words, offsets_of, text_blocks
+from billsift.llm.blocks import offsets_of, text_blocks
 from billsift.llm.corpus import keyed
 from billsift.llm.files import map_arrays, write_arrays
+from billsift.llm.lexicon import Lexicon, count_words
 from billsift.llm.ngram_trie import BOUNDARY, HASHED, Entries, Trie, group_triples, one_of_each
-from billsift.llm.parcels import PARCELS, address, deliver, merge_chunks
+from billsift.llm.parcels import PARCELS, Route, merge_chunks, scatter
 from billsift.operators.skew import Lookup, lookup_join
-from billsift.operators.staging import stage_and_measure
 
 # Logarithms are summed as multiples of these, so that no result depends on the order of the sum.
 # The model's unit is far below the error of its quantised probabilities.
 _BASE_UNIT, _MODEL_UNIT = 2.0**-32, 2.0**-10
 _DOCUMENTS_PER_SUM = 10_000
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -51,32 +50,33 @@ def train_language_model(docs: DataFrame, folder: str, training: Training = Trai
     end. A null text is only that end. Without rows, the model gives every text a probability of 1.
     """
     texts, folder = keyed(docs).select("text"), storage.qualified(docs.sparkSession, folder)
-    write_arrays(posixpath.join(folder, "lexicon"), _count_words(texts, training))
+    file = posixpath.join(folder, "lexicon")
+    lexicon = count_words(texts, file, training.ranked_words, training.shard_tokens)
+    route = Route(lexicon.shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(folder)
         for block in text_blocks(batches):
             trigrams, _ = lexicon.trigrams(block["text"])
             counted = _add_counts(np.vstack([trigrams, np.ones_like(trigrams[0])]))
-            yield address(lexicon.shard(counted[0], counted[1]), counted)
+            yield route.address(lexicon.shard(counted[0], counted[1]), counted)
 
     def measure_contexts(_: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(folder)
         for records in _with_fan_outs(merge_chunks(chunks, _add_counts)):
-            yield address(lexicon.shard(records[0], records[1]), records)
+            yield route.address(lexicon.shard(records[0], records[1]), records)
 
     def build(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        arrays = Trie.encode(np.concatenate(list(chunks), axis=1), training.discount)
+        records = np.concatenate(list(chunks), axis=1)
+        arrays = Trie.encode(records, training.discount)
         write_arrays(posixpath.join(folder, f"trie-{shard}"), arrays)
-        words = np.arange(_Lexicon(folder).spread_words)
+        words = np.union1d([BOUNDARY], records[0][records[0] < lexicon.spread_words])
         found = Trie(arrays).look_up(words, words, words)
         shares = {"word": words, "mass": found.mass, "successors": found.successors}
         yield pa.record_batch({**shares, "shard": np.full_like(words, shard)})
 
-    by_context = deliver(texts.mapInArrow(count, PARCELS), measure_contexts, PARCELS)
+    by_context = route.deliver(texts.mapInArrow(count, PARCELS), measure_contexts, PARCELS)
     # The bigrams of the most frequent words lie in many tries, so their totals are kept apart.
     totals = _finish(
-        deliver(by_context, build, "word long, mass long, successors long, shard long")
+        route.deliver(by_context, build, "word long, mass long, successors long, shard long")
         .groupBy("word")
         .agg(
             F.sum("mass").alias("mass"),
@@ -103,24 +103,28 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``perplexity``. A null text scores as an empty one, and repeated rows score alike.
     """
     folder = storage.qualified(docs.sparkSession, folder)
+    lexicon = Lexicon(posixpath.join(folder, "lexicon"))
+    sum_shards = docs.count() // _DOCUMENTS_PER_SUM + 1
+    to_tries, to_sums = Route(lexicon.shards + sum_shards), Route(sum_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(folder)
         for block in text_blocks(batches):
             trigrams, counts = lexicon.trigrams(block["text"])
             keys, middle = np.repeat(block["key"].to_numpy(), counts), trigrams[1]
-            yield address(lexicon.shard(middle, trigrams[2]), np.vstack([trigrams, keys]))
-            # What the lexicon answers by itself needs no trie, and goes to a negative shard.
-            ranked = middle < HASHED
-            known, base = lexicon.unigram_parts(_listed_or(lexicon.counts, middle, 0), ranked)
+            yield to_tries.address(lexicon.shard(middle, trigrams[2]), np.vstack([trigrams, keys]))
+            # What the lexicon answers by itself needs no trie, and goes to a shard beyond theirs.
+            known_counts = _listed_or(lexicon.counts, middle, 0)
+            known, base = _unigram_parts(lexicon, known_counts, middle < HASHED)
             parts = np.stack([np.ones_like(keys), known, base, np.zeros_like(keys)])
             per_text = np.add.reduceat(parts, offsets_of(counts)[:-1], axis=1)
             sums = np.vstack([block["key"], per_text])
-            yield address(~_scatter(sums[0], sum_shards), sums)
+            yield to_tries.address(lexicon.shards + scatter(sums[0], sum_shards), sums)
 
     def answer(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for sums in chunks if shard < 0 else map(_ShardScorer(folder, shard).score, chunks):
-            yield address(_scatter(sums[0], sum_shards), sums)
+        if shard < lexicon.shards:
+            chunks = map(_ShardScorer(lexicon, folder, shard).score, chunks)
+        for sums in chunks:
+            yield to_sums.address(scatter(sums[0], sum_shards), sums)
 
     def add_up(_: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(merge_chunks(chunks, _add_by_key)), names=columns)
@@ -128,63 +132,25 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     columns = ["key", "n_tokens", "n_known", "base_units", "model_units"]
     sum_shards = docs.count() // _DOCUMENTS_PER_SUM + 1
     rows, different = _with_short_keys(docs)
-    answers = deliver(different.mapInArrow(ask, PARCELS), answer, PARCELS, whole=False)
-    sums = deliver(answers, add_up, ", ".join(f"{column} long" for column in columns))
+    answers = to_tries.deliver(different.mapInArrow(ask, PARCELS), answer, PARCELS, whole=False)
+    sums = to_sums.deliver(answers, add_up, ", ".join(f"{column} long" for column in columns))
     score = F.col("model_units") * -_MODEL_UNIT
     return lookup_join(rows, sums, ["key"]).select(
         "doc_id",
         "n_tokens",
         "n_known",
-        F.lit(_Lexicon(folder).tokens).cast("long").alias("train_tokens"),
+        F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("base_units") * -_BASE_UNIT).alias("base_score"),
         score.alias("score"),
         F.pow(F.lit(10), -score / F.col("n_tokens")).alias("perplexity"),
     )
 
 
-class _Lexicon:
-    """The ids and counts of the most frequent words, and the sizes of the corpus and the model."""
-
-    def __init__(self, folder: str):
-        arrays = map_arrays(posixpath.join(folder, "lexicon"))
-        self._hashes, self._ranks, self.counts = arrays["hashes"], arrays["ranks"], arrays["counts"]
-        self.tokens, self.types, self.rare_tokens, self.shards, self.spread_words = (
-            arrays["sizes"].tolist()
-        )
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Three rows of ids with a column for each token, and each text's number of tokens."""
-        words = Words.split(texts, WHITESPACE)
-        hashes = _hashed_ids(words)
-        order = np.argsort(hashes)
-        places = np.searchsorted(self._hashes, hashes[order])[one_of_each(order)]
-        ids = np.where(self._hashes[places] == hashes, self._ranks[places], hashes)
-        last = np.insert(ids[words.codes], offsets_of(words.counts)[1:], BOUNDARY)
-        middle = np.roll(last, 1)
-        first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
-        return np.stack([first, middle, last]), words.counts + 1
-
-    def unigram_parts(self, counts: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Whether words of these counts are known, and their base scores; 0 unless ``wanted``."""
-        base = np.zeros(len(counts), np.int64)
-        base[wanted] = _log_units(self.unigram_probability(counts[wanted]), _BASE_UNIT)
-        return wanted & (counts > 0), base
-
-    def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Add-one smoothing, in which one more type stands for all unknown words."""
-        return (counts + 1) / (self.tokens + self.types + 1)
-
-    def shard(self, words: np.ndarray, successors: np.ndarray) -> np.ndarray:
-        """The shard of each pair. Only those that start with a very frequent word spread out."""
-        spreading = np.where(words < self.spread_words, successors << 24, 0)
-        return _scatter(words ^ spreading, self.shards)
-
-
 class _ShardScorer:
     """Scores the trigrams that belong to one trie."""
 
-    def __init__(self, folder: str, shard: int):
-        self._lexicon = _Lexicon(folder)
+    def __init__(self, lexicon: Lexicon, folder: str, shard: int):
+        self._lexicon = lexicon
         self._totals = map_arrays(posixpath.join(folder, "totals"))
         is_built = shard in self._totals["shards"]
         self._trie = Trie(map_arrays(posixpath.join(folder, f"trie-{shard}"))) if is_built else None
@@ -197,52 +163,17 @@ class _ShardScorer:
         mass = _listed_or(self._totals["mass"], middle, found.mass)
         successors = _listed_or(self._totals["successors"], middle, found.successors)
 
-        rare_count = lexicon.rare_tokens / max(lexicon.types + 1 - len(lexicon.counts), 1)
-        unigram = lexicon.unigram_probability(_listed_or(lexicon.counts, last, rare_count))
+        unigram = lexicon.unigram_probability(_listed_or(lexicon.counts, last, lexicon.rare_count))
         interpolated = found.bigram * found.mass + self._totals["discount"] * successors * unigram
         bigram = np.where(mass > 0, interpolated / np.maximum(mass, 1), unigram)
         trigram = bigram + np.where(middle == BOUNDARY, 0, found.trigram)
         goes_on = (found.next_backoff > 0) & (last != BOUNDARY)
         next_backoff = np.where(goes_on, found.next_backoff, 1)
         model = _log_units(trigram * next_backoff, _MODEL_UNIT)
-        known, base = lexicon.unigram_parts(found.count, middle >= HASHED)
+        known, base = _unigram_parts(lexicon, found.count, middle >= HASHED)
         return _add_by_key(np.stack([keys, np.zeros_like(keys), known, base, model]))
 
 
-def _count_words(texts: DataFrame, training: Training) -> dict[str, np.ndarray]:
-    """The arrays of a ``_Lexicon``: all words are counted, and the frequent ones ranked from 1."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = Words.split(block["text"], WHITESPACE)
-            yield pa.record_batch({"word": _hashed_ids(words), "n": np.bincount(words.codes)})
-
-    words, measured = stage_and_measure(
-        texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        tokens=F.coalesce(F.sum("n"), F.lit(0)),
-    )
-    ranked = _most_frequent(words, training.ranked_words).toArrow().sort_by("word")
-    order, ends = np.argsort(-ranked["n"].to_numpy(), kind="stable"), texts.count()
-    counts = np.append(ends, ranked["n"].to_numpy()[order])
-    tokens, types = measured["tokens"] + ends, measured["rows"] + (ends > 0)
-    shards = tokens // training.shard_tokens + 1
-    spread_words = 1 + np.count_nonzero(counts[1:] > training.shard_tokens // 16)
-    return {
-        # The largest id closes the list, so that every search ends at an entry.
-        "hashes": np.append(ranked["word"].to_numpy(), np.iinfo(np.int64).max),
-        "ranks": np.append(one_of_each(order) + 1, BOUNDARY).astype(np.int32),
-        "counts": counts,
-        "sizes": np.array([tokens, types, tokens - counts.sum(), shards, spread_words]),
-    }
-
-
-def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` words: all that reach the lowest count at which there are no more."""
-    histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).toArrow()
-    too_many = np.cumsum(histogram["count"].to_numpy()) > limit
-    return words.where(F.col("n") > int(histogram["n"].to_numpy()[too_many].max(initial=0)))
-
-
 def _finish(result: DataFrame) -> pa.Table:
     """Collect a small result and release the shuffle files behind it, which are large."""
     rows = result.toArrow()
@@ -295,12 +226,11 @@ def _add_by_key(records: np.ndarray) -> np.ndarray:
     return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
 
 
-def _hashed_ids(words: Words) -> np.ndarray:
-    return (words.vocabulary_hashes() >> np.uint64(2)).astype(np.int64) | HASHED
-
-
-def _scatter(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys.view(np.uint64) * _MIXER >> np.uint64(32)).astype(np.int64) * shards >> 32
+def _unigram_parts(lexicon: Lexicon, counts: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+    """Whether words of these counts are known, and their base scores; 0 unless ``wanted``."""
+    base = np.zeros(len(counts), np.int64)
+    base[wanted] = _log_units(lexicon.unigram_probability(counts[wanted]), _BASE_UNIT)
+    return [wanted & (counts > 0), base]
 
 
 def _listed_or(values: np.ndarray, ids: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:

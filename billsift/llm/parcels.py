@@ -6,6 +6,7 @@ of them instead bundles those for each shard into one parcel, at about six bytes
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -13,8 +14,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from billsift.llm.blocks import MIXER
+
 PARCELS = "shard long, parcel binary"
 
+# The most parcels that one set of records is divided into, which keeps parcels large.
+FAN_OUT = 512
+
 _CHUNK_RECORDS = 1 << 18
 # Numbers are stored in three bytes. This one stands for a number that follows in full.
 _WIDE = (1 << 24) - 1
@@ -23,29 +29,37 @@ _PLANES = 3
 Handler = Callable[[int, Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 
 
-def address(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each shard. ``records`` has a row per field and a column per record."""
-    order = np.sort(shards << 32 | np.arange(len(shards))) & ((1 << 32) - 1)
-    firsts = np.flatnonzero(np.diff(shards[order], prepend=~shards[order[:1]]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [_pack(records.take(own, axis=1), compressor) for own in np.split(order, firsts)[1:]]
-    columns = [shards[order[firsts]], pa.array(parcels, pa.binary())]
-    return pa.record_batch(columns, names=["shard", "parcel"])
+class Route:
+    """The way to a number of shards.
 
+    Beyond ``FAN_OUT`` of them, records first go to a range of shards and are divided further there,
+    in as many hops as it takes.
+    """
 
-def deliver(parcels: DataFrame, handle: Handler, schema: str, whole: bool = True) -> DataFrame:
-    """Call ``handle`` with each shard and its records, which come in chunks of bounded size.
+    def __init__(self, shards: int):
+        self._ranges = [1]
+        while self._ranges[0] * FAN_OUT < shards:
+            self._ranges.insert(0, self._ranges[0] * FAN_OUT)
 
-    Unless a shard is needed ``whole``, Spark may divide a busy one among several calls.
-    """
+    def address(self, shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Parcels of ``records``, which has a row per field and a column per record."""
+        return _address(shards, records, self._ranges[0])
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["parcel"]))
-        for shard, own in itertools.groupby(rows, itemgetter(0)):
-            yield from handle(shard, _chunks(parcel.as_buffer() for _, parcel in own))
+    def deliver(
+        self, parcels: DataFrame, handle: Handler, schema: str, whole: bool = True
+    ) -> DataFrame:
+        """Call ``handle`` with each shard and its records, which come in chunks of bounded size.
+
+        Unless a shard is needed ``whole``, Spark may divide a busy one among several calls.
+        """
+        for size in self._ranges[1:]:
+            parcels = _deliver(parcels, partial(_relay, size), PARCELS, whole=False)
+        return _deliver(parcels, handle, schema, whole)
 
-    dealt = parcels.repartition("shard") if whole else parcels.hint("rebalance", "shard")
-    return dealt.sortWithinPartitions("shard").mapInArrow(receive, schema)
+
+def scatter(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A shard for each key, by multiplicative hashing."""
+    return (keys.view(np.uint64) * MIXER >> np.uint64(32)).astype(np.int64) * shards >> 32
 
 
 def merge_chunks(
@@ -61,6 +75,32 @@ def merge_chunks(
     return combine(_drain(held))
 
 
+def _relay(range_size: int, _: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for records in chunks:
+        yield _address(records[0], records[1:], range_size)
+
+
+def _address(shards: np.ndarray, records: np.ndarray, range_size: int) -> pa.RecordBatch:
+    if range_size > 1:
+        shards, records = shards // range_size, np.vstack([shards, records])
+    order = np.sort(shards << 32 | np.arange(len(shards))) & ((1 << 32) - 1)
+    firsts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+    compressor = zstandard.ZstdCompressor(level=1)
+    parcels = [_pack(records.take(own, axis=1), compressor) for own in np.split(order, firsts)[1:]]
+    columns = [shards[order[firsts]], pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, names=["shard", "parcel"])
+
+
+def _deliver(parcels: DataFrame, handle: Handler, schema: str, whole: bool) -> DataFrame:
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["parcel"]))
+        for shard, own in itertools.groupby(rows, itemgetter(0)):
+            yield from handle(shard, _chunks(parcel.as_buffer() for _, parcel in own))
+
+    dealt = parcels.repartition("shard") if whole else parcels.hint("rebalance", "shard")
+    return dealt.sortWithinPartitions("shard").mapInArrow(receive, schema)
+
+
 def _drain(held: list[np.ndarray]) -> np.ndarray:
     records = np.concatenate(held, axis=1)
     held.clear()

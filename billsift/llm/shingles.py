@@ -7,13 +7,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from billsift.llm.blocks import WHITESPACE, Words, offsets_of, text_blocks
+from billsift.llm.blocks import MIXER, WHITESPACE, Words, offsets_of, text_blocks
 from billsift.llm.corpus import KEY
 
 # A signature keeps this many bytes of each minimum.
 VALUE_BYTES = 2
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
 
 
@@ -69,7 +68,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded[places] = words.vocabulary_hashes()[words.codes]
     hashes = np.zeros(bounds[-1], np.uint64)
     for step in range(width):
-        hashes = hashes * _MIXER + padded[step : step + len(hashes)]
+        hashes = hashes * MIXER + padded[step : step + len(hashes)]
     counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
     return [_distinct(hashes[start : start + count]) for start, count in zip(bounds, counts)]
 

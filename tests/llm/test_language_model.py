@@ -10,9 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from billsift.llm import parcels
 from billsift.llm.elias_fano import EliasFano
 from billsift.llm.language_model import Training, score_documents, train_language_model
-from billsift.llm.parcels import address, deliver
 from billsift.llm.queries import language_model_scores
 from tests.llm.support import documents, lowered_words, odd_rows, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -121,14 +121,18 @@ def test_elias_fano_takes_about_two_bits_more_than_the_mean_gap():
     assert 8 * len(EliasFano.encode(values)) / len(values) < 12.1
 
 
-def test_parcels_deliver_every_record_to_its_shard(spark):
+@pytest.mark.parametrize("fan_out", [2, 8])
+def test_parcels_deliver_every_record_to_its_shard(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     values = np.array([0, 1, 2**24 - 2, 2**24 - 1, 2**24, -1, -(2**63), 2**63 - 1])
-    shards = np.arange(len(values)) % 3 - 1
-    parcels = spark.createDataFrame(pa.table(address(shards, np.stack([values, values[::-1]]))))
+    shards, route = np.arange(len(values)) % 7, parcels.Route(7)
+    sent = route.address(shards, np.stack([values, values[::-1]]))
+    assert len(sent) <= fan_out
 
     def unpack(shard, chunks):
         for one, other in chunks:
             yield pa.record_batch({"shard": [shard] * len(one), "one": one, "other": other})
 
-    delivered = deliver(parcels, unpack, "shard long, one long, other long")
+    columns = "shard long, one long, other long"
+    delivered = route.deliver(spark.createDataFrame(pa.table(sent)), unpack, columns)
     assert_same_rows(delivered, np.stack([shards, values, values[::-1]]).T.tolist())
