@@ -34,8 +34,8 @@ class Policy:
     """The share of an entity's information content that one term may carry."""
     context_chars: int = 80
     """How far from a mention, on either side, a term counts as occurring with it."""
-    min_contexts: int = 2
-    """Different surroundings in which the two must meet. Copies of one text are no evidence."""
+    min_texts: int = 2
+    """The different texts in which the two must meet. With 1, any rare word nearby is replaced."""
     stem_letters: int = 2
     """The letters that a generalised term keeps."""
 
@@ -80,7 +80,7 @@ def _mentions(texts: DataFrame, identifiers: Column, policy: Policy) -> DataFram
         texts.select(*KEY, F.inline(let(identifiers, describe_all)))
         .groupBy(*KEY, "entity")
         .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("terms")))).alias("terms"),
+            F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
             (F.count("*") / F.size(F.collect_set("start"))).alias("rows"),
         )
     )
@@ -123,11 +123,10 @@ def _stem(term: Column, policy: Policy) -> Column:
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of an ``entity`` and a ``term`` or stem that discloses too much of it."""
     pairs, measured = stage_and_measure(
-        mentions.withColumn("context", F.xxhash64("terms"))
-        .select("entity", "rows", "context", F.explode("terms").alias("term"))
+        mentions.select("entity", "rows", "text_hash", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("rows").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
     )
     all_terms = texts.select(F.explode(_terms_and_stems(F.col("text"), policy)).alias("term"))
     hashed = F.xxhash64("term")
