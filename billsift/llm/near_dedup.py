@@ -19,6 +19,9 @@ from billsift.operators.components import connected_components, label_components
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage, stage_and_measure
 
+# The columns of a 1024-bit map of the shingles that a set shares with other groups.
+_BITMAP = tuple(f"bits_{word}" for word in range(16))
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -151,28 +154,31 @@ def _pairs_in_crowds(crowds: DataFrame, graph: _Graph, similarity: Similarity) -
     """Pairs that include every link between different groups of one crowded root.
 
     With shingles in order of rarity, two sets have at most as much in common as either has left
-    from their first shared shingle on. That bound is tested against each group as a whole before
-    its members are looked at, so documents of one group are never paired with each other.
+    from their first shared shingle on. And each bit that only one has in its bitmap is a shingle
+    that the other lacks. Both bounds are tested against each group as a whole before its members
+    are looked at, so documents of one group are never paired with each other.
     """
-
-    def may_link(own_rest: str, other_rest: str, other_size: str) -> Column:
-        sizes = F.col("size") + F.col(other_size)
-        reached = similarity.is_reached(F.least(own_rest, other_rest), sizes)
-        return reached & (F.col(other_size) <= F.col("size"))
-
     prefixes = stage(_prefixes(_in_mixed_roots(crowds, graph), similarity))
-    smaller = prefixes.where(similarity.is_reached(F.col("rest"), 2 * F.col("size"))).select(
-        "shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "group", "size", "rest"))
-    )
-    bounds = smaller.groupBy("shingle", "other_group").agg(
-        F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
+    smaller = prefixes.where(similarity.is_reached(F.col("rest"), 2 * F.col("size")))
+    groups = smaller.groupBy("shingle", "group").agg(
+        F.min("size").alias("size"),
+        F.max("rest").alias("rest"),
+        *(F.bit_or(word).alias(word) for word in _BITMAP),
     )
+
+    def as_other(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"other_{c}" for c in rows.columns if c != "shingle"})
+
+    lacked = sum(F.bit_count(F.col(w).bitwiseAND(F.bitwise_not(f"other_{w}"))) for w in _BITMAP)
+    most_in_common = F.least("rest", "other_rest", F.col("shared") - lacked)
+    size, other_size = F.col("size"), F.col("other_size")
+    may_link = (other_size <= size) & similarity.is_reached(most_in_common, size + other_size)
     return (
-        prefixes.join(bounds, "shingle")
-        .where(F.col("group") != F.col("other_group"))
-        .where(may_link("rest", "most_rest", "least_size"))
-        .join(smaller, ["shingle", "other_group"])
-        .where(may_link("rest", "other_rest", "other_size"))
+        prefixes.join(as_other(groups), "shingle")
+        .where((F.col("group") != F.col("other_group")) & may_link)
+        .select(*prefixes.columns, "other_group")
+        .join(as_other(smaller), ["shingle", "other_group"])
+        .where(may_link)
         .select(F.least("node", "other_node"), F.greatest("node", "other_node"))
     )
 
@@ -188,7 +194,8 @@ def _in_mixed_roots(crowds: DataFrame, graph: _Graph) -> DataFrame:
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be the first that a set shares with a similar one of another group.
 
-    ``rest`` counts the set's shingles from that one on. Those that only one group has come first.
+    ``rest`` counts the set's shingles from that one on. Those that only one group has come first;
+    ``shared`` counts the others.
     """
     shingles = sets.select(
         "node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
@@ -197,10 +204,18 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("n"), _has_several("group").alias("mixed")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.shiftrightunsigned("shingle", 54).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    bitmap = {
+        name: F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)).over(whole_set)
+        for word, name in enumerate(_BITMAP)
+    }
+    counts = {"rest": F.row_number().over(commonest_first), "shared": F.count("*").over(whole_set)}
     return (
         Lookup(shared.where("mixed").drop("mixed"), ["shingle"], group_sizes="n")
         .join(shingles)
-        .withColumn("rest", F.row_number().over(commonest_first))
+        .withColumns(counts | bitmap)
         .where(similarity.is_reached(F.col("rest"), F.col("size") + F.col("rest")))
         .drop("n")
     )
