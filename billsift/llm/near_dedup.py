@@ -21,6 +21,7 @@ from billsift.operators.staging import stage, stage_and_measure
 
 # The columns of a 1024-bit map of the shingles that a set shares with other groups.
 _BITMAP = tuple(f"bits_{word}" for word in range(16))
+_LINKS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ class _Graph:
     """The groups that the links confirmed so far have formed."""
 
     def __init__(self, sets: DataFrame, similarity: Similarity):
-        self.sets, self._similarity = sets, similarity
+        self.sets, self._similarity, self._link_count = sets, similarity, 0
         self.roots = sets.limit(0).select("node", F.col("node").alias("root"))
 
     def confirm(self, pairs: DataFrame) -> None:
@@ -127,7 +128,10 @@ class _Graph:
         similar = self._similarity.is_reached(common, F.size("left_set") + F.size("right_set"))
         links, measured = stage_and_measure(pairs.where(similar).select("left", "right"))
         if measured["rows"]:
-            self.roots = connected_components(links.union(self.roots))
+            # The more links a task merges by itself, the fewer passes it takes to merge them all.
+            self._link_count += measured["rows"]
+            tasks = self._link_count // _LINKS_PER_TASK + 1
+            self.roots = connected_components(links.union(self.roots).coalesce(tasks))
 
     def with_group(self, rows: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
         """Add the group of each row's node."""
