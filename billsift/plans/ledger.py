@@ -31,7 +31,7 @@ def consolidate(
     ``skipped_files``, and ``source_counts``. The job fails if those counts do not add up.
     """
     exports = Exports(export_lines)
-    files = stage(_file_verdicts(exports, export_lines))
+    files = stage(_judge_files(exports, export_lines))
     not_open = ~F.col(STATUS).eqNullSafe(OPEN)
     offers = (
         _offered(updates, "feed", F.unix_micros("changed_at"), F.col("update_id")),
@@ -64,7 +64,7 @@ def consolidate(
     return replace_folders(out_dir, outputs)[STORED_COPY]
 
 
-def _file_verdicts(exports: Exports, export_lines: DataFrame) -> DataFrame:
+def _judge_files(exports: Exports, export_lines: DataFrame) -> DataFrame:
     """Each file's number of ``data_lines`` and, if it is skipped whole, the ``reason``."""
     reason = F.when(~F.col("accepted"), "bad_header").when(F.col("resent"), "resent_file")
     described = exports.header_report().join(resent_files(export_lines), "file_id")
