@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``, and follows these rules
-unless it says otherwise:
+The operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``, and follow
+these rules unless they say otherwise:
 
 - A null text counts as an empty one, and a null ``doc_id`` is an id like any other.
 - Rows that agree in both columns are one document, and each of them gets its result.

@@ -21,7 +21,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``keep_id`` (the largest id of the group), ``group_size``, ``kept`` and
     ``text_sha256``. Null and empty texts are copies of each other. Repeated rows each count towards
-    the size and share their verdict. A null id is kept only if its group has no other.
+    the size and share their result. A null id is kept only if its group has no other.
     """
     digests, measured = stage_and_measure(_with_digest(docs).drop("row"))
     unique, suspects = _split(digests, measured["rows"])

@@ -1,8 +1,9 @@
 """Repeated passages, found as content-defined chunks of lines.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision looks
-at nothing else, so a passage is cut in the same places wherever it stands, and its chunks can be
-matched across the corpus. Only lines at a passage's edge that share a chunk with other text escape.
+A rolling hash over the hashes of the last few lines decides where a chunk ends, and a long line
+stands alone. Neither depends on position, so a passage is cut in the same places wherever it is,
+and its chunks can be matched across the corpus. Only lines at a passage's edge that share a chunk
+with other text escape.
 """
 
 import functools

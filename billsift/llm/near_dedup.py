@@ -4,7 +4,8 @@ Documents with equal sets become one node. An LSH forest proposes pairs of nodes
 are confirmed first, and pairs that are connected by then are never looked at, so a group of any
 size costs about as many comparisons as it has members. In a crowded root the forest pairs only
 close neighbours. If such a root still holds several groups afterwards, an exact prefix filter finds
-whatever links them, so crowding loses nothing.
+whatever links them, so crowding loses nothing. That step is cheap unless very many documents lie
+just below the threshold of each other; its work then grows with the square of their number.
 """
 
 from dataclasses import dataclass

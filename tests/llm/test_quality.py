@@ -29,9 +29,9 @@ def test_held_out_documents_are_judged_as_their_labels_say(spark, medium_dir):
     unlabelled = documents(spark, [row for row in rows if row[0] not in labels])
     model = fit_quality_model(unlabelled, sample_texts=400)
     scored = score_quality(documents(spark, [row for row in rows if row[0] in labels]), model)
-    verdicts = [(labels[row.doc_id], row.kept) for row in scored.collect()]
-    assert np.mean([kept for label, kept in verdicts if label]) >= 0.99
-    assert np.mean([kept for label, kept in verdicts if not label]) <= 0.04
+    outcomes = [(labels[row.doc_id], row.kept) for row in scored.collect()]
+    assert np.mean([kept for label, kept in outcomes if label]) >= 0.99
+    assert np.mean([kept for label, kept in outcomes if not label]) <= 0.04
 
 
 @pytest.mark.parametrize("junk", [0, 30])
