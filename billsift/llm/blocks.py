@@ -35,8 +35,16 @@ def text_blocks(
             if room <= 0:
                 yield pa.concat_batches(held)
                 held, room = [], block_bytes
+                _release_memory()
     if held:
         yield pa.concat_batches(held)
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker would otherwise keep it for later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -160,7 +160,6 @@ def _tokenise(
     for block in text_blocks([pool], _ENCODED_BYTES):
         ids, offsets = encoder.encode(block["text"])
         yield np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
-        pa.default_memory_pool().release_unused()
 
 
 def _pack_pool(pool: pa.RecordBatch, encoder: Encoder, layout: Layout) -> pa.RecordBatch:
