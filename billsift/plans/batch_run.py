@@ -53,8 +53,8 @@ class BatchRun:
     those writes and completes the others, so that nothing is lost or doubled. That is refused once
     another run has replaced its folders.
 
-    Nothing is written unless the topic, the ``required_topics`` and the keyed table all exist. A
-    topic or table that is not given is a folder in ``base_dir``, which the first run there creates.
+    A run that delivers writes nothing unless the topic, the ``required_topics`` and the keyed table
+    all exist. A sink that is not given is a folder in ``base_dir``, which the first run creates.
     """
 
     def __init__(
@@ -75,9 +75,16 @@ class BatchRun:
 
     def run(self, file_name: str = EXPORT_FILE, **options: str | bool) -> None:
         """Do, or finish, the whole run. The options are those of ``load``."""
+        self._require_sinks()
         self.load(file_name, **options)
         self.analyse()
 
+    def run_on(self, invoices: DataFrame) -> None:
+        """Do, or finish, the whole run on invoices that do not come as a CSV file."""
+        self._require_sinks()
+        self.store(invoices)
+        self.analyse()
+
     def load(
         self, file_name: str = EXPORT_FILE, keep_extra: bool = False, **csv_options: str | bool
     ) -> None:
@@ -101,6 +108,7 @@ class BatchRun:
 
     def analyse(self) -> None:
         """Run all three analyses on the stored copy at the same time, then deliver the findings."""
+        self._require_sinks()
         invoices = self.invoices()
         self._do(
             {
@@ -118,6 +126,7 @@ class BatchRun:
 
         ``finding`` is "above_average" or "late". The invoices default to the stored copy.
         """
+        self._require_sinks()
         self._do(self._folder_step(finding, self.invoices() if invoices is None else invoices))
         self._do(self._delivery_steps(finding))
         return self.result(finding)
@@ -175,10 +184,12 @@ class BatchRun:
         pending = [step for step in steps if not self._is_done(step)]
         fan_out(self.spark, {step: partial(do_and_record, step) for step in pending})
 
-    def _begin(self) -> None:
-        """Make sure that the sinks exist and that no other run has loaded an export meanwhile."""
+    def _require_sinks(self) -> None:
         topics = {topic.name: topic for topic in (self.topic, *self.required_topics)}
         require_sinks({**topics, KEYED_TABLE: self.table})
+
+    def _begin(self) -> None:
+        """Make sure that no other run has loaded an export since this one began."""
         self._require_own("load", STORED_COPY)
         author = author_of(self.spark, self._path(STORED_COPY)) or "nobody"
         if not self._is_done(_FOUND):
