@@ -2,8 +2,10 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends, and a long line
 stands alone. Neither depends on position, so a passage is cut in the same places wherever it is,
-and its chunks can be matched across the corpus. Only lines at a passage's edge that share a chunk
-with other text escape.
+and its chunks can be matched across the corpus.
+
+The lines at a passage's edge may share a chunk with other text, and a passage of a few lines may
+hold no whole chunk at all. Overlapping chunks, called bridges, close that gap for long passages.
 """
 
 import functools
@@ -17,6 +19,10 @@ from billsift.llm.corpus import KEY, indexes, keyed
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage
 
+# A span of lines is one number, its first line and its length, since Spark's set functions are
+# quadratic on structs.
+_LENGTH_BITS = 32
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -29,15 +35,19 @@ class Chunking:
     min_lines: int = 2
     """The lines, not counting blank ones, that adjacent repeated chunks must reach together."""
     paragraph_words: int = 50
-    """A line of more words is an unwrapped paragraph: a chunk by itself, and enough to remove."""
+    """More words than this are enough to remove. A line that has them is a chunk by itself."""
+    bridges: bool = True
+    """Whether the lines under any ``paragraph_words + 1`` consecutive words are a chunk as well."""
 
 
 def find_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """For every row its ``doc_id``, remaining ``text``, ``n_lines`` and ``removed_lines`` (from 0).
 
     Of chunks with equal bytes, the first one of the smallest ``doc_id`` stays, null being smallest.
-    A short line that repeats by itself, such as a heading, stays everywhere. Lines end at line
-    feeds. A null text stays null, and repeated rows do not count as repeating each other.
+    Whole lines that repeat earlier ones and together exceed ``paragraph_words`` always go, and no
+    line goes from the place where it first occurs. A short line that repeats by itself, such as a
+    heading, stays everywhere. Lines end at line feeds. A null text stays null, and repeated rows do
+    not count as repeating each other.
     """
     return _without_repeats(docs, chunking).select("doc_id", "text", "n_lines", "removed_lines")
 
@@ -53,25 +63,42 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def split_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """A row for each ``chunk`` of each document, from line ``first`` to before line ``end``."""
-
-    def chunks(lines: Column, ends: Column) -> Column:
-        def describe(end: Column, number: Column) -> Column:
-            first = F.coalesce(F.get(ends, number - 1), F.lit(0))
-            chunk = F.array_join(F.slice(lines, first + 1, end - first), "\n")
-            return F.struct(first.alias("first"), end.alias("end"), chunk.alias("chunk"))
+    """A row for each ``chunk`` of each document, from line ``first`` to before line ``end``.
 
-        return F.transform(ends, describe)
+    Without bridges, a document's chunks hold each of its lines exactly once.
+    """
 
-    found = let(
-        F.split("text", "\n"),
-        lambda lines: let(_chunk_ends(lines, chunking), lambda ends: chunks(lines, ends)),
+    def describe(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), _words(line, chunking).alias("words"))
+
+    def spans(traits: Column) -> Column:
+        cut = _cut_spans(traits, chunking)
+        if not chunking.bridges:
+            return cut
+        return F.array_union(cut, _bridge_spans(traits["words"], chunking.paragraph_words))
+
+    first, end = _bounds(F.col("span"))
+    chunk = F.array_join(F.slice("lines", first + 1, end - first), "\n")
+    # Chunks are assembled one at a time, after the generator. An inner one would add a filter that
+    # computes the spans a second time.
+    return (
+        keyed(docs)
+        .select(*KEY, F.split("text", "\n").alias("lines"))
+        .withColumn("spans", let(F.transform("lines", describe), spans))
+        .withColumn("span", F.explode_outer("spans"))
+        .select(*KEY, first.alias("first"), end.alias("end"), chunk.alias("chunk"))
     )
-    return keyed(docs).select(*KEY, F.inline(found))
 
 
-def _chunk_ends(lines: Column, chunking: Chunking) -> Column:
-    def ends_chunk(traits: Column, end: Column) -> Column:
+def _words(text: Column, chunking: Chunking) -> Column:
+    """The number of words. Counting stops once they are certain to exceed ``paragraph_words``."""
+    return F.size(F.array_remove(F.split(text, r"\s+", chunking.paragraph_words + 2), ""))
+
+
+def _cut_spans(traits: Column, chunking: Chunking) -> Column:
+    """The spans between the boundaries that the rolling hash and the long lines set."""
+
+    def ends_chunk(end: Column) -> Column:
         window = (
             F.shiftrightunsigned(F.coalesce(F.get(traits, end - 1 - age)["hash"], F.lit(0)), age)
             for age in range(chunking.window_lines)
@@ -80,61 +107,86 @@ def _chunk_ends(lines: Column, chunking: Chunking) -> Column:
         return (
             (end == F.size(traits))
             | (rolling_hash % chunking.mean_lines == 0)
-            | F.get(traits, end - 1)["alone"]
-            | F.get(traits, end)["alone"]
+            | (F.get(traits, end - 1)["words"] > chunking.paragraph_words)
+            | (F.get(traits, end)["words"] > chunking.paragraph_words)
         )
 
-    def describe(line: Column) -> Column:
-        alone = _is_paragraph(line, chunking)
-        return F.struct(F.xxhash64(line).alias("hash"), alone.alias("alone"))
+    def between(ends: Column) -> Column:
+        firsts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        return F.zip_with(firsts, ends, _span)
 
-    line_ends = F.sequence(F.lit(1), F.size(lines))
-    return let(
-        F.transform(lines, describe),
-        lambda traits: F.filter(line_ends, lambda end: ends_chunk(traits, end)),
-    )
+    return let(F.filter(F.sequence(F.lit(1), F.size(traits)), ends_chunk), between)
 
 
-def _is_paragraph(line: Column, chunking: Chunking) -> Column:
-    return line.rlike(rf"\A\s*+(?:\S++\s++){{{chunking.paragraph_words}}}+\S")
+def _bridge_spans(word_counts: Column, reach: int) -> Column:
+    """For each word, the span from its line to that of the word ``reach`` places on."""
 
+    def spans(lines: Column) -> Column:
+        count = F.greatest(F.size(lines) - reach, F.lit(0))
+        firsts, lasts = F.slice(lines, 1, count), F.slice(lines, reach + 1, count)
+        return F.zip_with(firsts, lasts, lambda first, last: _span(first, last + 1))
 
-def _repeats(chunks: DataFrame) -> DataFrame:
-    """For each document that has any, the ``firsts`` and ``ends`` of chunks that came before."""
-    hashed = chunks.withColumn("fingerprint", F.xxhash64("chunk"))
+    per_line = F.transform(word_counts, lambda words, line: F.array_repeat(line, words))
+    return let(F.flatten(per_line), spans)
+
+
+def _span(first: Column, end: Column) -> Column:
+    return F.shiftleft(first.cast("long"), _LENGTH_BITS) + (end - first)
+
+
+def _bounds(span: Column) -> tuple[Column, Column]:
+    first = F.shiftright(span, _LENGTH_BITS).cast("int")
+    return first, first + (span % (1 << _LENGTH_BITS)).cast("int")
+
+
+def _repeated_runs(chunks: DataFrame) -> DataFrame:
+    """For each document with chunks that came before, the ``firsts`` and ``ends`` of their runs."""
+    hashed = chunks.select(
+        *KEY,
+        _span(F.col("first"), F.col("end")).alias("span"),
+        "chunk",
+        F.xxhash64("chunk").alias("fingerprint"),
+    )
     recurring = hashed.groupBy("fingerprint").count().where(F.col("count") > 1)
     suspects = stage(Lookup(recurring, ["fingerprint"], group_sizes="count").join(hashed))
     # Suspects are grouped by their bytes, so colliding fingerprints remove nothing.
     originals = (
         suspects.groupBy("fingerprint", "chunk")
-        .agg(F.min(F.struct(*KEY, "first", "end")).alias("place"))
+        .agg(F.min(F.struct(*KEY, "span")).alias("place"))
         .select("place.*", F.lit(True).alias("is_original"))
     )
 
-    def of_repeats(bound: str) -> Column:
-        of_originals = F.collect_set(F.when(F.col("is_original"), F.col(bound)))
-        return F.sort_array(F.array_except(F.collect_set(bound), of_originals))
+    def line_numbers(span: Column) -> Column:
+        first, end = _bounds(span)
+        return F.sequence(first, end - 1)
 
+    repeats = F.array_except(
+        F.collect_set("span"), F.collect_set(F.when(F.col("is_original"), F.col("span")))
+    )
+    covered = F.sort_array(F.array_distinct(F.flatten(F.transform("repeats", line_numbers))))
+    # A run begins where no covered line ends, and ends where none begins.
+    line_ends = F.transform("covered", lambda line: line + 1)
     return (
-        originals.union(suspects.select(*KEY, "first", "end", F.lit(False)))
+        originals.union(suspects.select(*KEY, "span", F.lit(False)))
         .groupBy(*KEY)
-        .agg(of_repeats("first").alias("firsts"), of_repeats("end").alias("ends"))
-        .where(F.size("firsts") > 0)
+        .agg(repeats.alias("repeats"))
+        .where(F.size("repeats") > 0)
+        .withColumn("covered", covered)
+        .select(
+            *KEY,
+            F.array_except("covered", line_ends).alias("firsts"),
+            F.array_except(line_ends, "covered").alias("ends"),
+        )
     )
 
 
 def _without_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
     def is_passage(lines: Column, run: Column) -> Column:
         filled = F.filter(run, lambda number: lines[number].rlike(r"\S"))
-        has_paragraph = F.exists(run, lambda number: _is_paragraph(lines[number], chunking))
-        return (F.size(filled) >= chunking.min_lines) | has_paragraph
-
-    # Adjacent chunks form a run, which begins where none ends and ends where none begins.
-    runs = F.zip_with(
-        F.array_except("firsts", "ends"),
-        F.array_except("ends", "firsts"),
-        lambda first, end: F.sequence(first, end - 1),
-    )
+        words = _words(F.array_join(F.transform(run, lambda number: lines[number]), " "), chunking)
+        return (F.size(filled) >= chunking.min_lines) | (words > chunking.paragraph_words)
+
+    runs = F.zip_with("firsts", "ends", lambda first, end: F.sequence(first, end - 1))
 
     def shorten(lines: Column, removed: Column) -> Column:
         remaining = F.array_except(indexes(F.size(lines)), removed)
@@ -151,6 +203,6 @@ def _without_repeats(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
     # Through a generator, so that a filter on the result does not compute it a second time.
     edited = F.inline(F.transform(F.array(F.split(F.coalesce("row.text", F.lit("")), "\n")), edit))
-    repeats = _repeats(split_chunks(docs, chunking))
+    repeats = _repeated_runs(split_chunks(docs, chunking))
     marked = lookup_join(keyed(docs).drop("text"), repeats, KEY, "left")
     return marked.select("doc_id", edited, "row")

@@ -6,7 +6,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from billsift.llm.line_dedup import find_repeated_chunks, remove_repeated_chunks, split_chunks
+from billsift.llm.line_dedup import (
+    Chunking,
+    find_repeated_chunks,
+    remove_repeated_chunks,
+    split_chunks,
+)
 from tests.llm.support import documents, ids_and_texts, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows
 
@@ -20,25 +25,50 @@ PASSAGE, PARAGRAPH = lines("passage", 40), prose("paragraph", 51)
 
 def test_a_passage_is_cut_alike_wherever_it_stands(spark):
     rows = [(n, "\n".join([*lines(n, n), *PASSAGE, *lines(-n, 3)])) for n in range(1, 9)]
-    result = {row.doc_id: row for row in find_repeated_chunks(documents(spark, rows)).collect()}
+    found = find_repeated_chunks(documents(spark, rows), Chunking(bridges=False))
+    result = {row.doc_id: row for row in found.collect()}
     assert result[1].text == rows[0][1]
     for shift in range(2, 9):
         removed = result[shift].removed_lines
         assert len(removed) >= 32 and set(removed) <= set(range(shift, shift + 40))
 
 
+def test_a_long_passage_goes_whole_however_it_is_wrapped(spark):
+    rows, expected = [], []
+    for width in (1, 4, 13, 17, 26, 50, 51):
+        words = prose(f"wrapped at {width}", 51).split()
+        passage = [" ".join(words[at : at + width]) + f"/{width}" for at in range(0, 51, width)]
+        passage[0] = f" {passage[0]}\t" + "\n" * (len(passage) > 1)
+        for copy in range(8):
+            doc_id = 100 * width + copy
+            before, after = lines(doc_id, copy), lines(-doc_id, 7 - copy)
+            rows.append((doc_id, "\n".join([*before, *passage, *after])))
+            expected.append((doc_id, "\n".join([*before, *after])) if copy else rows[-1])
+    assert_same_rows(ids_and_texts(remove_repeated_chunks(documents(spark, rows))), expected)
+
+
 @pytest.mark.usefixtures("at_any_size")
 def test_removal_equals_that_of_one_pass_in_id_order(spark, small_dir):
     hot = ((1000 + n, "\n".join([prose(n, 5), *PASSAGE[:9], PARAGRAPH])) for n in range(100))
     rows = [*sample_rows(small_dir), *hot, (2000, "\n".join(lines("twice", 12) * 2))]
     docs, texts = documents(spark, rows), dict(rows)
-    seen, repeated, rebuilt = set(), defaultdict(set), defaultdict(list)
-    for doc_id, _, first, end, chunk in sorted(split_chunks(docs).collect()):
-        repeated[doc_id] |= set(range(first, end)) if chunk in seen else set()
-        seen.add(chunk)
+    spans, rebuilt = set(), defaultdict(list)
+    cut = split_chunks(docs, Chunking(bridges=False))
+    for doc_id, _, first, end, chunk in sorted(cut.collect()):
+        spans.add((doc_id, first, end))
         rebuilt[doc_id].append(chunk)
     assert {doc_id: "\n".join(chunks) for doc_id, chunks in rebuilt.items()} == texts
 
+    split = {doc_id: text.split("\n") for doc_id, text in texts.items()}
+    for doc_id, own in split.items():
+        word_lines = [number for number, line in enumerate(own) for _ in line.split()]
+        spans |= {(doc_id, first, last + 1) for first, last in zip(word_lines, word_lines[50:])}
+    seen, repeated = set(), defaultdict(set)
+    for doc_id, first, end in sorted(spans):
+        chunk = tuple(split[doc_id][first:end])
+        repeated[doc_id] |= set(range(first, end)) if chunk in seen else set()
+        seen.add(chunk)
+
     def remaining(doc_id):
         numbered = enumerate(texts[doc_id].split("\n"))
         for repeats, run in groupby(numbered, lambda entry: entry[0] in repeated[doc_id]):
