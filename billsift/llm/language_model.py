@@ -130,7 +130,6 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         yield pa.record_batch(list(merge_chunks(chunks, _add_by_key)), names=columns)
 
     columns = ["key", "n_tokens", "n_known", "base_units", "model_units"]
-    sum_shards = docs.count() // _DOCUMENTS_PER_SUM + 1
     rows, different = _with_short_keys(docs)
     answers = to_tries.deliver(different.mapInArrow(ask, PARCELS), answer, PARCELS, whole=False)
     sums = to_sums.deliver(answers, add_up, ", ".join(f"{column} long" for column in columns))
