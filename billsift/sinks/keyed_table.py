@@ -24,6 +24,8 @@ COMMIT = "commit"
 
 # Above this share of a table's size, picking out the changed keys costs more than merging them all.
 _SMALL_SHARE = 0.1
+# Up to this many keys are named in the scan's filter, once a table is large enough to gain by it.
+_FEW_KEYS, _SKIPPABLE_BYTES = 200, 1 << 20
 
 _CHANGES, _SNAPSHOT, _HISTORY = "changes", "snapshot", "history"
 _COMMIT_FOLDER = re.compile(rf"(\d+)\.({_CHANGES}|{_SNAPSHOT})")
@@ -48,7 +50,8 @@ class KeyedTable:
     Each write is a numbered commit that appears in a single rename, so a stopped write leaves the
     earlier table readable. An upsert stores only its own rows; readers lay them over the last
     snapshot, and a new snapshot is taken after ``max_changes`` upserts. Commits from before the
-    last two snapshots move to ``history``, so the folder that readers list stays short.
+    last two snapshots move to ``history``, so the folder that readers list stays short. Each file
+    is in order of key, so looking for a few text keys reads only the Parquet pages that hold them.
 
     Of several rows with one key, the greatest in ``newest_by`` stands, then the one written last.
     """
@@ -70,6 +73,10 @@ class KeyedTable:
         """Whether the table has been created or written to."""
         return storage.exists(self.spark, self.path)
 
+    def has_commits(self) -> bool:
+        """Whether any write, a seed included, has been completed."""
+        return bool(self._commits())
+
     def create(self) -> "KeyedTable":
         """Create the table, without rows, unless it exists."""
         storage.make_folder(self.spark, self.path)
@@ -77,7 +84,7 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> "KeyedTable":
         """Start a table that has no commits yet from rows with unique keys, as commit 0."""
-        if not self._commits():
+        if not self.has_commits():
             self._write(rows, _Commit(0, _SNAPSHOT))
         return self
 
@@ -148,8 +155,7 @@ class KeyedTable:
 
     def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of ``read`` whose keys occur in ``wanted``, without merging any others."""
-        found = self._matching(self._read(self._layers(before)), wanted, "left_semi")
-        return self._resolve(found).drop(COMMIT)
+        return self._resolve(self._pick(self._layers(before), wanted)).drop(COMMIT)
 
     def changes(self) -> DataFrame:
         """The rows that every upsert and increment wrote, each with its ``commit``."""
@@ -159,9 +165,8 @@ class KeyedTable:
     def effect_of(self, commit: int) -> DataFrame:
         """For each key in an upsert, its row ``before`` (null if new) and ``after``, as structs."""
         upsert, layers = [_Commit(commit, _CHANGES)], self._layers(commit)
-        written, earlier = self._read(upsert), self._read(layers)
-        if self._is_small_beside(upsert, layers):
-            earlier = self._matching(earlier, written, "left_semi")
+        written, is_small = self._read(upsert), self._is_small_beside(upsert, layers)
+        earlier = self._pick(layers, written) if is_small else self._read(layers)
         order = [*self.newest_by, COMMIT]
         row = F.struct(*order, *(name for name in self.schema.names if name not in order))
         earlier_row = F.when(F.col(COMMIT) < commit, row)
@@ -196,6 +201,17 @@ class KeyedTable:
     def _matching(self, stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         return join_on_keys(stored, wanted.select(*self.keys).distinct(), self.keys, how)
 
+    def _pick(self, commits: Sequence[_Commit], wanted: DataFrame) -> DataFrame:
+        """The rows of the commits whose keys occur in ``wanted``."""
+        stored, key = self._read(commits), self.keys[0]
+        if self.schema[key].dataType == StringType() and self._bytes(commits) > _SKIPPABLE_BYTES:
+            # As bytes, because text that is not valid UTF-8 would come back from Python changed.
+            values = wanted.select(F.col(key).cast("binary")).distinct().take(_FEW_KEYS + 1)
+            if len(values) <= _FEW_KEYS:
+                texts = [F.lit(value).cast("string") for (value,) in values if value is not None]
+                stored = stored.where(F.col(key).isin(texts) | F.col(key).isNull())
+        return self._matching(stored, wanted, "left_semi")
+
     def _is_small_beside(self, changes: Sequence[_Commit], base: Sequence[_Commit]) -> bool:
         return self._bytes(changes) < _SMALL_SHARE * self._bytes(base)
 
@@ -210,7 +226,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         numbered = self._shaped(rows).withColumn(COMMIT, F.lit(commit.number).cast("long"))
-        write_once(numbered, self._folder(commit))
+        write_once(numbered.sortWithinPartitions(*self.keys), self._folder(commit))
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         columns = StructType([*self.schema, StructField(COMMIT, LongType())])

@@ -16,6 +16,7 @@ from tests.support import (
     hour,
     invoice,
     payload_of,
+    rows_read,
     table,
     update,
     write_tables,
@@ -129,3 +130,25 @@ def test_vendor_averages_follow_a_feed_that_grows_between_calls(spark, tmp_path)
         feed += arrivals
         updates = table(spark, feed, UPDATE_SCHEMA)
         assert_same_rows(versions.monthly_vendor_averages(start, updates, str(tmp_path)), expected)
+
+
+def test_a_correction_reads_only_a_small_part_of_a_large_ledger(spark, tmp_path):
+    start = spark.range(0, 400_000, 1, 1).selectExpr(
+        "concat('I', id) AS invoiceno", "'A' AS invoicevendorname", "1D AS invoicetotal"
+    )
+    versions.VendorLedger(spark, str(tmp_path)).seed(start)
+    ledger = versions.VendorLedger(spark, str(tmp_path))
+    correction = table(spark, [update(1, 1, 1, "I123456", "B", "7")], UPDATE_SCHEMA)
+    assert rows_read(spark, lambda: ledger.seed(start).apply(correction, 1)) < 100_000
+    figures = ledger.figures.read().selectExpr("invoicevendorname", "invoices", "double(amount)")
+    assert_same_rows(figures, [("A", 399_999, 399_999.0), ("B", 1, 7.0)])
+
+
+def test_odd_keys_are_found_in_a_large_table_among_few_keys_or_many(spark, tmp_path):
+    # The byte FF is made up for the test: it is not valid UTF-8.
+    key = "CASE id WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN 'é' WHEN 3 THEN string(X'FF')"
+    rows = spark.range(0, 50_000, 1, 1).selectExpr(f"{key} ELSE md5(string(id)) END AS key", "id")
+    keyed = KeyedTable(spark, str(tmp_path), "key string, id long", ["key"]).seed(rows)
+    for count in (0, 1, 5, 100, 1000):
+        found = keyed.find(rows.where(f"id < {count}")).select("id")
+        assert_same_rows(found, spark.range(count))
