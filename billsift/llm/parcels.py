@@ -5,6 +5,7 @@ of them instead bundles those for each shard into one parcel, at about six bytes
 """
 
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from operator import itemgetter
@@ -108,15 +109,16 @@ def _drain(held: list[np.ndarray]) -> np.ndarray:
 
 
 def _chunks(parcels: Iterable[pa.Buffer]) -> Iterator[np.ndarray]:
-    decompressor, held, size = zstandard.ZstdDecompressor(), [], 0
+    """The records, kept apart by their number of fields, in which a range's shards may differ."""
+    decompressor, by_fields, size = zstandard.ZstdDecompressor(), defaultdict(list), 0
     for parcel in parcels:
-        held.append(_unpack(decompressor.decompressobj().decompress(parcel)))
-        size += held[-1].shape[1]
+        records = _unpack(decompressor.decompressobj().decompress(parcel))
+        by_fields[len(records)].append(records)
+        size += records.shape[1]
         if size >= _CHUNK_RECORDS:
-            yield _drain(held)
+            yield from (_drain(held) for held in by_fields.values() if held)
             size = 0
-    if held:
-        yield _drain(held)
+    yield from (_drain(held) for held in by_fields.values() if held)
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

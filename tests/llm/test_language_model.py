@@ -91,6 +91,17 @@ def test_many_shards_and_hashed_words_give_the_same_scores(spark, small_dir, tmp
     assert_scores(result, learned + unseen, model, 0.002)
 
 
+def test_a_model_whose_records_travel_in_hops_gives_the_same_scores(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(parcels, "FAN_OUT", 3)
+    rows = sample_rows(small_dir)
+    train_language_model(documents(spark, rows[:150]), str(tmp_path), Training(shard_tokens=3000))
+    assert len(list(tmp_path.glob("trie-*"))) > parcels.FAN_OUT**2
+    result = score_documents(documents(spark, rows), str(tmp_path))
+    assert_scores(result, rows, PlainModel(text for _, text in rows[:150]), 0.002)
+
+
 @pytest.mark.parametrize("learned", [[], [(1, None)], [(1, "a b a b c")]])
 def test_a_model_of_next_to_nothing_still_scores(spark, tmp_path, learned):
     train_language_model(documents(spark, learned), str(tmp_path), Training(shard_tokens=1))
