@@ -24,6 +24,7 @@ def text_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks, each ending with the ``text`` that takes it to ``block_bytes``."""
     held, room = [], block_bytes
+    _release_memory()
     for batch in batches:
         bounds = offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
         start = 0
@@ -33,18 +34,25 @@ def text_blocks(
             room -= bounds[end] - bounds[start]
             start = end
             if room <= 0:
-                yield pa.concat_batches(held)
+                yield _joined(held)
                 held, room = [], block_bytes
                 _release_memory()
     if held:
-        yield pa.concat_batches(held)
+        yield _joined(held)
         _release_memory()
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one, copied only if there are several."""
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
 def _release_memory() -> None:
     """Give freed memory back to the system. A worker would otherwise keep it for later tasks."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # PyArrow releases the default pool, whichever is asked. NumPy allocates from the system's.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

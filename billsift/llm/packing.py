@@ -159,7 +159,8 @@ def _tokenise(
     """The ids and lengths of a pool's documents, in parts that keep the encoder's arrays small."""
     for block in text_blocks([pool], _ENCODED_BYTES):
         ids, offsets = encoder.encode(block["text"])
-        yield np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+        ids = np.insert(ids, offsets[1:], end_id)
+        yield ids.astype("<u4", copy=False), np.diff(offsets) + 1
 
 
 def _pack_pool(pool: pa.RecordBatch, encoder: Encoder, layout: Layout) -> pa.RecordBatch:
