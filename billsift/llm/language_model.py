@@ -4,7 +4,8 @@ No n-gram is pruned. The model is a folder of tries, each holding the trigrams w
 hash to it, and their number grows with the corpus. Scoring sends each trigram to its trie, where
 everything that its probability needs is at hand except the back-off weight of its first two words.
 That weight lies where the trigram before it was sent, and since a text's score is a sum of
-logarithms, it is added there.
+logarithms, it is added there. A last word that the lexicon does not list has its count in a trie of
+its own, so its probability takes one more step and is completed there.
 """
 
 import posixpath
@@ -40,7 +41,7 @@ class Training:
     """The training tokens per trie. A task needs about 200 bytes of memory for each."""
     ranked_words: int = 1 << 21
     """The most words in the lexicon that every task opens. Rarer words are known by their hashes:
-    they have their own counts and n-grams, but share one unigram probability with unknown words."""
+    their counts are as exact, but take one more lookup in the tries."""
 
 
 def train_language_model(docs: DataFrame, folder: str, training: Training = Training()) -> None:
@@ -107,6 +108,9 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     sum_shards = docs.count() // _DOCUMENTS_PER_SUM + 1
     to_tries, to_sums = Route(lexicon.shards + sum_shards), Route(sum_shards)
 
+    def past_tries(sums: np.ndarray) -> pa.RecordBatch:
+        return to_tries.address(lexicon.shards + scatter(sums[0], sum_shards), sums)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             trigrams, counts = lexicon.trigrams(block["text"])
@@ -117,12 +121,19 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
             known, base = _unigram_parts(lexicon, known_counts, middle < HASHED)
             parts = np.stack([np.ones_like(keys), known, base, np.zeros_like(keys)])
             per_text = np.add.reduceat(parts, offsets_of(counts)[:-1], axis=1)
-            sums = np.vstack([block["key"], per_text])
-            yield to_tries.address(lexicon.shards + scatter(sums[0], sum_shards), sums)
+            yield past_tries(np.vstack([block["key"], per_text]))
 
     def answer(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if shard >= lexicon.shards:
+            yield from map(past_tries, chunks)
+            return
+        for sums, pending in map(_ShardScorer(lexicon, folder, shard).score, chunks):
+            yield past_tries(sums)
+            yield to_tries.address(lexicon.shard(pending[0], pending[0]), pending)
+
+    def complete(shard: int, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if shard < lexicon.shards:
-            chunks = map(_ShardScorer(lexicon, folder, shard).score, chunks)
+            chunks = map(_ShardScorer(lexicon, folder, shard).complete, chunks)
         for sums in chunks:
             yield to_sums.address(scatter(sums[0], sum_shards), sums)
 
@@ -132,7 +143,8 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     columns = ["key", "n_tokens", "n_known", "base_units", "model_units"]
     rows, different = _with_short_keys(docs)
     answers = to_tries.deliver(different.mapInArrow(ask, PARCELS), answer, PARCELS, whole=False)
-    sums = to_sums.deliver(answers, add_up, ", ".join(f"{column} long" for column in columns))
+    completed = to_tries.deliver(answers, complete, PARCELS, whole=False)
+    sums = to_sums.deliver(completed, add_up, ", ".join(f"{column} long" for column in columns))
     score = F.col("model_units") * -_MODEL_UNIT
     return lookup_join(rows, sums, ["key"]).select(
         "doc_id",
@@ -154,23 +166,45 @@ class _ShardScorer:
         is_built = shard in self._totals["shards"]
         self._trie = Trie(map_arrays(posixpath.join(folder, f"trie-{shard}"))) if is_built else None
 
-    def score(self, records: np.ndarray) -> np.ndarray:
-        """What trigrams add to each key's tokens, known tokens, base score and model score."""
+    def score(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What trigrams add to each key's tokens, known tokens, base score and model score.
+
+        Those that end in an unranked word add no model score yet. They are returned second, as
+        records for ``complete`` in the shard that holds that word's count.
+        """
         lexicon, (first, middle, last, keys) = self._lexicon, records
-        nothing = Entries(*np.zeros((len(Entries._fields), len(middle)), np.int64))
-        found = self._trie.look_up(first, middle, last) if self._trie else nothing
+        found = self._look_up(first, middle, last)
         mass = _listed_or(self._totals["mass"], middle, found.mass)
         successors = _listed_or(self._totals["successors"], middle, found.successors)
 
-        unigram = lexicon.unigram_probability(_listed_or(lexicon.counts, last, lexicon.rare_count))
-        interpolated = found.bigram * found.mass + self._totals["discount"] * successors * unigram
-        bigram = np.where(mass > 0, interpolated / np.maximum(mass, 1), unigram)
-        trigram = bigram + np.where(middle == BOUNDARY, 0, found.trigram)
         goes_on = (found.next_backoff > 0) & (last != BOUNDARY)
         next_backoff = np.where(goes_on, found.next_backoff, 1)
-        model = _log_units(trigram * next_backoff, _MODEL_UNIT)
+        bigram = found.bigram * found.mass / np.maximum(mass, 1)
+        backoff = np.where(mass > 0, self._totals["discount"] * successors / np.maximum(mass, 1), 1)
+        fixed = (bigram + np.where(middle == BOUNDARY, 0, found.trigram)) * next_backoff
+        factors = np.stack([fixed, backoff * next_backoff], dtype=np.float64)
+
+        unranked = last >= HASHED
+        model = np.where(unranked, 0, self._units(factors, _listed_or(lexicon.counts, last, 0)))
         known, base = _unigram_parts(lexicon, found.count, middle >= HASHED)
-        return _add_by_key(np.stack([keys, np.zeros_like(keys), known, base, model]))
+        pending = np.vstack([last[unranked], keys[unranked], factors.view(np.int64)[:, unranked]])
+        return _add_by_key(np.stack([keys, np.zeros_like(keys), known, base, model])), pending
+
+    def complete(self, pending: np.ndarray) -> np.ndarray:
+        """What trigrams that end in this shard's unranked words add to the same four sums."""
+        (words, keys), factors = pending[:2], pending[2:].view(np.float64)
+        model = self._units(factors, self._look_up(words, words, words).count)
+        return _add_by_key(np.vstack([keys, np.zeros((3, len(keys)), np.int64), model]))
+
+    def _units(self, factors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A probability is a fixed part plus a weight times the last word's unigram probability."""
+        fixed, weight = factors
+        return _log_units(fixed + weight * self._lexicon.unigram_probability(counts), _MODEL_UNIT)
+
+    def _look_up(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> Entries:
+        if self._trie:
+            return self._trie.look_up(first, middle, last)
+        return Entries(*np.zeros((len(Entries._fields), len(middle)), np.int64))
 
 
 def _finish(result: DataFrame) -> pa.Table:

@@ -20,9 +20,7 @@ class Lexicon:
     def __init__(self, file: str):
         self._file, arrays = file, map_arrays(file)
         self._hashes, self._ranks, self.counts = arrays["hashes"], arrays["ranks"], arrays["counts"]
-        self.tokens, self._types, self._rare_tokens, self.shards, self.spread_words = (
-            arrays["sizes"].tolist()
-        )
+        self.tokens, self._types, self.shards, self.spread_words = arrays["sizes"].tolist()
 
     def __reduce__(self):
         """A task opens the file itself, instead of being sent its content."""
@@ -40,11 +38,6 @@ class Lexicon:
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
         return np.stack([first, middle, last]), words.counts + 1
 
-    @property
-    def rare_count(self) -> float:
-        """The mean count of the words without a rank, one unknown word included."""
-        return self._rare_tokens / max(self._types + 1 - len(self.counts), 1)
-
     def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
         """Add-one smoothing, in which one more type stands for all unknown words."""
         return (counts + 1) / (self.tokens + self._types + 1)
@@ -78,7 +71,7 @@ def count_words(texts: DataFrame, file: str, ranked_words: int, shard_tokens: in
         "hashes": np.append(ranked["word"].to_numpy(), np.iinfo(np.int64).max),
         "ranks": np.append(one_of_each(order) + 1, BOUNDARY).astype(np.int32),
         "counts": counts,
-        "sizes": np.array([tokens, types, tokens - counts.sum(), shards, spread_words]),
+        "sizes": np.array([tokens, types, shards, spread_words]),
     }
     write_arrays(file, arrays)
     return Lexicon(file)

@@ -28,7 +28,7 @@ def trigrams(text):
 class PlainModel:
     """Interpolated Kneser-Ney over add-one unigrams. A first word follows a single start."""
 
-    def __init__(self, texts, rare_up_to=0):
+    def __init__(self, texts):
         counts = Counter(trigram for text in texts for trigram in trigrams(text))
         self.unigrams = Counter(last for *_, last in counts.elements())
         self.grams, self.totals, self.types = counts.copy(), Counter(), Counter()
@@ -37,14 +37,12 @@ class PlainModel:
         for gram, count in self.grams.items():
             self.totals[gram[:-1]] += count
             self.types[gram[:-1]] += 1
-        self.tokens, self.rare_up_to = self.unigrams.total(), rare_up_to
+        self.tokens = self.unigrams.total()
         self.outcomes = self.tokens + len(self.unigrams) + 1
-        self.rare_mean = np.mean([0, *(n for n in self.unigrams.values() if n <= rare_up_to)])
 
     def probability(self, gram):
         if len(gram) == 1:
-            count = self.unigrams[gram[0]]
-            return ((count if count > self.rare_up_to else self.rare_mean) + 1) / self.outcomes
+            return (self.unigrams[gram[0]] + 1) / self.outcomes
         if gram[:2] == (EDGE, EDGE) and len(gram) == 3:
             return self.probability(gram[1:])
         lower, context = self.probability(gram[1:]), gram[:-1]
@@ -82,7 +80,7 @@ def test_many_shards_and_hashed_words_give_the_same_scores(spark, small_dir, tmp
     hot = [(5000 + number, f"of the w{number} " * 40) for number in range(100)]
     rows = sample_rows(small_dir)
     learned, unseen = [*rows[:150], *hot, *odd_rows()], rows[150:]
-    model = PlainModel((text for _, text in learned), rare_up_to=2)
+    model = PlainModel(text for _, text in learned)
     ranked = sum(count > 2 for count in model.unigrams.values())
     training = Training(shard_tokens=4000, ranked_words=ranked)
     train_language_model(documents(spark, learned), str(tmp_path), training)
@@ -91,6 +89,16 @@ def test_many_shards_and_hashed_words_give_the_same_scores(spark, small_dir, tmp
     assert_scores(result, learned + unseen, model, 0.002)
 
 
+@pytest.mark.parametrize("ranked_words", [0, 1])
+def test_unranked_words_are_scored_by_their_own_counts(spark, tmp_path, ranked_words):
+    learned = [(1, "a " * 20 + "often " * 9 + "once a")]
+    training = Training(shard_tokens=8, ranked_words=ranked_words)
+    train_language_model(documents(spark, learned), str(tmp_path), training)
+    rows = [(1, "often"), (2, "once"), (3, "never"), (4, "never never often once a")]
+    result = score_documents(documents(spark, rows), str(tmp_path))
+    assert_scores(result, rows, PlainModel(text for _, text in learned), 0)
+
+
 def test_a_model_whose_records_travel_in_hops_gives_the_same_scores(
     spark, small_dir, tmp_path, monkeypatch
 ):
