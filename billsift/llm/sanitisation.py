@@ -2,7 +2,7 @@
 
 Masking a phone number is of little use if the name beside it occurs in the corpus with no other.
 So each identifier is a protected entity with an information content, -log P(entity), and each term
-near it discloses part of that: their pointwise mutual information over the corpus. A term that
+in its texts discloses part of that: their pointwise mutual information over the corpus. A term that
 discloses too much is generalised to its first letters, or removed if even those disclose too much
 (Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization", 2016).
 """
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from billsift.functions.binding import let
 from billsift.llm.bloom import BloomFilter
-from billsift.llm.corpus import KEY, keyed, running
+from billsift.llm.corpus import keyed, running
 from billsift.llm.identifiers import IDENTIFIERS, Kind
-from billsift.operators.skew import lookup_join
+from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage, stage_and_measure
 
 TERM, REMOVED = "term", "[REMOVED]"
@@ -32,8 +32,6 @@ class Policy:
     protected: Sequence[Kind] = IDENTIFIERS
     max_disclosure: float = 0.8
     """The share of an entity's information content that one term may carry."""
-    context_chars: int = 80
-    """How far from a mention, on either side, a term counts as occurring with it."""
     min_texts: int = 2
     """The different texts in which the two must meet. With 1, any rare word nearby is replaced."""
     stem_letters: int = 2
@@ -46,43 +44,40 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a
     ``replacement``. Spans are ordered by start, then by kind as the policy lists them. Identifiers
     of different kinds may overlap; all their characters are replaced. A revealing term is replaced
-    throughout each document in which it stands near its entity, so a document without identifiers
-    is never changed. A null text gives an empty one without spans.
+    throughout each document that mentions its entity, at any distance, so a document without
+    identifiers is never changed. A null text gives an empty one without spans.
     """
-    texts = keyed(docs).drop("row")
+    texts, hashed = keyed(docs).drop("row"), F.col("text_hash")
     identifiers = F.concat(*(kind.spans(F.col("text")) for kind in policy.protected))
-    mentions = stage(_mentions(texts, identifiers, policy))
-    replacements = _replacements(mentions, _revealing_terms(texts, mentions, policy), policy)
+    revealing = _revealing_terms(texts, identifiers, policy)
+    replacements = Lookup(_replacements(revealing, policy), ["text_hash"])
+    plain, others = BloomFilter.of(replacements.table, hashed, replacements.row_count).split(
+        texts, hashed
+    )
     spans = let(identifiers, lambda found: _all_spans(found, policy))
     return (
-        lookup_join(texts, replacements, KEY, "left")
+        replacements.join(others, "left")
+        .unionByName(plain, allowMissingColumns=True)
         .withColumn("spans", spans)
         .select("doc_id", let(F.col("spans"), _rewrite).alias("text"), "spans")
     )
 
 
 def _mentions(texts: DataFrame, identifiers: Column, policy: Policy) -> DataFrame:
-    """For each document and entity, the ``terms`` around it and the ``rows`` that hold them."""
+    """For each different text with ``entities``, all its ``terms`` and its number of ``rows``."""
 
-    def describe(span: Column, pages: Column) -> Column:
-        surroundings = _surroundings(pages, span, policy.context_chars)
-        return F.struct(
-            F.xxhash64(span["kind"], span["value"]).alias("entity"),
-            span["start"].alias("start"),
-            _terms_and_stems(surroundings, policy).alias("terms"),
+    def describe(spans: Column) -> Column:
+        entities = F.transform(spans, lambda span: F.xxhash64(span["kind"], span["value"]))
+        described = F.struct(
+            F.array_distinct(entities).alias("entities"),
+            _terms_and_stems(F.col("text"), policy).alias("terms"),
         )
-
-    def describe_all(spans: Column) -> Column:
-        described = let(_pages(), lambda pages: F.transform(spans, lambda s: describe(s, pages)))
-        return F.when(F.size(spans) > 0, described)
+        return F.when(F.size(spans) > 0, F.array(described))
 
     return (
-        texts.select(*KEY, F.inline(let(identifiers, describe_all)))
-        .groupBy(*KEY, "entity")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
-            (F.count("*") / F.size(F.collect_set("start"))).alias("rows"),
-        )
+        texts.select("text_hash", F.inline(let(identifiers, describe)))
+        .groupBy("text_hash", "entities", "terms")
+        .agg(F.count("*").alias("rows"))
     )
 
 
@@ -97,17 +92,6 @@ def _excerpt(pages: Column, start: Column, end: Column) -> Column:
     return covering.substr(start % _PAGE_CHARS + 1, end - start)
 
 
-def _surroundings(pages: Column, span: Column, reach: int) -> Column:
-    """The text on both sides of a span, without the words that reach further."""
-    before = _excerpt(pages, F.greatest(span["start"] - reach - 1, F.lit(0)), span["start"])
-    after = _excerpt(pages, span["end"], span["end"] + reach + 1)
-    sides = (
-        F.when(F.length(side) > reach, F.regexp_replace(side, cut_word, "")).otherwise(side)
-        for side, cut_word in ((before, rf"\A{_LETTER}+"), (after, rf"{_LETTER}+\z"))
-    )
-    return F.concat_ws(" ", *sides)
-
-
 def _terms_and_stems(text: Column, policy: Policy) -> Column:
     words = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_LETTER}+"), 0))
     return let(
@@ -120,46 +104,97 @@ def _stem(term: Column, policy: Policy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_letters), F.lit("*"))
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The pairs of an ``entity`` and a ``term`` or stem that discloses too much of it."""
-    pairs, measured = stage_and_measure(
-        mentions.select("entity", "rows", "text_hash", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+def _counted_entities(mentions: DataFrame) -> DataFrame:
+    """For each text its ``entities``, with the rows and the different texts that mention each.
+
+    Entities in exactly the same texts are revealed by the same terms, so one stands for them all.
+    A directory then does not pair each of its names with each of its numbers.
+    """
+    named = mentions.select("text_hash", "rows", F.explode("entities").alias("entity"))
+    different = (
+        named.groupBy("entity")
+        .agg(
+            F.sum("rows").alias("with_entity"),
+            F.count("*").alias("entity_texts"),
+            F.bit_xor("text_hash").alias("texts_hash"),
+        )
+        .groupBy("with_entity", "entity_texts", "texts_hash")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return (
+        lookup_join(named, different, ["entity"])
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("entity", "with_entity", "entity_texts")).alias("entities"))
     )
+
+
+def _revealing_terms(texts: DataFrame, identifiers: Column, policy: Policy) -> DataFrame:
+    """By ``text_hash``, each ``term`` or stem that discloses too much of an entity in that text."""
+    mentions, measured = stage_and_measure(
+        _mentions(texts, identifiers, policy), terms=F.coalesce(F.sum(F.size("terms")), F.lit(0))
+    )
+    own_terms, hashed = mentions.select(F.explode("terms").alias("term")), F.xxhash64("term")
     all_terms = texts.select(F.explode(_terms_and_stems(F.col("text"), policy)).alias("term"))
-    hashed = F.xxhash64("term")
-    _, of_interest = BloomFilter.of(pairs, hashed, measured["rows"]).split(all_terms, hashed)
+    _, of_interest = BloomFilter.of(own_terms, hashed, measured["terms"]).split(all_terms, hashed)
     term_counts = of_interest.groupBy("term").agg(F.count("*").alias("with_term"))
-    entity_counts = mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity"))
-    counted = lookup_join(lookup_join(pairs, term_counts, ["term"]), entity_counts, ["entity"])
     information = F.log2(F.lit(texts.count()) / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("with_both") / F.col("with_term"))
-    return counted.where(disclosed > policy.max_disclosure * information).select("entity", "term")
+
+    def too_much(with_both: Column, with_term: Column) -> Column:
+        return information + F.log2(with_both / with_term) > policy.max_disclosure * information
+
+    meetings = (
+        lookup_join(mentions.drop("entities"), _counted_entities(mentions), ["text_hash"])
+        .select("text_hash", "rows", "terms", F.inline("entities"))
+        .withColumn("term", F.explode("terms"))
+        .drop("terms")
+    )
+    # A term that would be harmless even in every row of the entity needs no count of the pair.
+    suspects = stage(
+        lookup_join(meetings, term_counts, ["term"]).where(
+            too_much(F.col("with_entity"), F.col("with_term"))
+        )
+    )
+    pairs = suspects.groupBy("entity", "term", "with_entity", "entity_texts", "with_term").agg(
+        F.sum("rows").alias("with_both"), F.count("*").alias("texts")
+    )
+    pairs = pairs.where(F.col("texts") >= policy.min_texts)
+    with_term = F.col("with_term")
+    revealing = pairs.where(too_much(F.col("with_both"), with_term)).select("entity", "term")
+    found = lookup_join(suspects, revealing, ["entity", "term"], "left_semi")
+    return found.select("text_hash", "term")
 
 
-def _replacements(mentions: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
-    """For each document that has any, a map from its revealing terms to what takes their place."""
-    near = mentions.select(*KEY, "entity", F.explode("terms").alias("term"))
+def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
+    """For each text that has revealing ``terms``, what takes their place, by stem and then by term.
+
+    Spark searches a map from its start, so two levels keep the search short in a long text.
+    """
+    stem = F.col("stem")
 
     def replacement(term: Column) -> Column:
-        stem = _stem(term, policy)
         hides_enough = (F.length(term) > policy.stem_letters) & ~F.array_contains("terms", stem)
         return F.when(hides_enough, stem).otherwise(F.lit(REMOVED))
 
+    entry = F.struct(stem, F.map_from_arrays("terms", F.transform("terms", replacement)))
     return (
-        lookup_join(near, revealing, ["entity", "term"], "left_semi")
-        .groupBy(*KEY)
+        revealing.groupBy("text_hash", _stem(F.col("term"), policy).alias("stem"))
         .agg(F.collect_set("term").alias("terms"))
-        .select(*KEY, F.map_from_arrays("terms", F.transform("terms", replacement)).alias("terms"))
+        .groupBy("text_hash")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("terms"))
     )
 
 
 def _all_spans(identifiers: Column, policy: Policy) -> Column:
     """The identifiers and the revealing terms outside them, in order, with their replacements."""
     terms = F.col("terms")
-    revealing = Kind(TERM, f"{_LETTER}+", lambda word: terms[F.lower(word)].isNotNull(), F.lower)
+
+    def substitute(term: Column) -> Column:
+        return terms[_stem(term, policy)][term]
+
+    def reveals(word: Column) -> Column:
+        return substitute(F.lower(word)).isNotNull()
+
+    revealing = Kind(TERM, f"{_LETTER}+", reveals, F.lower)
     kinds = F.lit([*(kind.name for kind in policy.protected), TERM])
 
     def without_covered_terms(spans: Column, reached: Column) -> Column:
@@ -172,7 +207,7 @@ def _all_spans(identifiers: Column, policy: Policy) -> Column:
 
     def sortable(span: Column) -> Column:
         label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        replacement = F.when(span["kind"] == TERM, terms[span["value"]]).otherwise(label)
+        replacement = F.when(span["kind"] == TERM, substitute(span["value"])).otherwise(label)
         return F.struct(
             span["start"].alias("start"),
             F.array_position(kinds, span["kind"]).alias("rank"),

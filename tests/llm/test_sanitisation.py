@@ -85,3 +85,21 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert result[3].text == result[4].text == "Ask Quillon at [EMAIL]."
     assert all(result[n].text.startswith("Ask many.") for n in range(10, 70))
     assert all(result[n].text == text for n, text in rows if n >= 70)
+
+
+def test_terms_are_counted_and_replaced_at_any_distance(spark):
+    body = "and so on " * 30
+    rows = [
+        (1, f"Zybell {body}+1 555 010 9999"),
+        (2, f"+1 555 010 9999 {body}Zybell"),
+        (3, "Quillon q@example.org"),
+        (4, "q@example.org Quillon"),
+        (5, f"Quillon {body}q@example.org"),
+        (6, f"Quillon {body}"),
+        *((n, f"{body}{n}") for n in range(10, 200)),
+    ]
+    result = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert result[1] == f"[REMOVED] {body}[PHONE]"
+    assert result[2] == f"[PHONE] {body}[REMOVED]"
+    assert result[5] == f"[REMOVED] {body}[EMAIL]"
+    assert all(result[n] == text for n, text in rows if n >= 6)
