@@ -5,6 +5,9 @@ So each identifier is a protected entity with an information content, -log P(ent
 in its texts discloses part of that: their pointwise mutual information over the corpus. A term that
 discloses too much is generalised to its first letters, or removed if even those disclose too much
 (Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization", 2016).
+
+Every text brings some rare words by chance. So the estimate for a pair that meets in a single text
+is smoothed, as if the term also stood in one unrelated row for each different text of the entity.
 """
 
 from collections.abc import Sequence
@@ -32,8 +35,6 @@ class Policy:
     protected: Sequence[Kind] = IDENTIFIERS
     max_disclosure: float = 0.8
     """The share of an entity's information content that one term may carry."""
-    min_texts: int = 2
-    """The different texts in which the two must meet. With 1, any rare word nearby is replaced."""
     stem_letters: int = 2
     """The letters that a generalised term keeps."""
 
@@ -157,8 +158,7 @@ def _revealing_terms(texts: DataFrame, identifiers: Column, policy: Policy) -> D
     pairs = suspects.groupBy("entity", "term", "with_entity", "entity_texts", "with_term").agg(
         F.sum("rows").alias("with_both"), F.count("*").alias("texts")
     )
-    pairs = pairs.where(F.col("texts") >= policy.min_texts)
-    with_term = F.col("with_term")
+    with_term = F.col("with_term") + F.when(F.col("texts") == 1, F.col("entity_texts")).otherwise(0)
     revealing = pairs.where(too_much(F.col("with_both"), with_term)).select("entity", "term")
     found = lookup_join(suspects, revealing, ["entity", "term"], "left_semi")
     return found.select("text_hash", "term")

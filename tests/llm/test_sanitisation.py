@@ -82,7 +82,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert result[1].text == "Ask ma* [REMOVED] on [PHONE] today. [REMOVED] will answer."
     assert result[2].text == "Ask for [REMOVED], ma*: [PHONE]."
     assert [s[:3] for s in result[2].spans] == [(TERM, 8, 14), (TERM, 16, 23), ("phone", 25, 42)]
-    assert result[3].text == result[4].text == "Ask Quillon at [EMAIL]."
+    assert result[3].text == result[4].text == "Ask qu* [REMOVED] [EMAIL]."
     assert all(result[n].text.startswith("Ask many.") for n in range(10, 70))
     assert all(result[n].text == text for n, text in rows if n >= 70)
 
@@ -103,3 +103,20 @@ def test_terms_are_counted_and_replaced_at_any_distance(spark):
     assert result[2] == f"[PHONE] {body}[REMOVED]"
     assert result[5] == f"[REMOVED] {body}[EMAIL]"
     assert all(result[n] == text for n, text in rows if n >= 6)
+
+
+def test_terms_that_meet_their_entity_in_a_single_text_are_judged(spark):
+    rows = [
+        (1, "Ask Quillon at q@example.org."),
+        (2, "Ask Xanthe at 10.0.0.1, ask Yorrel at 10.0.0.2."),
+        (3, "Ask Wendle at w@example.org."),
+        (4, "Ask Wendle."),
+        *((n, "Ask Zybell at +1 555 010 9999.") for n in range(10, 40)),
+        *((n, f"Ask at desk {n}.") for n in range(40, 200)),
+    ]
+    result = {row.doc_id: row.text for row in sanitise(documents(spark, rows)).collect()}
+    assert result[1] == "Ask [REMOVED] at [EMAIL]."
+    assert result[2] == "Ask [REMOVED] at [IP], ask [REMOVED] at [IP]."
+    assert result[3] == "Ask Wendle at [EMAIL]."
+    assert {result[n] for n in range(10, 40)} == {"Ask [REMOVED] at [PHONE]."}
+    assert all(result[n] == text for n, text in rows if n == 4 or n >= 40)
