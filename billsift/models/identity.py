@@ -5,8 +5,10 @@ compared in several respects, and the weight of each respect is learned from the
 themselves, by expectation maximisation, without any labelled pairs.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billsift import storage
@@ -42,6 +44,8 @@ _TOLERANCE = 1e-8
 # From this length on, three edits leave two names about this share of their trigrams in common.
 _LONG_NAME, _TRIGRAM_SHARE = 40, 0.6
 _NAMES_PER_TASK = 500
+# The stretches that a spelling is cut into, and the spellings whose shortened forms one task sorts.
+_STRETCHES, _SHORTENED_PER_TASK = 7, 4_000
 
 # An order on which no name has this share of the invoices is a blanket order and shows nothing.
 _OWN_ORDER_SHARE = 0.25
@@ -56,7 +60,8 @@ def vendor_master(invoices: DataFrame, min_probability: float = 0.9) -> DataFram
     bills = typed(invoices, VENDOR, NUMBER, ORDER, DEPARTMENT, TOTAL).dropna(subset=[VENDOR])
     bills = stage(bills.withColumn("style", _number_style()).drop(NUMBER))
     names = stage(_name_profiles(bills))
-    links = stage(_links(stage(_compare(_candidates(names, bills), names)), min_probability))
+    candidates = stage(_candidates(names, bills))
+    links = stage(_links(stage(_compare(candidates, names)), min_probability))
     roots = connected_components(links.select("name_a", "name_b"))
 
     members = label_components(names.select(VENDOR, "rows"), VENDOR, roots, "firm")
@@ -139,14 +144,14 @@ def _spelled_alike(names: DataFrame) -> DataFrame:
     further edits are found by their trigrams.
     """
     spellings = stage(
-        names.groupBy(F.col("core").alias("text")).agg(
-            commonest_name().alias("id"), F.sum("rows").alias("rows")
-        )
+        names.groupBy(F.col("core").alias("text"))
+        .agg(commonest_name().alias("id"), F.sum("rows").alias("rows"))
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     forms = F.col("core"), F.translate("core", "aeiouy", "")
     blocks = F.array(*(F.xxhash64(F.lit(kind), form) for kind, form in enumerate(forms)))
     in_blocks = names.select(VENDOR, "rows", F.explode(blocks).alias("block"))
-    similar = similar_pairs(spellings, _TRIGRAM_SHARE)
+    similar = similar_pairs(spellings, _TRIGRAM_SHARE, _MAX_EDITS)
     similar = similar.where(F.levenshtein("text_a", "text_b", _MAX_EDITS) > 1)
     for side in ("a", "b"):
         named = spellings.select("text", "id").toDF(f"text_{side}", side)
@@ -156,17 +161,46 @@ def _spelled_alike(names: DataFrame) -> DataFrame:
 
 
 def _shortened_alike(spellings: DataFrame) -> DataFrame:
-    """Each short spelling with the blocks that it shares with another by losing two letters."""
-    shortened = spread(spellings, "id", _NAMES_PER_TASK).where(F.length("text") < _LONG_NAME)
-    # Places run one past the end, which stands for losing no letter.
-    for first_place in (F.lit(0), F.col("place")):
-        places = F.explode(F.sequence(first_place, F.greatest(first_place, F.length("text"))))
+    """Each short spelling with the blocks that it shares with another by losing two letters.
+
+    A spelling has hundreds of shortened forms, so they are made after the shuffle. A form's route
+    is the last letter of each of its stretches, which depends only on the stretches that lost a
+    letter. Equal forms take the same route, and a spelling travels once for each pair of stretches.
+    """
+
+    def start(stretch: Column | int) -> Column:
+        return F.ceil((F.col("size") + 1) * stretch / _STRETCHES).cast("int")
+
+    # Stretches run one past the end, which stands for losing no letter.
+    choices = list(combinations_with_replacement(range(_STRETCHES + 1), 2))
+    losses = [F.get(F.lit(list(side)), "choice") for side in zip(*choices)]
+
+    def lost_before(stretch: int) -> Column:
+        return sum((loss < stretch).cast("int") for loss in losses)
+
+    marks = (F.substring("text", start(n) + lost_before(n), 1) for n in range(1, _STRETCHES))
+    shortened = (
+        spread(spellings.select("serial", "text"), "serial", _NAMES_PER_TASK)
+        .where(F.length("text") < _LONG_NAME)
+        .withColumn("choice", F.explode(F.lit(list(range(len(choices))))))
+        .withColumn("size", F.length("text") - lost_before(_STRETCHES))
+        .withColumn("route", F.hash("size", *marks))
+        .repartition(spellings.count() // _SHORTENED_PER_TASK + 1, "route")
+    )
+    for loss, earliest in zip(losses, (F.lit(0), F.col("place"))):
+        first = F.greatest(start(loss), earliest)
+        last = F.least(start(loss + 1) - 1, start(_STRETCHES))
+        placed = shortened.where(first <= last).withColumn(
+            "place", F.explode(F.sequence(first, last))
+        )
         rest = F.overlay("text", F.lit(""), F.col("place") + 1, F.lit(1))
-        shortened = shortened.withColumn("place", places).withColumn("text", rest)
+        shortened = placed.withColumn("text", rest)
 
-    members, name = shortened.select("id", "rows", F.xxhash64("text").alias("block")), F.hash("id")
-    blocks = members.groupBy("block").agg((F.min(name) != F.max(name)).alias("shared"))
-    return stage(lookup_join(members, blocks.where("shared"), ["block"], "left_semi").distinct())
+    members = shortened.select("serial", "route", F.xxhash64("text").alias("block"))
+    block = Window.partitionBy("block", "route")
+    is_shared = F.min("serial").over(block) != F.max("serial").over(block)
+    shared = members.withColumn("shared", is_shared).where("shared").distinct()
+    return stage(shared.join(spellings, "serial").select("id", "rows", "block"))
 
 
 def _with_main_name(members: DataFrame, min_share: float = 0.0) -> DataFrame:

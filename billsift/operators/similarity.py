@@ -11,7 +11,7 @@ from billsift.functions.hashing import fingerprint
 from billsift.functions.text import trigrams
 from billsift.operators.fields import evaluate_once
 from billsift.operators.skew import Lookup, spread, tiled_join
-from billsift.operators.staging import stage, stage_and_measure
+from billsift.operators.staging import stage
 
 # The most MinHash values per band, and the accepted chance of missing a pair at the threshold.
 # For a low threshold, bands are made narrow enough for ``MAX_BANDS`` to achieve that.
@@ -19,11 +19,14 @@ BAND_WIDTH = 8
 MAX_BANDS = 70
 MISS_RATE = 0.005
 
-# Buckets with more texts than this are subdivided before any are paired.
-CROWDED_BUCKET = 64
+# Buckets with more texts than this are subdivided before any are paired. In smaller ones, ruling
+# out the pairs by their signatures costs less than shuffling each text several times more.
+CROWDED_BUCKET = 1024
 
 # Each text turns into dozens of rows, so a few thousand are already worth a task.
 _TEXTS_PER_TASK = 2_000
+# Few of a tile's pairs become rows, so it can be large.
+_TILE_TEXTS = 4_096
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
@@ -61,58 +64,73 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     return patterns.select("id", first.alias("first")).where(F.col("id") != F.col("first"))
 
 
-def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(texts: DataFrame, threshold: float, max_edits: int | None = None) -> DataFrame:
     """Pairs ``text_a``, ``text_b`` whose trigram sets have a Jaccard ``similarity`` at threshold.
 
     ``texts`` is a stored table with a unique ``id`` and ``text``. MinHash bands propose candidates,
     and each is verified in full: no pair is wrong, and at most ``MISS_RATE`` of the right ones are
-    expected to be missed.
+    expected to be missed. With ``max_edits``, a pair must also lie within that many edits.
     """
     grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     sets = stage(
         spread(texts, "id", _TEXTS_PER_TASK)
         .where(F.length("text") >= 3)
-        .select("id", "text", grams.alias("grams"))
+        .select("text", grams.alias("grams"))
     )
     pairs = _candidates(sets, threshold)
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.toDF(*(f"{name}_{side}" for name in sets.columns)), f"id_{side}")
-    compared = evaluate_once(pairs, shared=F.size(F.array_intersect("grams_a", "grams_b")))
-    similarity = F.col("shared") / (F.size("grams_a") + F.size("grams_b") - F.col("shared"))
+    if max_edits is not None:
+        pairs = pairs.where(F.levenshtein("text_a", "text_b", max_edits) >= 0)
+    shared = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
+    compared = evaluate_once(pairs.distinct(), shared=shared)
+    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     scored = compared.select("text_a", "text_b", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket and are near enough in size; ``id_a`` is the smaller set."""
+    """The pairs that may reach the threshold, once for each bucket that they share.
+
+    Names made of common words share buckets by chance, in a number of pairs that grows with the
+    square of theirs. Sizes and signatures rule these out inside the join, before they become rows.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        own = (F.col(column).alias(f"{column}_{name}") for column in ("text", "size", "signature"))
+        return rows.select("bucket", *own)
+
     members = _bucket_members(sets, threshold)
-    smaller, larger = (
-        rows.select("bucket", "id", "size").toDF("bucket", f"id_{side}", f"size_{side}")
-        for side, rows in (("a", members.where("may_be_smaller")), ("b", members))
-    )
-    in_order = F.struct("size_a", "id_a") < F.struct("size_b", "id_b")
-    return (
-        tiled_join(larger, smaller, "bucket")
-        .where(in_order & (F.col("size_a") / F.col("size_b") >= threshold))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    large = members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET)
+    crowded = Lookup(large, ["bucket"], group_sizes="count")
+    ordinary = crowded.join(members, "left_anti") if crowded.row_count else members
+    pairs = side(ordinary, "a").join(side(ordinary, "b").hint("merge"), "bucket")
+    if crowded.row_count:
+        parts = stage(_subdivide(stage(crowded.join(members, "left_semi")), sets, threshold))
+        smaller = side(parts.where("may_be_smaller"), "a")
+        pairs = pairs.unionByName(tiled_join(side(parts, "b"), smaller, "bucket", _TILE_TEXTS))
+
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    least_unshared = F.bit_count(F.col("signature_a").bitwiseXOR(F.col("signature_b")))
+    most_unshared = (size_a + size_b) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
+    may_reach = (least_unshared <= most_unshared) & (size_a / size_b >= threshold)
+    return pairs.where(may_reach & in_order).select("text_a", "text_b", "size_a", "size_b")
 
 
 def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
-    """The sets in each MinHash bucket that holds more than one, with crowded buckets split up."""
+    """Each text in each of its MinHash buckets, with the ``size`` and ``signature`` of its set.
+
+    Every gram flips one bit of the signature. Shared grams cancel out, so two signatures differ in
+    no more bits than the sets do in grams.
+    """
+
+    def flip(bits: Column, gram: Column) -> Column:
+        place = F.pmod(gram, F.lit(64)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    signature = F.aggregate("grams", F.lit(0).cast("long"), flip)
+    described = evaluate_once(sets, size=F.size("grams"), signature=signature)
     bucket = F.explode_outer(_band_keys("grams", *_banding(threshold)))
-    members = stage(sets.select("id", F.size("grams").alias("size"), bucket.alias("bucket")))
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    in_company = Lookup(shared, ["bucket"], group_sizes="count").join(members)
-    members, found = stage_and_measure(
-        in_company.withColumn("may_be_smaller", F.lit(True)), largest=F.max("count")
-    )
-    if (found["largest"] or 0) <= CROWDED_BUCKET:
-        return members
-    crowded = F.col("count") > CROWDED_BUCKET
-    subdivided = _subdivide(members.where(crowded), sets, threshold)
-    return stage(members.where(~crowded).drop("count").unionByName(subdivided))
+    return stage(described.select("text", "size", "signature", bucket.alias("bucket")))
 
 
 def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -126,19 +144,19 @@ def _subdivide(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     def grams_to_try(overlap_share: float) -> Column:
         return F.col("size") - F.ceil(F.col("size") * overlap_share - 1e-9) + 1
 
-    crowded_sets = sets.join(members, "id", "left_semi")
-    grams = stage(crowded_sets.select("id", F.explode("grams").alias("gram")))
+    crowded_sets = sets.join(members, "text", "left_semi")
+    grams = stage(crowded_sets.select("text", F.explode("grams").alias("gram")))
     by_rarity = (
         Lookup(grams.groupBy("gram").count(), ["gram"], group_sizes="count")
         .join(grams)
-        .groupBy("id")
+        .groupBy("text")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )
     rarest = F.posexplode(F.slice("grams", 1, grams_to_try(threshold))).alias("place", "gram")
     may_be_smaller = F.col("place") < grams_to_try(2 * threshold / (1 + threshold))
     return (
-        members.join(by_rarity, "id")
-        .select("id", "size", "bucket", rarest)
+        members.join(by_rarity, "text")
+        .select("text", "size", "signature", "bucket", rarest)
         .withColumns({"bucket": F.xxhash64("bucket", "gram"), "may_be_smaller": may_be_smaller})
         .drop("place", "gram")
     )

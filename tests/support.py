@@ -132,6 +132,11 @@ def connected_sets(nodes, links):
 
 def rows_read(spark, action):
     """How many rows the tasks of an action read from files."""
+    return stage_total(spark, action, "inputRecords")
+
+
+def stage_total(spark, action, metric):
+    """The sum of one of Spark's metrics over the stages of an action."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -143,7 +148,7 @@ def rows_read(spark, action):
     action()
     newest_first, total = stages(), 0
     while (stage := newest_first.next()).stageId() > last_before:
-        total += stage.inputRecords()
+        total += getattr(stage, metric)()
     return total
 
 
