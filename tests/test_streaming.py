@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from billsift.definitions import sql_definitions
+from billsift.operators import keyed_state
 from billsift.plans.messages import unreadable_messages
 from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, UPDATE_SCHEMA
 from billsift.sources.csv_files import scan_lines
@@ -171,3 +172,14 @@ def test_a_second_replay_feeds_what_the_archive_has_gained(spark, tmp_path):
         job = ingest.KeyedUpsert(table(spark, [], INVOICE_SCHEMA), str(tmp_path))
         result = job.replay(table(spark, feed[:size], UPDATE_SCHEMA), "arrived_at")
         assert_same_rows(result.select("invoiceno", "invoicevendorname"), expected)
+
+
+def test_invoices_that_share_a_state_are_withdrawn_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "_BUCKETS", 4, raising=False)
+    job, paid = monitors.TopVendors(spark, str(tmp_path / "job")), "Paid-in-Full"
+    feed = [update(n, 5, 5, f"I{n}", "A", "2", paid) for n in range(100)]
+    deliver(job, tmp_path / "inbox", feed)
+    moved, stale = update(100, 6, 6, "I1", "B", "7", paid), update(101, 4, 7, "I2", "B", "9", paid)
+    deliver(job, tmp_path / "inbox", [moved, stale])
+    assert_same_rows(job.result(), [(1, "A", 198.0), (2, "B", 7.0)])
+    assert spark.read.format("statestore").load(job.path("_checkpoint")).count() == 4
