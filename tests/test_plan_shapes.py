@@ -112,3 +112,18 @@ def test_numbering_lines_stores_no_copy_of_them(spark, tmp_path, plan_of):
     (tmp_path / "export.csv").write_text("first\nsecond\n")
     (stored,) = re.findall(r"ReadSchema: (.*)", plan_of(read_lines(spark, str(tmp_path))))
     assert "line_text" not in stored
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_bytes", ["2000", "1000000"])
+def test_the_sql_form_of_above_average_judges_a_hot_vendor_in_many_tasks(spark, broadcast_bytes):
+    vendor = F.when(F.col("id") % 2 == 0, "Big Supplies").otherwise(F.hex(F.col("id") % 400))
+    invoices = spark.range(0, 6400, 1, 32).select(
+        vendor.alias("invoicevendorname"), F.col("id").cast("double").alias("invoicetotal")
+    )
+    invoices.createOrReplaceTempView("skewed")
+    with session_settings(spark, {settings.BROADCAST_BYTES: broadcast_bytes}):
+        above = flags.above_average_in_view(spark, "skewed")
+    per_task = [rows for _, rows in above.groupBy(F.spark_partition_id()).count().collect()]
+    assert above.columns == invoices.columns
+    assert sum(per_task) == 3200 and max(per_task) < 1000
