@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import KEY, alphanumeric_words, indexes, keyed
+from billsift.operators.bloom import BloomFilter
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage_and_measure
 

@@ -8,8 +8,8 @@ certainly unique and passes straight through; only the others are shuffled and g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import keyed
+from billsift.operators.bloom import BloomFilter
 from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage_and_measure
 

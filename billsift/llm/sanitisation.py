@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsift.functions.binding import let
-from billsift.llm.bloom import BloomFilter
 from billsift.llm.corpus import keyed, running
 from billsift.llm.identifiers import IDENTIFIERS, Kind
+from billsift.operators.bloom import BloomFilter
 from billsift.operators.skew import Lookup, lookup_join
 from billsift.operators.staging import stage, stage_and_measure
 

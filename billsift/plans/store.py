@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from billsift import storage
 from billsift.functions.money import Money
+from billsift.operators.bloom import BloomFilter
 from billsift.operators.fields import date_of, with_amounts
 from billsift.operators.skew import Lookup
 from billsift.operators.staging import stage
@@ -74,7 +75,9 @@ def prune_unflagged(table: KeyedTable, invoices: DataFrame) -> DataFrame:
 def compare_with_export(store: DataFrame, invoices: DataFrame) -> DataFrame:
     """For each invoice number, whether the stored row is among its export rows, and what differs.
 
-    Each export row is reduced to one bit per field, set where it agrees with the stored row.
+    Each export row is reduced to one bit per field, set where it agrees with the stored row. If the
+    table is too large to broadcast, only the export rows that may have a stored number take their
+    fields through a shuffle. The others are just counted.
     """
     renamed = (F.col(name).alias(f"stored_{name}") for name in FIELDS)
     stored = Lookup(store.select(NUMBER, *renamed), [NUMBER], stored=True)
@@ -83,6 +86,11 @@ def compare_with_export(store: DataFrame, invoices: DataFrame) -> DataFrame:
         for bit, name in enumerate(FIELDS)
     )
     numbered = with_amounts(invoices).where(F.col(NUMBER).isNotNull())
+    numbers = store.select(NUMBER, F.lit(None), F.lit(True))
+    if not stored.is_small:
+        hashed = F.xxhash64(NUMBER)
+        unstored, numbered = BloomFilter.of(store, hashed, stored.row_count).split(numbered, hashed)
+        numbers = numbers.union(unstored.select(NUMBER, F.lit(0), F.lit(False)))
     compared = stored.join(numbered, "left").select(
         NUMBER, agreeing.alias("agreeing"), F.lit(False).alias("in_store")
     )
@@ -95,7 +103,7 @@ def compare_with_export(store: DataFrame, invoices: DataFrame) -> DataFrame:
     never_agreeing = F.filter(F.lit(list(FIELDS)), lambda _, bit: F.bit_get("seen", bit) == 0)
     changed_fields = F.when(F.col("state") == "changed", F.array_join(never_agreeing, ","))
     return (
-        compared.union(store.select(NUMBER, F.lit(None), F.lit(True)))
+        compared.union(numbers)
         .groupBy(NUMBER)
         .agg(
             F.count("agreeing").alias("export_rows"),

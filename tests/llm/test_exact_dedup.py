@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsift.llm import queries
-from billsift.llm.bloom import BloomFilter
 from billsift.llm.exact_dedup import drop_copies, find_copies
+from billsift.operators.bloom import BloomFilter
 from tests.llm.support import documents, ids_and_texts, odd_rows, prose, run_sql
 from tests.support import assert_same_rows
 

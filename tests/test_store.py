@@ -1,10 +1,11 @@
 """What the jobs that maintain stored tables leave in storage, also when they run again."""
 
+import random
 from datetime import date
 
 import pytest
 
-from billsift import storage
+from billsift import settings, storage
 from billsift.definitions import sql_definitions
 from billsift.plans import messages, store, versions
 from billsift.schema import INVOICE_SCHEMA, MESSAGE_LOG_SCHEMA, NUMBER, TOTAL, UPDATE_SCHEMA
@@ -17,6 +18,8 @@ from tests.support import (
     invoice,
     payload_of,
     rows_read,
+    session_settings,
+    stage_total,
     table,
     update,
     write_tables,
@@ -152,3 +155,22 @@ def test_odd_keys_are_found_in_a_large_table_among_few_keys_or_many(spark, tmp_p
     for count in (0, 1, 5, 100, 1000):
         found = keyed.find(rows.where(f"id < {count}")).select("id")
         assert_same_rows(found, spark.range(count))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_fields_of_invoices_that_are_not_stored_stay_out_of_the_shuffle(spark):
+    # The descriptions are made-up noise, so that they cannot be compressed.
+    draw, found = random.Random(0), []
+    rows = [invoice(f"I{n}", "A", projectdesc=draw.randbytes(500).hex()) for n in range(2000)]
+    stored = [*rows[:49], rows[49] | {"pono": "PO"}, invoice("Gone")]
+    tables = table(spark, stored, INVOICE_SCHEMA), table(spark, [*rows, rows[-1]])
+
+    def compare():
+        found.extend(store.compare_with_export(*tables).collect())
+
+    with session_settings(spark, {settings.BROADCAST_BYTES: "2000"}):
+        assert stage_total(spark, compare, "shuffleWriteBytes") < 500_000
+    expected = [(f"I{n}", 1, "same", None) for n in range(49)]
+    expected += [("I49", 1, "changed", "pono"), ("Gone", 0, "store_only", None)]
+    expected += [(f"I{n}", 1 + (n == 1999), "export_only", None) for n in range(50, 2000)]
+    assert_same_rows(found, expected)
