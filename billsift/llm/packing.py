@@ -131,13 +131,13 @@ class _Stock:
         self._counts[piece.length] += 1
 
     def take_longest(self) -> Piece:
-        return self._take(np.flatnonzero(self._counts)[-1])
+        return self._take(np.flatnonzero(self._counts > 0)[-1])
 
     def take_for(self, gap: int) -> Piece:
         """A piece that fills the gap alone or with one more; failing that, the head of a longer."""
         if self._counts[gap]:
             return self._take(gap)
-        lengths = np.flatnonzero(self._counts)
+        lengths = np.flatnonzero(self._counts > 0)
         shorter, longer = lengths[lengths < gap], lengths[lengths > gap]
         with_partner = shorter[self._counts[gap - shorter] > (2 * shorter == gap)]
         if len(with_partner):

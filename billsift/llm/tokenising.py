@@ -1,12 +1,14 @@
 """Token ids of texts, with each different word sent through the tokenizer only once."""
 
+import codecs
 import itertools
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from billsift.llm.blocks import from_raw_bytes, offsets_of, raw_bytes
 
@@ -14,14 +16,18 @@ _REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 200
 # The bytes that come second to last in the UTF-8 of any whitespace character outside ASCII.
 _IN_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# Latin, Greek and Cyrillic letters that every version of Unicode in use knows as such.
+_LETTER = "[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481]"
+_STOPS = b"\n!,.:;?"
+_PADDING = np.array([2**64 - 256**length for length in range(9)], np.uint64)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for blocks of texts.
 
-    A byte-level tokenizer never looks across the point where a space follows a visible character.
-    Texts are cut at these points, and the ids of the words between them are remembered. Any other
-    kind of tokenizer gets the texts whole.
+    A byte-level tokenizer never looks across the point where a space follows a visible character,
+    or a stop a letter. Texts are cut at these points, and the ids of the words between them are
+    remembered. Any other kind of tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -33,19 +39,25 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        stops = set(_STOPS) - set("".join(added).encode())
+        self._is_stop = bytes(byte in stops for byte in range(256))
+        takes_runs = _merges_within_words(self._tokenizer.model, vocabulary, added)
+        self._bare_model = Tokenizer(self._tokenizer.model) if takes_runs else None
         self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self._keeps_words_apart():
-            return self._encode_whole(texts.to_pylist())
+            return _encode_whole(self._tokenizer, texts.to_pylist())
         data, offsets = raw_bytes(texts)
-        is_cut = _word_boundaries(data)
+        is_cut = _word_boundaries(data, self._is_stop)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(from_raw_bytes(data, cuts))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        words, codes = _code_words(data, cuts)
+        ids, firsts = _concatenated(self._look_up(words), codes)
+        return ids, firsts[np.searchsorted(cuts, offsets)]
 
     def _keeps_words_apart(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -60,39 +72,114 @@ class Encoder:
         )
 
     def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the words, which all differ."""
         # The words seen first are mostly the frequent ones, so it is later ones that are forgotten.
         known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        coded = words.dictionary_encode()
-        found = pc.index_in(known, coded.dictionary)
-        places = np.full(len(coded.dictionary), -1, np.int32)
+        found = pc.index_in(known, words)
+        places = np.full(len(words), -1, np.int32)
         places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
-        new_words = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([known, new_words])
-        self._word_ids = pa.concat_arrays([known_ids, self._encode_words(new_words)])
-        return self._word_ids.take(places[coded.indices])
+
+        new = np.flatnonzero(places < 0)
+        letters = pc.match_substring_regex(words.take(new).cast("large_string"), f"^ {_LETTER}+$")
+        is_plain = letters.to_numpy(zero_copy_only=False) & (self._bare_model is not None)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(known) + np.arange(len(new))
+        new_ids = self._encode_plain_words(plain), self._encode_words(others)
+        self._words = pa.concat_arrays([known, plain, others])
+        self._word_ids = pa.concat_arrays([known_ids, *new_ids])
+        return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words as one text, and tell their ids apart again by counting bytes."""
+        """Encode runs of words as one text, which the tokenizer splits at the same points."""
         data, offsets = raw_bytes(words)
-        ends_run = ~_word_boundaries(data)[offsets]
+        ends_run = ~_word_boundaries(data, self._is_stop)[offsets]
         ends_run[::_WORDS_PER_CALL] = True
         runs = [data[start:end].decode() for start, end in itertools.pairwise(offsets[ends_run])]
-        ids, _ = self._encode_whole(runs)
+        return self._encode_runs(self._tokenizer, runs, offsets)
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """Words of a space and letters need no splitting, which is half of the tokenizer's work."""
+        data, offsets = raw_bytes(words)
+        symbols, _ = codecs.charmap_decode(data, "strict", _BYTE_SYMBOLS)
+        bounds = itertools.pairwise([*offsets[:-1:_WORDS_PER_CALL], len(data)])
+        runs = [symbols[start:end] for start, end in bounds]
+        return self._encode_runs(self._bare_model, runs, offsets)
+
+    def _encode_runs(self, tokenizer: Tokenizer, runs: list[str], offsets: np.ndarray) -> pa.Array:
+        """Encode runs of words, and tell their ids apart again by counting bytes."""
+        ids, _ = _encode_whole(tokenizer, runs)
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.LargeListArray.from_arrays(firsts, ids)
 
-    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
-        return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    ids = [np.fromiter(encoding.ids, np.uint32, len(encoding)) for encoding in encoded]
+    return np.concatenate([np.empty(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
 
 
-def _word_boundaries(data: bytes) -> np.ndarray:
-    """For each offset up to the end, whether a space there follows a visible character."""
+def _merges_within_words(model: models.Model, vocabulary: dict[str, int], added: list[str]) -> bool:
+    """Whether the model alone gives the right ids for words of letters, each after one space."""
+    across_a_space = (token for token in vocabulary if _BYTE_SYMBOLS[ord(" ")] in token[1:])
+    return (
+        isinstance(model, models.BPE)
+        and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.isalpha() for token in added)
+        and all(decoders.ByteLevel().decode([token]).isspace() for token in across_a_space)
+    )
+
+
+def _word_boundaries(data: bytes, is_stop: bytes) -> np.ndarray:
+    """For each offset up to the end, whether a word may be cut off there."""
     padded = np.frombuffer(b"  " + data + b".", np.uint8)
     found = padded[2:] == ord(" ")
-    spaces = np.flatnonzero(found)
-    second_to_last, last = padded[spaces], padded[spaces + 1]
-    found[spaces] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(second_to_last, _IN_WIDE_SPACES))
+    after_wide = np.flatnonzero(found & (padded[1:-1] >= 0x80))
+    found &= padded[1:-1] > ord(" ")
+    found[after_wide] = ~np.isin(padded[after_wide], _IN_WIDE_SPACES)
+    stops = np.flatnonzero(np.frombuffer(data.translate(is_stop), bool))
+    found[stops] = _ENDS_LETTER[padded[stops], padded[stops + 1]]
     return found
+
+
+def _code_words(data: bytes, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different words between the cuts, and each word's place among them.
+
+    Most words fit a 64-bit number, padded with bytes that UTF-8 lacks, and numbers hash faster.
+    """
+    words, lengths = from_raw_bytes(data, cuts), np.diff(cuts)
+    short, long = np.flatnonzero(lengths <= 8), np.flatnonzero(lengths > 8)
+    from_each_byte = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+    numbers = pa.array(from_each_byte[cuts[short]] | _PADDING[lengths[short]]).dictionary_encode()
+    texts = words.take(long).dictionary_encode()
+    examples, codes = np.empty(len(numbers.dictionary), np.intp), np.empty(len(words), np.intp)
+    examples[numbers.indices.to_numpy()] = short
+    codes[short], codes[long] = numbers.indices, texts.indices.to_numpy() + len(examples)
+    return pa.concat_arrays([words.take(examples), texts.dictionary]), codes
+
+
+def _concatenated(lists: pa.Array, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the picked lists end to end, and the offsets of the lists among them."""
+    bounds = lists.offsets.to_numpy()
+    lengths = np.diff(bounds)[picks]
+    offsets = offsets_of(lengths)
+    sources = np.repeat(bounds[picks] - offsets[:-1], lengths)
+    sources += np.arange(len(sources), dtype=np.int32)
+    return lists.values.to_numpy()[sources], offsets
+
+
+def _byte_symbols() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    substitutes = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 0xFF))
+    return "".join(own if own in alphabet else next(substitutes) for own in map(chr, range(256)))
+
+
+def _letter_endings() -> np.ndarray:
+    """For the last two bytes of a text, whether it ends in a ``_LETTER``."""
+    table = np.zeros((256, 256), bool)
+    for letter in re.findall(_LETTER, "".join(map(chr, range(0x800)))):
+        table[..., *letter.encode()] = True
+    return table
+
+
+_BYTE_SYMBOLS, _ENDS_LETTER = _byte_symbols(), _letter_endings()

@@ -98,3 +98,25 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
         texts = ["".join(draw.choices(parts, k=size)) for _ in range(300)]
         ids, offsets = encoder.encode(pa.array(texts))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == encode(texts, file)
+
+
+def test_a_word_is_encoded_once_whichever_stop_follows_it():
+    words = [f" {first}{second}" for first in ("tal", "Öl", "дом") for second in "abcdefgéßя"]
+    texts = [word + stop for word in words for stop in ("", ".", ",", "!", "?", ".\n", "\n")]
+    encoder = tokenising.Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == encode(texts)
+    assert len(encoder._words) == len(words) + 6
+
+
+@pytest.mark.parametrize("added", [[], ["or"], ["d.s", "s!"]])
+def test_cutting_at_stops_and_joining_plain_words_changes_no_id(added, tmp_path):
+    tokenizer, file = Tokenizer.from_file(default_tokenizer()), tmp_path / "tokenizer.json"
+    tokenizer.add_tokens(added)
+    tokenizer.save(str(file))
+    parts = [*"      \n\0\xa0.,!?:;'sàÿ×Ωя語1", " word", "word", " lengthier", "<|endoftext|>"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    texts += [f" a{chr(code)} {chr(code)}. {chr(code)}\n\n" for code in range(0x800)]
+    ids, offsets = tokenising.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == encode(texts, file)
