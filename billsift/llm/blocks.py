@@ -20,9 +20,12 @@ _ROW_BYTES = 64
 
 
 def text_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES, reuse_memory: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in blocks, each ending with the ``text`` that takes it to ``block_bytes``."""
+    """The same rows in blocks, each ending with the ``text`` that takes it to ``block_bytes``.
+
+    Freed memory goes back to the system after each block or, with ``reuse_memory``, after the last.
+    """
     held, room = [], block_bytes
     _release_memory()
     for batch in batches:
@@ -36,10 +39,11 @@ def text_blocks(
             if room <= 0:
                 yield _joined(held)
                 held, room = [], block_bytes
-                _release_memory()
+                if not reuse_memory:
+                    _release_memory()
     if held:
         yield _joined(held)
-        _release_memory()
+    _release_memory()
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

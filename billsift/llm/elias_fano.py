@@ -1,4 +1,4 @@
-"""Compact sequences of numbers that are read in place, many positions at a time."""
+"""Compact sequences of numbers that are read and searched many positions at a time."""
 
 from functools import cached_property
 
@@ -10,16 +10,16 @@ _HEADER_BYTES = 16
 class EliasFano:
     """A non-decreasing sequence of ``n`` numbers below ``u``, in about 2 + log2(u / n) bits each.
 
-    The low bits of the numbers are stored side by side and read where they lie. Their high bits are
-    a bit vector with a one for each number and a zero after each bucket of equal high bits. The
-    directories that locate those ones and zeros are not stored, but built on first use.
+    The low bits of the numbers are stored side by side. Their high bits are a bit vector with a one
+    for each number and a zero after each bucket of equal high bits. On first use, the low bits are
+    aligned to whole bytes, and the directories that locate those ones and zeros are built.
     """
 
     def __init__(self, stored: np.ndarray):
         self._size, self._width = stored[:_HEADER_BYTES].view("<i8").tolist()
         low_bytes = -(-self._size * self._width // 8)
         # A 64-bit word starts at every byte, so that one load gets all low bits of any number.
-        self._low = np.ndarray(low_bytes + 1, "<i8", stored, _HEADER_BYTES, strides=1)
+        self._words = np.ndarray(low_bytes + 1, "<i8", stored, _HEADER_BYTES, strides=1)
         self._high = stored[_HEADER_BYTES + low_bytes + 8 :]
 
     @staticmethod
@@ -39,26 +39,31 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones[positions] - positions) << self._width | self._low_bits(positions)
+        return (self._ones.take(positions) - positions) << self._width | self._low.take(positions)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """For each target the position of the first number that is not smaller, or the length."""
         starts = self._bucket_starts
         buckets = np.minimum(targets >> self._width, len(starts) - 2)
-        first, end = starts[buckets], starts[buckets + 1]
-        wanted = targets & ((1 << self._width) - 1)
-        searching = np.flatnonzero(first < end)
-        while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            smaller = self._low_bits(middle) < wanted[searching]
-            first[searching[smaller]] = middle[smaller] + 1
-            end[searching[~smaller]] = middle[~smaller]
-            searching = searching[first[searching] < end[searching]]
-        return first
-
-    def _low_bits(self, positions: np.ndarray) -> np.ndarray:
-        bits = positions * self._width
-        return self._low[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
+        found = starts.take(buckets)
+        sizes = starts.take(buckets + 1) - found
+        # Buckets that take equally many halvings are searched together, so no step tests for ends.
+        halvings = np.frexp(sizes)[1]
+        for steps in range(1, halvings.max(initial=0) + 1):
+            own = np.flatnonzero(halvings == steps)
+            first, size = found.take(own), sizes.take(own)
+            wanted = (targets.take(own) & ((1 << self._width) - 1)).astype(self._low.dtype)
+            for _ in range(steps):
+                half = size >> 1
+                first += (self._low.take(first + half) < wanted) * (size - half)
+                size = half
+            found[own] = first
+        return found
+
+    @cached_property
+    def _low(self) -> np.ndarray:
+        bits, mask = np.arange(self._size) * self._width, (1 << self._width) - 1
+        return (self._words[bits >> 3] >> (bits & 7) & mask).astype(np.min_scalar_type(~mask))
 
     @cached_property
     def _ones(self) -> np.ndarray:
@@ -89,4 +94,4 @@ class Quantised:
         return np.concatenate([centres.astype("<f8").view(np.uint8), bins])
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._centres[self._bins[positions]]
+        return self._centres.take(self._bins.take(positions))

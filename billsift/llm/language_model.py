@@ -22,7 +22,15 @@ from billsift.llm.blocks import offsets_of, text_blocks
 from billsift.llm.corpus import keyed
 from billsift.llm.files import map_arrays, write_arrays
 from billsift.llm.lexicon import Lexicon, count_words
-from billsift.llm.ngram_trie import BOUNDARY, HASHED, Entries, Trie, group_triples, one_of_each
+from billsift.llm.ngram_trie import (
+    BOUNDARY,
+    HASHED,
+    Entries,
+    LocalIds,
+    Trie,
+    order_triples,
+    starts_run,
+)
 from billsift.llm.parcels import PARCELS, Route, merge_chunks, scatter
 from billsift.operators.skew import Lookup, lookup_join
 
@@ -56,7 +64,7 @@ def train_language_model(docs: DataFrame, folder: str, training: Training = Trai
     route = Route(lexicon.shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, reuse_memory=True):
             trigrams, _ = lexicon.trigrams(block["text"])
             counted = _add_counts(np.vstack([trigrams, np.ones_like(trigrams[0])]))
             yield route.address(lexicon.shard(counted[0], counted[1]), counted)
@@ -70,8 +78,8 @@ def train_language_model(docs: DataFrame, folder: str, training: Training = Trai
         arrays = Trie.encode(records, training.discount)
         write_arrays(posixpath.join(folder, f"trie-{shard}"), arrays)
         words = np.union1d([BOUNDARY], records[0][records[0] < lexicon.spread_words])
-        found = Trie(arrays).look_up(words, words, words)
-        shares = {"word": words, "mass": found.mass, "successors": found.successors}
+        _, mass, successors = Trie(arrays).totals(words)
+        shares = {"word": words, "mass": mass, "successors": successors}
         yield pa.record_batch({**shares, "shard": np.full_like(words, shard)})
 
     by_context = route.deliver(texts.mapInArrow(count, PARCELS), measure_contexts, PARCELS)
@@ -112,7 +120,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         return to_tries.address(lexicon.shards + scatter(sums[0], sum_shards), sums)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, reuse_memory=True):
             trigrams, counts = lexicon.trigrams(block["text"])
             keys, middle = np.repeat(block["key"].to_numpy(), counts), trigrams[1]
             yield to_tries.address(lexicon.shard(middle, trigrams[2]), np.vstack([trigrams, keys]))
@@ -193,7 +201,8 @@ class _ShardScorer:
     def complete(self, pending: np.ndarray) -> np.ndarray:
         """What trigrams that end in this shard's unranked words add to the same four sums."""
         (words, keys), factors = pending[:2], pending[2:].view(np.float64)
-        model = self._units(factors, self._look_up(words, words, words).count)
+        counts = self._trie.totals(words)[0] if self._trie else np.zeros_like(words)
+        model = self._units(factors, counts)
         return _add_by_key(np.vstack([keys, np.zeros((3, len(keys)), np.int64), model]))
 
     def _units(self, factors: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -233,16 +242,15 @@ def _with_short_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _add_counts(records: np.ndarray) -> np.ndarray:
     """One column for each different trigram, in order, with the sum of its counts."""
-    _, trigrams = group_triples(records[:3])
-    added = records.take(one_of_each(trigrams), axis=1)
-    added[3] = np.bincount(trigrams, records[3])
-    return added
+    ids = LocalIds.of(records[:3])
+    records = records.take(order_triples(*map(ids.shorten, records[:3])), axis=1)
+    return _add_runs(records, 3)
 
 
 def _with_fan_outs(counted: np.ndarray) -> Iterator[np.ndarray]:
     """The records that ``Trie.encode`` takes, from ordered counts that hold whole contexts."""
     first, middle, last, counts = counted
-    starts = np.flatnonzero(np.diff(first, prepend=-1) | np.diff(middle, prepend=-1))
+    starts = np.flatnonzero(starts_run(first, middle))
     fan_outs = np.diff(starts, append=len(counts))
     yield np.stack([middle, last, first, counts, np.repeat(fan_outs, fan_outs)])
     blank = np.zeros_like(starts)
@@ -254,9 +262,17 @@ def _with_fan_outs(counted: np.ndarray) -> Iterator[np.ndarray]:
 
 def _add_by_key(records: np.ndarray) -> np.ndarray:
     """One column for each different value of the first row, with the sums of the other rows."""
-    records = records.take(np.argsort(records[0]), axis=1)
-    starts = np.flatnonzero(np.diff(records[0], prepend=~records[0, :1]))
-    return np.vstack([records[0, starts], np.add.reduceat(records[1:], starts, axis=1)])
+    # The tokens of a text arrive side by side, so adding them first leaves less to sort.
+    records = _add_runs(records, 1)
+    return _add_runs(records.take(np.argsort(records[0], kind="stable"), axis=1), 1)
+
+
+def _add_runs(records: np.ndarray, keys: int) -> np.ndarray:
+    """One column for each run that is equal in the first ``keys`` rows, with the others' sums."""
+    starts = np.flatnonzero(starts_run(*records[:keys]))
+    added = records.take(starts, axis=1)
+    added[keys:] = np.add.reduceat(records[keys:], starts, axis=1)
+    return added
 
 
 def _unigram_parts(lexicon: Lexicon, counts: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:

@@ -3,16 +3,22 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsift.llm.blocks import WHITESPACE, Words, offsets_of, text_blocks
+from billsift.llm.blocks import WHITESPACE, from_raw_bytes, offsets_of, text_blocks
 from billsift.llm.files import map_arrays, write_arrays
 from billsift.llm.ngram_trie import BOUNDARY, HASHED, one_of_each
 from billsift.llm.parcels import scatter
 from billsift.operators.staging import stage_and_measure
 
+_FOLDED = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE)).lower()
+_SPACES = np.frombuffer(b" " * 8, np.uint64)[0]
+_FIRST_BYTES = np.array([256**length - 1 for length in range(9)], np.uint64)
+
 
 class Lexicon:
     """The ids and counts of the most frequent words, and the sizes of the corpus and the model."""
@@ -28,15 +34,14 @@ class Lexicon:
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Three rows of ids with a column for each token, and each text's number of tokens."""
-        words = Words.split(texts, WHITESPACE)
-        hashes = _hashed_ids(words)
+        hashes, codes, counts = hash_words(texts)
         order = np.argsort(hashes)
         places = np.searchsorted(self._hashes, hashes[order])[one_of_each(order)]
         ids = np.where(self._hashes[places] == hashes, self._ranks[places], hashes)
-        last = np.insert(ids[words.codes], offsets_of(words.counts)[1:], BOUNDARY)
+        last = np.insert(ids.take(codes), offsets_of(counts)[1:], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(middle, 1))
-        return np.stack([first, middle, last]), words.counts + 1
+        return np.stack([first, middle, last]), counts + 1
 
     def unigram_probability(self, counts: np.ndarray) -> np.ndarray:
         """Add-one smoothing, in which one more type stands for all unknown words."""
@@ -52,9 +57,9 @@ def count_words(texts: DataFrame, file: str, ranked_words: int, shard_tokens: in
     """Count all words, and store a lexicon that ranks the most frequent ones from 1."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = Words.split(block["text"], WHITESPACE)
-            yield pa.record_batch({"word": _hashed_ids(words), "n": np.bincount(words.codes)})
+        for block in text_blocks(batches, reuse_memory=True):
+            hashes, codes, _ = hash_words(block["text"])
+            yield pa.record_batch({"word": hashes, "n": np.bincount(codes)})
 
     words, measured = stage_and_measure(
         texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
@@ -77,12 +82,41 @@ def count_words(texts: DataFrame, file: str, ranked_words: int, shard_tokens: in
     return Lexicon(file)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashed ids of the different words, each word's place among them, and words per text."""
+    pieces = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    data = b" ".join([b"", *pieces, _SPACES.tobytes()]).translate(_FOLDED)
+    is_space = np.frombuffer(data, np.uint8) == ord(" ")
+    cuts = np.flatnonzero(np.diff(is_space, prepend=True, append=False))
+    vocabulary, codes = _code_words(data, cuts)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, vocabulary)), ">u8")
+    cuts_before = cuts.searchsorted(offsets_of([len(piece) + 1 for piece in pieces]), "right")
+    return (hashes >> np.uint64(2)).astype(np.int64) | HASHED, codes, np.diff(cuts_before) // 2
+
+
+def _code_words(data: bytes, cuts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The different words and each word's place among them. The cuts start and end words in turn.
+
+    Most words fit a 64-bit number, and numbers are told apart much faster than strings.
+    """
+    starts, lengths = cuts[:-1:2], cuts[1::2] - cuts[:-1:2]
+    short, long = np.flatnonzero(lengths <= 8), np.flatnonzero(lengths > 8)
+    numbers = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts[short]]
+    # A word may hold zero bytes but no spaces, so the two swap places before zeros pad it.
+    numbers ^= _SPACES
+    numbers &= _FIRST_BYTES.take(lengths.take(short))
+    codes = np.empty(len(starts), np.int32)
+    codes[short], different = pd.factorize(numbers, size_hint=len(short) // 4)
+    spaced = np.full((len(different), 2), _SPACES, "<u8")
+    spaced[:, 0] ^= different
+
+    strings = from_raw_bytes(data, cuts).take(2 * long).dictionary_encode()
+    codes[long] = strings.indices.to_numpy() + len(different)
+    return [*spaced.tobytes().split(), *strings.dictionary.to_numpy(zero_copy_only=False)], codes
+
+
 def _most_frequent(words: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` words: all that reach the lowest count at which there are no more."""
     histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(limit + 1).toArrow()
     too_many = np.cumsum(histogram["count"].to_numpy()) > limit
     return words.where(F.col("n") > int(histogram["n"].to_numpy()[too_many].max(initial=0)))
-
-
-def _hashed_ids(words: Words) -> np.ndarray:
-    return (words.vocabulary_hashes() >> np.uint64(2)).astype(np.int64) | HASHED

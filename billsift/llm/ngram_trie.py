@@ -19,7 +19,6 @@ BOUNDARY = 0
 HASHED = 1 << 62
 
 _ABSENT = -1
-_LOW_HALF = (1 << 32) - 1
 
 
 class LocalIds:
@@ -32,23 +31,49 @@ class LocalIds:
     def of(cls, ids: np.ndarray) -> "LocalIds":
         """The numbering for all of these ids."""
         is_hash = ids >= HASHED
-        return cls(int(ids.max(initial=0, where=~is_hash)) + 1, np.unique(ids[is_hash]))
+        hashes = np.sort(ids[is_hash])
+        return cls(int(np.where(is_hash, 0, ids).max(initial=0)) + 1, hashes[starts_run(hashes)])
 
     def shorten(self, ids: np.ndarray) -> np.ndarray:
         """The number of each id. Those that the shard does not have get one that no word has."""
         beyond = np.flatnonzero(ids >= self.ranks)
         places = np.searchsorted(self.hashes, ids[beyond])
         known = np.append(self.hashes, _ABSENT)[places] == ids[beyond]
-        numbers = ids.copy()
+        numbers = ids.astype(np.int32)
         numbers[beyond] = self.ranks + np.where(known, places, len(self.hashes))
         return numbers
 
 
-def group_triples(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For three rows of ids, each column's rank among the different leading pairs and triples."""
-    x, y, z = map(LocalIds.of(ids).shorten, ids)
-    pairs = np.unique(x << 32 | y, return_inverse=True)[1]
-    return pairs, np.unique(pairs << 32 | z, return_inverse=True)[1]
+def order_triples(x: np.ndarray, y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """The positions of triples of local ids, in order of ``x``, ``y`` and then ``z``."""
+    order, is_first = _order_pairs(x, y)
+    tied = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    places = order.take(tied)
+    among_tied, _ = _order_pairs(np.cumsum(is_first.take(tied)), z.take(places))
+    order[tied] = places.take(among_tied)
+    return order
+
+
+def _order_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of pairs of local ids in order, and whether each is the first of its value."""
+    keys, place_bits = x.astype(np.int64) * (int(y.max(initial=0)) + 1) + y, len(x).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 64:
+        order = np.argsort(keys)
+        return order, starts_run(keys.take(order))
+    # Sorting keys with their positions in the low bits is much faster than an argsort.
+    keys <<= place_bits
+    keys |= np.arange(len(keys))
+    keys.view(np.uint64).sort()
+    return keys & ((1 << place_bits) - 1), starts_run(keys >> place_bits)
+
+
+def starts_run(*rows: np.ndarray) -> np.ndarray:
+    """Whether each column differs from the one before it."""
+    differs = np.zeros(len(rows[0]), bool)
+    differs[:1] = True
+    for row in rows:
+        differs[1:] |= row[1:] != row[:-1]
+    return differs
 
 
 def one_of_each(ranks: np.ndarray) -> np.ndarray:
@@ -82,12 +107,13 @@ class Level:
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each word's node below its parent; negative if either does not exist."""
         asked = np.flatnonzero(parents >= 0)
-        different, repeats = np.unique(parents[asked] << 32 | words[asked], return_inverse=True)
-        first, end = self.pointers[different >> 32], self.pointers[(different >> 32) + 1]
-        keys = self._keys[first] + (different & _LOW_HALF) + 1
-        places = np.minimum(self._keys.successor(keys), end)
+        is_new = starts_run(parents[asked])
+        different, repeats = parents[asked[is_new]], np.cumsum(is_new) - 1
+        first, end = self.pointers[different], self.pointers[different + 1]
+        keys = self._keys[first][repeats] + words[asked] + 1
+        places = np.minimum(self._keys.successor(keys), end[repeats])
         nodes = np.full(len(parents), _ABSENT)
-        nodes[asked] = np.where(self._keys[places] == keys, places - 1, _ABSENT)[repeats]
+        nodes[asked] = np.where(self._keys[places] == keys, places - 1, _ABSENT)
         return nodes
 
 
@@ -125,12 +151,12 @@ class Trie:
         count of 0 gives that of its middle and last word instead, if it is below their count.
         """
         ids = LocalIds.of(records[:3])
-        bigrams, order = group_triples(records[:3])
-        middle, last = (ids.shorten(row[one_of_each(bigrams)]) for row in records[:2])
-        words, unigrams = np.unique(middle, return_inverse=True)
-        counts, fan_outs = records[3:]
+        path = [ids.shorten(row) for row in records[:3]]
+        order = order_triples(*path)
+        middle, last, first, counts, fan_outs = (row.take(order) for row in (*path, *records[3:]))
+        bigrams, (middle, last) = _runs(middle, last)
+        unigrams, (words,) = _runs(middle)
         trigrams = np.flatnonzero(counts)
-        trigrams = trigrams[np.argsort(order[trigrams])]
 
         bigram_counts = np.bincount(bigrams, counts)
         bigram_fan_outs = bigram_counts.copy()
@@ -143,7 +169,7 @@ class Trie:
             "hashes": ids.hashes,
             **Level.encode("unigrams", np.zeros_like(words), words),
             **Level.encode("bigrams", unigrams, last),
-            **Level.encode("trigrams", bigrams[trigrams], ids.shorten(records[2, trigrams])),
+            **Level.encode("trigrams", bigrams[trigrams], first[trigrams]),
             "counts": EliasFano.encode(offsets_of(np.bincount(unigrams, bigram_counts))),
             "masses": EliasFano.encode(offsets_of(masses)),
             "bigram": Quantised.encode((continuations - discount) / masses[unigrams]),
@@ -151,18 +177,39 @@ class Trie:
             "backoff": Quantised.encode(discount * bigram_fan_outs / bigram_counts),
         }
 
+    def totals(self, words: np.ndarray) -> list[np.ndarray]:
+        """The ``count``, ``mass`` and ``successors`` of words, which need only the top level."""
+        words = self._ids.shorten(words)
+        return self._totals_at(self._levels[0].find(np.zeros_like(words), words))
+
     def look_up(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> Entries:
-        """Descend along each trigram as far as it exists."""
-        path = [np.zeros(len(middle), np.int64)]
-        for level, words in zip(self._levels, (middle, last, first)):
-            path.append(level.find(path[-1], self._ids.shorten(words)))
-        _, unigrams, bigrams, trigrams = path
-        different, repeats = np.unique(unigrams, return_inverse=True)
-        totals = (self._counts, self._masses, self._levels[1].pointers)
+        """Descend along each trigram as far as it exists, and to a shared bigram only once."""
+        first, middle, last = map(self._ids.shorten, (first, middle, last))
+        order, is_first = _order_pairs(middle, last)
+        different, pairs = order.compress(is_first), np.cumsum(is_first) - 1
+        words, (middle,) = _runs(middle.take(different))
+        unigrams = self._levels[0].find(np.zeros_like(middle), middle)
+        bigrams = self._levels[1].find(unigrams.take(words), last.take(different))
+        trigrams = self._levels[2].find(bigrams.take(pairs), first.take(order))
+
+        places = one_of_each(order)
+        pairs = pairs.take(places)
+        words = words.take(pairs)
+        reached = ((bigrams, pairs), (trigrams, places), (bigrams, pairs))
         return Entries(
-            *((sums[different + 1] - sums[np.maximum(different, 0)])[repeats] for sums in totals),
+            *(totals.take(words) for totals in self._totals_at(unigrams)),
             *(
-                np.where(nodes >= 0, values[nodes], 0)
-                for values, nodes in zip(self._values, (bigrams, trigrams, bigrams))
+                np.where(nodes >= 0, values[nodes], 0).take(own)
+                for values, (nodes, own) in zip(self._values, reached)
             ),
         )
+
+    def _totals_at(self, unigrams: np.ndarray) -> list[np.ndarray]:
+        running = (self._counts, self._masses, self._levels[1].pointers)
+        return [sums[unigrams + 1] - sums[np.maximum(unigrams, 0)] for sums in running]
+
+
+def _runs(*rows: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of the run of equal columns that each is in, and the rows with one of each run."""
+    is_first = starts_run(*rows)
+    return np.cumsum(is_first) - 1, [row.compress(is_first) for row in rows]

@@ -84,11 +84,10 @@ def _relay(range_size: int, _: int, chunks: Iterator[np.ndarray]) -> Iterator[pa
 def _address(shards: np.ndarray, records: np.ndarray, range_size: int) -> pa.RecordBatch:
     if range_size > 1:
         shards, records = shards // range_size, np.vstack([shards, records])
-    order = np.sort(shards << 32 | np.arange(len(shards))) & ((1 << 32) - 1)
+    # NumPy sorts numbers of up to 16 bits in linear time.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [_pack(records.take(own, axis=1), compressor) for own in np.split(order, firsts)[1:]]
-    columns = [shards[order[firsts]], pa.array(parcels, pa.binary())]
+    columns = [shards[order[firsts]], pa.array(_pack(records, order, firsts), pa.binary())]
     return pa.record_batch(columns, names=["shard", "parcel"])
 
 
@@ -121,13 +120,33 @@ def _chunks(parcels: Iterable[pa.Buffer]) -> Iterator[np.ndarray]:
     yield from (_drain(held) for held in by_fields.values() if held)
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Each byte of each field is a block of its own, so that it gets its own entropy code."""
-    narrow = np.minimum(records.view(np.uint64), _WIDE).astype("<u4")
-    planes = (field.view(np.uint8)[byte::4] for field in narrow for byte in range(_PLANES))
+def _pack(records: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    """The records in this ``order``, cut into a parcel at each of ``firsts``.
+
+    Each byte of each field is a block of its own, so that it gets its own entropy code.
+    """
+    planes = np.empty((len(records), _PLANES, len(order)), np.uint8)
+    bounds, wide = np.append(firsts, len(order)), []
+    for field, own in zip(records, planes):
+        narrow = np.minimum(field.view(np.uint64), _WIDE).astype(np.uint32).take(order)
+        for byte in range(_PLANES):
+            own[byte] = narrow >> 8 * byte
+        if len(places := np.flatnonzero(narrow == _WIDE)):
+            wide.append((field[order[places]].astype("<i8"), places.searchsorted(bounds).tolist()))
+
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    rows = [memoryview(row) for own in planes for row in own]
+    for number, (start, end) in enumerate(itertools.pairwise(bounds.tolist())):
+        shape = np.array([len(records), end - start], "<u4").tobytes()
+        in_full = b"".join(values[cuts[number] : cuts[number + 1]] for values, cuts in wide)
+        parcels.append(_compress([shape, *(row[start:end] for row in rows), in_full], compressor))
+    return parcels
+
+
+def _compress(blocks: list[bytes | memoryview], compressor: zstandard.ZstdCompressor) -> bytes:
     stream, packed = compressor.compressobj(), []
-    for part in (np.array(records.shape, "<u4"), *planes, records[narrow == _WIDE].astype("<i8")):
-        packed += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    for block in blocks:
+        packed += [stream.compress(block), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*packed, stream.flush()])
 
 
@@ -138,5 +157,6 @@ def _unpack(content: bytes) -> np.ndarray:
     for byte in range(_PLANES):
         spread[:, :, byte] = planes.reshape(fields, _PLANES, count)[:, byte]
     records = spread.view("<i8")[:, :, 0]
-    records[records == _WIDE] = np.frombuffer(content, "<i8", offset=8 + len(planes))
+    if len(wide := np.frombuffer(content, "<i8", offset=8 + len(planes))):
+        records[records == _WIDE] = wide
     return records

@@ -1,8 +1,10 @@
 """The trie model against the same formulas on plain dictionaries, and its compact encodings."""
 
 import math
+import sys
 import zlib
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from billsift.llm import parcels
+from billsift.llm.blocks import WHITESPACE, Words
 from billsift.llm.elias_fano import EliasFano
 from billsift.llm.language_model import Training, score_documents, train_language_model
+from billsift.llm.lexicon import hash_words
+from billsift.llm.ngram_trie import HASHED, Trie, order_triples
 from billsift.llm.queries import language_model_scores
 from tests.llm.support import documents, lowered_words, odd_rows, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -124,6 +129,58 @@ def test_the_plain_model_is_a_distribution():
         assert total == pytest.approx(1)
 
 
+# Made-up scraps of text that join into words of around eight bytes.
+SCRAPS = st.sampled_from([*"aZ!\x00\x1c\x85\xa0É😀 \t\n\v\f\r", "Seventh", "eighteen"])
+
+
+@given(st.lists(st.lists(SCRAPS, max_size=12).map("".join), max_size=6))
+def test_short_and_long_words_get_the_hashes_of_their_bytes(texts):
+    texts = pa.array(["skipped", *texts]).slice(1)
+    words = Words.split(texts, WHITESPACE)
+    expected = [own >> 2 | HASHED for own in words.vocabulary_hashes()[words.codes].tolist()]
+    hashes, codes, counts = hash_words(texts)
+    assert hashes[codes].tolist() == expected
+    assert sorted(hashes) == sorted(set(expected))
+    assert counts.tolist() == words.counts.tolist()
+
+
+@contextmanager
+def watched_sorts():
+    """The sizes of all arrays that NumPy sorts inside the block."""
+    sizes, earlier = [], sys.getprofile()
+
+    def watch(_, event, function):
+        if event == "c_call" and function.__qualname__ in ("ndarray.sort", "ndarray.argsort"):
+            sizes.append(function.__self__.size)
+
+    sys.setprofile(watch)
+    try:
+        yield sizes
+    finally:
+        sys.setprofile(earlier)
+
+
+def test_a_trie_is_built_and_searched_without_sorting_again_for_each_level():
+    draw = np.random.default_rng(0)
+    paths = draw.permutation(np.unique(draw.zipf(1.3, (3, 20_000)) % 5000, axis=1), axis=1)
+    middle, last, first = paths
+    with watched_sorts() as building:
+        trie = Trie(Trie.encode(np.vstack([paths, np.ones_like(paths[:2])]), DISCOUNT))
+    with watched_sorts() as searching:
+        found = trie.look_up(first, middle, last)
+    assert found.count.tolist() == np.bincount(middle)[middle].tolist()
+    assert found.trigram == pytest.approx(1 / DISCOUNT - 1)
+    assert 0 < sum(building) <= 2 * len(first)
+    assert 0 < sum(searching) <= len(first)
+
+
+@pytest.mark.parametrize("largest", [3, 2**21, 2**27 - 1, 2**27, 2**31 - 1])
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_triples_are_ordered_whether_or_not_their_ids_leave_room_for_a_position(largest, size):
+    triples = np.random.default_rng(0).choice([*range(20), largest - 1, largest], (3, size))
+    assert triples.T[order_triples(*triples)].tolist() == sorted(triples.T.tolist())
+
+
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**62), max_size=60)
 
 
@@ -135,6 +192,14 @@ def test_elias_fano_gives_back_its_numbers_and_their_successors(numbers, others)
     assert sequence.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
 
 
+@pytest.mark.parametrize("gap", [1 << 13, 1 << 21, 1 << 37, 1 << 50])
+def test_elias_fano_finds_successors_in_crowded_buckets_of_every_size(gap):
+    values = np.concatenate([size * gap - np.arange(size)[::-1] * 2 for size in range(1, 70)])
+    targets = np.concatenate([values - 1, values, values + 1])
+    found = EliasFano(EliasFano.encode(values)).successor(targets)
+    assert found.tolist() == np.searchsorted(values, targets).tolist()
+
+
 def test_elias_fano_takes_about_two_bits_more_than_the_mean_gap():
     values = np.sort(np.random.default_rng(0).integers(0, 10_000 << 10, 10_000))
     assert 8 * len(EliasFano.encode(values)) / len(values) < 12.1
